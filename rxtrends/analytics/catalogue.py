@@ -37,7 +37,7 @@ def description_history(rows: DataFrame) -> DataFrame:
             "valid_from",
             F.lead("valid_from").over(in_order).alias("valid_to"),
             name,
-            is_liquid(name).alias("liquid"),
+            is_liquid().alias("liquid"),
         )
         .withColumn("liquid_changed", liquid != F.coalesce(F.lag(liquid).over(in_order), liquid))
     )

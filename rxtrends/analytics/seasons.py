@@ -84,7 +84,7 @@ def strep_a_winters(rows: DataFrame, baseline: range = BASELINE_WINTERS) -> Data
     """
     items = total("items").alias("items")
     group = F.when(chemical_of().isin(*STREP_A_CHEMICALS), chemical_of()).otherwise("other")
-    liquid = F.coalesce(is_liquid(F.col("bnf_name")), F.lit(False))
+    liquid = F.coalesce(is_liquid(), F.lit(False))
     winter = Window.partitionBy("regional_office_code", "winter_year")
     same_drugs = Window.partitionBy("regional_office_code", "drug_group", "liquid")
     in_baseline = F.when(F.col("winter_year").isin(*baseline), F.col("items")).otherwise(0)

@@ -111,7 +111,7 @@ def liquid_share(rows: DataFrame) -> DataFrame:
         coded(rows)
         .groupBy(code_at("chemical").alias("chemical"), "month", "bnf_name")
         .agg(items.alias("items"), cost.alias("actual_cost"))
-        .withColumns({"chemical": chemical_of("chemical"), "liquid": is_liquid(F.col("bnf_name"))})
+        .withColumns({"chemical": chemical_of("chemical"), "liquid": is_liquid()})
         .groupBy("chemical", "month")
         .agg(
             items.alias("items"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rxtrends import schemas
 from rxtrends.operators.population import join_population, override_population, project_population
 from rxtrends.operators.rollup import monthly_rollup, prescribing_rows
+from rxtrends.sources.files import literal_path
 
 
 def with_first_issue(raw: DataFrame, reissues: DataFrame | None = None) -> DataFrame:
@@ -24,14 +25,14 @@ class Dataset:
     folder: str
 
     def table(self, name: str) -> DataFrame:
-        schema = schemas.INPUT_TABLES[name]
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+        path = literal_path(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(schemas.INPUT_TABLES[name]).parquet(path)
 
     def stream(self, name: str, files_per_batch: int = 10_000) -> DataFrame:
         """A table as a stream of the files that are added to it."""
         reader = self.spark.readStream.schema(schemas.INPUT_TABLES[name])
         # A file stream accepts a folder or a pattern, and a pattern also matches a single file.
-        pattern = f"{self.folder}/{{{name}.parquet}}"
+        pattern = f"{literal_path(self.folder)}/{{{name}.parquet}}"
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
     def raw(self) -> DataFrame:

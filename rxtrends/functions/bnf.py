@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rxtrends.functions.text import ascii_upper, contains_pattern
+from rxtrends.functions.text import ascii_upper, pattern_test
 
 # Leading characters of a drug code that identify each level of the hierarchy.
 LEVEL_WIDTHS = {"all": 0, "chapter": 2, "section": 4, "subsection": 6, "chemical": 9}
@@ -44,6 +44,13 @@ def is_antibacterial() -> Column:
     return F.col("bnf_code").startswith(ANTIBACTERIAL_SECTION)
 
 
-def is_liquid(name: Column, liquid: str = LIQUID_PATTERN, solid: str = SOLID_PATTERN) -> Column:
-    """Whether a description reads like a liquid and not like a solid; null for a null one."""
-    return contains_pattern(name, liquid) & ~contains_pattern(name, solid)
+def liquid_test(
+    column: str = "bnf_name", liquid: str = LIQUID_PATTERN, solid: str = SOLID_PATTERN
+) -> str:
+    """Spark SQL for whether a description reads like a liquid and not like a solid."""
+    return f"{pattern_test(column, liquid)} AND NOT {pattern_test(column, solid)}"
+
+
+def is_liquid() -> Column:
+    """The standard :func:`liquid_test` of ``bnf_name``; null where that is null."""
+    return F.expr(liquid_test())

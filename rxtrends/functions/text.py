@@ -16,11 +16,16 @@ def ascii_lower(text: Column | str) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
-def contains_pattern(text: Column, pattern: str) -> Column:
-    """Whether ``pattern`` occurs anywhere in ``text``. A dot matches all but a line feed."""
-    return text.rlike(f"(?d){pattern}")
+def pattern_test(column: str, pattern: str) -> str:
+    """Spark SQL for whether ``pattern`` occurs in a column. A dot matches all but a line feed."""
+    return f"{column} RLIKE {sql_literal('(?d)' + pattern)}"
 
 
 def matches_whole(text: Column, pattern: str) -> Column:
     """Whether ``pattern`` covers ``text`` from its first character to its very last."""
     return text.rlike(rf"\A(?:{pattern})\z")
+
+
+def sql_literal(text: str) -> str:
+    """``text`` as a Spark SQL string. ``$`` is escaped so that no setting is substituted."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\044") + "'"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxtrends.functions.bnf import ancestors
-from rxtrends.functions.months import month_array, month_index, month_range, shift_month
+from rxtrends.functions.months import in_months, month_array, month_index, month_range, shift_month
 from rxtrends.functions.numbers import ratio, share
 from rxtrends.operators.totals import chemical_totals, months_present, zero_filled
 from rxtrends.session import checkpointed
@@ -73,9 +73,8 @@ def reconciled_forecast(rows: DataFrame, hold_out: int = 12, horizon: int = 12)
     totals = checkpointed(chemical_totals(rows))
     calendar = months_present(totals)
     start = shift_month(calendar[-1], 1 - hold_out) if calendar else date.min
-    history = zero_filled(
-        totals.where(F.col("month") < start), "chemical", [m for m in calendar if m < start]
-    )
+    training = [month for month in calendar if month < start]
+    history = zero_filled(totals.where(in_months(training)), "chemical", training)
     return (
         forecast_chemicals(history, month_range(start, shift_month(start, horizon - 1)))
         .select("*", ancestors("chemical", LEVELS))

@@ -31,6 +31,8 @@ def _with_features(descriptions: DataFrame) -> DataFrame:
 def train(labels: DataFrame) -> LogisticRegressionModel:
     """Fit a logistic regression to the complete labels that are not held out."""
     examples = labels.where(~F.col("holdout")).dropna(subset=["bnf_description", "oral_liquid"])
+    if examples.isEmpty():
+        raise ValueError("There are no labelled descriptions to learn from")
     learner = LogisticRegression(
         family="binomial", regParam=REGULARISATION, standardization=False, maxIter=40, tol=1e-4
     )

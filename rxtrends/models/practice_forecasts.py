@@ -1,14 +1,12 @@
 """Forecasts of each practice's antibacterial items, one month ahead."""
 
-from datetime import date
-
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxtrends.functions.bnf import is_antibacterial
-from rxtrends.functions.months import month_index, shift_month
+from rxtrends.functions.months import month_index
 from rxtrends.functions.numbers import share, total
 from rxtrends.operators.totals import coded
 from rxtrends.session import checkpointed
@@ -131,8 +129,8 @@ def demand_backtest(rows: DataFrame, test_months: int = 12) -> DataFrame:
     reports = checkpointed(
         antibacterial_months(rows).withColumn("demand", F.greatest("items", F.lit(0)))
     )
-    latest = reports.agg(F.max("month")).first()[0]
-    is_test = F.col("month") > (shift_month(latest, -test_months) if latest else date.min)
+    latest = reports.agg(F.max(month_index())).first()[0] or 0
+    is_test = month_index() > latest - test_months
     examples = checkpointed(_with_features(reports))
     root = F.greatest(_fitted_root(examples.where(~is_test)), F.lit(0.0))
     return examples.where(is_test).select(

@@ -3,14 +3,12 @@
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
-from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxtrends.functions.bnf import LIQUID_PATTERN, SOLID_PATTERN, STREP_A_CHEMICALS, is_liquid
-from rxtrends.functions.text import ascii_upper
+from rxtrends.functions.bnf import STREP_A_CHEMICALS, liquid_test
+from rxtrends.functions.text import sql_literal
 
 
 @dataclass(frozen=True)
@@ -61,34 +59,29 @@ class Cohort:
         return re.match("[0-9]*", self.prefix).group()
 
     @property
-    def filter_text(self) -> str:
-        """The restrictions as an SQL predicate, to show beside a chart."""
-        parts = [f"bnf_code ILIKE '{self.prefix}%'"] if self.prefix else []
-        parts += [f"bnf_code NOT ILIKE '{prefix}%'" for prefix in self.excluded_prefixes]
-        if self.liquid_only:
-            parts += [f"bnf_name RLIKE '{LIQUID_PATTERN}'", f"bnf_name NOT RLIKE '{SOLID_PATTERN}'"]
-        if self.condition:
-            parts.append(f"({self.condition})")
-        return " AND ".join(parts) or "TRUE"
-
-    def predicate(self, code: Column | None = None, liquid: Column | None = None) -> Column:
-        """Whether a row belongs to the cohort.
-
-        A caller that tests many cohorts passes columns that already hold the upper-cased
-        ``code`` and the ``liquid`` verdict, so that each is computed once per row.
-        """
-        code = ascii_upper("bnf_code") if code is None else code
+    def tests(self) -> list[str]:
+        """The restrictions as Spark SQL predicates. ``(?i)`` ignores the case of ASCII only."""
         tests = []
         if self.leading_digits:
-            tests.append(F.col("bnf_code").startswith(self.leading_digits))
+            tests.append(f"bnf_code LIKE '{self.leading_digits}%'")
         if self.prefix != self.leading_digits:
-            tests.append(code.startswith(self.prefix))
-        tests += [~code.startswith(prefix) for prefix in self.excluded_prefixes]
+            tests.append(f"bnf_code RLIKE '(?i)^{self.prefix}'")
+        if self.excluded_prefixes:
+            tests.append(f"bnf_code NOT RLIKE '(?i)^({'|'.join(self.excluded_prefixes)})'")
         if self.liquid_only:
-            tests.append(is_liquid(F.col("bnf_name")) if liquid is None else liquid)
+            tests.append(liquid_test())
         if self.condition:
-            tests.append(F.expr(self.condition))
-        return reduce(and_, tests) if tests else F.lit(True)
+            tests.append(f"({self.condition})")
+        return tests or ["TRUE"]
+
+    @property
+    def filter_text(self) -> str:
+        """The whole filter as Spark SQL, to show beside a chart or to paste into a query."""
+        return " AND ".join(self.tests)
+
+    def predicate(self) -> Column:
+        """Whether a row belongs to the cohort."""
+        return F.expr(self.filter_text)
 
 
 def _published(prefix: str, title: str, page: str, parent: Cohort | None = None) -> Cohort:
@@ -124,22 +117,24 @@ def may_match(cohorts: Sequence[Cohort]) -> Column:
     if "" in starts:
         return F.lit(True)
     widest = sorted(s for s in starts if not s.startswith(tuple(starts - {s})))
-    return reduce(or_, (F.col("bnf_code").startswith(start) for start in widest), F.lit(False))
+    return F.expr(" OR ".join(f"bnf_code LIKE '{start}%'" for start in widest) or "FALSE")
 
 
 def tag_cohorts(rows: DataFrame, cohorts: Sequence[Cohort] = STANDARD_COHORTS) -> DataFrame:
     """Repeat each row once for every cohort it belongs to, named in a leading ``cohort`` column.
 
-    All cohorts are tested in one pass, without a join or a shuffle.
+    This takes one pass and no shuffle. A test that several cohorts share is evaluated once.
     """
-    code, liquid = F.col("_code"), F.col("_liquid")
-    tags = [
-        F.when(cohort.predicate(code, liquid), cohort_id)
-        for cohort, cohort_id in zip(cohorts, cohort_ids(cohorts), strict=True)
-    ]
+    tests = dict.fromkeys(test for cohort in cohorts for test in cohort.tests)
+    flags = {test: f"_test_{number}" for number, test in enumerate(tests)}
+    tags = ", ".join(
+        f"if({' AND '.join(flags[test] for test in cohort.tests)}, {sql_literal(tag)}, NULL)"
+        for cohort, tag in zip(cohorts, cohort_ids(cohorts), strict=True)
+    )
     return (
         rows.where(may_match(cohorts))
-        .withColumns({"_code": ascii_upper("bnf_code"), "_liquid": is_liquid(F.col("bnf_name"))})
-        .select(F.explode(F.array(*tags).cast("array<string>")).alias("cohort"), *rows.columns)
-        .where(F.col("cohort").isNotNull())
+        .selectExpr("*", *(f"({test}) AS {flag}" for test, flag in flags.items()))
+        .selectExpr(f"explode(CAST(array({tags}) AS array<string>)) AS cohort", "*")
+        .where("cohort IS NOT NULL")
+        .drop(*flags.values())
     )

@@ -13,9 +13,8 @@ from typing import NamedTuple
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from rxtrends import schemas
+from rxtrends.functions.text import sql_literal
 from rxtrends.operators.cohorts import Cohort
 from rxtrends.session import local_frame
 
@@ -35,7 +34,8 @@ MAX_DEFINITIONS = 10_000
 _KEYWORDS = ("and", "or", "not", "in", "between", "is", "null", "true", "false")
 _SYMBOLS = ("=", "==", "!=", "<>", "<", "<=", ">", ">=", "(", ")", ",")
 _TOKEN = re.compile(
-    r"(?:(?P<operator>like|regexp)\s*)?'(?P<text>(?:[^']|'')*)'|\w+|[=!<>]+|\S", re.IGNORECASE
+    r"""(?:(?P<operator>like|regexp)\s*)?'(?P<text>(?:[^']|'')*)'|"\w+"|`\w+`|\w+|[=!<>]+|\S""",
+    re.IGNORECASE,
 )
 
 
@@ -46,10 +46,6 @@ class ScreenedCohorts(NamedTuple):
     rejected: dict[str, str]
 
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
-
-
 def _as_regex(operator: str, pattern: str) -> str:
     """``LIKE`` becomes a regular expression because ``ILIKE`` would fold non-ASCII case too."""
     if operator.lower() == "regexp":
@@ -59,39 +55,51 @@ def _as_regex(operator: str, pattern: str) -> str:
     return rf"(?is)\A{body}\z"
 
 
-def _to_spark_sql(condition: str) -> tuple[str, list[str]]:
-    """The filter as Spark SQL, and the regular expressions in it."""
-    words, patterns = [], []
-    for token in _TOKEN.finditer(condition):
-        word = token.group()
-        if token["operator"]:
-            patterns.append(_as_regex(token["operator"], token["text"].replace("''", "'")))
-            words.append(f"RLIKE ({_literal(patterns[-1])})")
-        elif token["text"] is not None:
-            words.append(_literal(token["text"].replace("''", "'")))
-        elif word.isdigit():
-            # The columns are text. A numeric comparison would fail on the first odd code.
-            words.append(_literal(word.lstrip("0") or "0"))
-        elif word.lower() in FILTER_COLUMNS + _KEYWORDS + _SYMBOLS:
-            words.append(word)
-        else:
-            raise ValueError(f"{word!r} is not allowed here")
-    return " ".join(words), patterns
+def _operand(token: re.Match) -> str | None:
+    """A column or a literal as Spark SQL; None for any other token."""
+    word = token.group()
+    if token["text"] is not None:
+        return sql_literal(token["text"].replace("''", "'"))
+    if word.isdigit():
+        # The columns are text. A numeric comparison would fail on the first odd code.
+        return sql_literal(word.lstrip("0") or "0")
+    name = word.strip('"`').lower()
+    return name if name in FILTER_COLUMNS else None
+
 
+def _to_spark_sql(condition: str | None, probe: DataFrame) -> str:
+    """The filter as Spark SQL, once Spark has checked its form and compiled its patterns.
 
-def _checked(condition: str | None, probe: DataFrame) -> str:
-    """The filter as Spark SQL, once Spark has resolved it and compiled its patterns."""
+    The form is checked with a number in the place of every operand. Spark would accept text where
+    a truth value belongs, and fail only on meeting the data.
+    """
     if condition is None or not condition.strip():
         raise ValueError("there is no condition")
-    sql, patterns = _to_spark_sql(condition)
+    words, form, patterns = [], [], []
+    for token in _TOKEN.finditer(condition):
+        if token["operator"]:
+            pattern = sql_literal(_as_regex(token["operator"], token["text"].replace("''", "'")))
+            patterns.append(f"'' RLIKE {pattern}")
+            words.append(f"RLIKE {pattern}")
+            form.append("RLIKE 0")
+        elif operand := _operand(token):
+            words.append(operand)
+            form.append("0")
+        elif token.group().lower() in _KEYWORDS + _SYMBOLS:
+            words.append(token.group())
+            form.append(token.group())
+        else:
+            raise ValueError(f"{token.group()!r} is not allowed here")
+    try:
+        probe.selectExpr(f"CASE WHEN {' '.join(form)} THEN 1 END")
+    except PySparkException as error:
+        raise ValueError("it is not a well-formed predicate") from error
     try:
-        if probe.selectExpr(f"({sql})").schema[0].dataType != schemas.FLAG:
-            raise ValueError("the condition is not true or false")
         if patterns:
-            probe.select(*(F.col("bnf_name").rlike(pattern) for pattern in patterns)).collect()
+            probe.selectExpr(*patterns).collect()
     except PySparkException as error:
-        raise ValueError(str(error).strip().splitlines()[0]) from error
-    return sql
+        raise ValueError("a regular expression in it is not valid") from error
+    return " ".join(words)
 
 
 def screen_definitions(definitions: DataFrame) -> ScreenedCohorts:
@@ -102,11 +110,11 @@ def screen_definitions(definitions: DataFrame) -> ScreenedCohorts:
     rows = definitions.take(MAX_DEFINITIONS + 1)
     if len(rows) > MAX_DEFINITIONS:
         raise ValueError(f"More than {MAX_DEFINITIONS} filters; define them as code lists instead")
-    probe = local_frame(definitions.sparkSession, [[""] * len(schemas.DRUG)], schemas.DRUG)
+    probe = local_frame(definitions.sparkSession, [[0]], "unused int")
     screened = ScreenedCohorts([], {})
     for row in rows:
         try:
-            condition = _checked(row.condition_sql, probe)
+            condition = _to_spark_sql(row.condition_sql, probe)
         except ValueError as error:
             log.warning("Cohort %s is rejected: %s", row.filename, error)
             screened.rejected[row.filename] = str(error)

@@ -1,7 +1,6 @@
 """The core transformations, ready to run on a folder of input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rxtrends.dataset import Dataset
 from rxtrends.functions.bnf import is_liquid
@@ -48,7 +47,7 @@ def exclude_strep_a(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_liquid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows whose description reads like a liquid."""
-    return Dataset(spark, data_dir).facts().where(is_liquid(F.col("bnf_name")))
+    return Dataset(spark, data_dir).facts().where(is_liquid())
 
 
 def tag_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,11 @@ REPORT_YEARS = range(2014, 2024)
 HIDDEN_YEARS = (2020, 2021)
 
 
+def years_present(series: DataFrame) -> list[int]:
+    """The years in which ``series`` has points, or the usual ones if it has none."""
+    return series.agg(F.sort_array(F.collect_set(F.year("date")))).first()[0] or list(REPORT_YEARS)
+
+
 def month_by_year(
     rows: DataFrame,
     key: str,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rxtrends.dataset import Dataset
 from rxtrends.operators.population import join_population
 from rxtrends.operators.rollup import monthly_rollup
-from rxtrends.quality import cohort_checks, deliveries, raw_rows
+from rxtrends.quality import cohort_checks, deliveries, raw_rows, revisions
 from rxtrends.session import checkpointed, scratch_folder
 
 
@@ -43,6 +43,11 @@ def reconcile_stage_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_rows.reconcile_totals(data.raw(), monthly, facts)
 
 
+def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The drugs that each reissue of a month added, removed or changed."""
+    return revisions.revision_impact(Dataset(spark, data_dir).issues())
+
+
 def practice_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of months in which an otherwise reporting practice is missing."""
     return raw_rows.reporting_gaps(Dataset(spark, data_dir).rows())

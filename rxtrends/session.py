@@ -19,6 +19,8 @@ def build_session(
             "spark.sql.session.timeZone": "UTC",
             "spark.ui.enabled": "false",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+            # Recording the Python call site of every expression makes plans slow to build.
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),
         }
     )

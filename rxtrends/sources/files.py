@@ -4,6 +4,7 @@ PySpark has no public API for these, so this is the one module that calls Hadoop
 handles names, header lines and short records only; data always goes through Spark.
 """
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -28,6 +29,11 @@ def base_name(path: str) -> str:
     return path.rstrip("/").rpartition("/")[2]
 
 
+def literal_path(path: str) -> str:
+    """``path`` escaped for Spark's readers, which would take it for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class FileSystem:
     """The file system that holds ``root``."""
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rxtrends.session import local_frame
 from rxtrends.sources.extract_lines import NEEDED_COLUMNS, vet_lines, with_layout, with_values
-from rxtrends.sources.files import FileSystem, base_name
+from rxtrends.sources.files import FileSystem, base_name, literal_path
 
 _EXTRACT_NAME = re.compile("EPD_(?!0000)([0-9]{4})(0[1-9]|1[0-2])")
 
@@ -70,13 +70,13 @@ def inspect_extracts(spark: SparkSession, paths: Sequence[str]) -> list[Extract]
     parts = {path: [e.path for e in files.entries(path) if not e.is_folder] for path in paths}
     every_part = [part for path in paths for part in parts[path]]
     headers = dict(zip(every_part, files.first_lines(every_part), strict=True))
-    distinct = local_frame(spark, [[header] for header in set(headers.values())], "header string")
+    distinct = local_frame(spark, [[header] for header in {"", *headers.values()}], "header string")
     missing = dict(with_layout(distinct).select("header", "missing_columns").collect())
 
     def describe(path: str) -> Extract:
         own = {part: headers[part] for part in parts[path]}
-        lacking = next((missing[header] for header in own.values() if missing[header]), None)
-        return Extract(path, month_of(path), own, lacking)
+        lacking = (missing[header] for header in own.values() or [""] if missing[header])
+        return Extract(path, month_of(path), own, next(lacking, None))
 
     return [describe(path) for path in paths]
 
@@ -92,8 +92,8 @@ def read_lines(spark: SparkSession, extracts: Iterable[Extract]) -> DataFrame:
     if parts:
         uri = FileSystem(spark, parts[0][0]).uri
         known = [(uri(path), base_name(e.path), e.month, e.headers[path]) for path, e in parts]
-        literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path, _ in parts]
-        text = spark.read.text(literal_paths).select("_metadata.file_path", "value")
+        text = spark.read.text([literal_path(path) for path, _ in parts])
+        text = text.select("_metadata.file_path", "value")
     else:
         known, text = [], local_frame(spark, [], "path string, line string")
     files = local_frame(spark, known, "path string, file_name string, month date, header string")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rxtrends.functions.csv_fields import column_names, position_of, split_fields
+from rxtrends.sources.files import literal_path
 
 HEADER_LINE = 2
 FIRST_DATA_LINE = 8
@@ -21,7 +22,7 @@ def read_release_lines(spark: SparkSession, path: str) -> DataFrame:
 
     A release has one line per year, so it is read whole, which is what makes line numbers exact.
     """
-    text = spark.read.text(path, wholetext=True)
+    text = spark.read.text(literal_path(path), wholetext=True)
     lines = F.posexplode(F.split("value", "\r?\n")).alias("offset", "line")
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     return text.select(name.alias("file_name"), lines).select(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxtrends.operators.series import with_ordinal
-from rxtrends.sources.files import FileSystem
+from rxtrends.sources.files import FileSystem, literal_path
 
 # The first line of every exported file. The unnamed first column numbers the rows from 0.
 HEADER = ",date,items,ItemsPer1000"
@@ -50,11 +50,12 @@ def export_series(series: DataFrame, folder: str, cohort_ids: Sequence[str]) ->
 
 def read_series(spark: SparkSession, folder: str, cohort_ids: Sequence[str]) -> DataFrame:
     """``(cohort, idx, date, items, items_per_1000)`` from exported files. A bad line fails."""
-    paths = [export_path(folder, cohort_id) for cohort_id in cohort_ids]
+    paths = [literal_path(export_path(folder, cohort_id)) for cohort_id in cohort_ids]
+    count = "if(items % 1 != 0, raise_error(items || ' is not a whole number of items'), items)"
     return spark.read.csv(paths, schema=_FILE_SCHEMA, header=True, mode="FAILFAST").select(
         F.regexp_replace("_metadata.file_name", r"\.csv\z", "").alias("cohort"),
         F.col("``").alias("idx"),
         "date",
-        F.col("items").cast("long"),
+        F.expr(count).cast("long").alias("items"),
         F.col("ItemsPer1000").alias("items_per_1000"),
     )

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from rxtrends import schemas
 from rxtrends.session import local_frame
-from rxtrends.sources.files import FileSystem
+from rxtrends.sources.files import FileSystem, literal_path
 
 Partition = date | int | str
 
@@ -77,7 +77,7 @@ class Table:
         return (
             self.spark.read.schema(self.schema)
             .option("basePath", f"{self.root}/data")
-            .parquet(*(f"{self.root}/{folders[key]}" for key in sorted(keys)))
+            .parquet(*(literal_path(f"{self.root}/{folders[key]}") for key in sorted(keys)))
             .select(self.schema.names)
         )
 
