@@ -20,28 +20,25 @@ LIQUID_PATTERN = " susp |suspension|drop|solution| soln |[0-9].ml"
 SOLID_PATTERN = " cap | tab | capsule|tablet"
 
 
-def code_at(level: str, code: Column | str = "bnf_code") -> Column:
+def code_at(level: str, code: str = "bnf_code") -> Column:
     """The part of a drug code that identifies ``level``, as written; all of a shorter code."""
-    return F.substring(code, 1, LEVEL_WIDTHS[level])
+    return F.expr(f"substring({code}, 1, {LEVEL_WIDTHS[level]})")
 
 
-def chemical_of(code: Column | str = "bnf_code") -> Column:
+def chemical_of(code: str = "bnf_code") -> Column:
     """A drug code's chemical, in capitals because some extracts write codes in lower case."""
     return ascii_upper(code_at("chemical", code))
 
 
-def ancestors(chemical: Column | str, levels: list[str]) -> Column:
+def ancestors(chemical: str, levels: list[str]) -> Column:
     """A generator of one ``(level, code)`` row for each of ``levels`` above a chemical."""
-    nodes = [
-        F.struct(F.lit(level).alias("level"), code_at(level, chemical).alias("code"))
-        for level in levels
-    ]
-    return F.inline(F.array(*nodes))
+    nodes = (f"('{lv}' AS level, left({chemical}, {LEVEL_WIDTHS[lv]}) AS code)" for lv in levels)
+    return F.expr(f"inline(array({', '.join(nodes)}))")
 
 
 def is_antibacterial() -> Column:
     """Whether ``bnf_code`` lies in the antibacterial section. The test reaches a Parquet scan."""
-    return F.col("bnf_code").startswith(ANTIBACTERIAL_SECTION)
+    return F.expr(f"bnf_code LIKE '{ANTIBACTERIAL_SECTION}%'")
 
 
 def liquid_test(

@@ -1,47 +1,43 @@
-"""Strict splitting of one CSV line into fields.
+"""Strict splitting of one CSV line into fields, as Spark SQL text over named columns.
 
 Spark's CSV reader repairs stray and unclosed quotes silently and binds all files to one header.
 Extracts need the opposite: damaged lines must be found, and every file has its own layout.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from string import ascii_lowercase, ascii_uppercase
 
-from rxtrends.functions.text import ascii_upper
+from rxtrends.functions.text import sql_literal
 
 # A quoted or bare field and its comma. \G ties each match to the end of the one before, and the
 # possessive quantifiers keep the scan linear however long or damaged the line is.
 _NEXT_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^,"]*+),'
 
 
-def split_fields(line: Column) -> Column:
+def split_fields(line: str) -> str:
     """A line's fields with their quotes still on, up to the first one that is not well-formed."""
-    return F.when(
-        line.contains('"'),
-        F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD), 1),
-    ).otherwise(F.split(line, ","))
+    by_pattern = f"regexp_extract_all({line} || ',', {sql_literal(_NEXT_FIELD)}, 1)"
+    return f"""if(contains({line}, '"'), {by_pattern}, split({line}, ','))"""
 
 
-def is_well_formed(line: Column, fields: Column) -> Column:
+def is_well_formed(line: str, fields: str) -> str:
     """Whether ``fields``, from :func:`split_fields`, account for the whole of ``line``."""
-    return F.concat_ws(",", fields) == line
+    return f"(concat_ws(',', {fields}) = {line})"
 
 
-def unquote(field: Column) -> Column:
+def unquote(field: str) -> str:
     """The value of a well-formed field. An empty field is null, quoted or not."""
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return (
-        F.when(field.isin("", '""'), None)
-        .when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"')))
-        .otherwise(field)
-    )
+    return f"""
+        CASE WHEN {field} IN ('', '""') THEN NULL
+             WHEN {field} LIKE '"%' THEN replace(substr({field}, 2, length({field}) - 2), '""', '"')
+             ELSE {field} END"""
 
 
-def column_names(header: Column) -> Column:
+def column_names(header: str) -> str:
     """The names in a header line, unquoted and in capitals."""
-    return F.transform(split_fields(ascii_upper(header)), unquote)
+    capitals = f"translate({header}, '{ascii_lowercase}', '{ascii_uppercase}')"
+    return f"transform({split_fields(capitals)}, field -> {unquote('field')})"
 
 
-def position_of(names: Column | str, name: str) -> Column:
+def position_of(names: str, name: str) -> str:
     """Where ``name`` stands among :func:`column_names`, counted from 1; null if it is absent."""
-    return F.nullifzero(F.array_position(names, name.upper()).cast("int"))
+    return f"nullifzero(int(array_position({names}, {sql_literal(name.upper())})))"

@@ -21,9 +21,9 @@ def pattern_test(column: str, pattern: str) -> str:
     return f"{column} RLIKE {sql_literal('(?d)' + pattern)}"
 
 
-def matches_whole(text: Column, pattern: str) -> Column:
-    """Whether ``pattern`` covers ``text`` from its first character to its very last."""
-    return text.rlike(rf"\A(?:{pattern})\z")
+def format_test(column: str, pattern: str) -> str:
+    """Spark SQL for whether ``pattern`` covers a column from its first character to its last."""
+    return pattern_test(column, rf"\A(?:{pattern})\z")
 
 
 def sql_literal(text: str) -> str:

@@ -15,10 +15,8 @@ ASSUMED_POPULATION = {2022: 56550138, 2023: 56550138}
 
 def project_population(estimates: DataFrame, territory: str = "enpop") -> DataFrame:
     """``(year, population)`` of one territory, from estimates with the year in ``cdid``."""
-    known = F.col("cdid").between(MINYEAR, MAXYEAR) & F.col(territory).isNotNull()
-    return estimates.where(known).select(
-        F.col("cdid").try_cast("int").alias("year"), F.col(territory).alias("population")
-    )
+    known = estimates.where(f"cdid BETWEEN {MINYEAR} AND {MAXYEAR} AND {territory} IS NOT NULL")
+    return known.selectExpr("try_cast(cdid AS int) AS year", f"{territory} AS population")
 
 
 def extend_population(
@@ -29,8 +27,8 @@ def extend_population(
     A year that then occurs twice fails the job, because joining to it would double its items.
     """
     extra = local_frame(published.sparkSession, assumed.items(), schemas.POPULATION)
-    complaint = F.format_string("The population of %d is given more than once", "year")
-    only_figure = F.when(F.count("*") > 1, F.raise_error(complaint)).otherwise(F.max("population"))
+    complaint = "format_string('The population of %d is given more than once', year)"
+    only_figure = F.expr(f"if(count(*) > 1, raise_error({complaint}), max(population))")
     return published.unionByName(extra).groupBy("year").agg(only_figure.alias("population"))
 
 
@@ -49,4 +47,4 @@ def join_population(rows: DataFrame, population: DataFrame, how: str = "inner")
     calendar year, so fewer than 10,000, and is broadcast.
     """
     joined = rows.withColumn("year", F.year("month")).join(F.broadcast(population), "year", how)
-    return joined.select(*rows.columns, "year", "population")
+    return joined.selectExpr("* EXCEPT (year, population)", "year", "population")

@@ -18,7 +18,7 @@ from rxtrends.operators.rollup import (
 )
 from rxtrends.plans.warehouse import Warehouse
 from rxtrends.session import checkpointed, local_frame
-from rxtrends.sources.landing import Extract, find_deliveries, inspect_extracts, read_lines
+from rxtrends.sources.landing import Extract, find_deliveries, inspect_headers, read_lines
 
 log = logging.getLogger(__name__)
 
@@ -86,18 +86,19 @@ def backfill(
     stored = {} if reload else warehouse.monthly.revisions()
     report = LoadReport(skipped=[month for month in requested if month in stored])
     pending = [month for month in requested if month not in stored]
-    deliveries = find_deliveries(warehouse.spark, landing) if pending else {}
+    deliveries = find_deliveries(warehouse.spark, landing) if pending else []
 
     sources = []
     for month in pending:
-        paths = deliveries.get(month, [])
-        if len(paths) == 1:
-            sources += paths
+        found = [delivery for delivery in deliveries if delivery.month == month]
+        if len(found) == 1:
+            sources += found
         else:
-            report.fail(month, f"expected one extract, found {', '.join(paths) or 'none'}")
+            paths = ", ".join(delivery.path for delivery in found)
+            report.fail(month, f"expected one extract, found {paths or 'none'}")
 
     usable = []
-    for extract in inspect_extracts(warehouse.spark, sources):
+    for extract in inspect_headers(warehouse.spark, sources):
         if extract.missing_columns:
             report.fail(extract.month, f"{extract.path} lacks {extract.missing_columns}")
         else:

@@ -27,7 +27,7 @@ class Warehouse:
         self.spark = spark
         self.root = root
         self.monthly = table("monthly", schemas.MONTHLY, "month", sort_by=["bnf_code"])
-        self.quarantine = table("quarantine", schemas.QUARANTINE, "month", large=True)
+        self.quarantine = table("quarantine", schemas.QUARANTINE, "month", packed=True)
         self.practice_level = table("practice_level", schemas.PRACTICE_LEVEL, "month", large=True)
         self.prescriptions = table("prescriptions", schemas.FACTS, "year", sort_by=["bnf_code"])
         self.population = table("population", schemas.POPULATION)

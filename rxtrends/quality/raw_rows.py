@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rxtrends import schemas
 from rxtrends.functions.numbers import total
-from rxtrends.functions.text import matches_whole
+from rxtrends.functions.text import format_test
 from rxtrends.operators.rollup import (
     EXCLUDED_PRACTICE_SUFFIX,
     MEASURES,
@@ -25,12 +25,12 @@ def quality_profile(raw: DataFrame) -> DataFrame:
     Rows are copies if they differ in ``received_at`` at most. They are counted by grouping on all
     their values, which spreads even one practice's month over the whole cluster.
     """
-    practice, code = F.col("practice_code"), F.col("bnf_code")
+    practice = F.col("practice_code")
     measures = ("items", "nic", "actual_cost", "total_quantity")
     faults = {
         "null_practice": practice.isNull(),
         "excluded_practice": practice.endswith(EXCLUDED_PRACTICE_SUFFIX),
-        "bad_code": code.isNull() | ~matches_whole(code, VALID_CODE),
+        "bad_code": F.isnull("bnf_code") | ~F.expr(format_test("bnf_code", VALID_CODE)),
         "null_description": F.isnull("bnf_description"),
         "null_measure": F.greatest(*map(F.isnull, measures)),
         "negative_items": F.col("items") < 0,

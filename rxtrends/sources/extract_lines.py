@@ -1,10 +1,6 @@
 """The format of a monthly extract: binding its columns by header name and vetting its lines."""
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rxtrends import schemas
 from rxtrends.functions.csv_fields import (
@@ -14,7 +10,7 @@ from rxtrends.functions.csv_fields import (
     split_fields,
     unquote,
 )
-from rxtrends.functions.text import matches_whole
+from rxtrends.functions.text import format_test
 
 TEXT_COLUMNS = ("practice_code", "bnf_code", "bnf_chapter_plus_code", "bnf_description")
 
@@ -36,46 +32,50 @@ def with_layout(files: DataFrame) -> DataFrame:
     Adds ``field_count``, the struct ``positions`` with the place of each needed column, and
     ``missing_columns``: the needed names that are absent, sorted and comma-separated, or null.
     """
-    positions = F.struct(*(position_of("names", name).alias(name) for name in NEEDED_COLUMNS))
-    absent = F.array_except(F.lit(sorted(name.upper() for name in NEEDED_COLUMNS)), "names")
-    return files.withColumn("names", column_names(F.col("header"))).select(
-        *files.columns,
-        F.size("names").alias("field_count"),
-        positions.alias("positions"),
-        F.nullif(F.array_join(absent, ","), F.lit("")).alias("missing_columns"),
+    positions = ", ".join(f"{position_of('names', name)} AS {name}" for name in NEEDED_COLUMNS)
+    needed = ", ".join(f"'{name.upper()}'" for name in sorted(NEEDED_COLUMNS))
+    return files.selectExpr("*", f"{column_names('header')} AS names").selectExpr(
+        "* EXCEPT (names)",
+        "size(names) AS field_count",
+        f"struct({positions}) AS positions",
+        f"nullif(array_join(array_except(array({needed}), names), ','), '') AS missing_columns",
     )
 
 
+def _field(name: str) -> str:
+    return f"try_element_at(fields, positions.{name})"
+
+
 def vet_lines(lines: DataFrame) -> DataFrame:
     """Split each non-empty ``line`` into ``fields``, and give the ``reason`` if it is unusable.
 
     Each row carries its file's ``header`` and layout. The reason is the first of
     ``repeated_header``, ``bad_shape`` and ``bad_number`` that applies, and null for a sound line.
     """
-    line, fields = F.col("line"), F.col("fields")
-    misshapen = (F.size(fields) != F.col("field_count")) | ~is_well_formed(line, fields)
-    malformed_numbers = (
-        ~matches_whole(F.try_element_at(fields, f"positions.{name}"), f'"?(?:{pattern})?"?')
+    malformed_number = " OR ".join(
+        "NOT " + format_test(_field(name), f'"?(?:{pattern})?"?')
         for name, pattern in NUMBER_FORMATS.items()
     )
-    reason = (
-        F.when(line == F.col("header"), "repeated_header")
-        .when(misshapen, "bad_shape")
-        .when(reduce(or_, malformed_numbers), "bad_number")
+    reason = f"""
+        CASE WHEN line = header THEN 'repeated_header'
+             WHEN size(fields) != field_count THEN 'bad_shape'
+             WHEN NOT {is_well_formed("line", "fields")} THEN 'bad_shape'
+             WHEN {malformed_number} THEN 'bad_number' END"""
+    return (
+        lines.where("line != ''")
+        .selectExpr("*", f"{split_fields('line')} AS fields")
+        # Filters are not pushed through a generator. Through a plain projection, a later filter
+        # would take a copy of the splitting expression for each use that it makes of the fields.
+        .selectExpr("* EXCEPT (fields)", f"inline(array(struct(fields, {reason} AS reason)))")
     )
-    # Filters are not pushed through a generator. Through a plain projection, a later filter on
-    # these columns would take a copy of the splitting expression for each use it makes of them.
-    verdict = F.inline(F.array(F.struct(fields, reason.alias("reason"))))
-    split = lines.where(line != "").withColumn("fields", split_fields(line))
-    return split.select(*lines.columns, verdict)
 
 
 def with_values(vetted: DataFrame) -> DataFrame:
     """Add the needed columns with their fixed types. They are null on unsound lines."""
-    sound = F.col("reason").isNull()
-    written = {
-        name: F.when(sound, F.try_element_at("fields", f"positions.{name}"))
+    written = (f"if(reason IS NULL, {_field(name)}, NULL) AS {name}" for name in NEEDED_COLUMNS)
+    typed = (
+        f"CAST({unquote(name)} AS {schemas.RAW[name].dataType.simpleString()}) AS {name}"
         for name in NEEDED_COLUMNS
-    }
-    typed = {name: unquote(F.col(name)).cast(schemas.RAW[name].dataType) for name in NEEDED_COLUMNS}
-    return vetted.withColumns(written).withColumns(typed)
+    )
+    others = f"* EXCEPT ({', '.join(NEEDED_COLUMNS)})"
+    return vetted.selectExpr("*", *written).selectExpr(others, *typed)

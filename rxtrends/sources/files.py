@@ -7,21 +7,14 @@ handles names, header lines and short records only; data always goes through Spa
 import re
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
-from typing import NamedTuple
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
-
-class Entry(NamedTuple):
-    """A file or folder in a listing."""
-
-    path: str
-    is_folder: bool
-
-    @property
-    def name(self) -> str:
-        return base_name(self.path)
+# Opening a file on a remote store is mostly waiting, so many files are opened side by side.
+_READER_THREADS = 8
 
 
 def base_name(path: str) -> str:
@@ -39,32 +32,33 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._gateway = spark.sparkContext._gateway
-        self._hadoop = self._gateway.jvm.org.apache.hadoop
-        self._path = self._hadoop.fs.Path
+        self._path = self._java("org.apache.hadoop.fs.Path")
         self._fs = self._path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def uri(self, path: str) -> str:
-        """A listed path as Spark spells it in ``_metadata.file_path``."""
-        return self._path(path).toUri().toString()
+    def _java(self, class_name: str) -> JavaClass:
+        return getattr(self._gateway.jvm, class_name)
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
-    def entries(self, folder: str) -> list[Entry]:
-        """A folder's contents by name, less the ``_`` and ``.`` names that Spark also skips."""
-        statuses = self._fs.listStatus(self._path(folder))
-        listing = (Entry(status.getPath().toString(), status.isDirectory()) for status in statuses)
-        return sorted(entry for entry in listing if not entry.name.startswith(("_", ".")))
+    def children(self, folder: str, depth: int = 1) -> list[str]:
+        """The sorted paths ``depth`` levels below ``folder``; none if that does not exist.
+
+        Like Spark, this skips names that start with ``_`` or ``.``.
+        """
+        statuses = self._fs.globStatus(self._path(literal_path(folder) + "/[!_.]*" * depth))
+        return sorted(status.getPath().toString() for status in statuses)
+
+    def first_line(self, path: str) -> str:
+        """The first line of a UTF-8 file, without reading the rest of it."""
+        with closing(self._fs.open(self._path(path))) as stream:
+            # Java gives each byte of the line as one character.
+            return (stream.readLine() or "").encode("latin-1").decode("utf-8-sig", "replace")
 
     def first_lines(self, paths: list[str]) -> list[str]:
-        """The first line of each UTF-8 file, without reading the rest of it."""
-        line_reader, buffer = self._hadoop.util.LineReader, self._hadoop.io.Text()
-        lines = []
-        for path in paths:
-            with closing(line_reader(self._fs.open(self._path(path)))) as reader:
-                reader.readLine(buffer)
-            lines.append(buffer.toString().removeprefix("\N{BYTE ORDER MARK}"))
-        return lines
+        """The :meth:`first_line` of each file."""
+        with ThreadPoolExecutor(_READER_THREADS) as readers:
+            return list(readers.map(self.first_line, paths))
 
     def write_line(self, path: str, line: str) -> None:
         """Create a file of one line. It is an error if the file exists."""
@@ -83,10 +77,11 @@ class FileSystem:
         if not self.exists(target):
             self.move(source, target)
             return
-        rename = self._hadoop.fs.Options.Rename
+        rename = self._java("org.apache.hadoop.fs.Options").Rename
         options = self._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE
-        context = self._hadoop.fs.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
+        contexts = self._java("org.apache.hadoop.fs.FileContext")
+        context = contexts.getFileContext(self._fs.getUri(), self._fs.getConf())
         context.rename(self._path(source), self._path(target), options)
 
     def make_folder(self, path: str) -> None:

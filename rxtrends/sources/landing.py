@@ -9,6 +9,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,17 +22,19 @@ _EXTRACT_NAME = re.compile("EPD_(?!0000)([0-9]{4})(0[1-9]|1[0-2])")
 
 
 @dataclass(frozen=True)
-class Extract:
-    """One delivery of a month.
-
-    Attributes:
-        headers: The first line of each of its files, by path.
-        missing_columns: The needed columns that a header lacks, if any.
-    """
+class Delivery:
+    """An extract as it is listed: its path, its month and the URIs of its files."""
 
     path: str
     month: date
-    headers: dict[str, str]
+    files: tuple[str, ...]
+
+
+@dataclass(frozen=True)
+class Extract(Delivery):
+    """A delivery with the first line of each file, and the needed columns that one lacks."""
+
+    headers: tuple[str, ...]
     missing_columns: str | None
 
 
@@ -47,38 +50,31 @@ def delivery_of(file_path: str) -> str:
     return folder if month_of(folder) else file_path
 
 
-def find_deliveries(spark: SparkSession, landing: str) -> dict[date, list[str]]:
-    """The paths of all extracts under ``landing``, by month. No file is opened."""
-    files = FileSystem(spark, landing)
-    if not files.exists(landing):
-        raise FileNotFoundError(f"The landing folder {landing} does not exist")
-    found, folders = defaultdict(list), [landing]
-    while folders:
-        for entry in files.entries(folders.pop()):
-            if month := month_of(entry.path):
-                found[month].append(entry.path)
-            elif entry.is_folder:
-                folders.append(entry.path)
-    return dict(found)
-
-
-def inspect_extracts(spark: SparkSession, paths: Sequence[str]) -> list[Extract]:
-    """Read the header lines of the extracts at ``paths`` and check them for the needed columns."""
-    if not paths:
+def find_deliveries(spark: SparkSession, landing: str) -> list[Delivery]:
+    """All extracts under ``landing``. No file is opened, and files without a byte do not count."""
+    listing = spark.read.load(literal_path(landing), "binaryFile", recursiveFileLookup=True)
+    files = defaultdict(list)
+    for uri in sorted(listing.select("_metadata.file_path").toArrow()[0].to_pylist()):
+        files[delivery_of(unquote(uri))].append(uri)
+    return [Delivery(path, month_of(path), tuple(files[path])) for path in filter(month_of, files)]
+
+
+def inspect_headers(spark: SparkSession, deliveries: Sequence[Delivery]) -> list[Extract]:
+    """Read the deliveries' header lines and check them for the needed columns."""
+    if not deliveries:
         return []
-    files = FileSystem(spark, paths[0])
-    parts = {path: [e.path for e in files.entries(path) if not e.is_folder] for path in paths}
-    every_part = [part for path in paths for part in parts[path]]
-    headers = dict(zip(every_part, files.first_lines(every_part), strict=True))
-    distinct = local_frame(spark, [[header] for header in {"", *headers.values()}], "header string")
+    uris = [uri for delivery in deliveries for uri in delivery.files]
+    first_lines = FileSystem(spark, deliveries[0].path).first_lines(list(map(unquote, uris)))
+    header_of = dict(zip(uris, first_lines, strict=True))
+    distinct = local_frame(spark, [[header] for header in set(first_lines)], "header string")
     missing = dict(with_layout(distinct).select("header", "missing_columns").collect())
 
-    def describe(path: str) -> Extract:
-        own = {part: headers[part] for part in parts[path]}
-        lacking = (missing[header] for header in own.values() or [""] if missing[header])
-        return Extract(path, month_of(path), own, next(lacking, None))
+    def inspected(delivery: Delivery) -> Extract:
+        headers = tuple(header_of[uri] for uri in delivery.files)
+        lacking = next(filter(None, map(missing.get, headers)), None)
+        return Extract(delivery.path, delivery.month, delivery.files, headers, lacking)
 
-    return [describe(path) for path in paths]
+    return [inspected(delivery) for delivery in deliveries]
 
 
 def read_lines(spark: SparkSession, extracts: Iterable[Extract]) -> DataFrame:
@@ -88,24 +84,25 @@ def read_lines(spark: SparkSession, extracts: Iterable[Extract]) -> DataFrame:
     Each line finds its file's layout in a table of one row per file. A file's own first line is
     among the result, as a ``repeated_header``.
     """
-    parts = [(path, extract) for extract in extracts for path in extract.headers]
-    if parts:
-        uri = FileSystem(spark, parts[0][0]).uri
-        known = [(uri(path), base_name(e.path), e.month, e.headers[path]) for path, e in parts]
-        text = spark.read.text([literal_path(path) for path, _ in parts])
-        text = text.select("_metadata.file_path", "value")
+    files = [
+        (uri, base_name(extract.path), extract.month, header)
+        for extract in extracts
+        for uri, header in zip(extract.files, extract.headers, strict=True)
+    ]
+    if files:
+        text = spark.read.text([literal_path(unquote(uri)) for uri, *_ in files])
+        lines = text.selectExpr("_metadata.file_path AS path", "value AS line")
     else:
-        known, text = [], local_frame(spark, [], "path string, line string")
-    files = local_frame(spark, known, "path string, file_name string, month date, header string")
-    lines = text.toDF("path", "line").join(with_layout(files), "path")
-    return with_values(vet_lines(lines)).select(
+        lines = local_frame(spark, [], "path string, line string")
+    known = local_frame(spark, files, "path string, file_name string, month date, header string")
+    vetted = vet_lines(lines.join(with_layout(known), "path"))
+    return with_values(vetted).selectExpr(
         "path", "file_name", "month", "line", "reason", *NEEDED_COLUMNS
     )
 
 
 def scan_extracts(spark: SparkSession, landing: str) -> DataFrame:
     """Typed practice-level rows from the sound lines of every extract with the needed columns."""
-    paths = [path for paths in find_deliveries(spark, landing).values() for path in paths]
-    usable = [extract for extract in inspect_extracts(spark, paths) if not extract.missing_columns]
-    sound = read_lines(spark, usable).where(F.col("reason").isNull())
-    return sound.select("file_name", "month", *NEEDED_COLUMNS)
+    extracts = inspect_headers(spark, find_deliveries(spark, landing))
+    lines = read_lines(spark, [extract for extract in extracts if not extract.missing_columns])
+    return lines.where("reason IS NULL").drop("path", "line", "reason")

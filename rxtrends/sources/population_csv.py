@@ -4,10 +4,10 @@ Line 1 is a title, line 2 names the columns in any order, lines 3 to 7 are notes
 year follows. The year stands in the column ``CDID``.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from rxtrends.functions.csv_fields import column_names, position_of, split_fields
+from rxtrends.functions.text import sql_literal
 from rxtrends.sources.files import literal_path
 
 HEADER_LINE = 2
@@ -16,24 +16,28 @@ FIRST_DATA_LINE = 8
 # Scotland, Great Britain, England, the UK, England and Wales, Northern Ireland, Wales.
 TERRITORIES = ("scpop", "gbpop", "enpop", "ukpop", "ewpop", "nipop", "wapop")
 
+_WHOLE_NUMBER = r'\A"?([0-9]+)"?\z'
+
 
 def read_release_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(file_name, line_no, line)`` of one release, or of a folder of them.
 
     A release has one line per year, so it is read whole, which is what makes line numbers exact.
     """
-    text = spark.read.text(literal_path(path), wholetext=True)
-    lines = F.posexplode(F.split("value", "\r?\n")).alias("offset", "line")
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return text.select(name.alias("file_name"), lines).select(
-        "file_name", (F.col("offset") + 1).alias("line_no"), "line"
+    return (
+        spark.read.text(literal_path(path), wholetext=True)
+        .selectExpr(
+            "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+            r"posexplode(split(value, '\r?\n')) AS (position, line)",
+        )
+        .selectExpr("file_name", "position + 1 AS line_no", "line")
     )
 
 
-def _digits(name: str) -> Column:
+def _digits(name: str) -> str:
     """The field under ``name`` without its quotes if it is all digits, else empty or null."""
-    field = F.try_element_at("fields", position_of("names", name))
-    return F.regexp_extract(field, r'\A"?([0-9]+)"?\z', 1)
+    field = f"try_element_at(fields, {position_of('names', name)})"
+    return f"regexp_extract({field}, {sql_literal(_WHOLE_NUMBER)}, 1)"
 
 
 def parse_releases(lines: DataFrame) -> DataFrame:
@@ -42,17 +46,16 @@ def parse_releases(lines: DataFrame) -> DataFrame:
     A field that is missing, empty or not all digits is null. ``cdid_digits`` is the length of the
     year as written.
     """
-    line, line_no = F.col("line"), F.col("line_no")
-    header = F.max(F.when(line_no == HEADER_LINE, line)).over(Window.partitionBy("file_name"))
+    header = f"max(if(line_no = {HEADER_LINE}, line, NULL)) OVER (PARTITION BY file_name)"
     return (
-        lines.withColumn("header", header)
-        .where(line_no >= FIRST_DATA_LINE)
-        .withColumns({"names": column_names(F.col("header")), "fields": split_fields(line)})
-        .select(
+        lines.selectExpr("*", f"{header} AS header")
+        .where(f"line_no >= {FIRST_DATA_LINE}")
+        .selectExpr("*", f"{column_names('header')} AS names", f"{split_fields('line')} AS fields")
+        .selectExpr(
             "file_name",
             "line_no",
-            F.length(_digits("cdid")).alias("cdid_digits"),
-            *(_digits(name).try_cast("long").alias(name) for name in ("cdid", *TERRITORIES)),
+            f"length({_digits('cdid')}) AS cdid_digits",
+            *(f"try_cast({_digits(name)} AS long) AS {name}" for name in ("cdid", *TERRITORIES)),
         )
     )
 
@@ -61,6 +64,6 @@ def scan_releases(spark: SparkSession, path: str) -> DataFrame:
     """Every territory's figure on each line with a four-digit year, per release file."""
     return (
         parse_releases(read_release_lines(spark, path))
-        .where(F.col("cdid_digits") == 4)
-        .select("file_name", F.col("cdid").cast("int").alias("year"), *TERRITORIES)
+        .where("cdid_digits = 4")
+        .selectExpr("file_name", "int(cdid) AS year", *TERRITORIES)
     )

@@ -35,17 +35,15 @@ def export_series(series: DataFrame, folder: str, cohort_ids: Sequence[str]) ->
     numbered = with_ordinal(by_cohort).sortWithinPartitions("cohort", "date")
     files = FileSystem(spark, folder)
     with files.work_folder(folder) as work:
-        numbered.toDF("cohort", *HEADER.split(",")).write.partitionBy("cohort").csv(
-            f"{work}/parts", header=True, emptyValue=""
-        )
-        written = {entry.name: entry.path for entry in files.entries(f"{work}/parts")}
+        writer = numbered.toDF("cohort", *HEADER.split(",")).write.option("maxRecordsPerFile", 0)
+        writer.partitionBy("cohort").csv(f"{work}/parts", header=True, emptyValue="")
+        written = {part.split("/")[-2]: part for part in files.children(f"{work}/parts", depth=2)}
         for cohort_id, target in targets.items():
-            if part_folder := written.get(f"cohort={cohort_id}"):
-                (part,) = files.entries(part_folder)
-                files.publish(part.path, target)
-            else:
-                files.write_line(export_path(work, cohort_id), HEADER)
-                files.publish(export_path(work, cohort_id), target)
+            part = written.get(f"cohort={cohort_id}")
+            if part is None:
+                part = export_path(work, cohort_id)
+                files.write_line(part, HEADER)
+            files.publish(part, target)
 
 
 def read_series(spark: SparkSession, folder: str, cohort_ids: Sequence[str]) -> DataFrame:

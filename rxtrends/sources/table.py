@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rxtrends import schemas
+from rxtrends.functions.text import sql_literal
 from rxtrends.session import local_frame
-from rxtrends.sources.files import FileSystem, literal_path
+from rxtrends.sources.files import FileSystem, base_name, literal_path
 
 Partition = date | int | str
 
@@ -50,6 +51,8 @@ class Table:
         sort_by: The order within files, which lets Parquet statistics skip row groups.
         large: Whether a partition grows with the raw rows. Spark then splits it over as many
             tasks and files as its size calls for; otherwise each partition is one file.
+        packed: Whether the partitions of one write share their files instead of having a folder
+            each, for partitions that are mostly tiny. They are written by :meth:`replace` only.
     """
 
     spark: SparkSession
@@ -58,6 +61,7 @@ class Table:
     partition_by: str | None = None
     sort_by: Sequence[str] = ()
     large: bool = False
+    packed: bool = False
 
     def revisions(self) -> dict[Partition, int]:
         """Every stored partition, empty ones included, with the revision it was stored as."""
@@ -74,12 +78,13 @@ class Table:
         keys = folders.keys() if partitions is None else folders.keys() & set(map(str, partitions))
         if not keys:
             return local_frame(self.spark, [], self.schema)
-        return (
-            self.spark.read.schema(self.schema)
-            .option("basePath", f"{self.root}/data")
-            .parquet(*(literal_path(f"{self.root}/{folders[key]}") for key in sorted(keys)))
-            .select(self.schema.names)
-        )
+        paths = sorted({literal_path(f"{self.root}/data/{folders[key]}") for key in keys})
+        reader = self.spark.read.schema(schemas.schema_of(*self.schema, write=schemas.TEXT))
+        rows = reader.option("basePath", f"{self.root}/data").parquet(*paths)
+        if self.packed:
+            current = ", ".join(sql_literal(f"{folders[key]}/{key}") for key in keys)
+            rows = rows.where(f"concat('write=', write, '/', {self.partition_by}) IN ({current})")
+        return rows.selectExpr(*self.schema.names)
 
     def replace(
         self,
@@ -94,7 +99,7 @@ class Table:
         """
         given = partitions if isinstance(partitions, Mapping) else dict.fromkeys(partitions, 1)
         revisions = {str(partition): revision for partition, revision in given.items()}
-        written = self._write(rows)
+        written = self._write(rows, revisions)
         if strays := sorted(written.keys() - revisions.keys()):
             raise ValueError(f"Rows lie outside the partitions being replaced: {strays}")
         record = self._current()
@@ -111,18 +116,17 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded and unfinished writes, for whoever manages retention."""
-        if not self._files.exists(f"{self.root}/data"):
-            return []
-        in_use = {folder.split("/")[1] for folder in self._current().folders.values()}
-        return [e.path for e in self._files.entries(f"{self.root}/data") if e.name not in in_use]
+        in_use = {folder.partition("/")[0] for folder in self._current().folders.values()}
+        written = self._files.children(f"{self.root}/data")
+        return [folder for folder in written if base_name(folder) not in in_use]
 
     @cached_property
     def _files(self) -> FileSystem:
         return FileSystem(self.spark, self.root)
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame, partitions: Iterable[str] = ("",)) -> dict[str, str]:
         """Write ``rows`` to a new folder and return where each partition with rows now lies."""
-        keys = [self.partition_by] if self.partition_by else []
+        keys = [self.partition_by] if self.partition_by and not self.packed else []
         rows = rows.to(self.schema)
         if keys and not self.large:
             rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *keys)
@@ -130,19 +134,16 @@ class Table:
             rows = rows.hint("rebalance", *keys)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*keys, *self.sort_by)
-        folder = f"data/write={uuid.uuid4()}"
-        rows.write.partitionBy(*keys).parquet(f"{self.root}/{folder}")
+        folder = f"write={uuid.uuid4()}"
+        rows.write.partitionBy(*keys).parquet(f"{self.root}/data/{folder}")
         if not keys:
-            return {"": folder}
-        names = [entry.name for entry in self._files.entries(f"{self.root}/{folder}")]
+            return dict.fromkeys(partitions, folder)
+        names = map(base_name, self._files.children(f"{self.root}/data/{folder}"))
         return {unquote(name.partition("=")[2]): f"{folder}/{name}" for name in names}
 
     def _current(self) -> _Record:
-        folder = f"{self.root}/published"
-        records = self._files.entries(folder) if self._files.exists(folder) else []
-        if not records:
-            return _Record()
-        return _Record(**json.loads(self._files.first_lines([records[-1].path])[0]))
+        records = self._files.children(f"{self.root}/published")
+        return _Record(**json.loads(self._files.first_line(records[-1]))) if records else _Record()
 
     def _publish(self, record: _Record, batch: str | None) -> None:
         record.number += 1

@@ -2,6 +2,7 @@
 
 import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -10,7 +11,14 @@ from rxtrends.plans.ingest import store_extracts
 from rxtrends.plans.warehouse import Warehouse
 from rxtrends.schemas import DATE, TEXT, schema_of
 from rxtrends.session import local_frame
-from rxtrends.sources.landing import Extract, delivery_of, inspect_extracts, month_of
+from rxtrends.sources.files import literal_path
+from rxtrends.sources.landing import (
+    Extract,
+    delivery_of,
+    find_deliveries,
+    inspect_headers,
+    month_of,
+)
 from rxtrends.sources.table import Table
 from rxtrends.streaming.runner import start
 
@@ -55,23 +63,24 @@ class LandingWatcher:
             .option("maxFilesPerTrigger", files_per_batch)
             # A copied file may keep a modification time far older than the newest one seen.
             .option("maxFileAge", "36500d")
-            .load(landing)
+            .load(literal_path(landing))
             .select("modificationTime", "path")
         )
-        return start(files, self._load, self._deliveries.root, interval)
+        return start(files, partial(self._load, landing), self._deliveries.root, interval)
 
     def deliveries(self) -> DataFrame:
         """``(path, month, verdict, reason)`` for everything that has landed."""
         return self._deliveries.read()
 
-    def _load(self, files: DataFrame, _batch_id: int) -> None:
+    def _load(self, landing: str, files: DataFrame, _batch_id: int) -> None:
         """Record a verdict on each new delivery, then load the accepted ones.
 
         In this order, a batch that is offered again finds its verdicts and finishes the loading.
         """
         spark = self._warehouse.spark
-        paths = list(dict.fromkeys(delivery_of(path) for _, path in sorted(files.collect())))
-        extracts = {e.path: e for e in inspect_extracts(spark, list(filter(month_of, paths)))}
+        paths = dict.fromkeys(delivery_of(path) for _, path in sorted(files.collect()))
+        arrived = [found for found in find_deliveries(spark, landing) if found.path in paths]
+        extracts = {extract.path: extract for extract in inspect_headers(spark, arrived)}
         stored = set(self._warehouse.monthly.revisions())
         offered = local_frame(spark, [[path] for path in paths], "path string")
         verdicts = dict(self.deliveries().join(offered, "path").select("path", "verdict").collect())

@@ -12,7 +12,7 @@ from itertools import product
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from rxtrends import schemas
 from rxtrends.functions.csv_fields import is_well_formed, split_fields, unquote
@@ -38,9 +38,10 @@ def strict_fields(line):
 
 
 def split_lines(spark, lines):
-    line = F.col("line")
-    values = F.when(is_well_formed(line, split_fields(line)), F.transform(split_fields(line), unquote))
-    return dict(local_frame(spark, [[each] for each in lines], "line string").select(line, values).collect())
+    values = f"if({is_well_formed('line', 'fields')}, transform(fields, f -> {unquote('f')}), NULL)"
+    frame = local_frame(spark, [[line] for line in lines], "line string")
+    split = frame.selectExpr("line", f"{split_fields('line')} AS fields")
+    return dict(split.selectExpr("line", values).collect())
 
 
 def test_splitting_agrees_with_a_strict_reader_on_every_short_line(spark):
@@ -106,7 +107,7 @@ def test_a_large_file_is_read_by_many_tasks(spark, landing):
 
 def test_an_empty_landing_folder_has_no_rows_but_a_missing_one_is_an_error(spark, landing):
     assert scan_extracts(spark, landing).collect() == []
-    with pytest.raises(FileNotFoundError):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         find_deliveries(spark, f"{landing}/absent")
 
 

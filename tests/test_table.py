@@ -74,6 +74,15 @@ def test_partition_values_may_hold_any_character(table, rows):
     assert dict(table.read().collect()) == values
 
 
+def test_packed_partitions_share_files_but_are_replaced_alone(spark, tmp_path, rows):
+    table = Table(spark, str(tmp_path), SCHEMA, "key", packed=True)
+    table.replace(rows(a=1, b=2, c=3), "abc")
+    assert len(table.read().inputFiles()) == 1
+    table.replace(rows(a=10), "ab")
+    assert tuples(table.read()) == [("a", 10), ("c", 3)]
+    assert tuples(table.read("bc")) == [("c", 3)]
+
+
 def test_scratch_folders_lie_in_the_folder_that_the_session_names(spark):
     session = spark.newSession()
     assert scratch_folder(session, "x").startswith(shared_folder(session))
