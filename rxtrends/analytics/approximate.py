@@ -79,13 +79,13 @@ def store_sample(rows: DataFrame, folder: str, fraction: float = 0.1, seed: int
     """Draw each row independently and store the sample, with the ``weight`` of a drawn row."""
     table = stored_sample(rows.sparkSession, folder)
     drawn = coded(rows).sample(fraction=fraction, seed=seed)
-    table.replace_all(drawn.withColumn("weight", F.lit(1 / fraction)))
+    table.replace_all(drawn.withColumn("weight", F.lit(1 / fraction)).hint("rebalance"))
     return table
 
 
 def stored_sample(spark: SparkSession, folder: str) -> Table:
     """The sample stored in ``folder``."""
-    return Table(spark, folder, SAMPLE, large=True)
+    return Table(spark, folder, SAMPLE)
 
 
 def preview_series(sample: DataFrame, key: str = "bnf_section_code") -> DataFrame:

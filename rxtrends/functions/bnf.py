@@ -1,9 +1,11 @@
 """The drug hierarchy of the British National Formulary (BNF), and drug forms."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rxtrends.functions.text import ascii_upper, pattern_test
+from rxtrends.functions.text import ascii_upper, contains_pattern
 
 # Leading characters of a drug code that identify each level of the hierarchy.
 LEVEL_WIDTHS = {"all": 0, "chapter": 2, "section": 4, "subsection": 6, "chemical": 9}
@@ -20,34 +22,32 @@ LIQUID_PATTERN = " susp |suspension|drop|solution| soln |[0-9].ml"
 SOLID_PATTERN = " cap | tab | capsule|tablet"
 
 
-def code_at(level: str, code: str = "bnf_code") -> Column:
+def code_at(level: str, code: Column | str = "bnf_code") -> Column:
     """The part of a drug code that identifies ``level``, as written; all of a shorter code."""
-    return F.expr(f"substring({code}, 1, {LEVEL_WIDTHS[level]})")
+    return F.substring(code, 1, LEVEL_WIDTHS[level])
 
 
-def chemical_of(code: str = "bnf_code") -> Column:
+def chemical_of(code: Column | str = "bnf_code") -> Column:
     """A drug code's chemical, in capitals because some extracts write codes in lower case."""
     return ascii_upper(code_at("chemical", code))
 
 
-def ancestors(chemical: str, levels: list[str]) -> Column:
+def ancestors(chemical: Column | str, levels: Iterable[str]) -> Column:
     """A generator of one ``(level, code)`` row for each of ``levels`` above a chemical."""
-    nodes = (f"('{lv}' AS level, left({chemical}, {LEVEL_WIDTHS[lv]}) AS code)" for lv in levels)
-    return F.expr(f"inline(array({', '.join(nodes)}))")
+    nodes = [
+        F.struct(F.lit(level).alias("level"), code_at(level, chemical).alias("code"))
+        for level in levels
+    ]
+    return F.inline(F.array(nodes))
 
 
 def is_antibacterial() -> Column:
     """Whether ``bnf_code`` lies in the antibacterial section. The test reaches a Parquet scan."""
-    return F.expr(f"bnf_code LIKE '{ANTIBACTERIAL_SECTION}%'")
-
-
-def liquid_test(
-    column: str = "bnf_name", liquid: str = LIQUID_PATTERN, solid: str = SOLID_PATTERN
-) -> str:
-    """Spark SQL for whether a description reads like a liquid and not like a solid."""
-    return f"{pattern_test(column, liquid)} AND NOT {pattern_test(column, solid)}"
+    return F.col("bnf_code").startswith(ANTIBACTERIAL_SECTION)
 
 
-def is_liquid() -> Column:
-    """The standard :func:`liquid_test` of ``bnf_name``; null where that is null."""
-    return F.expr(liquid_test())
+def is_liquid(
+    description: Column | str = "bnf_name", liquid: str = LIQUID_PATTERN, solid: str = SOLID_PATTERN
+) -> Column:
+    """Whether a description reads like a liquid and not like a solid; null where it is null."""
+    return contains_pattern(description, liquid) & ~contains_pattern(description, solid)

@@ -1,43 +1,19 @@
-"""Strict splitting of one CSV line into fields, as Spark SQL text over named columns.
+"""The CSV dialect of all inputs: a record per line, and fields that may stand in double quotes."""
 
-Spark's CSV reader repairs stray and unclosed quotes silently and binds all files to one header.
-Extracts need the opposite: damaged lines must be found, and every file has its own layout.
-"""
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from string import ascii_lowercase, ascii_uppercase
+# What may stand between a field's quotes, and what may stand without any. The possessive
+# quantifiers keep matching linear, however long or damaged a line is.
+QUOTED_TEXT = '[^"]*+(?:""[^"]*+)*+'
+BARE_TEXT = '[^,"]*+'
 
-from rxtrends.functions.text import sql_literal
+# \G ties each match to the end of the one before.
+_NEXT_FIELD = rf'\G("{QUOTED_TEXT}"|{BARE_TEXT}),'
+_OUTER_OR_DOUBLED_QUOTE = r'\A"|"\z|(")"'
 
-# A quoted or bare field and its comma. \G ties each match to the end of the one before, and the
-# possessive quantifiers keep the scan linear however long or damaged the line is.
-_NEXT_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^,"]*+),'
 
-
-def split_fields(line: str) -> str:
-    """A line's fields with their quotes still on, up to the first one that is not well-formed."""
-    by_pattern = f"regexp_extract_all({line} || ',', {sql_literal(_NEXT_FIELD)}, 1)"
-    return f"""if(contains({line}, '"'), {by_pattern}, split({line}, ','))"""
-
-
-def is_well_formed(line: str, fields: str) -> str:
-    """Whether ``fields``, from :func:`split_fields`, account for the whole of ``line``."""
-    return f"(concat_ws(',', {fields}) = {line})"
-
-
-def unquote(field: str) -> str:
-    """The value of a well-formed field. An empty field is null, quoted or not."""
-    return f"""
-        CASE WHEN {field} IN ('', '""') THEN NULL
-             WHEN {field} LIKE '"%' THEN replace(substr({field}, 2, length({field}) - 2), '""', '"')
-             ELSE {field} END"""
-
-
-def column_names(header: str) -> str:
-    """The names in a header line, unquoted and in capitals."""
-    capitals = f"translate({header}, '{ascii_lowercase}', '{ascii_uppercase}')"
-    return f"transform({split_fields(capitals)}, field -> {unquote('field')})"
-
-
-def position_of(names: str, name: str) -> str:
-    """Where ``name`` stands among :func:`column_names`, counted from 1; null if it is absent."""
-    return f"nullifzero(int(array_position({names}, {sql_literal(name.upper())})))"
+def csv_values(line: Column | str) -> Column:
+    """The unquoted values of a line of any width, up to its first field that is not well-formed."""
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD), 1)
+    return F.transform(fields, lambda field: F.regexp_replace(field, _OUTER_OR_DOUBLED_QUOTE, "$1"))

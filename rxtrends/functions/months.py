@@ -29,14 +29,15 @@ def month_range(first: date, last: date) -> list[date]:
     return [shift_month(first, step) for step in range(span + 1)]
 
 
-def month_index(month: str = "month") -> Column:
+def month_index(month: Column | str = "month") -> Column:
     """Months since January of year 0, for differences and range frames."""
-    return F.expr(f"year({month}) * 12 + month({month}) - 1")
+    return F.year(month) * 12 + F.month(month) - 1
 
 
-def month_key(month: str = "month") -> Column:
+def month_key(month: Column | str = "month") -> Column:
     """The name of a month's extract, ``EPD_YYYYMM``."""
-    return F.expr(f"'EPD_' || lpad(string(year({month}) * 100 + month({month})), 6, '0')")
+    digits = (F.year(month) * 100 + F.month(month)).cast("string")
+    return F.concat(F.lit("EPD_"), F.lpad(digits, 6, "0"))
 
 
 def month_abbreviation(month_num: Column | str) -> Column:
@@ -44,17 +45,18 @@ def month_abbreviation(month_num: Column | str) -> Column:
     return F.monthname(F.make_date(F.lit(2000), month_num, F.lit(1)))
 
 
-def season_year(month: str = "month") -> Column:
+def season_year(month: Column | str = "month") -> Column:
     """The year in which a month's July-to-June season began."""
     return F.year(F.add_months(month, -6))
 
 
 def in_years(years: range, month: str = "month") -> Column:
     """Whether a month lies in ``years``, as a date comparison that reaches a Parquet scan."""
-    return F.expr(f"{month} >= DATE '{years[0]}-01-01' AND {month} <= DATE '{years[-1]}-12-31'")
+    return F.col(month).between(date(years[0], 1, 1), date(years[-1], 12, 31))
 
 
 def _date_literals(months: Iterable[date]) -> str:
+    """Dates as SQL text, which reaches the JVM in one call where ``lit`` needs several each."""
     return ", ".join(f"DATE '{month.isoformat()}'" for month in months)
 
 

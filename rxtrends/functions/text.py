@@ -5,10 +5,19 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# After this flag, a dot in a pattern matches everything but a line feed, as in most other tools.
+UNIX_LINES = "(?d)"
+
 
 def ascii_upper(text: Column | str) -> Column:
-    """Upper-case a to z only. ``upper`` would also turn letters such as ``ı`` into ASCII ones."""
-    return F.translate(text, ascii_lowercase, ascii_uppercase)
+    """Upper-case a to z only.
+
+    ``upper`` is much faster than ``translate``, but would also turn letters such as ``ı`` into
+    ASCII ones, so it only gets text that is all ASCII.
+    """
+    all_ascii = F.octet_length(text) == F.char_length(text)
+    letter_by_letter = F.translate(text, ascii_lowercase, ascii_uppercase)
+    return F.when(all_ascii, F.upper(text)).otherwise(letter_by_letter)
 
 
 def ascii_lower(text: Column | str) -> Column:
@@ -16,14 +25,14 @@ def ascii_lower(text: Column | str) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
-def pattern_test(column: str, pattern: str) -> str:
-    """Spark SQL for whether ``pattern`` occurs in a column. A dot matches all but a line feed."""
-    return f"{column} RLIKE {sql_literal('(?d)' + pattern)}"
+def contains_pattern(text: Column | str, pattern: str) -> Column:
+    """Whether the regular expression ``pattern`` occurs anywhere in ``text``."""
+    return F.rlike(text, F.lit(UNIX_LINES + pattern))
 
 
-def format_test(column: str, pattern: str) -> str:
-    """Spark SQL for whether ``pattern`` covers a column from its first character to its last."""
-    return pattern_test(column, rf"\A(?:{pattern})\z")
+def matches_whole(text: Column | str, pattern: str) -> Column:
+    """Whether ``pattern`` covers ``text`` from its first character to its last."""
+    return contains_pattern(text, rf"\A(?:{pattern})\z")
 
 
 def sql_literal(text: str) -> str:

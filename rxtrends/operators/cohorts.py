@@ -7,8 +7,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxtrends.functions.bnf import STREP_A_CHEMICALS, liquid_test
-from rxtrends.functions.text import sql_literal
+from rxtrends.functions.bnf import LIQUID_PATTERN, SOLID_PATTERN, STREP_A_CHEMICALS
+from rxtrends.functions.text import UNIX_LINES, sql_literal
 
 
 @dataclass(frozen=True)
@@ -69,7 +69,8 @@ class Cohort:
         if self.excluded_prefixes:
             tests.append(f"bnf_code NOT RLIKE '(?i)^({'|'.join(self.excluded_prefixes)})'")
         if self.liquid_only:
-            tests.append(liquid_test())
+            tests.append(f"bnf_name RLIKE '{UNIX_LINES}{LIQUID_PATTERN}'")
+            tests.append(f"bnf_name NOT RLIKE '{SOLID_PATTERN}'")
         if self.condition:
             tests.append(f"({self.condition})")
         return tests or ["TRUE"]

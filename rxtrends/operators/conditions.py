@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
-from rxtrends.functions.text import sql_literal
+from rxtrends.functions.text import UNIX_LINES, sql_literal
 from rxtrends.operators.cohorts import Cohort
 from rxtrends.session import local_frame
 
@@ -49,7 +49,7 @@ class ScreenedCohorts(NamedTuple):
 def _as_regex(operator: str, pattern: str) -> str:
     """``LIKE`` becomes a regular expression because ``ILIKE`` would fold non-ASCII case too."""
     if operator.lower() == "regexp":
-        return f"(?d){pattern}"
+        return UNIX_LINES + pattern
     wildcards = {"%": ".*", "_": "."}
     body = "".join(wildcards.get(c) or re.escape(c) for c in re.sub("%+", "%", pattern))
     return rf"(?is)\A{body}\z"

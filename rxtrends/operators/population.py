@@ -15,8 +15,9 @@ ASSUMED_POPULATION = {2022: 56550138, 2023: 56550138}
 
 def project_population(estimates: DataFrame, territory: str = "enpop") -> DataFrame:
     """``(year, population)`` of one territory, from estimates with the year in ``cdid``."""
-    known = estimates.where(f"cdid BETWEEN {MINYEAR} AND {MAXYEAR} AND {territory} IS NOT NULL")
-    return known.selectExpr("try_cast(cdid AS int) AS year", f"{territory} AS population")
+    year, people = F.col("cdid"), F.col(territory)
+    known = estimates.where(year.between(MINYEAR, MAXYEAR) & people.isNotNull())
+    return known.select(year.try_cast("int").alias("year"), people.alias("population"))
 
 
 def extend_population(
@@ -27,8 +28,8 @@ def extend_population(
     A year that then occurs twice fails the job, because joining to it would double its items.
     """
     extra = local_frame(published.sparkSession, assumed.items(), schemas.POPULATION)
-    complaint = "format_string('The population of %d is given more than once', year)"
-    only_figure = F.expr(f"if(count(*) > 1, raise_error({complaint}), max(population))")
+    complaint = F.format_string("The population of %d is given more than once", "year")
+    only_figure = F.when(F.count("*") > 1, F.raise_error(complaint)).otherwise(F.max("population"))
     return published.unionByName(extra).groupBy("year").agg(only_figure.alias("population"))
 
 

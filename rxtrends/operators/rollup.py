@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from rxtrends import schemas
 from rxtrends.functions.bnf import code_at
 from rxtrends.functions.months import month_key
-from rxtrends.functions.text import sql_literal
 
 # Practices whose code ends like this are left out of every figure.
 EXCLUDED_PRACTICE_SUFFIX = "998"
@@ -25,8 +24,8 @@ MEASURES = ("items", "net_cost", "actual_cost", "quantity")
 
 def is_counted_practice(suffix: str = EXCLUDED_PRACTICE_SUFFIX) -> Column:
     """Whether a row has a practice code, and not an excluded one."""
-    excluded = f"endswith(practice_code, {sql_literal(suffix)})"
-    return F.expr(f"practice_code IS NOT NULL AND NOT {excluded}")
+    practice = F.col("practice_code")
+    return practice.isNotNull() & ~practice.endswith(suffix)
 
 
 def exclude_practices(raw: DataFrame, suffix: str = EXCLUDED_PRACTICE_SUFFIX) -> DataFrame:
@@ -52,12 +51,12 @@ def prescribing_rows(raw: DataFrame) -> DataFrame:
 def practice_level(raw: DataFrame) -> DataFrame:
     """:func:`prescribing_rows` in the layout of the stored practice-level table."""
     rows = prescribing_rows(raw).withColumn("month_key", month_key())
-    return rows.selectExpr(*schemas.PRACTICE_LEVEL.names)
+    return rows.to(schemas.PRACTICE_LEVEL)
 
 
 def measure_sums() -> list[Column]:
     """The sum of each measure under its own name; null where all its values are null."""
-    return [F.expr(f"sum({measure}) AS {measure}") for measure in MEASURES]
+    return [F.sum(measure).alias(measure) for measure in MEASURES]
 
 
 def monthly_rollup(raw: DataFrame) -> DataFrame:
@@ -67,4 +66,4 @@ def monthly_rollup(raw: DataFrame) -> DataFrame:
     per task. The hierarchy codes follow from ``bnf_code`` and are added after the shuffle.
     """
     sums = prescribing_rows(raw).groupBy(*ROLLUP_KEYS).agg(*measure_sums())
-    return with_hierarchy(sums).selectExpr(*schemas.MONTHLY.names)
+    return with_hierarchy(sums).to(schemas.MONTHLY)

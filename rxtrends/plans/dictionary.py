@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from rxtrends.functions.numbers import total
 from rxtrends.operators.totals import coded
@@ -9,7 +10,8 @@ from rxtrends.schemas import DATE, INT, LONG, TEXT, schema_of
 from rxtrends.session import checkpointed
 from rxtrends.sources.table import Table
 
-# ``named_in`` is the month that the name comes from. It lets years be merged in any order.
+# The last two columns serve the merge. ``named_in`` is the month that the name comes from, which
+# lets years be merged in any order, and ``years`` lists those that the entry already covers.
 DICTIONARY = schema_of(
     bnf_code=TEXT,
     bnf_name=TEXT,
@@ -18,6 +20,7 @@ DICTIONARY = schema_of(
     months_seen=INT,
     items=LONG,
     named_in=DATE,
+    years=ArrayType(INT),
 )
 
 
@@ -47,6 +50,7 @@ def yearly_entries(rows: DataFrame) -> DataFrame:
             F.sum("items").alias("items"),
             F.max(F.when(named, F.col("month"))).alias("named_in"),
         )
+        .withColumn("years", F.array("year"))
     )
 
 
@@ -59,22 +63,26 @@ def _combined_entry() -> list[Column]:
         F.sum("months_seen").alias("months_seen"),
         F.sum("items").alias("items"),
         F.max("named_in").alias("named_in"),
+        F.sort_array(F.flatten(F.collect_list("years"))).alias("years"),
     ]
 
 
+def _years_covered(entries: DataFrame) -> set[int]:
+    years = entries.select(F.explode("years").alias("year"))
+    return set(years.agg(F.collect_set("year")).first()[0])
+
+
 def merge_years(dictionary: Table, rows: DataFrame) -> list[int]:
     """Merge each calendar year of ``rows`` into the dictionary as one batch.
 
-    The rows are scanned once for all years. A year is recorded together with its merge, so one
-    that is offered again is skipped. Returns the years that were merged.
+    The rows are scanned once for all years, and a year that the dictionary already covers is
+    skipped. Returns the years that were merged.
     """
     entries = checkpointed(yearly_entries(rows))
-    merged_before = dictionary.batches()
-    offered = entries.agg(F.sort_array(F.collect_set("year"))).first()[0]
-    years = [year for year in offered if str(year) not in merged_before]
+    years = sorted(_years_covered(entries) - _years_covered(dictionary.read()))
     combined = _combined_entry()
     for year in years:
         batch = entries.where(F.col("year") == year).drop("year")
         merged = dictionary.read().unionByName(batch).groupBy("bnf_code").agg(*combined)
-        dictionary.replace_all(merged, batch=str(year))
+        dictionary.replace_all(merged)
     return years

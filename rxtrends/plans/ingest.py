@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxtrends.functions.months import month_range
+from rxtrends.functions.months import in_months, month_range
 from rxtrends.operators.rollup import (
     ROLLUP_KEYS,
     STORED_NAMES,
@@ -63,13 +63,25 @@ def store_extracts(warehouse: Warehouse, extracts: Sequence[Extract]) -> None:
         .groupBy(*ROLLUP_KEYS, "path", "line", "reason")
         .agg(*measure_sums(), F.count("*").alias("copies"))
     )
-    own_header = (F.col("reason") == "repeated_header").cast("long")
-    set_aside = groups.where(unsound).withColumn("copies", F.col("copies") - own_header)
     months = [extract.month for extract in extracts]
-    warehouse.quarantine.replace(set_aside.where(F.col("copies") > 0), months)
+    _quarantine(warehouse, groups.where(unsound), months)
     warehouse.monthly.replace(with_hierarchy(groups.where(~unsound)), months)
 
 
+def _quarantine(warehouse: Warehouse, unsound: DataFrame, months: Sequence[date]) -> None:
+    """Make the ``unsound`` lines, less each file's own header, the quarantine of ``months``."""
+    own_header = (F.col("reason") == "repeated_header").cast("long")
+    set_aside = (
+        unsound.withColumns({"copies": F.col("copies") - own_header, "year": F.year("month")})
+        .where(F.col("copies") > 0)
+        .to(warehouse.quarantine.schema)
+    )
+    years = {month.year for month in months}
+    of_other_months = warehouse.quarantine.read(years).where(~in_months(months))
+    lines = of_other_months.unionByName(set_aside)
+    warehouse.quarantine.replace(lines.hint("rebalance", "year"), years)
+
+
 def backfill(
     warehouse: Warehouse,
     landing: str,

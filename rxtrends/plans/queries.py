@@ -15,6 +15,7 @@ from rxtrends.operators.rollup import monthly_rollup
 from rxtrends.operators.series import cohort_series
 from rxtrends.plans import dictionary, issues, population_release, refresh, views
 from rxtrends.plans.ingest import LAST_MONTH, describe_load
+from rxtrends.plans.practice_level import store_practice_level
 from rxtrends.plans.warehouse import Warehouse
 from rxtrends.session import scratch_folder
 from rxtrends.sources.series_csv import export_series, read_series
@@ -51,7 +52,7 @@ def write_monthly_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_practice_level_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the rows that count by month, for analyses that the roll-up cannot serve."""
     warehouse = Warehouse.scratch(spark)
-    issues.store_practice_level(warehouse, Dataset(spark, data_dir).raw())
+    store_practice_level(warehouse, Dataset(spark, data_dir).raw())
     return warehouse.practice_level.read()
 
 
@@ -136,4 +137,4 @@ def upsert_drug_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each year's rows into a table of every drug code's current name and life span."""
     table = dictionary.dictionary_table(spark, scratch_folder(spark, "dictionary"))
     dictionary.merge_years(table, Dataset(spark, data_dir).rows())
-    return table.read().drop("named_in")
+    return table.read().drop("named_in", "years")

@@ -12,7 +12,7 @@ class Warehouse:
 
     Attributes:
         monthly: The roll-up, by month. A month's revision is the number of the issue it came from.
-        quarantine: The CSV lines that loads had to set aside, by month.
+        quarantine: The CSV lines that loads had to set aside, by year.
         practice_level: The rows that count, before the roll-up, by month.
         prescriptions: The fact table, by year: the roll-up with each year's population.
         population: The figures that the fact table was built with.
@@ -21,17 +21,24 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        def table(name: str, *layout, **options) -> Table:
-            return Table(spark, f"{root}/{name}", *layout, **options)
-
         self.spark = spark
         self.root = root
-        self.monthly = table("monthly", schemas.MONTHLY, "month", sort_by=["bnf_code"])
-        self.quarantine = table("quarantine", schemas.QUARANTINE, "month", packed=True)
-        self.practice_level = table("practice_level", schemas.PRACTICE_LEVEL, "month", large=True)
-        self.prescriptions = table("prescriptions", schemas.FACTS, "year", sort_by=["bnf_code"])
-        self.population = table("population", schemas.POPULATION)
-        self.series = table("series", schemas.SERIES, "cohort", sort_by=["date"])
+        self.monthly = Table(
+            spark, f"{root}/monthly", schemas.MONTHLY, partition_by="month", sort_by=["bnf_code"]
+        )
+        self.quarantine = Table(
+            spark, f"{root}/quarantine", schemas.QUARANTINE, partition_by="year", large=True
+        )
+        self.practice_level = Table(
+            spark, f"{root}/practices", schemas.PRACTICE_LEVEL, partition_by="month", large=True
+        )
+        self.prescriptions = Table(
+            spark, f"{root}/prescriptions", schemas.FACTS, partition_by="year", sort_by=["bnf_code"]
+        )
+        self.population = Table(spark, f"{root}/population", schemas.POPULATION)
+        self.series = Table(
+            spark, f"{root}/series", schemas.SERIES, partition_by="cohort", sort_by=["date"]
+        )
         self.export_folder = f"{root}/export"
 
     @classmethod

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxtrends.functions.bnf import LIQUID_PATTERN, SOLID_PATTERN, liquid_test
+from rxtrends.functions.bnf import LIQUID_PATTERN, SOLID_PATTERN, is_liquid
 from rxtrends.functions.numbers import ratio, total
-from rxtrends.functions.text import ascii_lower, ascii_upper, pattern_test
+from rxtrends.functions.text import ascii_lower, ascii_upper, contains_pattern
 from rxtrends.operators.code_lists import list_members
 from rxtrends.operators.cohorts import STANDARD_COHORTS, Cohort
 from rxtrends.operators.series import items_by_cohort
@@ -43,20 +43,20 @@ def liquid_audit(rows: DataFrame) -> DataFrame:
 
     One of them ignores case; the other also accepts a single digit before ``ml``, as in ``/5ml``.
     """
-    liquid, solid = (F.expr(pattern_test("bnf_name", p)) for p in (LIQUID_PATTERN, SOLID_PATTERN))
-    verdict = F.when(liquid, F.when(solid, "vetoed").otherwise("liquid")).when(solid, "solid")
+    liquid = contains_pattern("bnf_name", LIQUID_PATTERN)
+    solid = contains_pattern("bnf_name", SOLID_PATTERN)
+    verdict = F.when(liquid & solid, "vetoed").when(liquid, "liquid").when(solid, "solid")
     return (
-        rows.where("bnf_name IS NOT NULL")
+        rows.where(F.col("bnf_name").isNotNull())
         .groupBy("bnf_name")
-        .agg(total("items").alias("items"), ascii_lower("bnf_name").alias("lowered"))
+        .agg(total("items").alias("items"))
         .withColumns(
             {
                 "verdict": verdict.otherwise("unmatched"),
-                "liquid_ignoring_case": F.expr(liquid_test("lowered")),
-                "liquid_with_short_ml": F.expr(liquid_test(liquid=f"{LIQUID_PATTERN}|[0-9]ml")),
+                "liquid_ignoring_case": is_liquid(ascii_lower("bnf_name")),
+                "liquid_with_short_ml": is_liquid(liquid=f"{LIQUID_PATTERN}|[0-9]ml"),
             }
         )
-        .drop("lowered")
     )
 
 

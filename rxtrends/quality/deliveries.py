@@ -12,20 +12,30 @@ from pyspark.sql import functions as F
 from rxtrends.functions.months import month_key, month_range
 from rxtrends.schemas import LONG, TEXT, schema_of
 from rxtrends.session import local_frame
-from rxtrends.sources.extract_lines import vet_lines, with_layout
+from rxtrends.sources.layout import Layout
 from rxtrends.sources.table import Table
 
 DAMAGED_LINES = schema_of(file_id=LONG, file_name=TEXT, line=TEXT, reason=TEXT)
 
 
+def _layouts(files: DataFrame) -> list[Layout]:
+    """The layout of each different header. Like any schema, these are needed to plan a job."""
+    return [Layout(header) for (header,) in files.select("header").distinct().collect()]
+
+
 def check_month_sources(files: DataFrame, lines: DataFrame, first: date, last: date) -> DataFrame:
     """Whether each month of a range has exactly one usable file, and if not, what is wrong.
 
     ``status`` is the first that applies of missing, ambiguous, bad_header, empty and ok.
     """
     months = local_frame(files.sparkSession, [[m] for m in month_range(first, last)], "month date")
+    lacking = local_frame(
+        files.sparkSession,
+        [(layout.header, layout.missing_columns) for layout in _layouts(files)],
+        "header string, missing_columns string",
+    )
     by_name = (
-        with_layout(files)
+        files.join(lacking, "header")
         .join(lines.groupBy("file_id").count(), "file_id", "left")
         .groupBy(F.col("file_name").alias("month_key"))
         .agg(
@@ -51,17 +61,23 @@ def check_month_sources(files: DataFrame, lines: DataFrame, first: date, last: d
 
 def damaged_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Every non-empty line that a load could not use, unchanged and with the ``reason``."""
-    vetted = vet_lines(lines.join(with_layout(files), "file_id"))
-    return vetted.where(F.col("reason").isNotNull()).select(DAMAGED_LINES.names)
+    reason = F.when(F.col("line") == "", F.lit(None).cast(TEXT))
+    for layout in _layouts(files):
+        reason = reason.when(F.col("header") == layout.header, layout.fault())
+    return (
+        lines.join(files, "file_id")
+        .select("file_id", "file_name", "line", reason.alias("reason"))
+        .where(F.col("reason").isNotNull())
+    )
 
 
 def quarantine_table(spark: SparkSession, folder: str) -> Table:
     """The damaged lines kept in ``folder``."""
-    return Table(spark, folder, DAMAGED_LINES, large=True)
+    return Table(spark, folder, DAMAGED_LINES)
 
 
 def quarantine(files: DataFrame, lines: DataFrame, folder: str) -> DataFrame:
     """Make the damaged lines the content of the quarantine ``folder``, and read them back."""
     table = quarantine_table(files.sparkSession, folder)
-    table.replace_all(damaged_lines(files, lines))
+    table.replace_all(damaged_lines(files, lines).hint("rebalance"))
     return table.read()

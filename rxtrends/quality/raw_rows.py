@@ -1,11 +1,12 @@
 """Checks on the raw rows, and on what becomes of them on the way to the fact table."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxtrends import schemas
+from rxtrends.functions.months import month_array
 from rxtrends.functions.numbers import total
-from rxtrends.functions.text import format_test
+from rxtrends.functions.text import matches_whole
 from rxtrends.operators.rollup import (
     EXCLUDED_PRACTICE_SUFFIX,
     MEASURES,
@@ -13,40 +14,49 @@ from rxtrends.operators.rollup import (
     is_counted_practice,
     measure_sums,
 )
+from rxtrends.operators.totals import months_present
 from rxtrends.session import checkpointed
 
 # A presentation's code has 15 characters, or 11 for an appliance.
 VALID_CODE = "[A-Z0-9]{11}(?:[A-Z0-9]{4})?"
 
 
+def _fingerprint(columns: list[str]) -> list[Column]:
+    """Two 64-bit hashes of ``columns``. The hash skips nulls, so their places are hashed too."""
+    values = [*map(F.col, columns), *map(F.isnull, columns)]
+    return [F.xxhash64(F.lit(seed), *values).alias(f"hash_{seed}") for seed in (1, 2)]
+
+
 def quality_profile(raw: DataFrame) -> DataFrame:
     """Per month, how many rows there are, and how many have each kind of fault.
 
-    Rows are copies if they differ in ``received_at`` at most. They are counted by grouping on all
-    their values, which spreads even one practice's month over the whole cluster.
+    Rows are copies if they differ in ``received_at`` at most. Within a practice and month they are
+    told apart by a 128-bit fingerprint, which is far less to shuffle than their text, and which
+    spreads even one practice's month over the whole cluster.
     """
     practice = F.col("practice_code")
     measures = ("items", "nic", "actual_cost", "total_quantity")
     faults = {
         "null_practice": practice.isNull(),
         "excluded_practice": practice.endswith(EXCLUDED_PRACTICE_SUFFIX),
-        "bad_code": F.isnull("bnf_code") | ~F.expr(format_test("bnf_code", VALID_CODE)),
+        "bad_code": F.isnull("bnf_code") | ~matches_whole("bnf_code", VALID_CODE),
         "null_description": F.isnull("bnf_description"),
         "null_measure": F.greatest(*map(F.isnull, measures)),
         "negative_items": F.col("items") < 0,
     }
-    counts = {name: total("count", where=fault) for name, fault in faults.items()}
-    counts["surplus_copies"] = F.sum(F.col("count") - 1)
+    counts = [total("count", where=F.col(name)).alias(name) for name in faults]
     return (
-        raw.groupBy(raw.drop("received_at").columns)
+        raw.withColumns(faults)
+        .groupBy("month", "practice_code", *faults, *_fingerprint(raw.drop("received_at").columns))
         .count()
         .groupBy("month", "practice_code")
-        .agg(F.sum("count").alias("row_count"), *(c.alias(name) for name, c in counts.items()))
+        .agg(F.sum("count").alias("row_count"), F.count("*").alias("different_rows"), *counts)
         .groupBy("month")
         .agg(
             F.sum("row_count").alias("row_count"),
             F.count("practice_code").alias("practices"),
-            *(F.sum(name).alias(name) for name in counts),
+            *(F.sum(name).alias(name) for name in faults),
+            (F.sum("row_count") - F.sum("different_rows")).alias("surplus_copies"),
         )
     )
 
@@ -88,22 +98,18 @@ def reporting_gaps(rows: DataFrame) -> DataFrame:
     Gaps are counted on the calendar of months in which anyone reported, so a month without an
     extract is neither a gap nor a break in one.
     """
-    reports = checkpointed(
-        rows.groupBy("practice_code").agg(F.sort_array(F.collect_set("month")).alias("reported"))
-    )
-    every_month = reports.select(F.explode("reported").alias("month"))
-    calendar = every_month.agg(F.sort_array(F.collect_set("month"))).scalar()
-    start, length = F.col("place") + 1, F.get("places", F.col("step") + 1) - F.col("place") - 1
+    reports = checkpointed(rows.select("practice_code", "month").distinct())
+    calendar = month_array(months_present(reports))
+    place, next_place = F.col("place"), F.col("next_place")
+    in_order = Window.partitionBy("practice_code").orderBy(place)
     return (
-        reports.withColumn("calendar", calendar)
-        .withColumn("places", F.transform("reported", lambda m: F.array_position("calendar", m)))
-        .select("*", F.posexplode("places").alias("step", "place"))
-        .where(length > 0)
-        .select("practice_code", F.slice("calendar", start, length).alias("gap"))
+        reports.select("practice_code", F.array_position(calendar, F.col("month")).alias("place"))
+        .withColumn("next_place", F.lead(place).over(in_order))
+        .where(next_place > place + 1)
         .select(
             "practice_code",
-            F.array_min("gap").alias("gap_start"),
-            F.array_max("gap").alias("gap_end"),
-            F.size("gap").alias("months_missing"),
+            F.element_at(calendar, (place + 1).cast("int")).alias("gap_start"),
+            F.element_at(calendar, (next_place - 1).cast("int")).alias("gap_end"),
+            (next_place - place - 1).cast("int").alias("months_missing"),
         )
     )

@@ -72,6 +72,18 @@ INPUT_TABLES = {
     "form_labels": schema_of(label_id=LONG, bnf_description=TEXT, oral_liquid=FLAG, holdout=FLAG),
 }
 
+EXTRACT_ROWS = schema_of(
+    file_name=TEXT,
+    month=DATE,
+    practice_code=TEXT,
+    bnf_code=TEXT,
+    bnf_chapter_plus_code=TEXT,
+    bnf_description=TEXT,
+    items=LONG,
+    nic=AMOUNT,
+    actual_cost=AMOUNT,
+    total_quantity=AMOUNT,
+)
 DRUG = schema_of(
     bnf_code=TEXT,
     bnf_chapter=TEXT,
@@ -96,7 +108,7 @@ MONTHLY = schema_of(
     quantity=AMOUNT_TOTAL,
     month=DATE,
 )
-QUARANTINE = schema_of(month=DATE, path=TEXT, line=TEXT, reason=TEXT, copies=LONG)
+QUARANTINE = schema_of(month=DATE, path=TEXT, line=TEXT, reason=TEXT, copies=LONG, year=INT)
 POPULATION = schema_of(year=INT, population=LONG)
 FACTS = schema_of(*MONTHLY, *POPULATION)
 SERIES = schema_of(cohort=TEXT, date=DATE, items=LONG, items_per_1000=DOUBLE)

@@ -6,9 +6,13 @@ from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# About 50 MB of the narrow rows that are broadcast.
+MAX_BROADCAST_ROWS = 500_000
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -55,6 +59,15 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Compute one side of a join, and have it broadcast if its count allows, or else shuffled.
+
+    Spark would find a small side by itself, but only after it has shuffled the large one.
+    """
+    frame = checkpointed(frame)
+    return F.broadcast(frame) if frame.count() <= max_rows else frame
+
+
 def local_frame(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:

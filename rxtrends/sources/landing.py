@@ -6,24 +6,26 @@ It is one file, or a folder of that name whose parts each start with a header li
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxtrends import schemas
 from rxtrends.session import local_frame
-from rxtrends.sources.extract_lines import NEEDED_COLUMNS, vet_lines, with_layout, with_values
 from rxtrends.sources.files import FileSystem, base_name, literal_path
+from rxtrends.sources.layout import Layout, with_values
 
-_EXTRACT_NAME = re.compile("EPD_(?!0000)([0-9]{4})(0[1-9]|1[0-2])")
+_EXTRACT_NAME = "EPD_(?!0000)([0-9]{4})(0[1-9]|1[0-2])"
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """An extract as it is listed: its path, its month and the URIs of its files."""
+    """An extract as it is listed: its path, its month and the paths of its files."""
 
     path: str
     month: date
@@ -32,15 +34,19 @@ class Delivery:
 
 @dataclass(frozen=True)
 class Extract(Delivery):
-    """A delivery with the first line of each file, and the needed columns that one lacks."""
+    """A delivery whose headers have been read, with the layout of each of its files."""
 
-    headers: tuple[str, ...]
-    missing_columns: str | None
+    layouts: tuple[Layout, ...]
+
+    @property
+    def missing_columns(self) -> str | None:
+        """The needed columns that the first incomplete header lacks; None if all are complete."""
+        return next(filter(None, (layout.missing_columns for layout in self.layouts)), None)
 
 
 def month_of(path: str) -> date | None:
     """The month that a file or folder is named after; None if its name is not an extract's."""
-    match = _EXTRACT_NAME.fullmatch(base_name(path))
+    match = re.fullmatch(_EXTRACT_NAME, base_name(path))
     return date(int(match[1]), int(match[2]), 1) if match else None
 
 
@@ -53,56 +59,56 @@ def delivery_of(file_path: str) -> str:
 def find_deliveries(spark: SparkSession, landing: str) -> list[Delivery]:
     """All extracts under ``landing``. No file is opened, and files without a byte do not count."""
     listing = spark.read.load(literal_path(landing), "binaryFile", recursiveFileLookup=True)
+    uris = listing.select("_metadata.file_path").toArrow()["file_path"].to_pylist()
     files = defaultdict(list)
-    for uri in sorted(listing.select("_metadata.file_path").toArrow()[0].to_pylist()):
-        files[delivery_of(unquote(uri))].append(uri)
-    return [Delivery(path, month_of(path), tuple(files[path])) for path in filter(month_of, files)]
+    for path in sorted(map(unquote, uris)):
+        files[delivery_of(path)].append(path)
+    return [Delivery(path, month_of(path), tuple(files[path])) for path in files if month_of(path)]
 
 
 def inspect_headers(spark: SparkSession, deliveries: Sequence[Delivery]) -> list[Extract]:
-    """Read the deliveries' header lines and check them for the needed columns."""
+    """Read the first line of each of the deliveries' files, and nothing more of them."""
     if not deliveries:
         return []
-    uris = [uri for delivery in deliveries for uri in delivery.files]
-    first_lines = FileSystem(spark, deliveries[0].path).first_lines(list(map(unquote, uris)))
-    header_of = dict(zip(uris, first_lines, strict=True))
-    distinct = local_frame(spark, [[header] for header in set(first_lines)], "header string")
-    missing = dict(with_layout(distinct).select("header", "missing_columns").collect())
-
-    def inspected(delivery: Delivery) -> Extract:
-        headers = tuple(header_of[uri] for uri in delivery.files)
-        lacking = next(filter(None, map(missing.get, headers)), None)
-        return Extract(delivery.path, delivery.month, delivery.files, headers, lacking)
-
-    return [inspected(delivery) for delivery in deliveries]
+    paths = [path for delivery in deliveries for path in delivery.files]
+    headers = FileSystem(spark, paths[0]).first_lines(paths)
+    layout_of = dict(zip(paths, map(Layout, headers), strict=True))
+    return [
+        Extract(found.path, found.month, found.files, tuple(map(layout_of.get, found.files)))
+        for found in deliveries
+    ]
 
 
-def read_lines(spark: SparkSession, extracts: Iterable[Extract]) -> DataFrame:
-    """Every non-empty line of the extracts, with its typed values or the ``reason`` it has none.
+def read_lines(spark: SparkSession, extracts: Sequence[Extract]) -> DataFrame:
+    """Every non-empty line of some extracts, with its typed values or the ``reason`` it has none.
 
-    All layouts are read in one splittable text scan, so a large month spreads over many tasks.
-    Each line finds its file's layout in a table of one row per file. A file's own first line is
-    among the result, as a ``repeated_header``.
+    The files of each header are scanned together, as text, so a large one is split over many
+    tasks. A file's own first line is among the result, as a ``repeated_header``.
     """
-    files = [
-        (uri, base_name(extract.path), extract.month, header)
-        for extract in extracts
-        for uri, header in zip(extract.files, extract.headers, strict=True)
-    ]
-    if files:
-        text = spark.read.text([literal_path(unquote(uri)) for uri, *_ in files])
-        lines = text.selectExpr("_metadata.file_path AS path", "value AS line")
-    else:
-        lines = local_frame(spark, [], "path string, line string")
-    known = local_frame(spark, files, "path string, file_name string, month date, header string")
-    vetted = vet_lines(lines.join(with_layout(known), "path"))
-    return with_values(vetted).selectExpr(
-        "path", "file_name", "month", "line", "reason", *NEEDED_COLUMNS
+    files = defaultdict(list)
+    for extract in extracts:
+        for path, layout in zip(extract.files, extract.layouts, strict=True):
+            files[layout].append(literal_path(path))
+    text = F.col("_metadata.file_path").alias("path"), F.col("value").alias("line")
+    vetted = [layout.vet(spark.read.text(paths).select(*text)) for layout, paths in files.items()]
+    year, month_num = F.substring("file_name", 5, 4), F.substring("file_name", 9, 2)
+    return (
+        with_values(reduce(DataFrame.unionByName, vetted).where(F.col("line") != ""))
+        .withColumn("file_name", _extract_name("path"))
+        .withColumn("month", F.make_date(year, month_num, F.lit(1)))
     )
 
 
 def scan_extracts(spark: SparkSession, landing: str) -> DataFrame:
     """Typed practice-level rows from the sound lines of every extract with the needed columns."""
     extracts = inspect_headers(spark, find_deliveries(spark, landing))
-    lines = read_lines(spark, [extract for extract in extracts if not extract.missing_columns])
-    return lines.where("reason IS NULL").drop("path", "line", "reason")
+    usable = [extract for extract in extracts if not extract.missing_columns]
+    if not usable:
+        return local_frame(spark, [], schemas.EXTRACT_ROWS)
+    return read_lines(spark, usable).where(F.isnull("reason")).to(schemas.EXTRACT_ROWS)
+
+
+def _extract_name(file_path: str) -> Column:
+    """The name of the extract that a file is, or is a part of; see :func:`delivery_of`."""
+    folder_and_file = F.substring_index(file_path, "/", -2)
+    return F.regexp_extract(folder_and_file, f"(?<![^/]){_EXTRACT_NAME}(?![^/])", 0)

@@ -4,10 +4,11 @@ Line 1 is a title, line 2 names the columns in any order, lines 3 to 7 are notes
 year follows. The year stands in the column ``CDID``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from rxtrends.functions.csv_fields import column_names, position_of, split_fields
-from rxtrends.functions.text import sql_literal
+from rxtrends.functions.csv_fields import csv_values
+from rxtrends.functions.text import ascii_lower, matches_whole
 from rxtrends.sources.files import literal_path
 
 HEADER_LINE = 2
@@ -16,7 +17,7 @@ FIRST_DATA_LINE = 8
 # Scotland, Great Britain, England, the UK, England and Wales, Northern Ireland, Wales.
 TERRITORIES = ("scpop", "gbpop", "enpop", "ukpop", "ewpop", "nipop", "wapop")
 
-_WHOLE_NUMBER = r'\A"?([0-9]+)"?\z'
+_COLUMNS = ["cdid", *TERRITORIES]
 
 
 def read_release_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -24,20 +25,20 @@ def read_release_lines(spark: SparkSession, path: str) -> DataFrame:
 
     A release has one line per year, so it is read whole, which is what makes line numbers exact.
     """
+    # Spark gives the name as in a URI, where a plus stands for itself and not for a space.
+    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    numbered_lines = F.posexplode(F.split("value", r"\r?\n")).alias("position", "line")
     return (
         spark.read.text(literal_path(path), wholetext=True)
-        .selectExpr(
-            "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-            r"posexplode(split(value, '\r?\n')) AS (position, line)",
-        )
-        .selectExpr("file_name", "position + 1 AS line_no", "line")
+        .select(file_name.alias("file_name"), numbered_lines)
+        .select("file_name", (F.col("position") + 1).alias("line_no"), "line")
     )
 
 
-def _digits(name: str) -> str:
-    """The field under ``name`` without its quotes if it is all digits, else empty or null."""
-    field = f"try_element_at(fields, {position_of('names', name)})"
-    return f"regexp_extract({field}, {sql_literal(_WHOLE_NUMBER)}, 1)"
+def _digits_under(name: Column) -> Column:
+    """The line's value in the column ``name`` if it is all digits, or else null."""
+    value = F.get("values", F.array_position("names", name) - 1)
+    return F.when(matches_whole(value, "[0-9]+"), value)
 
 
 def parse_releases(lines: DataFrame) -> DataFrame:
@@ -46,17 +47,15 @@ def parse_releases(lines: DataFrame) -> DataFrame:
     A field that is missing, empty or not all digits is null. ``cdid_digits`` is the length of the
     year as written.
     """
-    header = f"max(if(line_no = {HEADER_LINE}, line, NULL)) OVER (PARTITION BY file_name)"
+    line_no, digits = F.col("line_no"), F.col("digits")
+    header = F.max(F.when(line_no == HEADER_LINE, ascii_lower("line")))
+    figures = [digits[place].try_cast("long").alias(name) for place, name in enumerate(_COLUMNS)]
     return (
-        lines.selectExpr("*", f"{header} AS header")
-        .where(f"line_no >= {FIRST_DATA_LINE}")
-        .selectExpr("*", f"{column_names('header')} AS names", f"{split_fields('line')} AS fields")
-        .selectExpr(
-            "file_name",
-            "line_no",
-            f"length({_digits('cdid')}) AS cdid_digits",
-            *(f"try_cast({_digits(name)} AS long) AS {name}" for name in ("cdid", *TERRITORIES)),
-        )
+        lines.withColumn("header", header.over(Window.partitionBy("file_name")))
+        .where(line_no >= FIRST_DATA_LINE)
+        .withColumns({"names": csv_values("header"), "values": csv_values("line")})
+        .withColumn("digits", F.transform(F.lit(_COLUMNS), _digits_under))
+        .select("file_name", "line_no", F.length(digits[0]).alias("cdid_digits"), *figures)
     )
 
 
@@ -64,6 +63,6 @@ def scan_releases(spark: SparkSession, path: str) -> DataFrame:
     """Every territory's figure on each line with a four-digit year, per release file."""
     return (
         parse_releases(read_release_lines(spark, path))
-        .where("cdid_digits = 4")
-        .selectExpr("file_name", "int(cdid) AS year", *TERRITORIES)
+        .where(F.col("cdid_digits") == 4)
+        .select("file_name", F.col("cdid").cast("int").alias("year"), *TERRITORIES)
     )

@@ -49,11 +49,13 @@ def export_series(series: DataFrame, folder: str, cohort_ids: Sequence[str]) ->
 def read_series(spark: SparkSession, folder: str, cohort_ids: Sequence[str]) -> DataFrame:
     """``(cohort, idx, date, items, items_per_1000)`` from exported files. A bad line fails."""
     paths = [literal_path(export_path(folder, cohort_id)) for cohort_id in cohort_ids]
-    count = "if(items % 1 != 0, raise_error(items || ' is not a whole number of items'), items)"
+    items = F.col("items")
+    complaint = F.format_string("%s is not a whole number of items", items)
+    count = F.when(items % 1 != 0, F.raise_error(complaint)).otherwise(items.cast("long"))
     return spark.read.csv(paths, schema=_FILE_SCHEMA, header=True, mode="FAILFAST").select(
         F.regexp_replace("_metadata.file_name", r"\.csv\z", "").alias("cohort"),
         F.col("``").alias("idx"),
         "date",
-        F.expr(count).cast("long").alias("items"),
+        count.alias("items"),
         F.col("ItemsPer1000").alias("items_per_1000"),
     )

@@ -1,14 +1,14 @@
-"""Parquet tables that are changed by writing new files and then publishing them.
+"""Parquet outputs that are changed by writing a new folder and then pointing readers to it.
 
 Overwriting in place would leave a table half-written after a failure, and could not tell a
-partition that is stored but empty from one that is missing. So each write goes to a folder of its
-own, and a one-line record then says which folder holds each partition::
+partition that is stored but empty from one that is missing. So Spark writes each change to a
+folder of its own, and a one-line pointer file then says which folder holds each partition::
 
     <root>/data/write=<id>/month=2022-11-01/part-*.parquet
     <root>/published/00000007.json
 
-Readers follow the highest record. Files are never changed or removed, so a job can read the table
-that it is replacing. A table has one writer at a time.
+Readers follow the pointer with the highest number. Files are never changed or removed, so a job
+can read the table that it is replacing. A table has one writer at a time.
 """
 
 import json
@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rxtrends import schemas
-from rxtrends.functions.text import sql_literal
 from rxtrends.session import local_frame
 from rxtrends.sources.files import FileSystem, base_name, literal_path
 
@@ -32,14 +31,13 @@ Partition = date | int | str
 _PARTITION_FROM_TEXT = {schemas.DATE: date.fromisoformat, schemas.INT: int, schemas.TEXT: str}
 
 
-@dataclass
-class _Record:
+@dataclass(frozen=True)
+class _Pointer:
     """One published state of a table. An empty partition has a revision but no folder."""
 
     number: int = 0
     folders: dict[str, str] = field(default_factory=dict)
     revisions: dict[str, int] = field(default_factory=dict)
-    batches: list[str] = field(default_factory=list)
 
 
 @dataclass
@@ -49,10 +47,8 @@ class Table:
     Attributes:
         partition_by: The date, integer or text column whose values can be replaced one by one.
         sort_by: The order within files, which lets Parquet statistics skip row groups.
-        large: Whether a partition grows with the raw rows. Spark then splits it over as many
-            tasks and files as its size calls for; otherwise each partition is one file.
-        packed: Whether the partitions of one write share their files instead of having a folder
-            each, for partitions that are mostly tiny. They are written by :meth:`replace` only.
+        large: Whether a partition grows with the raw rows. Such rows are written by whichever
+            tasks hold them; otherwise each partition is gathered into one file.
     """
 
     spark: SparkSession
@@ -61,36 +57,24 @@ class Table:
     partition_by: str | None = None
     sort_by: Sequence[str] = ()
     large: bool = False
-    packed: bool = False
 
     def revisions(self) -> dict[Partition, int]:
         """Every stored partition, empty ones included, with the revision it was stored as."""
         parse = _PARTITION_FROM_TEXT[self.schema[self.partition_by].dataType]
         return {parse(key): revision for key, revision in self._current().revisions.items()}
 
-    def batches(self) -> set[str]:
-        """The batch labels of all published writes, by which a repeated batch is recognised."""
-        return set(self._current().batches)
-
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The published rows, of all partitions or some. Later writes do not affect the result."""
         folders = self._current().folders
         keys = folders.keys() if partitions is None else folders.keys() & set(map(str, partitions))
         if not keys:
             return local_frame(self.spark, [], self.schema)
-        paths = sorted({literal_path(f"{self.root}/data/{folders[key]}") for key in keys})
+        paths = [literal_path(f"{self.root}/data/{folders[key]}") for key in sorted(keys)]
         reader = self.spark.read.schema(schemas.schema_of(*self.schema, write=schemas.TEXT))
-        rows = reader.option("basePath", f"{self.root}/data").parquet(*paths)
-        if self.packed:
-            current = ", ".join(sql_literal(f"{folders[key]}/{key}") for key in keys)
-            rows = rows.where(f"concat('write=', write, '/', {self.partition_by}) IN ({current})")
-        return rows.selectExpr(*self.schema.names)
+        return reader.option("basePath", f"{self.root}/data").parquet(*paths).to(self.schema)
 
     def replace(
-        self,
-        rows: DataFrame,
-        partitions: Iterable[Partition] | Mapping[Partition, int],
-        batch: str | None = None,
+        self, rows: DataFrame, partitions: Iterable[Partition] | Mapping[Partition, int]
     ) -> None:
         """Make ``rows`` the whole content of ``partitions``, all at once, and leave the others.
 
@@ -99,20 +83,17 @@ class Table:
         """
         given = partitions if isinstance(partitions, Mapping) else dict.fromkeys(partitions, 1)
         revisions = {str(partition): revision for partition, revision in given.items()}
-        written = self._write(rows, revisions)
+        written = self._write(rows)
         if strays := sorted(written.keys() - revisions.keys()):
             raise ValueError(f"Rows lie outside the partitions being replaced: {strays}")
-        record = self._current()
-        kept = {key: folder for key, folder in record.folders.items() if key not in revisions}
-        record.folders, record.revisions = kept | written, record.revisions | revisions
-        self._publish(record, batch)
+        before = self._current()
+        kept = {key: folder for key, folder in before.folders.items() if key not in revisions}
+        self._publish(_Pointer(before.number + 1, kept | written, before.revisions | revisions))
 
-    def replace_all(self, rows: DataFrame, batch: str | None = None) -> None:
+    def replace_all(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. The old content stays in place if the write fails."""
         written = self._write(rows)
-        record = self._current()
-        record.folders, record.revisions = written, dict.fromkeys(written, 1)
-        self._publish(record, batch)
+        self._publish(_Pointer(self._current().number + 1, written, dict.fromkeys(written, 1)))
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded and unfinished writes, for whoever manages retention."""
@@ -124,31 +105,28 @@ class Table:
     def _files(self) -> FileSystem:
         return FileSystem(self.spark, self.root)
 
-    def _write(self, rows: DataFrame, partitions: Iterable[str] = ("",)) -> dict[str, str]:
+    def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write ``rows`` to a new folder and return where each partition with rows now lies."""
-        keys = [self.partition_by] if self.partition_by and not self.packed else []
+        keys = [self.partition_by] if self.partition_by else []
         rows = rows.to(self.schema)
         if keys and not self.large:
             rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *keys)
-        else:
-            rows = rows.hint("rebalance", *keys)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*keys, *self.sort_by)
         folder = f"write={uuid.uuid4()}"
         rows.write.partitionBy(*keys).parquet(f"{self.root}/data/{folder}")
         if not keys:
-            return dict.fromkeys(partitions, folder)
+            return {"": folder}
         names = map(base_name, self._files.children(f"{self.root}/data/{folder}"))
         return {unquote(name.partition("=")[2]): f"{folder}/{name}" for name in names}
 
-    def _current(self) -> _Record:
-        records = self._files.children(f"{self.root}/published")
-        return _Record(**json.loads(self._files.first_line(records[-1]))) if records else _Record()
+    def _current(self) -> _Pointer:
+        published = self._files.children(f"{self.root}/published")
+        if not published:
+            return _Pointer()
+        return _Pointer(**json.loads(self._files.first_line(published[-1])))
 
-    def _publish(self, record: _Record, batch: str | None) -> None:
-        record.number += 1
-        if batch is not None:
-            record.batches.append(batch)
+    def _publish(self, pointer: _Pointer) -> None:
         draft = f"{self.root}/published/_draft-{uuid.uuid4().hex}"
-        self._files.write_line(draft, json.dumps(asdict(record)))
-        self._files.move(draft, f"{self.root}/published/{record.number:08d}.json")
+        self._files.write_line(draft, json.dumps(asdict(pointer)))
+        self._files.move(draft, f"{self.root}/published/{pointer.number:08d}.json")

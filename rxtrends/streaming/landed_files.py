@@ -1,6 +1,7 @@
 """Watching the landing folder, and loading each month from the first usable extract to arrive."""
 
 import logging
+from collections.abc import Mapping
 from datetime import date
 from functools import partial
 
@@ -78,25 +79,30 @@ class LandingWatcher:
         In this order, a batch that is offered again finds its verdicts and finishes the loading.
         """
         spark = self._warehouse.spark
-        paths = dict.fromkeys(delivery_of(path) for _, path in sorted(files.collect()))
-        arrived = [found for found in find_deliveries(spark, landing) if found.path in paths]
-        extracts = {extract.path: extract for extract in inspect_headers(spark, arrived)}
+        in_order = dict.fromkeys(delivery_of(path) for _, path in sorted(files.collect()))
+        deliveries = [found for found in find_deliveries(spark, landing) if found.path in in_order]
+        arrivals = in_order | {found.path: found for found in inspect_headers(spark, deliveries)}
         stored = set(self._warehouse.monthly.revisions())
-        offered = local_frame(spark, [[path] for path in paths], "path string")
-        verdicts = dict(self.deliveries().join(offered, "path").select("path", "verdict").collect())
-
+        verdicts = self._record_verdicts(arrivals, stored)
+        accepted = (extract for path, extract in arrivals.items() if verdicts[path] == "loaded")
+        store_extracts(self._warehouse, [found for found in accepted if found.month not in stored])
+
+    def _record_verdicts(
+        self, arrivals: Mapping[str, Extract | None], stored: set[date]
+    ) -> dict[str, str]:
+        """Judge, in order, the arrivals that have no verdict yet. Returns all verdicts by path."""
+        recorded = self.deliveries()
+        verdicts = dict(recorded.select("path", "verdict").collect())
         taken, news = set(stored), []
-        for path in paths:
+        for path, extract in arrivals.items():
             if path not in verdicts:
-                verdicts[path], reason = _judge(extracts.get(path), taken)
+                verdicts[path], reason = _judge(extract, taken)
                 news.append((path, month_of(path), verdicts[path], reason))
                 if reason:
                     log.warning("%s is %s: %s", path, verdicts[path], reason)
             if verdicts[path] == "loaded":
                 taken.add(month_of(path))
         if news:
-            self._deliveries.replace_all(
-                self.deliveries().unionByName(local_frame(spark, news, DELIVERIES))
-            )
-        accepted = (extracts[path] for path in paths if verdicts[path] == "loaded")
-        store_extracts(self._warehouse, [e for e in accepted if e.month not in stored])
+            added = local_frame(self._warehouse.spark, news, DELIVERIES)
+            self._deliveries.replace_all(recorded.unionByName(added).hint("rebalance"))
+        return verdicts

@@ -3,20 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rxtrends.dataset import Dataset, with_first_issue
-from rxtrends.plans.warehouse import Warehouse
 from rxtrends.session import scratch_folder
-from rxtrends.streaming.running_totals import (
-    ArrivalMonitor,
-    LatestIssueTotals,
-    follow_cohort_series,
-)
+from rxtrends.streaming.cohort_series import LiveSeries
+from rxtrends.streaming.running_totals import ArrivalMonitor, LatestIssueTotals
 from rxtrends.streaming.surge_alerts import SurgeAlerts
 
 
 def stream_cohort_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard cohorts' stored series once all rows have streamed in."""
-    data, series = Dataset(spark, data_dir), Warehouse.scratch(spark).series
-    follow_cohort_series(data.stream("epd_raw"), data.population(), series).awaitTermination()
+    data = Dataset(spark, data_dir)
+    series = LiveSeries(scratch_folder(spark, "live-series"), data.population())
+    series.follow(data.stream("epd_raw")).awaitTermination()
     return series.read()
 
 

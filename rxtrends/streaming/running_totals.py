@@ -1,18 +1,13 @@
 """Tables of running totals over streams of raw rows."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rxtrends.functions.bnf import code_at
 from rxtrends.functions.numbers import ratio, total
-from rxtrends.operators.cohorts import STANDARD_COHORTS, Cohort, cohort_ids, tag_cohorts
 from rxtrends.operators.merge import upsert
-from rxtrends.operators.population import join_population
-from rxtrends.operators.rollup import is_counted_practice, prescribing_rows
-from rxtrends.operators.series import as_series
+from rxtrends.operators.rollup import is_counted_practice
 from rxtrends.schemas import AMOUNT_TOTAL, DATE, INT, LONG, TEXT, schema_of
 from rxtrends.sources.table import Table
 from rxtrends.streaming.runner import start_totals
@@ -23,25 +18,6 @@ SECTION_TOTALS = schema_of(
 DAILY_ARRIVALS = schema_of(month=DATE, received_day=DATE, row_count=LONG, items=LONG)
 
 
-def follow_cohort_series(
-    raw: DataFrame,
-    population: DataFrame,
-    series: Table,
-    cohorts: Sequence[Cohort] = STANDARD_COHORTS,
-    interval: str | None = None,
-) -> StreamingQuery:
-    """Keep the cohorts' points in the ``series`` table equal to all rows received so far."""
-    ids = cohort_ids(cohorts)
-    tagged = tag_cohorts(prescribing_rows(raw), cohorts)
-    totals = tagged.groupBy("cohort", "month").agg(F.sum("items").alias("items"))
-
-    def store(changed: DataFrame, _batch_id: int) -> None:
-        points = as_series(join_population(changed, population), "cohort")
-        series.replace(upsert(series.read(ids), points, ["cohort", "date"]), ids)
-
-    return start_totals(totals, store, series.root, interval)
-
-
 class LatestIssueTotals:
     """Section totals, kept in ``folder``, that always reflect each month's highest issue."""
 

@@ -2,45 +2,46 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rxtrends.functions.bnf import is_antibacterial
-from rxtrends.functions.months import BASELINE_YEARS, in_years
+from rxtrends.functions.months import BASELINE_YEARS, in_months, in_years
 from rxtrends.operators.rollup import exclude_practices
+from rxtrends.operators.totals import months_present
 from rxtrends.schemas import DATE, DOUBLE, INT, LONG, TEXT, TIME, schema_of
-from rxtrends.session import checkpointed
+from rxtrends.session import broadcast_if_small
 from rxtrends.sources.table import Table
 from rxtrends.streaming.runner import start
 
 SURGE_FACTOR = Fraction(3, 2)
 
-ARRIVALS = schema_of(pco_code=TEXT, month=DATE, received_at=TIME, items=LONG, year=INT)
+ARRIVALS = schema_of(pco_code=TEXT, month=DATE, received_at=TIME, items=LONG, batch_id=INT)
 ALERTS = schema_of(
-    pco_code=TEXT, month=DATE, alert_at=TIME, items_at_alert=LONG, baseline_items=DOUBLE, year=INT
+    pco_code=TEXT, month=DATE, alert_at=TIME, items_at_alert=LONG, baseline_items=DOUBLE
 )
 
 
-def _summed(arrivals: DataFrame) -> DataFrame:
-    keys = ("year", "pco_code", "month", "received_at")
-    return arrivals.groupBy(*keys).agg(F.sum("items").alias("items"))
-
-
 def antibacterial_arrivals(raw: DataFrame) -> DataFrame:
-    """Positive antibacterial items per area, month and time of arrival.
+    """``(pco_code, month, received_at, items)`` of the rows with positive antibacterial items.
 
     Baseline months need only their total, so their ``received_at`` is null.
     """
-    return _summed(
+    received_at = F.when(~in_years(BASELINE_YEARS), F.col("received_at")).alias("received_at")
+    return (
         exclude_practices(raw)
         .where(F.col("pco_code").isNotNull() & is_antibacterial() & (F.col("items") > 0))
-        .withColumn("year", F.year("month"))
-        .where(F.col("year") >= BASELINE_YEARS[0])
-        .withColumn("received_at", F.when(~in_years(BASELINE_YEARS), F.col("received_at")))
+        .where(F.year("month") >= BASELINE_YEARS[0])
+        .select("pco_code", "month", received_at, "items")
     )
 
 
+def _minute_received() -> Column:
+    """Whole minutes since 1970. ``date_trunc`` would involve the session's time zone."""
+    return F.floor(F.expr("received_at - TIMESTAMP_NTZ '1970-01-01'").cast("long") / 60)
+
+
 def _crossing(steps: DataFrame, order: str) -> DataFrame:
     """The step at which an area's month, starting from ``before``, first passes its limit.
 
@@ -59,65 +60,68 @@ def _crossing(steps: DataFrame, order: str) -> DataFrame:
 def find_surges(arrivals: DataFrame) -> DataFrame:
     """One alert for each area and month after the baseline years whose items passed the limit.
 
-    The running total is taken over minutes first, and then over the arrivals within the one
-    minute in which it crosses, so even a dominant area's arrivals are never sorted in one task.
+    The running total is taken over minutes first, and then over the moments within the one minute
+    in which it crosses, so even a dominant area's arrivals are never sorted in one task.
     """
+    items = F.sum("items").alias("items")
     baselines = (
-        arrivals.where(F.col("year") <= BASELINE_YEARS[-1])
+        arrivals.where(in_years(BASELINE_YEARS))
         .groupBy("pco_code", F.month("month").alias("month_num"))
         .agg(F.sum("items").alias("baseline_total"))
     )
-    watched = arrivals.where(F.col("year") > BASELINE_YEARS[-1]).withColumn(
-        "minute", F.floor(F.expr("(received_at - TIMESTAMP_NTZ '1970-01-01')").cast("long") / 60)
-    )
+    watched = arrivals.where(~in_years(BASELINE_YEARS)).withColumn("minute", _minute_received())
     minutes = (
         watched.groupBy("pco_code", "month", "minute")
-        .agg(F.sum("items").alias("items"))
+        .agg(items)
         .withColumns({"month_num": F.month("month"), "before": F.lit(0)})
-        .join(baselines, ["pco_code", "month_num"])
+        .join(broadcast_if_small(baselines), ["pco_code", "month_num"])
     )
-    decisive = _crossing(minutes, "minute").drop("items")
-    return _crossing(watched.join(decisive, ["pco_code", "month", "minute"]), "received_at").select(
+    decisive = broadcast_if_small(_crossing(minutes, "minute").drop("items"))
+    moments = (
+        watched.join(decisive, ["pco_code", "month", "minute"])
+        .groupBy(*decisive.columns, "received_at")
+        .agg(items)
+    )
+    return _crossing(moments, "received_at").select(
         "pco_code",
         "month",
         F.col("received_at").alias("alert_at"),
         (F.col("before") + F.col("items")).alias("items_at_alert"),
         (F.col("baseline_total") / len(BASELINE_YEARS)).alias("baseline_items"),
-        "year",
     )
 
 
 class SurgeAlerts:
     """An alert table in ``folder``, with at most one row per area and month.
 
-    A late row can move an alert, and a late baseline row can withdraw it. So the summed arrivals
-    are stored too, and each batch restates the alerts of the years that it affects.
+    A late row can move an alert, and a late baseline row can withdraw it. So each batch's summed
+    arrivals are stored too, and the batch then restates the alerts of the months that it affects.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._folder = folder
-        self._arrivals = Table(spark, f"{folder}/arrivals", ARRIVALS, "year", large=True)
-        self._alerts = Table(spark, f"{folder}/alerts", ALERTS, "year")
+        self._alerts = Table(spark, f"{folder}/alerts", ALERTS)
+        self._arrivals = Table(
+            spark, f"{folder}/arrivals", ARRIVALS, "batch_id", sort_by=["month"], large=True
+        )
 
     def follow(self, raw: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start on a stream of raw rows, in any order."""
-        needed = ("month", "pco_code", "practice_code", "bnf_code", "items", "received_at")
-        stream = raw.where(is_antibacterial()).select(*needed)
-        return start(stream, self._absorb, self._folder, interval)
+        return start(antibacterial_arrivals(raw), self._absorb, self._folder, interval)
 
     def read(self) -> DataFrame:
         """``(pco_code, month, alert_at, items_at_alert, baseline_items)`` as of the last batch."""
-        return self._alerts.read().drop("year")
-
-    def _absorb(self, raw: DataFrame, batch_id: int) -> None:
-        fresh = checkpointed(antibacterial_arrivals(raw))
-        years = set(fresh.agg(F.collect_set("year")).first()[0])
-        if not years:
+        return self._alerts.read()
+
+    def _absorb(self, arrivals: DataFrame, batch_id: int) -> None:
+        summed = arrivals.groupBy("pco_code", "month", "received_at").agg(
+            F.sum("items").alias("items"), F.lit(batch_id).alias("batch_id")
+        )
+        self._arrivals.replace(summed, [batch_id])
+        months = months_present(self._arrivals.read([batch_id]))
+        if not months:
             return
-        if str(batch_id) not in self._arrivals.batches():
-            merged = _summed(self._arrivals.read(years).unionByName(fresh))
-            self._arrivals.replace(merged, years, batch=str(batch_id))
-        if years.intersection(BASELINE_YEARS):
-            years = set(self._arrivals.revisions())
-        surges = find_surges(self._arrivals.read(years.union(BASELINE_YEARS)))
-        self._alerts.replace(surges, years.difference(BASELINE_YEARS))
+        moved_baselines = {month.month for month in months if month.year in BASELINE_YEARS}
+        affected = in_months(months) | F.month("month").isin(moved_baselines)
+        restated = find_surges(self._arrivals.read().where(affected | in_years(BASELINE_YEARS)))
+        self._alerts.replace_all(self._alerts.read().where(~affected).unionByName(restated))

@@ -54,16 +54,18 @@ def landing(tmp_path):
 
 @pytest.fixture
 def failing_publish(monkeypatch):
-    """A context in which the table of a given name writes its files but fails to publish them."""
+    """A context in which a job fails just before, or after, a named table publishes a write."""
 
     @contextmanager
-    def context(table_name):
+    def context(table_name, afterwards=False):
         publish = Table._publish
 
-        def fail_for_table(table, *args):
-            if table.root.endswith(f"/{table_name}"):
+        def fail_for_table(table, pointer):
+            is_chosen = table.root.endswith(f"/{table_name}")
+            if afterwards or not is_chosen:
+                publish(table, pointer)
+            if is_chosen:
                 raise OSError("simulated outage")
-            publish(table, *args)
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="simulated outage"):
             patch.setattr(Table, "_publish", fail_for_table)

@@ -1,6 +1,8 @@
 """Helpers for building small inputs and comparing results."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -76,13 +78,21 @@ def tuples(frame, *columns):
     return sorted(map(tuple, rows), key=lambda row: [(value is None, value) for value in row])
 
 
+def plan_of(frame):
+    """The text of a frame's physical plan."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
 def duck(data_dir):
     """A DuckDB connection with a view of each input table in ``data_dir``."""
     connection = duckdb.connect()
     for name in schemas.INPUT_TABLES:
         path = Path(data_dir, f"{name}.parquet")
         if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).to_view(name)
     return connection
 
 
@@ -107,12 +117,14 @@ def assert_rows_close(ours, theirs, near_zero=1e-12):
 
     assert len(ours) == len(theirs) > 0
     for our_row, their_row in zip(ours, theirs, strict=True):
-        assert all(close(*pair) for pair in zip(our_row, their_row, strict=True)), (our_row, their_row)
+        pairs = zip(our_row, their_row, strict=True)
+        assert all(close(*pair) for pair in pairs), (our_row, their_row)
 
 
 def counted_rows(data_dir):
     """The raw rows of the practices that count, in pandas."""
-    rows = pq.read_table(Path(data_dir, "epd_raw.parquet")).to_pandas().dropna(subset="practice_code")
+    raw = pq.read_table(Path(data_dir, "epd_raw.parquet")).to_pandas()
+    rows = raw.dropna(subset="practice_code")
     return rows[~rows.practice_code.str.endswith("998")]
 
 

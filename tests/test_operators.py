@@ -4,11 +4,11 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from rxtrends import schemas
 from rxtrends.dataset import Dataset
-from rxtrends.functions.bnf import is_liquid
+from rxtrends.functions.bnf import is_antibacterial, is_liquid
+from rxtrends.functions.text import ascii_upper
 from rxtrends.operators import cohorts, population, rollup, seasonal, series
 from rxtrends.operators.cohorts import AMOXICILLIN, ANTIBACTERIALS, STANDARD_COHORTS, Cohort
 from rxtrends.operators.merge import upsert
@@ -60,6 +60,12 @@ def test_rollup_adds_copies_splits_descriptions_and_keeps_null_sums(spark):
     assert tuples(result, "items", "net_cost") == [(1, None), (2, Decimal("0.00002"))]
 
 
+def test_only_ascii_letters_are_upper_cased(spark):
+    capitals = {"05b0 x": "05B0 X", "aıßé": "Aıßé", "": "", None: None}
+    texts = local_frame(spark, [[text] for text in capitals], "text string")
+    assert dict(texts.select("text", ascii_upper("text")).collect()) == capitals
+
+
 def test_liquid_filter(spark):
     names = local_frame(spark, [[name] for name in LIQUID_VERDICTS], "bnf_name string")
     assert dict(names.select("bnf_name", is_liquid()).collect()) == LIQUID_VERDICTS
@@ -69,7 +75,17 @@ def test_rate_multiplies_before_it_divides_and_drops_years_without_population(sp
     rows = [raw_row("2014-01", items=7), raw_row("2015-01"), raw_row("2016-01")]
     people = population_frame(spark, {2014: 54_000_003, 2016: 0})
     result = series.single_series(counted_frame(spark, rows), people, ANTIBACTERIALS)
-    assert result.collect() == [(month("2014-01"), 7, 7000 / 54_000_003), (month("2016-01"), 1, None)]
+    assert result.collect() == [
+        (month("2014-01"), 7, 7000 / 54_000_003),
+        (month("2016-01"), 1, None),
+    ]
+
+
+def test_rates_of_national_size_are_exact_to_the_last_digit(spark):
+    rows = [raw_row("2014-01", items=3515462), raw_row("2022-12", items=4332791)]
+    people = population.extend_population(population_frame(spark, {2014: 54316600}))
+    result = series.single_series(counted_frame(spark, rows), people, ANTIBACTERIALS)
+    assert tuples(result, "items_per_1000") == [(64.72168729265087,), (76.61857518367152,)]
 
 
 def test_assumed_years_are_appended_but_may_not_repeat_a_published_one(spark):
@@ -109,10 +125,10 @@ def test_one_pass_over_all_cohorts_equals_a_query_for_each(spark, awkward_dir):
     assert together == apart
 
 
-def test_filter_text_selects_the_cohort(spark, awkward_dir):
-    rows = Dataset(spark, awkward_dir).rows()
-    agree = [F.expr(c.filter_text).eqNullSafe(c.predicate()) for c in STANDARD_COHORTS]
-    assert all(rows.agg(*map(F.bool_and, agree)).first())
+def test_filter_text_can_be_pasted_into_a_query(spark, awkward_dir):
+    rows, cohort = Dataset(spark, awkward_dir).rows(), ANTIBACTERIALS.only_liquid()
+    pasted = spark.sql(f"SELECT * FROM {{rows}} WHERE {cohort.filter_text}", rows=rows)
+    assert tuples(pasted) == tuples(rows.where(is_antibacterial() & is_liquid())) != []
 
 
 def test_no_cohorts_give_no_series(spark, awkward_dir):

@@ -5,13 +5,14 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from rxtrends import schemas
 from rxtrends.dataset import Dataset
 from rxtrends.operators.cohorts import AMOXICILLIN, ANTIFUNGALS, STANDARD_COHORTS
 from rxtrends.operators.rollup import monthly_rollup
 from rxtrends.operators.series import cohort_series
 from rxtrends.plans import dictionary, ingest, issues, population_release, refresh, views
+from rxtrends.plans.practice_level import store_practice_level
 from rxtrends.quality.deliveries import quarantine
+from rxtrends.schemas import INPUT_TABLES
 from rxtrends.session import local_frame
 from tests.support import (
     EXTRACT_HEADER,
@@ -61,6 +62,17 @@ def test_a_stored_month_is_skipped_unless_it_is_reloaded(warehouse, landing):
     assert warehouse.quarantine.read().collect() == []
 
 
+def test_reloading_a_month_keeps_the_quarantine_of_the_others(warehouse, landing):
+    # The damaged lines are made up.
+    land(landing, "EPD_201401", "from January")
+    land(landing, "EPD_201402", "from February")
+    ingest.backfill(warehouse, landing, JAN, FEB)
+    land(landing, "EPD_201402", "reissued")
+    ingest.ingest_month(warehouse, landing, 2014, 2, reload=True)
+    kept = tuples(warehouse.quarantine.read(), "month", "line")
+    assert kept == [(JAN, "from January"), (FEB, "reissued")]
+
+
 def test_a_faulty_month_fails_alone_and_stays_pending(warehouse, landing, caplog):
     land(landing, "EPD_201402", extract_line(1))
     land(landing, "again/EPD_201402", extract_line(1))
@@ -162,8 +174,9 @@ def test_sql_sees_the_facts_and_every_cohort_and_binds_parameters(warehouse):
 
 
 def test_two_cohorts_may_not_share_a_view(warehouse):
+    facts, series = warehouse.prescriptions.read(), warehouse.series.read()
     with pytest.raises(ValueError, match="would hide"):
-        views.register_views(warehouse.prescriptions.read(), warehouse.series.read(), ["a-b", "A_b"])
+        views.register_views(facts, series, ["a-b", "A_b"])
 
 
 def test_pending_months_come_from_their_lowest_issue_and_stored_ones_stay(spark, warehouse):
@@ -202,19 +215,27 @@ def test_reloading_replaces_months_whole_and_only_once(spark, warehouse):
 
 
 def test_rewriting_a_practice_level_month_leaves_the_others(spark, warehouse):
-    issues.store_practice_level(warehouse, raw_frame(spark, map(raw_row, (JAN, JAN, FEB, MAR))))
+    store_practice_level(warehouse, raw_frame(spark, map(raw_row, (JAN, JAN, FEB, MAR))))
     again = [raw_row(FEB, items=8), raw_row(MAR, practice_code=None)]
-    issues.store_practice_level(warehouse, raw_frame(spark, again))
+    store_practice_level(warehouse, raw_frame(spark, again))
     rows = tuples(warehouse.practice_level.read(), "month_key", "items")
     assert rows == [("EPD_201401", 1), ("EPD_201401", 1), ("EPD_201402", 8)]
 
 
+def test_scattered_practice_level_rows_are_gathered_into_few_files(spark, warehouse):
+    raw = raw_frame(spark, [raw_row(when) for when in (JAN, FEB, MAR, APR, MAY) * 40])
+    store_practice_level(warehouse, raw.repartition(10))
+    stored = warehouse.practice_level.read()
+    assert (stored.count(), len(stored.inputFiles())) == (200, 5)
+
+
 def test_merging_the_same_reissues_again_changes_no_point(spark, warehouse, awkward_dir):
     data = Dataset(spark, awkward_dir)
     warehouse.series.replace_all(cohort_series(data.rows(), data.population()))
 
     def merge():
-        report = issues.merge_reissued_series(warehouse, data.table("epd_reissues"), data.population())
+        reissues = data.table("epd_reissues")
+        report = issues.merge_reissued_series(warehouse, reissues, data.population())
         surviving = report.where("action != 'deleted'").drop("action")
         assert tuples(warehouse.series.read()) == tuples(surviving)
         return {row.action for row in report.collect()}, tuples(surviving)
@@ -252,9 +273,10 @@ def test_dictionary_ignores_the_order_and_the_repetition_of_batches(spark, awkwa
 
 
 def test_quarantining_twice_adds_no_copies(spark, tmp_path):
-    files = local_frame(spark, [(1, "any", "A,ITEMS")], "file_id long, file_name string, header string")
+    files = local_frame(spark, [(1, "any", None, "A,ITEMS", None)], INPUT_TABLES["epd_files"])
     # The damaged lines are made up.
-    lines = [(n, 1, line) for n, line in enumerate(["x,1", "x,y", "x,y", ""])]
+    rows = [(n, 1, line) for n, line in enumerate(["x,1", "x,y", "x,y", ""])]
+    lines = local_frame(spark, rows, INPUT_TABLES["epd_lines"])
     for _ in range(2):
-        kept = quarantine(files, local_frame(spark, lines, schemas.INPUT_TABLES["epd_lines"]), str(tmp_path))
+        kept = quarantine(files, lines, str(tmp_path))
     assert tuples(kept, "line", "reason") == [("x,y", "bad_number")] * 2

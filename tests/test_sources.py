@@ -15,13 +15,17 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from rxtrends import schemas
-from rxtrends.functions.csv_fields import is_well_formed, split_fields, unquote
+from rxtrends.functions.csv_fields import csv_values
 from rxtrends.session import local_frame
 from rxtrends.sources.landing import find_deliveries, month_of, scan_extracts
+from rxtrends.sources.layout import NUMBER_FORMATS, TEXT_COLUMNS, Layout, with_values
 from rxtrends.sources.population_csv import scan_releases
 from rxtrends.sources.series_csv import HEADER, export_series, read_series
 from tests.support import EXTRACT_HEADER, extract_line, land, month, tuples
 
+TEXT_LAST = Layout(",".join([*NUMBER_FORMATS, *TEXT_COLUMNS]))
+TEXT_FIRST = Layout(EXTRACT_HEADER)
+
 
 def strict_fields(line):
     """A line's values by Python's CSV reader, or None unless quoting them gives the line back."""
@@ -29,36 +33,63 @@ def strict_fields(line):
         values = next(csv.reader([line], strict=True)) or [""]
     except csv.Error:
         return None
-    spellings = [
-        ['"' + value.replace('"', '""') + '"'] + ([] if set(value) & set(',"') else [value])
-        for value in values
-    ]
-    well_formed = any(",".join(fields) == line for fields in product(*spellings))
-    return [value or None for value in values] if well_formed else None
+    rest = f"{line},"
+    for value in values:
+        quoted = rest.startswith('"') or '"' in value
+        field = '"' + value.replace('"', '""') + '",' if quoted else f"{value},"
+        if not rest.startswith(field):
+            return None
+        rest = rest.removeprefix(field)
+    return None if rest else [value or None for value in values]
+
+
+def every_text(letters, longest):
+    return ["".join(text) for size in range(longest + 1) for text in product(letters, repeat=size)]
+
 
+def line_frame(spark, lines):
+    return local_frame(spark, [[line] for line in lines], "line string")
 
-def split_lines(spark, lines):
-    values = f"if({is_well_formed('line', 'fields')}, transform(fields, f -> {unquote('f')}), NULL)"
-    frame = local_frame(spark, [[line] for line in lines], "line string")
-    split = frame.selectExpr("line", f"{split_fields('line')} AS fields")
-    return dict(split.selectExpr("line", values).collect())
 
+def split_lines(spark, layout, lines):
+    """The values that ``layout`` finds in each line, in the header's order; None if unsound."""
+    split = with_values(layout.vet(line_frame(spark, lines))).toArrow().to_pylist()
+    return {row["line"]: None if row["reason"] else [row[n] for n in layout.names] for row in split}
 
-def test_splitting_agrees_with_a_strict_reader_on_every_short_line(spark):
-    lines = ["".join(letters) for size in range(8) for letters in product('é,"', repeat=size)]
-    assert split_lines(spark, lines) == {line: strict_fields(line) for line in lines}
+
+@pytest.mark.parametrize(("letters", "longest"), [('é,"', 7), ('\\ \t#\0﻿￿,"', 4)])
+def test_splitting_agrees_with_a_strict_reader_on_every_short_text(spark, letters, longest):
+    texts = every_text(letters, longest)
+    for layout, template in {TEXT_FIRST: "{text}{rest}", TEXT_LAST: "{rest}{text}"}.items():
+        lines = {template.format(text=t, rest="," * count) for t in texts for count in range(4, 8)}
+        expected = {line: strict_fields(line) or [] for line in lines}
+        assert split_lines(spark, layout, lines) == {
+            line: values if len(values) == 8 else None for line, values in expected.items()
+        }
+
+
+def test_lines_of_any_width_are_split_like_a_strict_reader_does(spark):
+    expected = {line: strict_fields(line) for line in every_text('é,"', 7) if strict_fields(line)}
+    split = line_frame(spark, expected).select("line", csv_values("line")).collect()
+    assert {line: [value or None for value in values] for line, values in split} == expected
 
 
 def test_very_long_fields_are_split_whole(spark):
-    value = 'a "b", ' * 100_000
+    values = [1, 2, 3, 4, "P", "code", "label", 'a "b", ' * 100_000]
     text = io.StringIO()
-    csv.writer(text, lineterminator="").writerow(["x", value])
+    csv.writer(text, lineterminator="").writerow(values)
     line = text.getvalue()
-    assert split_lines(spark, [line, line[:-1]]) == {line: ["x", value], line[:-1]: None}
+    assert split_lines(spark, TEXT_LAST, [line, line[:-1]]) == {line: values, line[:-1]: None}
+
+
+@pytest.mark.parametrize("header", ["", "x" * 200_000, '"PRACTICE_CODE'], ids=len)
+def test_an_unreadable_header_lacks_columns(header):
+    assert "BNF_CODE" in Layout(header).missing_columns
 
 
 @pytest.mark.parametrize(
-    "name", ["epd_202211", "EPD_202211.csv", "EPD_202213", "EPD_202200", "XEPD_202211", "EPD_202211\n"]
+    "name",
+    ["epd_202211", "EPD_202211.csv", "EPD_202213", "EPD_202200", "XEPD_202211", "EPD_202211\n"],
 )
 def test_names_that_only_resemble_an_extract(name):
     assert month_of(f"/landing/{name}") is None
@@ -66,7 +97,8 @@ def test_names_that_only_resemble_an_extract(name):
 
 def test_each_file_is_bound_by_its_own_header(spark, landing):
     land(landing, "EPD_201401", '00012,0501,"a, ""b""", Crème ,007,-1.5,"",')
-    reordered = '"Items",x,' + ",".join(EXTRACT_HEADER.replace("ITEMS,", "").lower().split(",")[::-1])
+    others = EXTRACT_HEADER.replace("ITEMS,", "").lower().split(",")
+    reordered = ",".join(['"Items"', "x", *reversed(others)])
     land(landing, "deep/er/EPD_201402", "1,unused,4,3,2,name,label,code,P", header=reordered)
     land(landing, "EPD_201403", "P,1", header="PRACTICE_CODE,ITEMS")
     assert tuples(scan_extracts(spark, landing).drop("file_name")) == [
@@ -81,11 +113,12 @@ def test_byte_order_marks_and_windows_line_ends_are_accepted(spark, landing):
     assert tuples(scan_extracts(spark, landing), "items", "total_quantity") == [(3, 10)]
 
 
-@pytest.mark.parametrize("folder", ["with space", "50%20+é", "[a]{b,c}*", "key=value"])
+@pytest.mark.parametrize("folder", ["with space", "50%20+é", "[a]{b,c}*", "k=v", "OLD_EPD_200001"])
 def test_folder_names_with_special_characters(spark, landing, folder):
     land(landing, f"{folder}/EPD_201401", extract_line(3))
     land(landing, "EPD_201402", extract_line(4))
-    assert tuples(scan_extracts(spark, landing), "items") == [(3,), (4,)]
+    rows = tuples(scan_extracts(spark, landing), "month", "items")
+    assert rows == [(month("2014-01"), 3), (month("2014-02"), 4)]
 
 
 def test_an_extract_may_be_a_folder_of_parts(spark, landing):
@@ -112,7 +145,8 @@ def test_an_empty_landing_folder_has_no_rows_but_a_missing_one_is_an_error(spark
 
 
 def test_release_notes_are_skipped_by_position(spark, tmp_path):
-    lines = ["Title", 'enpop,"CDID"', *["5,1900"] * 5, '"10","2001"', "x,2002", "7,2002", "1,202", "3"]
+    lines = ["Title", 'enpop,"CDID"', *["5,1900"] * 5]
+    lines += ['"10","2001"', "x,2002", "7,2002", "1,202", "3"]
     (tmp_path / "my release.csv").write_bytes("\r\n".join(lines).encode())
     assert tuples(scan_releases(spark, str(tmp_path)), "file_name", "year", "enpop", "ukpop") == [
         ("my release.csv", 2001, 10, None),
@@ -132,8 +166,8 @@ def test_export_has_the_fixed_header_and_numbered_rows_in_date_order(spark, tmp_
 def test_export_loses_no_precision(spark, tmp_path):
     draw = random.Random(1)
     points = [
-        ("a", date(1900 + n, 1, 1), draw.randrange(-(2**63), 2**63), draw.random() * 10.0 ** (n - 50))
-        for n in range(100)
+        ("a", date(1950 + n, 1, 1), draw.randrange(-(2**63), 2**63), draw.random() * 10.0**n)
+        for n in range(-50, 50)
     ]
     export_series(local_frame(spark, points, schemas.SERIES), str(tmp_path), ["a"])
     assert tuples(read_series(spark, str(tmp_path), ["a"]).drop("idx")) == points

@@ -2,18 +2,16 @@
 
 import os
 import random
+from functools import partial
 
 import pytest
 
 from rxtrends import schemas
 from rxtrends.dataset import Dataset, with_first_issue
 from rxtrends.expected import expected_sql
+from rxtrends.streaming.cohort_series import LiveSeries
 from rxtrends.streaming.landed_files import LandingWatcher
-from rxtrends.streaming.running_totals import (
-    ArrivalMonitor,
-    LatestIssueTotals,
-    follow_cohort_series,
-)
+from rxtrends.streaming.running_totals import ArrivalMonitor, LatestIssueTotals
 from rxtrends.streaming.surge_alerts import SurgeAlerts
 from tests.awkward import awkward_tables, write_tables
 from tests.support import assert_matches_sql, extract_line, land, month, tuples, write_parquet
@@ -61,34 +59,38 @@ def replay(spark, tmp_path):
     return Replay(spark, tmp_path / "tables")
 
 
-def test_cohort_series(replay, warehouse, failing_publish):
-    replay.run(
-        lambda: follow_cohort_series(replay.stream(), replay.data.population(), warehouse.series),
-        failing_publish("series"),
-    )
-    replay.assert_result(warehouse.series.read(), "stream_cohort_series")
-    assert warehouse.spark.conf.get("spark.sql.shuffle.partitions") == "8"
+@pytest.fixture(params=[False, True], ids=["before publishing", "after publishing"])
+def failure(failing_publish, request):
+    """A batch is offered again in both cases, but in the second it has already been stored."""
+    return partial(failing_publish, afterwards=request.param)
+
+
+def test_cohort_series(replay, tmp_path, failure):
+    series = LiveSeries(str(tmp_path / "series"), replay.data.population())
+    replay.run(lambda: series.follow(replay.stream()), failure("series"))
+    replay.assert_result(series.read(), "stream_cohort_series")
 
 
-def test_latest_issue(spark, replay, tmp_path, failing_publish):
+def test_latest_issue(spark, replay, tmp_path, failure):
     totals = LatestIssueTotals(spark, str(tmp_path / "totals"))
     replay.run(
         lambda: totals.follow(with_first_issue(replay.stream(), replay.stream("epd_reissues"))),
-        failing_publish("totals"),
+        failure("totals"),
     )
     replay.assert_result(totals.read(), "stream_latest_issue")
 
 
-def test_arrival_monitor(spark, replay, tmp_path, failing_publish):
+def test_arrival_monitor(spark, replay, tmp_path, failure):
     monitor = ArrivalMonitor(spark, str(tmp_path / "monitor"))
-    replay.run(lambda: monitor.follow(replay.stream()), failing_publish("monitor"))
+    replay.run(lambda: monitor.follow(replay.stream()), failure("monitor"))
     replay.assert_result(monitor.read(), "stream_arrival_monitor")
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 @pytest.mark.parametrize("failing_table", ["arrivals", "alerts"])
-def test_surge_alerts(spark, replay, tmp_path, failing_publish, failing_table):
+def test_surge_alerts(spark, replay, tmp_path, failure, failing_table):
     alerts = SurgeAlerts(spark, str(tmp_path / "surges"))
-    replay.run(lambda: alerts.follow(replay.stream()), failing_publish(failing_table))
+    replay.run(lambda: alerts.follow(replay.stream()), failure(failing_table))
     replay.assert_result(alerts.read(), "stream_surge_alerts")
 
 

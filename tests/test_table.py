@@ -1,13 +1,12 @@
 """Stored tables change all at once or not at all."""
 
 from pathlib import Path
-from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from rxtrends.schemas import LONG, TEXT, schema_of
-from rxtrends.session import local_frame, scratch_folder, shared_folder
+from rxtrends.session import local_frame
 from rxtrends.sources.table import Table
 from tests.support import file_states, tuples
 
@@ -26,7 +25,7 @@ def rows(spark):
 
 def test_a_table_that_was_never_written_is_empty(table):
     assert table.read().collect() == []
-    assert (table.revisions(), table.batches(), table.unused_folders()) == ({}, set(), [])
+    assert (table.revisions(), table.unused_folders()) == ({}, [])
 
 
 def test_replacing_partitions_leaves_the_files_of_the_others(table, rows):
@@ -49,14 +48,15 @@ def test_replacing_everything_drops_partitions_without_rows(table, rows):
 
 
 def test_a_failed_write_changes_nothing(table, rows, spark):
-    table.replace_all(rows(a=1), batch="first")
-    failing = spark.range(4).selectExpr("'a' AS key", "if(id = 3, raise_error('boom'), id) AS value")
+    table.replace_all(rows(a=1))
+    value = F.when(F.col("id") == 3, F.raise_error("boom")).otherwise(F.col("id"))
+    failing = spark.range(4).withColumns({"key": F.lit("a"), "value": value})
     with pytest.raises(Exception, match="boom"):
-        table.replace_all(failing, batch="second")
-    assert (tuples(table.read()), table.batches()) == ([("a", 1)], {"first"})
+        table.replace(failing, {"a": 2})
+    assert (tuples(table.read()), table.revisions()) == ([("a", 1)], {"a": 1})
 
 
-def test_an_unfinished_record_is_ignored(table, rows):
+def test_an_unfinished_pointer_is_ignored(table, rows):
     table.replace_all(rows(a=1))
     Path(table.root, "published", "_draft-stopped").write_text('{"number": 2, "fol')
     assert tuples(table.read()) == [("a", 1)]
@@ -72,24 +72,3 @@ def test_partition_values_may_hold_any_character(table, rows):
     values = {"0501": 1, "a/b=c%20": 2, "x*{y}": 3, "two words": 4}
     table.replace(rows(**values), list(values))
     assert dict(table.read().collect()) == values
-
-
-def test_packed_partitions_share_files_but_are_replaced_alone(spark, tmp_path, rows):
-    table = Table(spark, str(tmp_path), SCHEMA, "key", packed=True)
-    table.replace(rows(a=1, b=2, c=3), "abc")
-    assert len(table.read().inputFiles()) == 1
-    table.replace(rows(a=10), "ab")
-    assert tuples(table.read()) == [("a", 10), ("c", 3)]
-    assert tuples(table.read("bc")) == [("c", 3)]
-
-
-def test_scratch_folders_lie_in_the_folder_that_the_session_names(spark):
-    session = spark.newSession()
-    assert scratch_folder(session, "x").startswith(shared_folder(session))
-    assert scratch_folder(session, "x") != scratch_folder(session, "x")
-
-
-def test_a_cluster_without_a_shared_folder_is_an_error():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
