@@ -31,6 +31,7 @@ def _standardised(values: np.ndarray) -> np.ndarray:
 
 
 def _correlate_tile(tile: pa.Table, alignments: Alignments) -> pa.Table:
+    """Correlate the series of the block ``row``, as leaders, with those of the block ``col``."""
     values = np.stack(tile["series"].to_numpy())
     block = tile["block"].to_numpy()
     leaders = np.flatnonzero(block == tile["row"].to_numpy())
@@ -39,13 +40,15 @@ def _correlate_tile(tile: pa.Table, alignments: Alignments) -> pa.Table:
     parts = []
     for lag, positions in alignments.items():
         early, late = np.array(positions, dtype=int).reshape(-1, 2).T
-        matrix = _standardised(values[leaders][:, early]) @ _standardised(values[followers][:, late]).T
+        leading = _standardised(values[leaders][:, early])
+        following = _standardised(values[followers][:, late])
+        correlations = (leading @ following.T)[left, right].clip(-1, 1)
         part = {
             "leader": tile["id"].take(leaders[left]),
             "follower": tile["id"].take(followers[right]),
             "lag": np.full(len(left), lag, np.int32),
             "pairs": np.full(len(left), len(positions), np.int32),
-            "correlation": pa.array(matrix[left, right].clip(-1, 1), from_pandas=True),
+            "correlation": pa.array(correlations, mask=np.isnan(correlations)),
         }
         parts.append(pa.table(part))
     return pa.concat_tables(parts)
@@ -63,10 +66,11 @@ def lagged_correlations(
     block, other = F.col("block"), F.col("other")
     as_leader = F.struct(block.alias("row"), other.alias("col"))
     as_follower = F.struct(other.alias("row"), block.alias("col"))
+    tiles = F.array_distinct(F.array(as_leader, as_follower))
     return (
         series.withColumn("block", F.pmod(F.hash("id"), F.lit(blocks)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .select("id", "series", "block", F.inline(F.array_distinct(F.array(as_leader, as_follower))))
+        .select("id", "series", "block", F.inline(tiles))
         .repartition(blocks * blocks, "row", "col")
         .groupBy("row", "col")
         .applyInArrow(lambda tile: _correlate_tile(tile, alignments), _RESULT)

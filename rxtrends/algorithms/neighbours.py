@@ -14,11 +14,11 @@ from math import ceil, sqrt
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from rxtrends.algorithms.clustering import centre_scores, lloyd_step
-from rxtrends.session import checkpointed
+from rxtrends.session import checkpointed, local_frame
 
 MAX_CELLS = 4096
 SKETCH_WIDTH = 512
@@ -30,6 +30,8 @@ TILE_MEMBERS = 2048
 
 _QUERY_CHUNK = 1024
 _VECTOR = ("id", "features", "weights")
+_MATCH = "id string, neighbour string, similarity double"
+_RESULT = "id string, rank int, neighbour string, similarity double"
 
 Vectors = pa.RecordBatch | pa.Table
 
@@ -77,6 +79,15 @@ def _best_matches(queries: Vectors, members: Vectors, k: int) -> tuple[np.ndarra
     return query[other], member[other], similarity[other]
 
 
+def _named_matches(queries: Vectors, members: Vectors, k: int) -> pa.Table:
+    """:func:`_best_matches` as ``(id, neighbour, similarity)`` rows."""
+    query, member, similarity = np.empty(0, int), np.empty(0, int), np.empty(0)
+    if len(queries) and len(members):
+        query, member, similarity = _best_matches(queries, members, k)
+    ids = {"id": queries["id"].take(query), "neighbour": members["id"].take(member)}
+    return pa.table({**ids, "similarity": similarity})
+
+
 def _ranked(matches: DataFrame, k: int, tie_break: str) -> DataFrame:
     best_first = Window.partitionBy("id").orderBy(F.desc("similarity"), tie_break)
     return matches.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
@@ -111,51 +122,67 @@ def _with_cells(vectors: DataFrame, centres: np.ndarray, count: int) -> DataFram
     return vectors.withColumn("cells", nearest("features", "weights"))
 
 
-def _search_cells(routed: DataFrame, k: int, tile_queries: int, tile_members: int) -> DataFrame:
-    """Each vector's best ``k`` matches in every tile of the cells that it searches.
+def _cell_members(routed: DataFrame, k: int) -> DataFrame:
+    """The vectors under their own ``cell``.
 
-    A crowded or popular cell is cut into tiles along both sides. Of identical vectors only
-    ``k + 1`` serve as members, since further copies cannot improve anyone's matches.
+    Of identical vectors only ``k + 1`` are needed, since more cannot improve anyone's matches.
+    Spark applies that limit in every task before the shuffle, so no task receives all the copies.
     """
     copy_number = F.row_number().over(Window.partitionBy("fingerprint").orderBy("id"))
-    members = checkpointed(
+    return (
         routed.select(*_VECTOR, F.col("cells")[0].alias("cell"))
         .withColumn("fingerprint", F.xxhash64("features", "weights"))
         .withColumn("copy_number", copy_number)
         .where(F.col("copy_number") <= k + 1)
     )
-    queries = routed.select(*_VECTOR, F.explode("cells").alias("cell"))
 
-    def bands(side: DataFrame, size: int, name: str) -> DataFrame:
-        return side.groupBy("cell").agg(F.ceil(F.count("*") / size).alias(name))
 
-    def own(count: str) -> Column:
-        return F.pmod(F.xxhash64("id"), count)
+def _bands(side: DataFrame, size: int, name: str) -> DataFrame:
+    """How many bands of about ``size`` vectors each cell of one side is cut into."""
+    return side.groupBy("cell").agg(F.ceil(F.count("*") / size).alias(name))
 
-    def every(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
-    grid = bands(queries, tile_queries, "rows").join(bands(members, tile_members, "cols"), "cell")
+def _own_band(bands: str) -> Column:
+    return F.pmod(F.xxhash64("id"), bands)
 
-    def tiled(side: DataFrame, row: Column, col: Column):
-        placed = side.join(grid, "cell").select(*_VECTOR, "cell", row.alias("row"), col.alias("col"))
-        return placed.toDF(*placed.columns).groupBy("cell", "row", "col")
 
-    def search(queries: pa.Table, members: pa.Table) -> pa.Table:
-        query = member = np.empty(0, np.int64)
-        similarity = np.empty(0)
-        if len(queries) and len(members):
-            query, member, similarity = _best_matches(queries, members, k)
-        ids = {"id": queries["id"].take(query), "neighbour": members["id"].take(member)}
-        return pa.table({**ids, "similarity": similarity})
+def _every_band(bands: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(bands) - 1))
+
+
+def _tiled(side: DataFrame, grid: DataFrame, row: Column, col: Column) -> GroupedData:
+    placed = side.join(grid, "cell").select(*_VECTOR, "cell", row.alias("row"), col.alias("col"))
+    # Both sides of a cogroup stem from one frame, and need columns of their own.
+    return placed.toDF(*placed.columns).groupBy("cell", "row", "col")
+
+
+def _search_cells(routed: DataFrame, k: int, tile_queries: int, tile_members: int) -> DataFrame:
+    """Each vector's best ``k`` matches in every tile of the cells that it searches.
 
+    A crowded or popular cell is cut into tiles along both sides. The grid that says how has a row
+    per cell, so at most ``MAX_CELLS``, and is broadcast.
+    """
+    queries = routed.select(*_VECTOR, F.explode("cells").alias("cell"))
+    members = checkpointed(_cell_members(routed, k))
+    rows, cols = _bands(queries, tile_queries, "rows"), _bands(members, tile_members, "cols")
+    grid = F.broadcast(rows.join(cols, "cell"))
     return (
-        tiled(queries, own("rows"), every("cols"))
-        .cogroup(tiled(members, every("rows"), own("cols")))
-        .applyInArrow(search, "id string, neighbour string, similarity double")
+        _tiled(queries, grid, _own_band("rows"), _every_band("cols"))
+        .cogroup(_tiled(members, grid, _every_band("rows"), _own_band("cols")))
+        .applyInArrow(lambda searching, searched: _named_matches(searching, searched, k), _MATCH)
     )
 
 
+def _matches_among(vectors: DataFrame, drawn: pa.Table, k: int) -> DataFrame:
+    """Each vector's best ``k`` matches among the few ``drawn`` ones."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _named_matches(batch, drawn, k).to_batches()
+
+    return vectors.mapInArrow(search, _MATCH)
+
+
 def nearest_neighbours(
     vectors: DataFrame,
     k: int,
@@ -170,29 +197,23 @@ def nearest_neighbours(
     vectors = checkpointed(vectors.select(*_VECTOR))
     count = vectors.count()
     if count < 2:
-        schema = "id string, rank int, neighbour string, similarity double"
-        return vectors.sparkSession.createDataFrame([], schema)
+        return local_frame(vectors.sparkSession, [], _RESULT)
 
+    # A draw of bounded size seeds the centres and calibrates the search. Every vector is searched.
     cells = min(ceil(sqrt(count) / 4), MAX_CELLS)
-    drawn = vectors.orderBy(F.xxhash64("id")).limit(max(cells, CALIBRATION_VECTORS, k + 1)).toArrow()
+    draw_size = max(cells, CALIBRATION_VECTORS, k + 1)
+    drawn = vectors.orderBy(F.xxhash64("id")).limit(draw_size).toArrow()
     centres, _ = lloyd_step(vectors, _sketch(drawn.slice(0, cells)), _sketch)
     width = _cells_to_search(vectors, drawn.slice(0, CALIBRATION_VECTORS), centres, k, recall)
+
     routed = checkpointed(_with_cells(vectors, centres, width))
-    found = checkpointed(
-        _ranked(_search_cells(routed, k, tile_queries, tile_members), k, "neighbour")
-    )
+    matches = _search_cells(routed, k, tile_queries, tile_members)
+    found = checkpointed(_ranked(matches, k, "neighbour"))
 
     # A vector whose cells hold too few others is matched against the drawn vectors as well.
     served = found.where(F.col("rank") == min(k, count - 1))
     if served.count() < count:
-
-        def top_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                query, member, similarity = _best_matches(batch, drawn, k)
-                ids = {"id": batch["id"].take(query), "neighbour": drawn["id"].take(member)}
-                yield from pa.table({**ids, "similarity": similarity}).to_batches()
-
-        matches = found.drop("rank")
-        extra = vectors.join(served, "id", "left_anti").mapInArrow(top_up, matches.schema)
-        found = _ranked(matches.union(extra).dropDuplicates(["id", "neighbour"]), k, "neighbour")
+        extra = _matches_among(vectors.join(served, "id", "left_anti"), drawn, k)
+        matches = found.drop("rank").unionByName(extra).dropDuplicates(["id", "neighbour"])
+        found = _ranked(matches, k, "neighbour")
     return found.select("id", "rank", "neighbour", "similarity")

@@ -2,6 +2,8 @@
 
 Spark's ``percentile`` gathers all of a group's values in one place. Here a histogram first finds
 the narrow bucket in which each wanted rank lies, and only that bucket's values are then ordered.
+
+Throughout, a row stands for ``held`` values, and ``below`` counts the group's smaller ones.
 """
 
 from collections.abc import Sequence
@@ -9,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rxtrends.session import broadcast_if_small
+
 # A bucket spans about 0.3% of its values' magnitude.
 BUCKETS_PER_DOUBLING = 256
 
@@ -22,6 +26,26 @@ def _bucket(value: Column) -> Column:
     return F.when(value > 0, magnitude).when(value < 0, -magnitude).otherwise(0)
 
 
+def _holds(rank: str) -> Column:
+    return F.col(rank).between(F.col("below"), F.col("below") + F.col("held") - 1)
+
+
+def _wanted_buckets(values: DataFrame, keys: Sequence[str], percents: Sequence[int]) -> DataFrame:
+    """For each group and percentile, the buckets that hold the ranks on either side of it."""
+    group = Window.partitionBy(*keys)
+    return (
+        values.groupBy(*keys, "bucket")
+        .agg(F.sum("held").alias("held"))
+        .withColumn("count", F.sum("held").over(group))
+        .withColumn("below", F.sum("held").over(group.orderBy("bucket")) - F.col("held"))
+        .withColumn("percentile", F.explode(F.lit(list(percents))))
+        .withColumn("lower_rank", F.expr("((count - 1) * percentile) div 100"))
+        .withColumn("upper_rank", F.expr("((count - 1) * percentile + 99) div 100"))
+        .where(_holds("lower_rank") | _holds("upper_rank"))
+        .drop("held")
+    )
+
+
 def exact_percentiles(
     rows: DataFrame,
     keys: Sequence[str],
@@ -35,34 +59,18 @@ def exact_percentiles(
     row stands for ``weight`` equal values. Keys must not be null and values must be finite.
     ``rows`` is read twice, so it should be checkpointed if it is costly.
     """
-    held = F.sum("held").alias("held")
-    values = rows.select(*keys, value.alias("value"), F.lit(weight).alias("held")).withColumn(
-        "bucket", _bucket(F.col("value"))
-    )
-
-    def covers(rank: str) -> Column:
-        return (F.col("below") <= F.col(rank)) & (F.col(rank) < F.col("below") + F.col("held"))
-
-    group = Window.partitionBy(*keys)
-    wanted_buckets = (
-        values.groupBy(*keys, "bucket")
-        .agg(held)
-        .withColumn("count", F.sum("held").over(group))
-        .withColumn("below", F.sum("held").over(group.orderBy("bucket")) - F.col("held"))
-        .withColumn("percentile", F.explode(F.lit(list(percents))))
-        .withColumn("lower_rank", F.expr("((count - 1) * percentile) div 100"))
-        .withColumn("upper_rank", F.expr("((count - 1) * percentile + 99) div 100"))
-        .where(covers("lower_rank") | covers("upper_rank"))
-        .drop("held")
+    values = rows.select(
+        *keys, value.alias("value"), _bucket(value).alias("bucket"), F.lit(weight).alias("held")
     )
-
+    buckets = broadcast_if_small(_wanted_buckets(values, keys, percents))
     in_bucket = Window.partitionBy(*keys, "percentile", "bucket").orderBy("value")
-    lower, upper = (F.max(F.when(covers(r), F.col("value"))) for r in ("lower_rank", "upper_rank"))
+    lower = F.max(F.when(_holds("lower_rank"), F.col("value")))
+    upper = F.max(F.when(_holds("upper_rank"), F.col("value")))
     fraction = (F.col("count") - 1) * F.col("percentile") % 100 / 100
     return (
-        values.join(wanted_buckets, [*keys, "bucket"])
-        .groupBy(*wanted_buckets.columns, "value")
-        .agg(held)
+        values.join(buckets, [*keys, "bucket"])
+        .groupBy(*buckets.columns, "value")
+        .agg(F.sum("held").alias("held"))
         .repartition(*keys, "percentile")
         .withColumn("below", F.col("below") + F.sum("held").over(in_bucket) - F.col("held"))
         .groupBy(*keys, "percentile", "count")

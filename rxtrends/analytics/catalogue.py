@@ -7,7 +7,7 @@ from rxtrends.algorithms.components import connected_components
 from rxtrends.functions.bnf import is_liquid
 from rxtrends.functions.numbers import total
 from rxtrends.functions.text import ascii_upper
-from rxtrends.operators.totals import coded
+from rxtrends.operators.history import value_history
 from rxtrends.session import checkpointed
 
 # An appliance's code, the shortest kind that names a single product.
@@ -17,29 +17,14 @@ SHORTEST_PRODUCT_CODE = 11
 def description_history(rows: DataFrame) -> DataFrame:
     """Each code's successive names, and whether a rewording changed the liquid filter's verdict.
 
-    A code's name in a month is its description on most rows; ties go to the smallest. A name is
-    valid until the next one starts, and ``valid_to`` is null for the last.
+    Such a rewording moves the code into or out of the liquid cohorts, and so breaks their series.
     """
-    in_order = Window.partitionBy("bnf_code").orderBy("valid_from")
-    name, liquid = F.col("bnf_name"), F.col("liquid")
+    liquid = F.col("liquid")
+    liquid_before = F.lag(liquid).over(Window.partitionBy("bnf_code").orderBy("valid_from"))
     return (
-        coded(rows)
-        .where(name.isNotNull())
-        .groupBy("bnf_code", F.col("month").alias("valid_from"), name)
-        .count()
-        .repartition("bnf_code")
-        .groupBy("bnf_code", "valid_from")
-        .agg(F.min(F.struct(-F.col("count"), name))["bnf_name"].alias("bnf_name"))
-        .withColumn("is_new", ~name.eqNullSafe(F.lag(name).over(in_order)))
-        .where("is_new")
-        .select(
-            "bnf_code",
-            "valid_from",
-            F.lead("valid_from").over(in_order).alias("valid_to"),
-            name,
-            is_liquid().alias("liquid"),
-        )
-        .withColumn("liquid_changed", liquid != F.coalesce(F.lag(liquid).over(in_order), liquid))
+        value_history(rows, "bnf_code", "bnf_name")
+        .withColumn("liquid", is_liquid())
+        .withColumn("liquid_changed", liquid != F.coalesce(liquid_before, liquid))
     )
 
 
@@ -59,7 +44,8 @@ def presentation_lineage(rows: DataFrame) -> DataFrame:
     )
     described = uses.where(F.col("bnf_name") != "")
     smallest = described.groupBy("bnf_name").agg(F.min("bnf_code").alias("smallest"))
-    roots = connected_components(described.join(smallest, "bnf_name").select("bnf_code", "smallest"))
+    links = described.join(smallest, "bnf_name").select("bnf_code", "smallest")
+    roots = connected_components(links)
     codes = (
         uses.groupBy("bnf_code")
         .agg(items)

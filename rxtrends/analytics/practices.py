@@ -1,23 +1,22 @@
-"""How prescribing varies between areas and between practices.
+"""How prescribing varies between practices.
 
-Practices are what grows with the data, so nothing here gathers all the practices of a month,
-year or area in one task.
+Practices are what grows with the data, so nothing here gathers all the practices of a month or
+year in one task.
 """
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxtrends.algorithms.neighbours import nearest_neighbours
 from rxtrends.algorithms.percentiles import exact_percentiles
-from rxtrends.functions.bnf import chemical_of, code_at, is_antibacterial
+from rxtrends.functions.bnf import chemical_of, is_antibacterial
+from rxtrends.functions.months import BASELINE_YEARS, in_years
 from rxtrends.functions.numbers import per_1000, ratio, share, total
-from rxtrends.operators.cohorts import STANDARD_COHORTS, Cohort, may_match, tag_cohorts
-from rxtrends.operators.rollup import with_hierarchy
 from rxtrends.operators.seasonal import REPORT_YEARS, month_by_year
-from rxtrends.operators.totals import coded
-from rxtrends.session import checkpointed
+from rxtrends.operators.totals import antibacterial_months, coded
+from rxtrends.session import broadcast_if_small, checkpointed
 
 DECILES = tuple(range(10, 100, 10))
 
@@ -27,57 +26,45 @@ def _section_totals(rows: DataFrame) -> DataFrame:
     return coded(rows).groupBy(*keys).agg(total("items").alias("items"))
 
 
-def area_series(rows: DataFrame, cohorts: Sequence[Cohort] = STANDARD_COHORTS) -> DataFrame:
-    """Each cohort's monthly items by area, also per 1,000 of all the area's items.
-
-    Drugs outside every cohort are needed only for the area's total, and are summed as one.
-    """
-    items = total("items").alias("items")
-    relevant = may_match(cohorts)
-    drug = [F.when(relevant, F.col(name)).alias(name) for name in ("bnf_code", "bnf_name")]
-    drugs = (
-        rows.groupBy("pco_code", "month", *drug)
-        .agg(items)
-        .withColumn("area_items", F.sum("items").over(Window.partitionBy("pco_code", "month")))
-    )
-    rate = F.when(F.col("area_items") > 0, per_1000("items", "area_items"))
-    return (
-        tag_cohorts(with_hierarchy(drugs), cohorts)
-        .groupBy("cohort", "pco_code", "month")
-        .agg(items, F.max("area_items").alias("area_items"))
-        .withColumn("per_1000_items", rate)
-    )
-
-
 def antibacterial_matrices(rows: DataFrame, years: Iterable[int] = REPORT_YEARS) -> DataFrame:
     """Every practice's antibacterial items as a matrix of calendar months by years."""
     return month_by_year(rows.where(is_antibacterial()), "practice_code", "items", years)
 
 
-def share_percentiles(rows: DataFrame, percents: Sequence[int] = DECILES) -> DataFrame:
-    """Exact percentiles, over practices, of each section's items per 1,000 of a practice's items.
+def _share_counts(rows: DataFrame) -> DataFrame:
+    """Per month and section, how many ``practices`` have each ``value`` of items per 1,000.
 
     Practices with a positive total take part in a month. Those without the section count as 0,
-    and stand as one weighted row instead of a row each.
+    and are found as a difference instead of being given a row each.
     """
+    keys = ("month", "bnf_section_code")
     practice = Window.partitionBy("practice_code", "month")
-    keys = ["month", "bnf_section_code"]
-    is_first = F.col("bnf_section_code") == F.min("bnf_section_code").over(practice)
-    values = checkpointed(
+    # Marks one row of each practice and month, so that the marks add up to the participants.
+    marked = F.col("bnf_section_code") == F.min("bnf_section_code").over(practice)
+    present = checkpointed(
         _section_totals(rows)
-        .withColumns({"all_items": F.sum("items").over(practice), "is_first": is_first})
+        .withColumns({"all_items": F.sum("items").over(practice), "marked": marked})
         .where(F.col("all_items") > 0)
         .groupBy(*keys, per_1000("items", "all_items").alias("value"))
-        .agg(F.count("*").alias("practices"), F.count_if("is_first").alias("first_seen"))
+        .agg(F.count("*").alias("practices"), F.count_if("marked").alias("marks"))
     )
-    participants = F.sum(F.sum("first_seen")).over(Window.partitionBy("month"))
-    zeros = values.groupBy(*keys).agg(
+    participants = F.sum(F.sum("marks")).over(Window.partitionBy("month"))
+    absent = present.groupBy(*keys).agg(
         F.lit(0.0).alias("value"), (participants - F.sum("practices")).alias("practices")
     )
-    everyone = values.drop("first_seen").unionByName(zeros)
-    return exact_percentiles(
-        everyone, keys, F.col("value"), percents, weight=F.col("practices")
-    ).withColumnsRenamed({"count": "practices", "value": "per_1000_items"})
+    return present.drop("marks").unionByName(checkpointed(absent))
+
+
+def share_percentiles(rows: DataFrame, percents: Sequence[int] = DECILES) -> DataFrame:
+    """Exact monthly percentiles, over practices, of each section's items per 1,000 of all items."""
+    keys, value, weight = ["month", "bnf_section_code"], F.col("value"), F.col("practices")
+    percentiles = exact_percentiles(_share_counts(rows), keys, value, percents, weight)
+    return percentiles.withColumnsRenamed({"count": "practices", "value": "per_1000_items"})
+
+
+def _with_yearly_median(practices: DataFrame, value: Column, name: str) -> DataFrame:
+    medians = exact_percentiles(practices, ["year"], value, [50]).select("year", "value")
+    return practices.join(broadcast_if_small(medians.withColumnRenamed("value", name)), "year")
 
 
 def antibacterial_outliers(
@@ -88,11 +75,6 @@ def antibacterial_outliers(
     "Far" is more than ``max_deviations`` median absolute deviations. Both medians are exact, and
     are taken over the year's practices with at least ``min_items``.
     """
-
-    def with_median(practices: DataFrame, value, name: str) -> DataFrame:
-        medians = exact_percentiles(practices, ["year"], value, [50])
-        return practices.join(checkpointed(medians.select("year", F.col("value").alias(name))), "year")
-
     shares = checkpointed(
         coded(rows)
         .groupBy(F.year("month").alias("year"), "practice_code")
@@ -105,39 +87,41 @@ def antibacterial_outliers(
     )
     offset = F.col("share") - F.col("median_share")
     limit = max_deviations * F.col("median_deviation")
-    centred = with_median(shares, F.col("share"), "median_share")
-    return with_median(centred, F.abs(offset), "median_deviation").withColumn(
-        "flag", F.when(offset > limit, "high").when(offset < -limit, "low").otherwise("usual")
-    )
+    flag = F.when(offset > limit, "high").when(offset < -limit, "low").otherwise("usual")
+    centred = _with_yearly_median(shares, F.col("share"), "median_share")
+    return _with_yearly_median(centred, F.abs(offset), "median_deviation").withColumn("flag", flag)
 
 
-def like_for_like_growth(rows: DataFrame) -> DataFrame:
-    """Each section's growth over twelve months among the practices that report in both months.
+def _reports_a_year_apart(rows: DataFrame) -> DataFrame:
+    """Each practice's month as a map of items by section, ``now`` and ``prior`` (a year earlier).
 
-    A practice's month is packed into one map of sections and meets its month a year earlier in a
-    window, so the rows are scanned once and not joined to themselves.
+    The two meet in a window, so the rows are scanned once and not joined to themselves.
     """
+    by_section = F.map_from_entries(F.collect_list(F.struct("bnf_section_code", "items")))
     same_month = Window.partitionBy("practice_code", F.month("month")).orderBy("month")
-    a_year_apart = F.add_months(F.lag("month").over(same_month), 12) == F.col("month")
-    side_by_side = F.map_zip_with(
-        "sections",
-        "prior_sections",
-        lambda _, now, prior: F.struct(
-            F.zeroifnull(now).alias("now"), F.zeroifnull(prior).alias("prior")
-        ),
-    )
-    panel = F.sum(F.count_if(F.col("place") == 0)).over(Window.partitionBy("month"))
     return (
         _section_totals(rows)
         .repartition("practice_code")
         .groupBy("practice_code", "month")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("bnf_section_code", "items"))).alias(
-                "sections"
-            )
-        )
-        .withColumn("prior_sections", F.when(a_year_apart, F.lag("sections").over(same_month)))
-        .select("month", F.posexplode(side_by_side).alias("place", "bnf_section_code", "sums"))
+        .agg(by_section.alias("now"))
+        .withColumn("earlier", F.lag(F.struct("month", "now")).over(same_month))
+        .where(F.add_months("earlier.month", 12) == F.col("month"))
+        .select("month", "now", F.col("earlier.now").alias("prior"))
+    )
+
+
+def like_for_like_growth(rows: DataFrame) -> DataFrame:
+    """Each section's growth over twelve months among the practices that report in both months."""
+
+    def side_by_side(_section: Column, now: Column, prior: Column) -> Column:
+        return F.struct(F.zeroifnull(now).alias("now"), F.zeroifnull(prior).alias("prior"))
+
+    sections = F.posexplode(F.map_zip_with("now", "prior", side_by_side))
+    # Every practice of the panel has exactly one section in place 0.
+    panel = F.sum(F.count_if(F.col("place") == 0)).over(Window.partitionBy("month"))
+    return (
+        _reports_a_year_apart(rows)
+        .select("month", sections.alias("place", "bnf_section_code", "sums"))
         .groupBy("month", "bnf_section_code")
         .agg(
             panel.alias("panel_practices"),
@@ -149,21 +133,48 @@ def like_for_like_growth(rows: DataFrame) -> DataFrame:
     )
 
 
-def similar_practices(rows: DataFrame, peers: int = 5, min_items: int = 100) -> DataFrame:
-    """Each practice's closest ``peers`` by the cosine of their items per chemical.
+def surge_breadth(rows: DataFrame, baseline: range = BASELINE_YEARS) -> DataFrame:
+    """Whether a month's antibacterial excess is widespread, or comes from a few practices.
 
-    Only positive items count, and only practices with at least ``min_items`` of them. The search
-    is approximate (see :mod:`rxtrends.algorithms.neighbours`); the similarities are exact.
+    Each practice is set against its own mean for that calendar month in the baseline years, and
+    takes part only if it has one. ``item_ratio`` is their items over the sum of those means. Its
+    ``standard_error`` is that of a ratio estimator, and is large if few practices carry the excess.
     """
+    items, usual = F.col("items"), F.col("usual")
+    same_month = Window.partitionBy("practice_code", F.month("month"))
+    item_ratio = share(F.sum(items), F.sum(usual))
+    # The variance of items - item_ratio * usual, expanded so that one pass gives it.
+    residual_variance = (
+        F.var_samp(items)
+        - 2 * item_ratio * F.covar_samp(items, usual)
+        + item_ratio * item_ratio * F.var_samp(usual)
+    )
+    error = share(F.sqrt(F.count("*") * F.abs(residual_variance)), F.sum(usual))
+    return (
+        antibacterial_months(rows)
+        .withColumn("usual", F.avg(F.when(in_years(baseline), items)).over(same_month))
+        .where((F.year("month") > baseline[-1]) & usual.isNotNull())
+        .groupBy("month")
+        .agg(
+            F.count("*").alias("practices"),
+            F.count_if(items > usual).alias("practices_above"),
+            F.sum(items).alias("items"),
+            F.sum(usual).alias("expected_items"),
+            item_ratio.alias("item_ratio"),
+            error.alias("standard_error"),
+        )
+    )
+
+
+def _chemical_vectors(rows: DataFrame, min_items: int) -> DataFrame:
+    """Each practice's positive items per chemical, as a sparse vector of unit length."""
     items = F.sum("items").alias("items")
-    vectors = (
+    return (
         coded(rows)
         .where(F.col("items") > 0)
-        .groupBy("practice_code", code_at("chemical").alias("chemical"))
+        .groupBy("practice_code", F.xxhash64(chemical_of()).alias("feature"))
         .agg(items)
         .repartition("practice_code")
-        .groupBy("practice_code", F.xxhash64(chemical_of("chemical")).alias("feature"))
-        .agg(items)
         .groupBy("practice_code")
         .agg(
             items,
@@ -177,6 +188,13 @@ def similar_practices(rows: DataFrame, peers: int = 5, min_items: int = 100) ->
             F.transform("entries.items", lambda count: count / F.col("length")).alias("weights"),
         )
     )
-    return nearest_neighbours(vectors, peers).withColumnsRenamed(
-        {"id": "practice_code", "neighbour": "peer_code"}
-    )
+
+
+def similar_practices(rows: DataFrame, peers: int = 5, min_items: int = 100) -> DataFrame:
+    """Each practice's closest ``peers`` by the cosine of their items per chemical.
+
+    Only positive items count, and only practices with at least ``min_items`` of them. The search
+    is approximate (see :mod:`rxtrends.algorithms.neighbours`); the similarities are exact.
+    """
+    found = nearest_neighbours(_chemical_vectors(rows, min_items), peers)
+    return found.withColumnsRenamed({"id": "practice_code", "neighbour": "peer_code"})

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxtrends.analytics import approximate, catalogue, practices, seasons, spending, trends
+from rxtrends.analytics import approximate, areas, catalogue, practices, seasons, spending, trends
+from rxtrends.analytics.working_days import with_working_day_rate
 from rxtrends.dataset import Dataset
+from rxtrends.operators.series import cohort_series
 from rxtrends.session import scratch_folder
 
 
@@ -25,6 +27,12 @@ def excess_over_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.excess_over_baseline(data.rows(), data.population())
 
 
+def working_day_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standard series scaled to equally many working days, so that years compare fairly."""
+    data = Dataset(spark, data_dir)
+    return with_working_day_rate(cohort_series(data.rows(), data.population()))
+
+
 def rolling_annual_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gap-free series per presentation, with totals over the year and over twelve months."""
     data = Dataset(spark, data_dir)
@@ -94,7 +102,17 @@ def unit_price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def area_cohort_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard cohorts' series by local area, relative to all that the area prescribes."""
-    return practices.area_series(Dataset(spark, data_dir).rows())
+    return areas.area_series(Dataset(spark, data_dir).rows())
+
+
+def practice_area_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The areas that each practice has belonged to, and when it moved."""
+    return areas.area_history(Dataset(spark, data_dir).rows())
+
+
+def current_boundary_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The series by area with every practice in its latest area, so that moves make no trend."""
+    return areas.area_series(areas.in_current_areas(Dataset(spark, data_dir).rows()))
 
 
 def practice_seasonal_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,6 +135,11 @@ def like_for_like_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return practices.like_for_like_growth(Dataset(spark, data_dir).rows())
 
 
+def surge_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many practices exceed their own usual antibacterial items in each month since 2020."""
+    return practices.surge_breadth(Dataset(spark, data_dir).rows())
+
+
 def similar_practices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each practice's five closest peers by what they prescribe."""
     return practices.similar_practices(Dataset(spark, data_dir).rows())

@@ -1,7 +1,8 @@
 WITH RECURSIVE uses AS (
     SELECT trim(upper_code, ' ') AS code,
-           translate(trim(bnf_name, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')
-               AS name,
+           translate(
+               trim(bnf_name, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'
+           ) AS name,
            sum(items) AS items
     FROM coded
     WHERE length(trim(upper_code, ' ')) >= 11

@@ -1,7 +1,8 @@
 WITH trends AS (
     SELECT centre.chemical, centre.month, centre.items,
            if(count(*) = 13,
-              sum(near.items * if(abs(date_diff('month', centre.month, near.month)) = 6, 1, 2)) / 24,
+              sum(near.items * if(abs(date_diff('month', centre.month, near.month)) = 6, 1, 2))
+                  / 24,
               NULL) AS trend
     FROM chemical_months AS centre
     JOIN chemical_months AS near

@@ -81,7 +81,7 @@ _OPTIONS = {
 
 
 def _outcome(report: ingest.LoadReport) -> int:
-    print(f"{len(report.loaded)} loaded, {len(report.skipped)} skipped, {len(report.failed)} failed")
+    print(report)
     return 1 if report.failed else 0
 
 
@@ -96,7 +96,8 @@ def _deliver(result: DataFrame, args: Namespace) -> int:
 def _ingest(spark: SparkSession, args: Namespace) -> int:
     """Load one month's extract into the monthly store."""
     warehouse = Warehouse(spark, args.output)
-    return _outcome(ingest.ingest_month(warehouse, args.landing, args.year, args.month, args.reload))
+    report = ingest.ingest_month(warehouse, args.landing, args.year, args.month, args.reload)
+    return _outcome(report)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> int:

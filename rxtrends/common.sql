@@ -35,6 +35,13 @@ coded AS (
 chemical_months AS (
     SELECT chemical, month, year, sum(items)::BIGINT AS items FROM coded GROUP BY ALL
 ),
+monthly_areas AS (
+    SELECT practice_code, month, pco_code
+    FROM counted
+    WHERE pco_code IS NOT NULL
+    GROUP BY practice_code, month, pco_code
+    QUALIFY rank() OVER (PARTITION BY practice_code, month ORDER BY count(*) DESC, pco_code) = 1
+),
 people AS (
     SELECT cdid AS year, enpop AS population
     FROM population_estimates

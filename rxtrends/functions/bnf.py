@@ -5,11 +5,14 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rxtrends.functions.text import ascii_upper, contains_pattern
+from rxtrends.functions.text import ascii_upper, contains_pattern, matches_whole
 
 # Leading characters of a drug code that identify each level of the hierarchy.
 LEVEL_WIDTHS = {"all": 0, "chapter": 2, "section": 4, "subsection": 6, "chemical": 9}
 
+# A presentation's code has 15 characters, or 11 for an appliance.
+VALID_CODE = "[A-Z0-9]{15}|[A-Z0-9]{11}"
+
 ANTIBACTERIAL_SECTION = "0501"
 
 # Phenoxymethylpenicillin, clarithromycin and erythromycin: the chemicals whose prescribing
@@ -41,6 +44,11 @@ def ancestors(chemical: Column | str, levels: Iterable[str]) -> Column:
     return F.inline(F.array(nodes))
 
 
+def is_valid_code(code: Column | str = "bnf_code") -> Column:
+    """Whether a drug code is complete and in capitals; false where it is null."""
+    return F.isnotnull(code) & matches_whole(code, VALID_CODE)
+
+
 def is_antibacterial() -> Column:
     """Whether ``bnf_code`` lies in the antibacterial section. The test reaches a Parquet scan."""
     return F.col("bnf_code").startswith(ANTIBACTERIAL_SECTION)

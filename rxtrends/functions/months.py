@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 # The years before the pandemic, against which later prescribing is judged.
 BASELINE_YEARS = range(2014, 2020)
 
+# A row is late if it comes more than this many days after the first of its month's rows.
+ON_TIME_DAYS = 14
+
 
 def month_number(month: date) -> int:
     """Months since January of year 0; the Python twin of :func:`month_index`."""

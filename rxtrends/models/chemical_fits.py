@@ -63,43 +63,49 @@ def _angle(month_num: Column) -> Column:
     return (month_num - 1) * (tau / 12)
 
 
+def _wave_fit() -> list[Column]:
+    """Aggregates for ``level``, ``a`` and ``b``, by Cramer's rule on the normal equations."""
+    var_cos, var_sin, cos_sin = F.var_pop("cos"), F.var_pop("sin"), F.covar_pop("cos", "sin")
+    cos_items, sin_items = F.covar_pop("cos", "items"), F.covar_pop("sin", "items")
+    determinant = var_cos * var_sin - cos_sin * cos_sin
+    a = ratio(cos_items * var_sin - sin_items * cos_sin, determinant)
+    b = ratio(sin_items * var_cos - cos_items * cos_sin, determinant)
+    level = F.avg("items") - a * F.avg("cos") - b * F.avg("sin")
+    return [level.alias("level"), a.alias("a"), b.alias("b")]
+
+
+def _wave(month_num: Column) -> Column:
+    return F.col("a") * F.cos(_angle(month_num)) + F.col("b") * F.sin(_angle(month_num))
+
+
 def cycle_shift(rows: DataFrame) -> DataFrame:
     """Each chemical's yearly cycle before and after the pandemic: level, amplitude and peak.
 
     The cycle is the least-squares fit of ``level + a cos(x) + b sin(x)`` over a period in which
     the chemical occurs in all twelve calendar months.
     """
-    period = F.when(in_years(BASELINE_YEARS), "before").when(
-        F.year("month") >= RECOVERY_YEAR, "after"
-    )
-    cc, ss, cs = F.var_pop("cos"), F.var_pop("sin"), F.covar_pop("cos", "sin")
-    cy, sy = F.covar_pop("cos", "items"), F.covar_pop("sin", "items")
-    a, b = F.col("a"), F.col("b")
-    waves = F.transform(
-        F.sequence(F.lit(1), F.lit(12)), lambda m: a * F.cos(_angle(m)) + b * F.sin(_angle(m))
-    )
+    recovered = F.year("month") >= RECOVERY_YEAR
+    period = F.when(in_years(BASELINE_YEARS), "before").when(recovered, "after")
+    x = _angle(F.month("month"))
     at_peak = F.transform("waves", lambda wave: wave >= F.array_max("waves") - _PEAK_TOLERANCE)
     return (
         chemical_totals(rows)
-        .withColumns({"period": period, "x": _angle(F.month("month"))})
+        .withColumns({"period": period, "cos": F.cos(x), "sin": F.sin(x)})
         .where(F.col("period").isNotNull())
-        .withColumns({"cos": F.cos("x"), "sin": F.sin("x")})
         .groupBy("chemical", "period")
         .agg(
             F.count("*").cast("int").alias("points"),
             F.size(F.collect_set(F.month("month"))).alias("calendar_months"),
-            *(F.avg(name).alias(name) for name in ("items", "cos", "sin")),
-            ratio(cy * ss - sy * cs, cc * ss - cs * cs).alias("a"),
-            ratio(sy * cc - cy * cs, cc * ss - cs * cs).alias("b"),
+            *_wave_fit(),
         )
         .where(F.col("calendar_months") == 12)
-        .withColumn("waves", waves)
+        .withColumn("waves", F.transform(F.sequence(F.lit(1), F.lit(12)), _wave))
         .select(
             "chemical",
             "period",
             "points",
-            (F.col("items") - a * F.col("cos") - b * F.col("sin")).alias("level"),
-            F.hypot(a, b).alias("amplitude"),
+            "level",
+            F.hypot("a", "b").alias("amplitude"),
             F.array_position(at_peak, True).cast("int").alias("peak_month"),
         )
     )

@@ -1,6 +1,6 @@
 """Estimating the cost that rows without an actual cost hide from the spending totals."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxtrends.functions.numbers import ratio, total
@@ -11,26 +11,14 @@ from rxtrends.session import checkpointed
 _PROPORTIONAL = 1e-24
 
 
-def impute_actual_cost(rows: DataFrame) -> DataFrame:
-    """Fit ``actual_cost = paid_rate * net_cost + item_fee * items`` per month, and apply it.
-
-    ``imputed_cost`` is the model's total for the rows without an actual cost. The three are null
-    for a month whose fit has no unique solution.
+def _moments(rows: DataFrame) -> DataFrame:
+    """Centred moments of list ``cost`` and cost ``paid``, per month and number of items.
 
-    List cost and items can be close to proportional, where the normal equations lose all
-    precision. So one scan takes centred moments per item count, and the paid rate is then fitted
-    to the part of list cost that items do not explain.
+    The rows whose actual cost is ``known`` are kept apart from the others.
     """
-    cost, paid, items, count = (F.col(name) for name in ("cost", "paid", "items", "count"))
-    known = F.col("known")
-    groups = checkpointed(
-        rows.where(F.col("net_cost").isNotNull() & items.isNotNull())
-        .select(
-            "month",
-            items.cast("double"),
-            F.col("net_cost").cast("double").alias("cost"),
-            F.col("actual_cost").cast("double").alias("paid"),
-        )
+    cost, paid = F.col("net_cost").cast("double"), F.col("actual_cost").cast("double")
+    return (
+        rows.dropna(subset=["net_cost", "items"])
         .groupBy("month", "items", paid.isNotNull().alias("known"))
         .agg(
             F.count("*").alias("count"),
@@ -39,32 +27,50 @@ def impute_actual_cost(rows: DataFrame) -> DataFrame:
             F.var_pop(cost).alias("variance"),
             F.covar_pop(cost, paid).alias("covariance"),
         )
+        .withColumn("items", F.col("items").cast("double"))
     )
 
-    def moment(value):
-        return total(count * value, where=known)
 
-    per_item = groups.groupBy("month").agg(
-        ratio(moment(items * cost), moment(items * items)).alias("cost_per_item"),
-        ratio(moment(items * paid), moment(items * items)).alias("paid_per_item"),
+def _training_sum(value: Column) -> Column:
+    return total(F.col("count") * value, where=F.col("known"))
+
+
+def _missing_sum(value: Column) -> Column:
+    return total(F.col("count") * value, where=~F.col("known"))
+
+
+def impute_actual_cost(rows: DataFrame) -> DataFrame:
+    """Fit ``actual_cost = paid_rate * net_cost + item_fee * items`` per month, and apply it.
+
+    ``imputed_cost`` is the model's total for the rows without an actual cost. The three are null
+    for a month whose fit has no unique solution.
+
+    List cost and items can be close to proportional, where the normal equations lose all
+    precision. So both costs are first regressed on items alone, and the paid rate is then fitted
+    to what that leaves of them. One scan of the rows serves both steps.
+    """
+    moments = checkpointed(_moments(rows))
+    cost, paid, items = F.col("cost"), F.col("paid"), F.col("items")
+    per_item = moments.groupBy("month").agg(
+        ratio(_training_sum(items * cost), _training_sum(items * items)).alias("cost_per_item"),
+        ratio(_training_sum(items * paid), _training_sum(items * items)).alias("paid_per_item"),
     )
     cost_left = cost - F.col("cost_per_item") * items
     paid_left = paid - F.col("paid_per_item") * items
-    unexplained = moment(F.col("variance") + cost_left * cost_left)
+    unexplained = _training_sum(F.col("variance") + cost_left * cost_left)
     paid_rate = F.when(
-        unexplained > _PROPORTIONAL * moment(F.col("variance") + cost * cost),
-        ratio(moment(F.col("covariance") + cost_left * paid_left), unexplained),
+        unexplained > _PROPORTIONAL * _training_sum(F.col("variance") + cost * cost),
+        ratio(_training_sum(F.col("covariance") + cost_left * paid_left), unexplained),
     )
     item_fee = F.max("paid_per_item") - paid_rate * F.max("cost_per_item")
-    imputed = paid_rate * total(count * cost, ~known) + item_fee * total(count * items, ~known)
     return (
-        groups.join(per_item, "month")
+        moments.join(per_item, "month")
         .groupBy("month")
         .agg(
-            total(count, where=known).alias("training_rows"),
-            total(count, where=~known).alias("missing_rows"),
+            _training_sum(F.lit(1)).alias("training_rows"),
+            _missing_sum(F.lit(1)).alias("missing_rows"),
             paid_rate.alias("paid_rate"),
             item_fee.alias("item_fee"),
-            imputed.alias("imputed_cost"),
+            (paid_rate * _missing_sum(cost) + item_fee * _missing_sum(items)).alias("imputed_cost"),
         )
     )

@@ -1,0 +1,86 @@
+"""One model for all practices that predicts their antibacterial items a month ahead."""
+
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from rxtrends.functions.months import month_index
+from rxtrends.functions.numbers import share
+from rxtrends.operators.totals import antibacterial_months
+from rxtrends.session import broadcast_if_small, checkpointed
+
+# A practice's size relative to the average is measured over this many of its latest reports.
+SIZE_SPANS = (3, 12, 36)
+
+# A calendar month's usual level is its median over this many earlier years.
+USUAL_YEARS = 6
+
+# The features are close to collinear, which a little ridge penalty makes harmless.
+REGULARISATION = 1e-3
+
+_OUTLOOKS = ("usual", "current")
+_FEATURES = [f"{outlook}_{span}" for span in SIZE_SPANS for outlook in _OUTLOOKS]
+
+
+def _national_levels(reports: DataFrame) -> DataFrame:
+    """Per month, the ``average`` practice's demand, and its ``usual`` level in earlier years."""
+    same_month = Window.partitionBy(F.month("month")).orderBy("month")
+    usual = F.percentile("average", 0.5).over(same_month.rowsBetween(-USUAL_YEARS, -1))
+    return reports.groupBy("month").agg(F.avg("demand").alias("average")).withColumn("usual", usual)
+
+
+def _with_features(reports: DataFrame) -> DataFrame:
+    """Each report after a practice's first, with guesses at it that use only earlier months.
+
+    A guess is the practice's recent size times an outlook for the average practice: its ``usual``
+    level, or that level scaled by how far it stood from the usual at the last report.
+    """
+    in_order = Window.partitionBy("practice_code").orderBy("month")
+    usual = F.coalesce("usual", F.lag("average").over(in_order))
+    drift = F.coalesce(F.lag(share("average", "usual")).over(in_order), F.lit(1.0))
+    outlooks = dict(zip(_OUTLOOKS, (usual, usual * drift), strict=True))
+    features = {}
+    for span in SIZE_SPANS:
+        recent = in_order.rowsBetween(-span, -1)
+        size = share(F.sum("demand").over(recent), F.sum("average").over(recent))
+        for name, outlook in outlooks.items():
+            features[f"{name}_{span}"] = F.sqrt(F.zeroifnull(size * outlook))
+    return (
+        reports.join(broadcast_if_small(_national_levels(reports)), "month")
+        .withColumns({**features, "report_no": F.row_number().over(in_order)})
+        .where(F.col("report_no") > 1)
+        .select(*reports.columns, *_FEATURES)
+    )
+
+
+def _fitted_root(training: DataFrame) -> Column:
+    """The regression's estimate of the square root of demand; without data, the features' mean."""
+    intercept, weights = 0.0, [1 / len(_FEATURES)] * len(_FEATURES)
+    if not training.isEmpty():
+        examples = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(training)
+        model = LinearRegression(solver="normal", regParam=REGULARISATION).fit(
+            examples.select("features", F.sqrt("demand").alias("label"))
+        )
+        intercept, weights = model.intercept, model.coefficients.toArray().tolist()
+    terms = (F.col(name) * weight for name, weight in zip(_FEATURES, weights, strict=True))
+    return sum(terms, F.lit(intercept))
+
+
+def demand_backtest(rows: DataFrame, test_months: int = 12) -> DataFrame:
+    """Predict each report of the last ``test_months`` with one model trained on the earlier ones.
+
+    All practices share the national seasonal pattern. The regression works on square roots, which
+    evens out the noise of small and large practices and aims near the median, as absolute error
+    asks for.
+    """
+    reports = checkpointed(
+        antibacterial_months(rows).withColumn("demand", F.greatest("items", F.lit(0)))
+    )
+    latest = reports.agg(F.max(month_index())).first()[0] or 0
+    is_test = month_index() > latest - test_months
+    examples = checkpointed(_with_features(reports))
+    root = F.greatest(_fitted_root(examples.where(~is_test)), F.lit(0.0))
+    return examples.where(is_test).select(
+        "practice_code", "month", "items", F.pow(root, 2).alias("predicted_items")
+    )

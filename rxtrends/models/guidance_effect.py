@@ -31,22 +31,16 @@ T_95 = (12.706, 4.303, 3.182, 2.776, 2.571, 2.447, 2.365, 2.306, 2.262, 2.228, 2
 _CONTINUITY = 0.5
 
 
-def seasonal_lifts(rows: DataFrame) -> DataFrame:
-    """``(scope, pco_code, winter, items, lift)`` for each area, and for the nation as a whole.
+def _period_totals(rows: DataFrame) -> DataFrame:
+    """Items per area, ``winter`` and chemical, ``in_winter`` and in the six months before it.
 
-    Controls are all drugs outside the infections chapter; other antibacterials are left out,
-    because they were prescribed in place of the Strep A chemicals.
+    ``treated`` is true for the Strep A chemicals and false for the controls, which are all drugs
+    outside the infections chapter. It is null for the rest of that chapter, because those drugs
+    were prescribed in place of the Strep A chemicals.
     """
-    treated = chemical_of("chemical").isin(*STREP_A_CHEMICALS)
     since_june = F.add_months("month", -5)
-    in_winter, is_treated = F.col("in_winter"), F.col("treated")
-
-    def log_items(where: Column) -> Column:
-        return F.log(F.greatest(total("items", where), F.lit(0)) + _CONTINUITY)
-
-    def rise(drugs: Column) -> Column:
-        return log_items(drugs & in_winter) - log_items(drugs & ~in_winter)
-
+    is_strep_a = chemical_of("chemical").isin(*STREP_A_CHEMICALS)
+    is_control = ~F.ltrim("chemical").startswith(INFECTIONS.prefix)
     return (
         coded(rows)
         .where(F.month(since_june) <= 9)
@@ -57,26 +51,38 @@ def seasonal_lifts(rows: DataFrame) -> DataFrame:
             code_at("chemical").alias("chemical"),
         )
         .agg(total("items").alias("items"))
-        .withColumn("treated", F.when(treated, True).when(_is_control(), False))
+        .withColumn("treated", F.when(is_strep_a, True).when(is_control, False))
+    )
+
+
+def seasonal_lifts(rows: DataFrame) -> DataFrame:
+    """``(scope, pco_code, winter, items, lift)`` for each area, and for the nation as a whole.
+
+    A season counts only if control drugs were prescribed both before and in its winter.
+    """
+    in_winter, treated = F.col("in_winter"), F.col("treated")
+
+    def rise(drugs: str) -> Column:
+        before, during = (F.greatest(f"{drugs}_{when}", F.lit(0)) for when in ("before", "during"))
+        return F.log((during + _CONTINUITY) / (before + _CONTINUITY))
+
+    return (
+        _period_totals(rows)
         .groupingSets([["winter", "pco_code"], ["winter"]], "winter", "pco_code")
         .agg(
             F.when(F.grouping("pco_code") == 1, "national").otherwise("area").alias("scope"),
-            total("items", is_treated & in_winter).alias("items"),
-            (rise(is_treated) - rise(~is_treated)).alias("lift"),
-            F.least(*(total("items", ~is_treated & w) for w in (in_winter, ~in_winter))).alias(
-                "fewest_controls"
-            ),
+            total("items", where=treated & ~in_winter).alias("treated_before"),
+            total("items", where=treated & in_winter).alias("treated_during"),
+            total("items", where=~treated & ~in_winter).alias("controls_before"),
+            total("items", where=~treated & in_winter).alias("controls_during"),
         )
-        .where(F.col("fewest_controls") > 0)
+        .where(F.least("controls_before", "controls_during") > 0)
         .where((F.col("scope") == "national") | F.col("pco_code").isNotNull())
+        .withColumns({"items": F.col("treated_during"), "lift": rise("treated") - rise("controls")})
         .select("scope", "pco_code", "winter", "items", "lift")
     )
 
 
-def _is_control() -> Column:
-    return ~F.ltrim("chemical").startswith(INFECTIONS.prefix)
-
-
 def guidance_effect(
     rows: DataFrame,
     population: DataFrame,
@@ -94,7 +100,7 @@ def guidance_effect(
     ordinary = F.when(~F.col("winter").isin(winter, *ignored_winters), F.col("lift"))
     winters, effect = F.col("comparison_winters"), F.col("log_effect")
     t_value = F.get(F.lit(list(T_95)), F.least(winters - 2, F.lit(len(T_95) - 1)))
-    margin = t_value * F.col("standard_error")
+    margin = t_value * F.col("scatter") * F.sqrt(1 + F.try_divide(F.lit(1), winters))
     observed = F.col("observed_items")
 
     def expected(log_effect: Column) -> Column:
@@ -111,7 +117,6 @@ def guidance_effect(
             F.stddev(ordinary).alias("scatter"),
         )
         .where(observed.isNotNull())
-        .withColumn("standard_error", F.col("scatter") * F.sqrt(1 + F.try_divide(F.lit(1), winters)))
         .select(
             "scope",
             "pco_code",

@@ -4,13 +4,20 @@ The fixed liquid filter also takes eye drops and injections, and misses syrups a
 capitals. A model of the words can tell these apart.
 """
 
+from collections.abc import Sequence
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rxtrends.functions.bnf import is_liquid
+from rxtrends.functions.numbers import total
 from rxtrends.functions.text import ascii_lower
+from rxtrends.operators.cohorts import ALL_FORMS, Cohort
+from rxtrends.operators.series import items_by_cohort
+from rxtrends.session import checkpointed
 
 HASHED_TERMS = 1 << 15
 
@@ -48,3 +55,25 @@ def classify(model: LogisticRegressionModel, descriptions: DataFrame) -> DataFra
         .select("bnf_description", vector_to_array(F.col("probability"))[1].alias("probability"))
         .withColumn("predicted_liquid", F.col("probability") >= 0.5)
     )
+
+
+def liquid_series(
+    model: LogisticRegressionModel, rows: DataFrame, cohorts: Sequence[Cohort] = ALL_FORMS
+) -> DataFrame:
+    """Each cohort's monthly items: in all, and liquid by the filter, by the model and by both.
+
+    This shows how much a finding about children owes to the choice of filter.
+    """
+    described = rows.withColumn("bnf_description", F.col("bnf_name"))
+    totals = checkpointed(items_by_cohort(described, cohorts, by=("month", "bnf_description")))
+    by_filter, by_model = is_liquid("bnf_description"), F.col("predicted_liquid")
+    return (
+        totals.join(classify(model, totals), "bnf_description", "left")
+        .groupBy("cohort", "month")
+        .agg(
+            total("items").alias("items"),
+            total("items", where=by_filter).alias("filter_items"),
+            total("items", where=by_model).alias("model_items"),
+            total("items", where=by_filter & by_model).alias("agreed_items"),
+        )
+    )

@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rxtrends.dataset import Dataset
-from rxtrends.models import chemical_fits, clusters, liquid_classifier, practice_forecasts
+from rxtrends.models import chemical_fits, clusters, liquid_classifier
 from rxtrends.models.cost_imputation import impute_actual_cost
+from rxtrends.models.demand_forecast import demand_backtest
 from rxtrends.models.guidance_effect import guidance_effect
 from rxtrends.models.hierarchy_forecast import reconciled_forecast
+from rxtrends.models.nowcast import nowcast
+from rxtrends.models.smoothing import smoothed_series
 
 
 def counterfactual_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,14 +33,19 @@ def reconciled_hierarchy_forecast(spark: SparkSession, data_dir: str) -> DataFra
     return reconciled_forecast(Dataset(spark, data_dir).rows())
 
 
+def late_arrival_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the standard cohorts' latest months will come to once their late rows are in."""
+    return nowcast(Dataset(spark, data_dir).rows())
+
+
 def smoothed_practice_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every practice's smoothed antibacterial level, and each month's forecast from it."""
-    return practice_forecasts.smoothed_series(Dataset(spark, data_dir).rows())
+    return smoothed_series(Dataset(spark, data_dir).rows())
 
 
 def practice_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """A back-test on the last year of one model of practices' antibacterial items."""
-    return practice_forecasts.demand_backtest(Dataset(spark, data_dir).rows())
+    return demand_backtest(Dataset(spark, data_dir).rows())
 
 
 def practice_mix_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +66,13 @@ def liquid_form_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return liquid_classifier.classify(liquid_classifier.train(labels), descriptions)
 
 
+def learned_liquid_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cohorts' monthly liquid items by the fixed filter, and by the learnt classifier."""
+    data = Dataset(spark, data_dir)
+    model = liquid_classifier.train(data.table("form_labels"))
+    return liquid_classifier.liquid_series(model, data.rows())
+
+
 def actual_cost_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's discount and item fee, and the cost of its rows without an actual cost."""
     return impute_actual_cost(Dataset(spark, data_dir).rows())

@@ -1,0 +1,68 @@
+"""Exponential smoothing of each practice's antibacterial items, with an additive season."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from rxtrends.functions.months import month_index
+from rxtrends.operators.totals import antibacterial_months
+
+
+def _practice_series(rows: DataFrame) -> DataFrame:
+    """Per practice, the ``series`` of every month from its first report to its last.
+
+    A month without a report is null. ``start_level`` is the mean of the first twelve months.
+    """
+    first_month = F.min("month").over(Window.partitionBy("practice_code"))
+    return (
+        antibacterial_months(rows)
+        .withColumn("first_month", first_month)
+        .withColumn("step", month_index() - month_index("first_month"))
+        .groupBy("practice_code", "first_month")
+        .agg(
+            F.avg(F.when(F.col("step") < 12, F.col("items"))).alias("start_level"),
+            F.sequence(F.lit(0), F.max("step")).alias("steps"),
+            F.map_from_entries(F.collect_list(F.struct("step", "items"))).alias("by_step"),
+        )
+        .withColumn("series", F.transform("steps", lambda step: F.col("by_step")[step]))
+    )
+
+
+def _state(items: Column, forecast: Column, level: Column, season: Column) -> Column:
+    fields = {"items": items, "forecast": forecast, "level": level, "season": season}
+    return F.struct(*(column.alias(name) for name, column in fields.items()))
+
+
+def _states(level_gain: float, season_gain: float) -> Column:
+    """The state after each month of ``series``, as a fold that appends one state per month."""
+    start = F.col("start_level")
+
+    def initial(items: Column) -> Column:
+        return _state(items, start, start, F.coalesce(items - start, F.lit(0.0)))
+
+    def advance(states: Column, items: Column) -> Column:
+        level, season = F.element_at(states, -1)["level"], F.element_at(states, -12)["season"]
+        forecast = level + season
+        error = F.coalesce(items - forecast, F.lit(0.0))
+        after = _state(items, forecast, level + level_gain * error, season + season_gain * error)
+        return F.concat(states, F.array(after))
+
+    first_year, later = F.slice("series", 1, 12), F.slice("series", 13, F.size("series"))
+    return F.aggregate(later, F.transform(first_year, initial), advance)
+
+
+def smoothed_series(
+    rows: DataFrame, level_gain: float = 0.2, season_gain: float = 0.1
+) -> DataFrame:
+    """``(practice_code, month, items, forecast, level)`` from each practice's second year on.
+
+    A practice's first twelve months set its level and seasons. Each later month is forecast from
+    them, and its error then corrects both; a month without a report corrects nothing.
+    """
+    states = F.posexplode(_states(level_gain, season_gain)).alias("step", "state")
+    return (
+        _practice_series(rows)
+        .select("practice_code", "first_month", states)
+        .where(F.col("step") >= 12)
+        .withColumn("month", F.add_months("first_month", "step"))
+        .select("practice_code", "month", "state.items", "state.forecast", "state.level")
+    )

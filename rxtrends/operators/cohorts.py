@@ -1,7 +1,7 @@
 """Cohorts: named, overlapping groups of drugs whose prescribing is followed over time."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -124,18 +124,24 @@ def may_match(cohorts: Sequence[Cohort]) -> Column:
 def tag_cohorts(rows: DataFrame, cohorts: Sequence[Cohort] = STANDARD_COHORTS) -> DataFrame:
     """Repeat each row once for every cohort it belongs to, named in a leading ``cohort`` column.
 
-    This takes one pass and no shuffle. A test that several cohorts share is evaluated once.
+    This takes one pass and no shuffle, and a test that several cohorts share is evaluated once.
+    The outcomes stand in one array: with a column each, the optimiser would derive a constraint
+    from the filter below for every subset of them.
     """
     tests = dict.fromkeys(test for cohort in cohorts for test in cohort.tests)
-    flags = {test: f"_test_{number}" for number, test in enumerate(tests)}
-    tags = ", ".join(
-        f"if({' AND '.join(flags[test] for test in cohort.tests)}, {sql_literal(tag)}, NULL)"
+    outcome_of = {test: f"_outcomes[{place}]" for place, test in enumerate(tests)}
+    tags = [
+        f"if({' AND '.join(outcome_of[test] for test in cohort.tests)}, {sql_literal(tag)}, NULL)"
         for cohort, tag in zip(cohorts, cohort_ids(cohorts), strict=True)
-    )
+    ]
     return (
         rows.where(may_match(cohorts))
-        .selectExpr("*", *(f"({test}) AS {flag}" for test, flag in flags.items()))
-        .selectExpr(f"explode(CAST(array({tags}) AS array<string>)) AS cohort", "*")
-        .where("cohort IS NOT NULL")
-        .drop(*flags.values())
+        .withColumn("_outcomes", _array_of(tests))
+        .select(F.explode(_array_of(tags).cast("array<string>")).alias("cohort"), "*")
+        .where(F.col("cohort").isNotNull())
+        .drop("_outcomes")
     )
+
+
+def _array_of(expressions: Iterable[str]) -> Column:
+    return F.expr(f"array({', '.join(expressions)})")

@@ -28,9 +28,6 @@ FILTER_COLUMNS = (
     "bnf_subsection_code",
 )
 
-# Every filter becomes part of one query plan. Larger collections belong in code lists.
-MAX_DEFINITIONS = 10_000
-
 _KEYWORDS = ("and", "or", "not", "in", "between", "is", "null", "true", "false")
 _SYMBOLS = ("=", "==", "!=", "<>", "<", "<=", ">", ">=", "(", ")", ",")
 _TOKEN = re.compile(
@@ -105,14 +102,12 @@ def _to_spark_sql(condition: str | None, probe: DataFrame) -> str:
 def screen_definitions(definitions: DataFrame) -> ScreenedCohorts:
     """Turn ``(filename, name, url, condition_sql)`` rows into cohorts named by ``filename``.
 
-    A missing or invalid condition is logged and rejected without affecting the others.
+    The filters become part of a query plan, so their text is fetched. A missing or invalid one is
+    logged and rejected without affecting the others.
     """
-    rows = definitions.take(MAX_DEFINITIONS + 1)
-    if len(rows) > MAX_DEFINITIONS:
-        raise ValueError(f"More than {MAX_DEFINITIONS} filters; define them as code lists instead")
     probe = local_frame(definitions.sparkSession, [[0]], "unused int")
     screened = ScreenedCohorts([], {})
-    for row in rows:
+    for row in definitions.collect():
         try:
             condition = _to_spark_sql(row.condition_sql, probe)
         except ValueError as error:

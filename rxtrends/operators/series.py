@@ -1,14 +1,19 @@
 """Monthly series of items, and of items per 1,000 people, for cohorts."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxtrends.functions.numbers import per_1000
-from rxtrends.operators.cohorts import STANDARD_COHORTS, Cohort, may_match, tag_cohorts
+from rxtrends.operators.cohorts import STANDARD_COHORTS, Cohort, cohort_ids, may_match, tag_cohorts
 from rxtrends.operators.population import join_population
 from rxtrends.operators.rollup import with_hierarchy
+from rxtrends.session import checkpointed
+
+# The filters of this many cohorts still compile into one piece of generated code.
+COHORTS_PER_PASS = 100
 
 
 def monthly_items(rows: DataFrame, cohort: Cohort) -> DataFrame:
@@ -26,7 +31,13 @@ def items_by_cohort(
     """
     items = F.sum("items").alias("items")
     drugs = rows.where(may_match(cohorts)).groupBy(*by, "bnf_code", "bnf_name").agg(items)
-    return tag_cohorts(with_hierarchy(drugs), cohorts).groupBy("cohort", *by).agg(items)
+    if len(cohort_ids(cohorts)) > COHORTS_PER_PASS:
+        drugs = checkpointed(drugs)
+    passes = (
+        tag_cohorts(with_hierarchy(drugs), cohorts[start : start + COHORTS_PER_PASS])
+        for start in range(0, len(cohorts) or 1, COHORTS_PER_PASS)
+    )
+    return reduce(DataFrame.unionByName, passes).groupBy("cohort", *by).agg(items)
 
 
 def as_series(totals: DataFrame, *keys: str) -> DataFrame:

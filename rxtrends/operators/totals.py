@@ -1,7 +1,7 @@
-"""Monthly totals per drug, the starting point of most analyses.
+"""Monthly totals per drug or practice, the starting point of most analyses.
 
-These totals grow with the formulary and the calendar, not with the number of practices. Once the
-raw rows are reduced to them, a window over one drug holds at most one row per month.
+Once the raw rows are reduced to them, a window or an array over one drug or practice holds at most
+one entry per month, however many of the rows were its own.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxtrends.functions.bnf import code_at
+from rxtrends.functions.bnf import code_at, is_antibacterial
 from rxtrends.functions.months import month_array
 from rxtrends.functions.numbers import total
 from rxtrends.functions.text import ascii_upper
@@ -46,9 +46,15 @@ def chemical_totals(
     )
 
 
-def months_present(rows: DataFrame) -> list[date]:
+def antibacterial_months(rows: DataFrame) -> DataFrame:
+    """``(practice_code, month, items)`` wherever a practice reports; 0 without antibacterials."""
+    items = total("items", where=is_antibacterial()).alias("items")
+    return coded(rows).groupBy("practice_code", "month").agg(items)
+
+
+def months_present(rows: DataFrame, month: str = "month") -> list[date]:
     """The months that occur in ``rows``, in order."""
-    return rows.agg(F.sort_array(F.collect_set("month"))).first()[0]
+    return rows.agg(F.sort_array(F.collect_set(month))).first()[0]
 
 
 def on_calendar(totals: DataFrame, key: str, calendar: Sequence[date]) -> DataFrame:

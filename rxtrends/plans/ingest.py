@@ -35,6 +35,9 @@ class LoadReport:
     skipped: list[date] = field(default_factory=list)
     failed: dict[date, str] = field(default_factory=dict)
 
+    def __str__(self) -> str:
+        return f"{len(self.loaded)} loaded, {len(self.skipped)} skipped, {len(self.failed)} failed"
+
     def fail(self, month: date, reason: str) -> None:
         log.error("%s was not loaded: %s", f"{month:%Y-%m}", reason)
         self.failed[month] = reason

@@ -17,9 +17,9 @@ def store_practice_level(warehouse: Warehouse, raw: DataFrame) -> None:
     A look at the ``month`` column tells whether that holds. If not, the rows are rebalanced, which
     gathers each small month and splits a dominant one.
     """
-    pieces = raw.select("month", F.spark_partition_id().alias("task")).distinct()
-    months, files, last_task = pieces.agg(F.collect_set("month"), F.count("*"), F.max("task")).first()
+    pieces = raw.select("month", (F.spark_partition_id() + 1).alias("task")).distinct()
+    months, files, tasks = pieces.agg(F.collect_set("month"), F.count("*"), F.max("task")).first()
     rows = practice_level(raw)
-    if months and files > SCATTER_LIMIT * (last_task + len(months)):
+    if months and files > SCATTER_LIMIT * (tasks + len(months)):
         rows = rows.hint("rebalance", "month")
     warehouse.practice_level.replace(rows, months)

@@ -14,8 +14,9 @@ SELECT cohort, year(date)::INT AS year, month(date)::INT AS month_num,
            || if(form = '', '', ' Only liquid.') AS title,
        'bnf_code LIKE ''' || left(prefix, 7) || '%'''
            || if(length(prefix) <= 7, '', ' AND bnf_code RLIKE ''(?i)^' || prefix || '''')
-           || if(family = '', '', ' AND bnf_code NOT RLIKE ''(?i)^(0501011P0|0501050B0|0501050C0)''')
+           || if(family = '', '',
+                 ' AND bnf_code NOT RLIKE ''(?i)^(0501011P0|0501050B0|0501050C0)''')
            || if(form = '', '',
                  ' AND bnf_name RLIKE ''(?d) susp |suspension|drop|solution| soln |[0-9].ml'''
-                 || ' AND NOT bnf_name RLIKE ''(?d) cap | tab | capsule|tablet''') AS filter_text
+                 || ' AND bnf_name NOT RLIKE '' cap | tab | capsule|tablet''') AS filter_text
 FROM standard_series JOIN standard_cohorts USING (cohort) JOIN titles USING (prefix)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rxtrends.dataset import Dataset
 from rxtrends.operators.population import join_population
 from rxtrends.operators.rollup import monthly_rollup
-from rxtrends.quality import cohort_checks, deliveries, raw_rows, revisions
+from rxtrends.quality import cohort_checks, code_repair, deliveries, raw_rows, revisions
 from rxtrends.session import checkpointed, scratch_folder
 
 
@@ -48,6 +48,11 @@ def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.revision_impact(Dataset(spark, data_dir).issues())
 
 
+def code_repair_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The items that each standard series misses because of null, padded or shortened codes."""
+    return code_repair.repair_impact(Dataset(spark, data_dir).rows())
+
+
 def practice_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of months in which an otherwise reporting practice is missing."""
     return raw_rows.reporting_gaps(Dataset(spark, data_dir).rows())

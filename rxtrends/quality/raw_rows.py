@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxtrends import schemas
+from rxtrends.functions.bnf import is_valid_code
 from rxtrends.functions.months import month_array
 from rxtrends.functions.numbers import total
-from rxtrends.functions.text import matches_whole
 from rxtrends.operators.rollup import (
     EXCLUDED_PRACTICE_SUFFIX,
     MEASURES,
@@ -17,9 +17,6 @@ from rxtrends.operators.rollup import (
 from rxtrends.operators.totals import months_present
 from rxtrends.session import checkpointed
 
-# A presentation's code has 15 characters, or 11 for an appliance.
-VALID_CODE = "[A-Z0-9]{11}(?:[A-Z0-9]{4})?"
-
 
 def _fingerprint(columns: list[str]) -> list[Column]:
     """Two 64-bit hashes of ``columns``. The hash skips nulls, so their places are hashed too."""
@@ -39,7 +36,7 @@ def quality_profile(raw: DataFrame) -> DataFrame:
     faults = {
         "null_practice": practice.isNull(),
         "excluded_practice": practice.endswith(EXCLUDED_PRACTICE_SUFFIX),
-        "bad_code": F.isnull("bnf_code") | ~matches_whole("bnf_code", VALID_CODE),
+        "bad_code": ~is_valid_code(),
         "null_description": F.isnull("bnf_description"),
         "null_measure": F.greatest(*map(F.isnull, measures)),
         "negative_items": F.col("items") < 0,

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rxtrends.functions.bnf import code_at
+from rxtrends.functions.months import ON_TIME_DAYS
 from rxtrends.functions.numbers import ratio, total
 from rxtrends.operators.merge import upsert
 from rxtrends.operators.rollup import is_counted_practice
@@ -59,7 +60,7 @@ class ArrivalMonitor:
         )
         return start_totals(counts, self._store, self._table.root, interval)
 
-    def read(self, late_after_days: int = 14) -> DataFrame:
+    def read(self, late_after_days: int = ON_TIME_DAYS) -> DataFrame:
         """The daily counts, with each day's delay and the share of its month that had arrived.
 
         One new row can change these for all days of its month, so they are derived on reading.

@@ -11,7 +11,7 @@ from rxtrends import schemas
 from rxtrends.functions.months import month_range
 from tests.support import month, raw_row, write_parquet
 
-PRACTICES = ["P1", "P1", "P1", "P2", "P3", "P4", "P5", "P6", "p1", "P998 ", "P9981", "P998", "", None]
+PRACTICES = [*["P1"] * 3, "P2", "P3", "P4", "P5", "P6", "p1", "P998 ", "P9981", "P998", "", None]
 CODES = [
     *["0501013B0AAABAB", "0501011P0AAAFAF", "0212000B0AAAAAA"] * 6,
     *["0501013b0aaabab", "0501013B0BBAAAA", "0501050B0AAAAAA", "0501050c0aaaaaa"] * 2,
@@ -31,12 +31,16 @@ NEEDED = "PRACTICE_CODE,BNF_CODE,BNF_CHAPTER_PLUS_CODE,BNF_DESCRIPTION,ITEMS,NIC
 HEADERS = [
     f"{NEEDED},TOTAL_QUANTITY",
     f"total_quantity,year_month,{NEEDED.lower()},",
-    '"NOTE, FREE TEXT",' + ",".join(f'"{n}"' for n in ["TOTAL_QUANTITY", *NEEDED.split(",")[::-1]]),
+    ",".join(f'"{n}"' for n in ["NOTE, FREE TEXT", "TOTAL_QUANTITY", *NEEDED.split(",")[::-1]]),
+]
+ODD_NUMBERS = [
+    *["1.5", "1e3", " 1", "+1", "1.", ".5", "1.123456", '"1,000"'],
+    *["\N{ARABIC-INDIC DIGIT ONE}", "9" * 19, "-", '""'],
 ]
-ODD_NUMBERS = ["1.5", "1e3", " 1", "+1", "1.", ".5", "1.123456", '"1,000"', "١", "9" * 19, "-", '""']
 
 CONDITIONS = [
-    "bnf_section_code = '0501' AND NOT (bnf_code like '0501011p0%%' or bnf_code LIKE '_________BB%')",
+    """bnf_section_code = '0501'
+       AND NOT (bnf_code like '0501011p0%%' or bnf_code LIKE '_________BB%')""",
     "bnf_chapter_code = '04' OR bnf_chapter_code = '05' AND bnf_name LIKE '%oral%'",
     "NOT bnf_name regexp ' tab |tablet'",
     "bnf_name NOT LIKE '%crème%'",
@@ -57,7 +61,15 @@ CONDITIONS = [
 
 
 def _amount(draw):
-    return draw.choice([None, 0, -1, *(Decimal(draw.randrange(1, 10**7)) / 10**5 for _ in range(9))])
+    ordinary = (Decimal(draw.randrange(1, 10**7)) / 10**5 for _ in range(9))
+    return draw.choice([None, 0, -1, *ordinary])
+
+
+def _chained_name(draw, code):
+    """For a code of chapter 04, a name that its neighbours may share, so that they form chains."""
+    if code and code.startswith("04"):
+        return f"Product {draw.randrange(2) + int(code[2:4]) * 4 // 3}"
+    return None
 
 
 def _rows(draw, when, count, **fixed):
@@ -66,7 +78,7 @@ def _rows(draw, when, count, **fixed):
     rows = []
     for _ in range(count):
         code = draw.choice(CODES)
-        own_name = f"Product {draw.randrange(2) + int(code[2:4]) * 4 // 3}" if code and code[:2] == "04" else None
+        own_name = _chained_name(draw, code)
         values = {
             "regional_office_code": draw.choice(["R1", "R2", None]),
             "pco_code": draw.choice(["A1", "A1", "A2", "", None]),
@@ -106,18 +118,22 @@ def _reissues(draw):
     return rows
 
 
+def _quoted(text):
+    return '"' + text.replace('"', '""') + '"'
+
+
 def _csv_line(draw, header, row):
     names = header.replace(", ", " ").replace('"', "").lower().split(",")
     texts = ["" if row.get(name) is None else str(row[name]).replace("\n", "") for name in names]
     fields = [
-        '"' + text.replace('"', '""') + '"' if set(text) & set(',"') or draw.random() < 0.2 else text
-        for text in texts
+        _quoted(text) if set(text) & set(',"') or draw.random() < 0.2 else text for text in texts
     ]
     if draw.random() < 0.2:
         fields[names.index(draw.choice(["items", "actual_cost"]))] = draw.choice(ODD_NUMBERS)
     line = ",".join(fields)
     cut = draw.randrange(len(line))
-    damaged = [line[:cut], f"{line},", f'{line[:cut]}"{line[cut:]}', f'{line},"open', header, "", " "]
+    stray_quote = f'{line[:cut]}"{line[cut:]}'
+    damaged = [line[:cut], f"{line},", stray_quote, f'{line},"open', header, "", " "]
     return draw.choice(damaged) if draw.random() < 0.25 else line
 
 
@@ -131,7 +147,9 @@ def _deliveries(draw):
     files, lines = [], []
     for file_id, (name, header, count) in enumerate(plan):
         landed_at = datetime(2024, 1, 1) - timedelta(days=100 * (file_id // 2))
-        files.append({"file_id": file_id, "file_name": name, "header": header, "landed_at": landed_at})
+        files.append(
+            {"file_id": file_id, "file_name": name, "header": header, "landed_at": landed_at}
+        )
         for row in _rows(draw, date(2020, 1, 1), count):
             line = _csv_line(draw, header, row)
             lines.append({"line_id": len(lines), "file_id": file_id, "line": line})
@@ -193,7 +211,8 @@ def awkward_tables(seed=7):
         "population_estimates": [{"cdid": year, "enpop": 50_000_000 + year} for year in years],
         "population_lines": _population_lines(),
         "cohort_defs": [
-            {"filename": f"study-{n}.csv", "condition_sql": text} for n, text in enumerate(CONDITIONS)
+            {"filename": f"study-{n}.csv", "condition_sql": text}
+            for n, text in enumerate(CONDITIONS)
         ],
         "cohort_codes": _code_lists(),
         "form_labels": [

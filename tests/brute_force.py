@@ -26,7 +26,8 @@ def component_roots(links):
 
 def _cost(values):
     mean = Fraction(sum(values), len(values))
-    return Fraction(sum((v * mean.denominator - mean.numerator) ** 2 for v in values), mean.denominator**2)
+    scaled = sum((value * mean.denominator - mean.numerator) ** 2 for value in values)
+    return Fraction(scaled, mean.denominator**2)
 
 
 def level_segments(values, min_points, start=0, whole_cost=None):
@@ -42,7 +43,7 @@ def level_segments(values, min_points, start=0, whole_cost=None):
 
 def exact_fit(first, second, target):
     """Least-squares weights of two columns in exact arithmetic; None unless they are unique."""
-    x, z, y = (np.array([Fraction(value) for value in column]) for column in (first, second, target))
+    x, z, y = (np.array(list(map(Fraction, column))) for column in (first, second, target))
     determinant = (x @ x) * (z @ z) - (x @ z) ** 2
     if not determinant:
         return None

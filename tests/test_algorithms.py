@@ -40,7 +40,8 @@ def test_percentiles_equal_those_of_the_sorted_values(spark):
     assert len(result) == len(groups) * len(percents)
     for name, percent, count, value in result:
         expanded = np.repeat(groups[name], weights[name])
-        assert (count, value) == (len(expanded), pytest.approx(np.percentile(expanded, percent), rel=1e-12))
+        assert count == len(expanded)
+        assert value == pytest.approx(np.percentile(expanded, percent), rel=1e-12)
 
 
 def test_components_of_long_chains_a_hub_and_random_links(spark):
@@ -104,7 +105,8 @@ def test_neighbours_of_a_few_vectors_with_nothing_in_common(spark, count):
 def test_correlations_across_blocks_and_of_constant_series(spark):
     values = np.random.default_rng(0).integers(0, 9, (11, 20)) + 10**15
     values[0] = 3
-    frame = local_frame(spark, [(str(n), v) for n, v in enumerate(values.tolist())], "id string, series array<long>")
+    rows = [(str(number), series) for number, series in enumerate(values.tolist())]
+    frame = local_frame(spark, rows, "id string, series array<long>")
     alignments = {lag: [(t, t + lag) for t in range(20 - lag)] for lag in (0, 2, 20)}
     result = lagged_correlations(frame, alignments, block_size=3).collect()
     assert len({row[:3] for row in result}) == len(result) == 11 * 10 * 3

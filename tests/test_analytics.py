@@ -5,11 +5,14 @@ from math import ceil, floor, sqrt
 import numpy as np
 import pytest
 
-from rxtrends.analytics import approximate, queries
+from rxtrends.analytics import approximate, areas, queries
+from rxtrends.analytics.working_days import working_days
 from rxtrends.dataset import Dataset
 from rxtrends.functions.months import shift_month
+from rxtrends.operators.cohorts import AMOXICILLIN
+from rxtrends.operators.queries import all_cohort_series
 from tests import brute_force
-from tests.support import assert_rows_close, coded_rows, tuples
+from tests.support import assert_rows_close, coded_rows, counted_frame, month, raw_row, tuples
 
 
 def test_median_polish(spark, data_dir):
@@ -19,10 +22,32 @@ def test_median_polish(spark, data_dir):
     for _ in range(10):
         for margin in ("month_num", "year"):
             cells["residual"] -= cells.groupby(["chemical", margin]).residual.transform("median")
-    expected = [(c.chemical, c.month, c.items, c.items - c.residual, c.residual) for c in cells.itertuples()]
+    cells["fitted"] = cells["items"] - cells.residual
+    expected = cells[["chemical", "month", "items", "fitted", "residual"]].to_numpy().tolist()
     assert_rows_close(tuples(queries.seasonal_median_polish(spark, data_dir)), expected, 1e-9)
 
 
+def test_working_days_of_known_months_and_years():
+    known = {"2016-03": 21, "2018-03": 21, "2018-04": 20, "2017-04": 18, "2022-06": 20}
+    assert {text: working_days(month(text)) for text in known} == known
+    for year, days in {2019: 253, 2020: 254, 2022: 250, 2023: 251}.items():
+        assert sum(working_days(shift_month(month(f"{year}-01"), n)) for n in range(12)) == days
+
+
+def test_working_day_rates_rescale_every_point(spark, data_dir):
+    expected = [
+        (cohort, when, items, rate, working_days(when), rate and rate * 21 / working_days(when))
+        for cohort, when, items, rate in tuples(all_cohort_series(spark, data_dir))
+    ]
+    assert_rows_close(tuples(queries.working_day_rates(spark, data_dir)), expected)
+
+
+def test_a_move_between_areas_makes_no_trend_on_current_boundaries(spark):
+    rows = [raw_row("2019-01", pco_code="old"), raw_row("2019-02", pco_code="new")]
+    series = areas.area_series(areas.in_current_areas(counted_frame(spark, rows)), [AMOXICILLIN])
+    assert tuples(series, "pco_code", "items") == [("new", 1), ("new", 1)]
+
+
 def test_similar_practices(spark, data_dir):
     rows = coded_rows(data_dir).query("items > 0")
     totals = rows.pivot_table("items", "practice_code", "chemical", aggfunc="sum", fill_value=0)
@@ -94,5 +119,5 @@ def test_preview_draws_a_tenth_and_stays_within_its_error(spark, sample_dir):
     truth, squares = groups.sum(), groups.agg(lambda items: (items**2).sum())
     result = queries.sampled_series_preview(spark, sample_dir).collect()
     assert abs(sum(row.sampled_rows for row in result) - len(rows) / 10) < 1.2 * sqrt(len(rows))
-    close = [abs(row.estimated_items - truth[row[:2]]) <= 12 * sqrt(squares[row[:2]]) for row in result]
-    assert np.mean(close) >= 0.97
+    errors = {row[:2]: abs(row.estimated_items - truth[row[:2]]) for row in result}
+    assert np.mean([error <= 12 * sqrt(squares[key]) for key, error in errors.items()]) >= 0.97

@@ -29,13 +29,15 @@ def test_series_equal_those_of_sqlite(spark, data_dir):
     expected = []
     with closing(sqlite3.connect(":memory:")) as database:
         database.create_function("regexp", 2, search)
-        database.execute(f"CREATE TABLE facts (month, items, {' TEXT, '.join(FILTER_COLUMNS)} TEXT)")
+        text_columns = ", ".join(f"{name} TEXT" for name in FILTER_COLUMNS)
+        database.execute(f"CREATE TABLE facts (month, items, {text_columns})")
         database.executemany("INSERT INTO facts VALUES (?, ?, ?, ?, ?, ?, ?)", facts)
         for cohort in data.table("cohort_defs").collect():
             query = f"SELECT month, sum(items) FROM facts WHERE {cohort.condition_sql} GROUP BY 1"
             with suppress(sqlite3.Error):
                 expected += [(cohort.filename, *point) for point in database.execute(query)]
-    actual = condition_cohort_series(spark, data_dir).selectExpr("filename", "string(date)", "items")
+    series = condition_cohort_series(spark, data_dir)
+    actual = series.selectExpr("filename", "string(date)", "items")
     assert expected and tuples(actual) == sorted(expected)
 
 

@@ -1,6 +1,6 @@
 """The models against direct NumPy and pandas versions, or against held-out data."""
 
-from datetime import date
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -8,12 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from rxtrends.dataset import Dataset
+from rxtrends.functions.bnf import is_liquid
 from rxtrends.functions.months import month_number, month_range
 from rxtrends.models import liquid_classifier, queries
 from rxtrends.models.cost_imputation import impute_actual_cost
+from rxtrends.models.demand_forecast import demand_backtest
 from rxtrends.models.guidance_effect import guidance_effect
 from rxtrends.models.hierarchy_forecast import reconciled_forecast
-from rxtrends.models.practice_forecasts import demand_backtest
+from rxtrends.models.nowcast import nowcast
+from rxtrends.operators.cohorts import ALL_FORMS, AMOXICILLIN, tag_cohorts
 from tests import brute_force
 from tests.support import (
     assert_rows_close,
@@ -50,8 +53,8 @@ def test_counterfactual_is_the_least_squares_fit(spark, sample_dir):
     training = rates.index < date(2020, 1, 1)
     fitted = design @ np.linalg.lstsq(design[training], rates[training])[0]
     expected = pd.DataFrame(fitted, rates.index, rates.columns)
-    for row in queries.counterfactual_forecast(spark, sample_dir).collect():
-        assert row.expected_per_1000 == pytest.approx(expected.at[row.month, row.chemical], abs=1e-13)
+    for chemical, when, _, rate in queries.counterfactual_forecast(spark, sample_dir).collect():
+        assert rate == pytest.approx(expected.at[when, chemical], abs=1e-13)
 
 
 def test_cycles_are_the_least_squares_fits(spark, data_dir):
@@ -59,7 +62,8 @@ def test_cycles_are_the_least_squares_fits(spark, data_dir):
     angle = np.arange(12) * np.pi / 6
     waves = np.column_stack([np.ones(12), np.cos(angle), np.sin(angle)])
     expected = []
-    for key, points in totals.groupby(["chemical", np.where(totals.year < 2020, "before", "after")]):
+    period = np.where(totals.year < 2020, "before", "after")
+    for key, points in totals.groupby(["chemical", period]):
         if points.month_num.nunique() == 12:
             fit = np.linalg.lstsq(waves[points.month_num - 1], points["items"])[0]
             peak = np.argmax(waves @ fit >= (waves @ fit).max() - 1e-6) + 1
@@ -117,7 +121,8 @@ def test_hierarchy_forecast_covers_every_node_and_adds_up(spark, data_dir):
 def test_hierarchy_forecast_beats_repeating_last_year(spark, sample_dir):
     actual = wide(chemical_months(sample_dir), "chemical", "month")
     result = queries.reconciled_hierarchy_forecast(spark, sample_dir).toPandas()
-    forecast = result[result.level == "chemical"].pivot(index="code", columns="month", values="forecast_items")
+    chemicals = result[result.level == "chemical"]
+    forecast = chemicals.pivot(index="code", columns="month", values="forecast_items")
     months = [m for m in forecast.columns if m in actual.columns]
     forecast, truth = forecast[months].to_numpy(), actual.loc[forecast.index]
     last_year = truth[[m.replace(year=m.year - 1) for m in months]].to_numpy()
@@ -161,6 +166,20 @@ def test_a_prediction_uses_only_earlier_months(spark, sample_dir):
     assert_rows_close(predictions(with_later_items_changed(rows, when)), predictions(rows), 1e-6)
 
 
+def test_nowcast_recovers_a_planted_delay_without_seeing_the_future(spark):
+    rows = [
+        raw_row(f"2019-{n:02d}", items=items, received_at=datetime(2019, n, 28) + timedelta(delay))
+        for n in range(1, 13)
+        for delay, items in {0: 70, 20: 20, 80: 10}.items()
+    ]
+    rows.append(raw_row("2019-01", items=5000, received_at=datetime(2019, 10, 2)))
+    result = nowcast(counted_frame(spark, rows), [AMOXICILLIN], date(2019, 10, 1), settled_days=90)
+    assert_rows_close(
+        tuples(result, "age_days", "received_items", "nowcast_items"),
+        [(3, 70, 100.0), (34, 90, 100.0), (65, 90, 100.0)],
+    )
+
+
 def test_practice_types(spark, data_dir):
     totals = wide(coded_rows(data_dir).query("items > 0"), "practice_code", "chapter")
     totals = totals[totals.sum(axis=1) >= 500]
@@ -196,6 +215,18 @@ def test_classifier_is_accurate_on_held_out_labels_that_it_never_sees(spark, sam
     assert held_out.selectExpr("avg(int(oral_liquid = predicted_liquid))").first()[0] >= 0.95
 
 
+def test_learned_liquid_series_adds_up_each_rows_verdicts(spark, awkward_dir):
+    verdicts = queries.liquid_form_classifier(spark, awkward_dir).collect()
+    tagged = tag_cohorts(Dataset(spark, awkward_dir).rows(), ALL_FORMS).fillna(0, ["items"])
+    rows = tagged.withColumn("by_filter", is_liquid().eqNullSafe(True)).toPandas()
+    by_model = rows.bnf_name.isin([name for name, _, liquid in verdicts if liquid])
+    kinds = [True, rows.by_filter, by_model, rows.by_filter & by_model]
+    counted = pd.concat([rows["items"] * kind for kind in kinds], axis=1, ignore_index=True)
+    expected = counted.groupby([rows.cohort, rows.month]).sum().reset_index()
+    result = queries.learned_liquid_series(spark, awkward_dir)
+    assert tuples(result) == list(expected.itertuples(index=False, name=None))
+
+
 def test_cost_model_is_the_least_squares_fit(spark, data_dir):
     expected = []
     for when, rows in counted_rows(data_dir).dropna(subset=["nic", "items"]).groupby("month"):
@@ -207,7 +238,8 @@ def test_cost_model_is_the_least_squares_fit(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    "pairs", [[("0.1", 1), ("0.3", 3), ("0.7", 7)], [(5, 2)] * 3, [(1, 0), (2, 0)], [(0, 1), (0, 2)]]
+    "pairs",
+    [[("0.1", 1), ("0.3", 3), ("0.7", 7)], [(5, 2)] * 3, [(1, 0), (2, 0)], [(0, 1), (0, 2)]],
 )
 def test_cost_model_is_null_without_a_unique_solution(spark, pairs):
     rows = [raw_row(nic=nic, items=items) for nic, items in pairs] + [raw_row(actual_cost=None)]
@@ -231,7 +263,8 @@ def test_guidance_effect_recovers_a_planted_effect(spark):
     tripled, unmoved, national = by_area["tripled"], by_area["unmoved"], by_area[None]
     assert 2.5 < tripled.effect_ratio_low < 3 < tripled.effect_ratio_high < 3.5
     assert unmoved.extra_items_low < 0 < unmoved.extra_items_high
-    assert national.extra_items == pytest.approx(tripled.extra_items + unmoved.extra_items, rel=0.05)
+    in_both_areas = tripled.extra_items + unmoved.extra_items
+    assert national.extra_items == pytest.approx(in_both_areas, rel=0.05)
     assert national.extra_per_1000 == pytest.approx(national.extra_items / 1000)
 
 

@@ -131,6 +131,13 @@ def test_filter_text_can_be_pasted_into_a_query(spark, awkward_dir):
     assert tuples(pasted) == tuples(rows.where(is_antibacterial() & is_liquid())) != []
 
 
+def test_more_cohorts_than_one_pass_takes(spark):
+    many = [Cohort(f"c{n:03d}", "", prefix=f"{n:03d}") for n in range(series.COHORTS_PER_PASS + 20)]
+    rows = [raw_row(bnf_code=f"{cohort.prefix}X", items=n) for n, cohort in enumerate(many)]
+    totals = series.items_by_cohort(counted_frame(spark, rows * 2), many)
+    assert tuples(totals, "cohort", "items") == [(c.id, 2 * n) for n, c in enumerate(many)]
+
+
 def test_no_cohorts_give_no_series(spark, awkward_dir):
     data = Dataset(spark, awkward_dir)
     assert series.cohort_series(data.rows(), data.population(), []).collect() == []
