@@ -1,41 +1,15 @@
-"""The command line: ``python -m rxtrends <command>``.
-
-A command exits with status 1 if a requested month could not be loaded or a cohort was rejected.
-All the other months and cohorts are processed all the same.
-"""
+"""The command line: ``python -m rxtrends <command>``."""
 
 import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from datetime import date
-from importlib import import_module
-
-from pyspark.sql import DataFrame, SparkSession
 
-from rxtrends.operators.cohorts import STANDARD_COHORTS
-from rxtrends.operators.conditions import screen_definitions
+from rxtrends import commands
 from rxtrends.operators.population import ASSUMED_POPULATION
-from rxtrends.operators.seasonal import seasonal_matrix, years_present
-from rxtrends.plans import ingest, refresh, views
-from rxtrends.plans.warehouse import Warehouse
+from rxtrends.plans.ingest import FIRST_MONTH, LAST_MONTH
 from rxtrends.session import build_session
-from rxtrends.sources.series_csv import read_series
-from rxtrends.streaming.landed_files import LandingWatcher
-
-QUERY_PACKAGES = ("operators", "plans", "streaming", "quality", "analytics", "models")
-
-
-def ready_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The functions of each package's ``queries`` module, by name."""
-    modules = [import_module(f"rxtrends.{package}.queries") for package in QUERY_PACKAGES]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
 
 
 def _month(text: str) -> date:
@@ -47,156 +21,106 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
-def _figure(text: str) -> tuple[int, ...]:
-    return tuple(map(int, _setting(text)))
+def _figure(text: str) -> tuple[int, int]:
+    year, people = _setting(text)
+    return int(year), int(people)
+
+
+def _output(command: ArgumentParser) -> None:
+    command.add_argument("--output", required=True, help="the folder of the stored tables")
+
 
+def _landing(command: ArgumentParser) -> None:
+    command.add_argument("--landing", required=True, help="the folder of the EPD_YYYYMM extracts")
 
-_OPTIONS = {
-    "--output": {"required": True, "help": "the folder of the stored tables and the export"},
-    "--landing": {"required": True, "help": "the folder of the EPD_YYYYMM extracts"},
-    "--population": {"required": True, "help": "the CSV release of the population estimates"},
-    "--assume": {
-        "type": _figure,
-        "nargs": "*",
-        "default": list(ASSUMED_POPULATION.items()),
-        "metavar": "YEAR=PEOPLE",
-        "help": "the years to append to the release, by default 2022 and 2023",
-    },
-    "year": {"type": int},
-    "month": {"type": int, "choices": range(1, 13), "metavar": "month"},
-    "--first": {"type": _month, "default": ingest.FIRST_MONTH, "metavar": "YYYY-MM"},
-    "--last": {"type": _month, "default": ingest.LAST_MONTH, "metavar": "YYYY-MM"},
-    "--reload": {"action": "store_true", "help": "also load the months that are stored"},
-    "--definitions": {"help": "a Parquet table of further cohorts, as SQL filter text"},
-    "--every": {"metavar": "INTERVAL", "help": "keep running and look this often: '10 minutes'"},
-    "cohort": {"help": "a cohort's id, such as spending-0501"},
-    "--value": {"choices": ["items", "items_per_1000"], "default": "items_per_1000"},
-    "statement": {"help": "Spark SQL over prescriptions, spending_0501 and the other cohorts"},
-    "--param": {"type": _setting, "action": "append", "default": [], "metavar": "NAME=VALUE"},
-    "name": {"help": "the query's name; see the command 'list'"},
-    "--data": {"required": True, "help": "the folder of the input tables"},
-    "--save": {"metavar": "FOLDER", "help": "write the whole result to a new Parquet folder"},
-    "--show": {"type": int, "default": 50, "metavar": "ROWS", "help": "how many rows to print"},
-}
 
+def _data(command: ArgumentParser) -> None:
+    command.add_argument("--data", required=True, help="the folder of the input tables")
 
-def _outcome(report: ingest.LoadReport) -> int:
-    print(report)
-    return 1 if report.failed else 0
 
+def _months(command: ArgumentParser) -> None:
+    command.add_argument("--first", type=_month, default=FIRST_MONTH, metavar="YYYY-MM")
+    command.add_argument("--last", type=_month, default=LAST_MONTH, metavar="YYYY-MM")
 
-def _deliver(result: DataFrame, args: Namespace) -> int:
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        result.show(args.show, truncate=False)
-    return 0
 
+def _reload(command: ArgumentParser) -> None:
+    command.add_argument("--reload", action="store_true", help="also load the stored months")
 
-def _ingest(spark: SparkSession, args: Namespace) -> int:
-    """Load one month's extract into the monthly store."""
-    warehouse = Warehouse(spark, args.output)
-    report = ingest.ingest_month(warehouse, args.landing, args.year, args.month, args.reload)
-    return _outcome(report)
 
+def _population(command: ArgumentParser) -> None:
+    command.add_argument("--population", required=True, help="the CSV file of population estimates")
+    command.add_argument(
+        "--assume",
+        type=_figure,
+        nargs="*",
+        default=list(ASSUMED_POPULATION.items()),
+        metavar="YEAR=PEOPLE",
+        help="the years to append to the estimates, by default 2022 and 2023",
+    )
 
-def _backfill(spark: SparkSession, args: Namespace) -> int:
-    """Load a range of months into the monthly store."""
-    warehouse = Warehouse(spark, args.output)
-    return _outcome(ingest.backfill(warehouse, args.landing, args.first, args.last, args.reload))
 
+def _interval(command: ArgumentParser) -> None:
+    command.add_argument("--every", metavar="INTERVAL", help="keep running: '10 minutes'")
 
-def _rebuild(spark: SparkSession, args: Namespace) -> int:
-    """Rebuild the fact table from the monthly store."""
-    population = refresh.read_population(spark, args.population, dict(args.assume))
-    refresh.rebuild_facts(Warehouse(spark, args.output), population)
-    return 0
 
+def _result(command: ArgumentParser) -> None:
+    command.add_argument("--save", metavar="FOLDER", help="write all rows to a new Parquet folder")
+    command.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows to print")
 
-def _refresh(spark: SparkSession, args: Namespace) -> int:
-    """Load the missing months, then rebuild the fact table."""
-    inputs = args.landing, args.population, args.first, args.last, dict(args.assume)
-    return _outcome(refresh.refresh(Warehouse(spark, args.output), *inputs))
 
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="rxtrends", description="Prescribing trends on Apache Spark.")
+    parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
 
-def _extract(spark: SparkSession, args: Namespace) -> int:
-    """Compute, store and export the cohorts' series from the fact table."""
-    warehouse, cohorts, rejected = Warehouse(spark, args.output), list(STANDARD_COHORTS), {}
-    if args.definitions:
-        accepted, rejected = screen_definitions(spark.read.parquet(args.definitions))
-        cohorts += [replace(cohort, id=cohort.id.removesuffix(".csv")) for cohort in accepted]
-    refresh.extract_cohorts(warehouse, cohorts)
-    refresh.export_cohorts(warehouse, cohorts)
-    print(f"{len(cohorts)} series exported to {warehouse.export_folder}, {len(rejected)} rejected")
-    return 1 if rejected else 0
+    def add(name: str, action: Callable, *option_groups: Callable) -> ArgumentParser:
+        command = subparsers.add_parser(name, help=action.__doc__, description=action.__doc__)
+        command.set_defaults(action=action)
+        for add_options in option_groups:
+            add_options(command)
+        return command
 
+    add("run", commands.monthly_run, _landing, _population, _output, _months)
+    add("refresh", commands.refresh_facts, _landing, _population, _output, _months)
+    add("backfill", commands.backfill, _landing, _output, _months, _reload)
+    add("rebuild", commands.rebuild, _population, _output)
+    add("reissue", commands.take_reissues, _data, _output)
+    add("watch", commands.watch, _landing, _output, _interval)
 
-def _run(spark: SparkSession, args: Namespace) -> int:
-    """Do the whole monthly run, from the landed extracts to the exported series."""
-    inputs = args.landing, args.population, args.first, args.last, dict(args.assume)
-    return _outcome(refresh.monthly_run(Warehouse(spark, args.output), *inputs))
+    ingest = add("ingest", commands.ingest_month, _landing, _output, _reload)
+    ingest.add_argument("year", type=int)
+    ingest.add_argument("month", type=int, choices=range(1, 13), metavar="month")
 
+    extract = add("extract", commands.extract, _output)
+    extract.add_argument("--definitions", help="a Parquet table of further cohorts, as SQL filters")
 
-def _watch(spark: SparkSession, args: Namespace) -> int:
-    """Load each extract that has landed since the last look."""
-    watcher = LandingWatcher(Warehouse(spark, args.output))
-    watcher.follow(args.landing, interval=args.every).awaitTermination()
-    return 0
+    release = add("release", commands.take_release, _output, _result)
+    release.add_argument("release", help="the CSV file of the new population estimates")
 
+    follow = add("follow", commands.follow, _data, _output, _interval, _result)
+    follow.add_argument("name", choices=commands.ready_queries("streaming"))
 
-def _matrix(spark: SparkSession, args: Namespace) -> int:
-    """Lay an exported series out by calendar month and year."""
-    series = read_series(spark, Warehouse(spark, args.output).export_folder, [args.cohort])
-    return _deliver(seasonal_matrix(series, args.value, years_present(series)), args)
-
-
-def _sql(spark: SparkSession, args: Namespace) -> int:
-    """Answer an SQL statement over the fact table and the stored series."""
-    result = views.run_sql(Warehouse(spark, args.output), args.statement, dict(args.param))
-    return _deliver(result, args)
-
-
-def _query(spark: SparkSession, args: Namespace) -> int:
-    """Run a ready-made query on a folder of input tables."""
-    return _deliver(ready_queries()[args.name](spark, args.data), args)
-
+    matrix = add("matrix", commands.matrix, _output, _result)
+    matrix.add_argument("cohort", help="a cohort's id, such as spending-0501")
+    matrix.add_argument("--value", choices=["items", "items_per_1000"], default="items_per_1000")
 
-_COMMANDS = {
-    "ingest": (_ingest, "year month --landing --output --reload"),
-    "backfill": (_backfill, "--landing --output --first --last --reload"),
-    "rebuild": (_rebuild, "--population --output --assume"),
-    "refresh": (_refresh, "--landing --population --output --first --last --assume"),
-    "extract": (_extract, "--output --definitions"),
-    "run": (_run, "--landing --population --output --first --last --assume"),
-    "watch": (_watch, "--landing --output --every"),
-    "matrix": (_matrix, "cohort --output --value --save --show"),
-    "sql": (_sql, "statement --output --param --save --show"),
-    "query": (_query, "name --data --save --show"),
-}
+    sql = add("sql", commands.sql, _output, _result)
+    sql.add_argument("statement", help="Spark SQL over prescriptions, spending_0501 and the like")
+    sql.add_argument("--param", type=_setting, action="append", default=[], metavar="NAME=VALUE")
 
+    query = add("query", commands.query, _data, _result)
+    query.add_argument("name", choices=commands.ready_queries(), metavar="name", help="see 'list'")
 
-def _parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="rxtrends", description="Prescribing trends on Apache Spark.")
-    parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for name, (action, options) in _COMMANDS.items():
-        command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
-        command.set_defaults(action=action)
-        for option in options.split():
-            command.add_argument(option, **_OPTIONS[option])
-    commands.add_parser("list", help="List the ready-made queries.")
+    subparsers.add_parser("list", help="List the ready-made queries.")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
-    parser = _parser()
-    args = parser.parse_args(argv)
+    args = _parser().parse_args(argv)
     if args.command == "list":
-        for name, query in ready_queries().items():
+        for name, query in commands.ready_queries().items():
             print(f"{name:31}{inspect.getdoc(query).splitlines()[0]}")
         return 0
-    if args.command == "query" and args.name not in ready_queries():
-        parser.error(f"there is no query {args.name!r}; the command 'list' shows them all")
     logging.basicConfig(format="%(levelname)s %(message)s")
     return args.action(build_session(args.master), args)

@@ -1,11 +1,11 @@
 """Loading landed CSV extracts into the monthly store."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxtrends.functions.months import in_months, month_range
@@ -26,6 +26,9 @@ log = logging.getLogger(__name__)
 FIRST_MONTH = date(2014, 1, 1)
 LAST_MONTH = date(2023, 2, 1)
 
+# One job loads at most this many bytes of extracts, or else a single month.
+LOAD_BYTES = 1 << 40
+
 
 @dataclass
 class LoadReport:
@@ -51,12 +54,30 @@ class LoadReport:
 def store_extracts(warehouse: Warehouse, extracts: Sequence[Extract]) -> None:
     """Roll up extracts of different months, store the months and quarantine unsound lines.
 
-    The files are read once. One aggregation groups sound lines by drug and unsound ones by their
-    text, and both tables are written from its result. The quarantine goes first, so that no month
-    counts as stored while its unsound lines are unaccounted for.
+    Small months share a job, which keeps a cluster busy. A long backfill takes several jobs and
+    publishes the months of each, so that a restart does not repeat them.
+    """
+    for load in _in_loads(extracts):
+        _store_load(warehouse, load)
+
+
+def _in_loads(extracts: Sequence[Extract]) -> Iterator[list[Extract]]:
+    load = []
+    for extract in extracts:
+        if load and sum(earlier.size for earlier in load) + extract.size > LOAD_BYTES:
+            yield load
+            load = []
+        load.append(extract)
+    if load:
+        yield load
+
+
+def _store_load(warehouse: Warehouse, extracts: Sequence[Extract]) -> None:
+    """Read the files once, and write both the quarantine and the monthly store.
+
+    One aggregation groups sound lines by drug and unsound ones by their text. The quarantine goes
+    first, so that no month counts as stored while its unsound lines are unaccounted for.
     """
-    if not extracts:
-        return
     unsound = F.col("reason").isNotNull()
     groups = checkpointed(
         read_lines(warehouse.spark, extracts)
@@ -101,10 +122,18 @@ def backfill(
     stored = {} if reload else warehouse.monthly.revisions()
     report = LoadReport(skipped=[month for month in requested if month in stored])
     pending = [month for month in requested if month not in stored]
-    deliveries = find_deliveries(warehouse.spark, landing) if pending else []
+    usable = _usable_extracts(warehouse.spark, landing, pending, report) if pending else []
+    store_extracts(warehouse, usable)
+    report.loaded = [extract.month for extract in usable]
+    return report
 
-    sources = []
-    for month in pending:
+
+def _usable_extracts(
+    spark: SparkSession, landing: str, months: Sequence[date], report: LoadReport
+) -> list[Extract]:
+    """The extract of each month that has exactly one, and a complete one. Other months fail."""
+    deliveries, sources = find_deliveries(spark, landing), []
+    for month in months:
         found = [delivery for delivery in deliveries if delivery.month == month]
         if len(found) == 1:
             sources += found
@@ -113,15 +142,12 @@ def backfill(
             report.fail(month, f"expected one extract, found {paths or 'none'}")
 
     usable = []
-    for extract in inspect_headers(warehouse.spark, sources):
+    for extract in inspect_headers(spark, sources):
         if extract.missing_columns:
             report.fail(extract.month, f"{extract.path} lacks {extract.missing_columns}")
         else:
             usable.append(extract)
-
-    store_extracts(warehouse, usable)
-    report.loaded = [extract.month for extract in usable]
-    return report
+    return usable
 
 
 def ingest_month(

@@ -37,8 +37,11 @@ def run_sql(
 ) -> DataFrame:
     """Answer a Spark SQL statement over the views of what the warehouse holds now.
 
+    Besides those of :func:`register_views` there are ``population`` and ``quarantine``.
     ``parameters`` fill the statement's ``:name`` or ``?`` markers as values, never as SQL.
     """
     series = warehouse.series
     register_views(warehouse.prescriptions.read(), series.read(), series.revisions())
+    warehouse.population.read().createOrReplaceTempView("population")
+    warehouse.quarantine.read().createOrReplaceTempView("quarantine")
     return warehouse.spark.sql(statement, args=parameters)

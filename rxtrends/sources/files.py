@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
 
+from py4j.java_collections import JavaArray
 from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
@@ -46,8 +47,15 @@ class FileSystem:
 
         Like Spark, this skips names that start with ``_`` or ``.``.
         """
-        statuses = self._fs.globStatus(self._path(literal_path(folder) + "/[!_.]*" * depth))
-        return sorted(status.getPath().toString() for status in statuses)
+        return [status.getPath().toString() for status in self._listing(folder, depth)]
+
+    def last_child(self, folder: str) -> str | None:
+        """The last of :meth:`children`, without fetching the others from the JVM."""
+        statuses = self._listing(folder, 1)
+        return statuses[-1].getPath().toString() if len(statuses) else None
+
+    def _listing(self, folder: str, depth: int) -> JavaArray:
+        return self._fs.globStatus(self._path(literal_path(folder) + "/[!_.]*" * depth))
 
     def first_line(self, path: str) -> str:
         """The first line of a UTF-8 file, without reading the rest of it."""

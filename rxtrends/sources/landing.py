@@ -10,7 +10,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,11 +24,12 @@ _EXTRACT_NAME = "EPD_(?!0000)([0-9]{4})(0[1-9]|1[0-2])"
 
 @dataclass(frozen=True)
 class Delivery:
-    """An extract as it is listed: its path, its month and the paths of its files."""
+    """An extract as it is listed: its path, its month, the paths of its files and their bytes."""
 
     path: str
     month: date
     files: tuple[str, ...]
+    size: int
 
 
 @dataclass(frozen=True)
@@ -59,11 +59,15 @@ def delivery_of(file_path: str) -> str:
 def find_deliveries(spark: SparkSession, landing: str) -> list[Delivery]:
     """All extracts under ``landing``. No file is opened, and files without a byte do not count."""
     listing = spark.read.load(literal_path(landing), "binaryFile", recursiveFileLookup=True)
-    uris = listing.select("_metadata.file_path").toArrow()["file_path"].to_pylist()
-    files = defaultdict(list)
-    for path in sorted(map(unquote, uris)):
-        files[delivery_of(path)].append(path)
-    return [Delivery(path, month_of(path), tuple(files[path])) for path in files if month_of(path)]
+    sizes = dict(listing.select("path", "length").collect())
+    files_of = defaultdict(list)
+    for path in sorted(sizes):
+        files_of[delivery_of(path)].append(path)
+    return [
+        Delivery(path, month, tuple(files), sum(sizes[file] for file in files))
+        for path, files in files_of.items()
+        if (month := month_of(path))
+    ]
 
 
 def inspect_headers(spark: SparkSession, deliveries: Sequence[Delivery]) -> list[Extract]:
@@ -74,7 +78,7 @@ def inspect_headers(spark: SparkSession, deliveries: Sequence[Delivery]) -> list
     headers = FileSystem(spark, paths[0]).first_lines(paths)
     layout_of = dict(zip(paths, map(Layout, headers), strict=True))
     return [
-        Extract(found.path, found.month, found.files, tuple(map(layout_of.get, found.files)))
+        Extract(**vars(found), layouts=tuple(layout_of[path] for path in found.files))
         for found in deliveries
     ]
 

@@ -121,10 +121,8 @@ class Table:
         return {unquote(name.partition("=")[2]): f"{folder}/{name}" for name in names}
 
     def _current(self) -> _Pointer:
-        published = self._files.children(f"{self.root}/published")
-        if not published:
-            return _Pointer()
-        return _Pointer(**json.loads(self._files.first_line(published[-1])))
+        latest = self._files.last_child(f"{self.root}/published")
+        return _Pointer(**json.loads(self._files.first_line(latest))) if latest else _Pointer()
 
     def _publish(self, pointer: _Pointer) -> None:
         draft = f"{self.root}/published/_draft-{uuid.uuid4().hex}"

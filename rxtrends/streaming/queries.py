@@ -1,4 +1,9 @@
-"""The streaming jobs, run on a folder of input tables until they have caught up."""
+"""The streaming jobs, run on a folder of input tables.
+
+Each keeps its tables and its progress in ``folder``, so a later call goes on where this one ended.
+Without a folder it starts afresh in the cluster's shared one. It returns once it has caught up,
+unless an ``interval`` such as ``"10 minutes"`` keeps it running.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,32 +14,40 @@ from rxtrends.streaming.running_totals import ArrivalMonitor, LatestIssueTotals
 from rxtrends.streaming.surge_alerts import SurgeAlerts
 
 
-def stream_cohort_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The standard cohorts' stored series once all rows have streamed in."""
+def stream_cohort_series(
+    spark: SparkSession, data_dir: str, folder: str | None = None, interval: str | None = None
+) -> DataFrame:
+    """The standard cohorts' series, kept current as rows stream in, however late."""
     data = Dataset(spark, data_dir)
-    series = LiveSeries(scratch_folder(spark, "live-series"), data.population())
-    series.follow(data.stream("epd_raw")).awaitTermination()
+    series = LiveSeries(folder or scratch_folder(spark, "live-series"), data.population())
+    series.follow(data.stream("epd_raw"), interval).awaitTermination()
     return series.read()
 
 
-def stream_latest_issue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Section totals of each month's highest issue once all issues have streamed in."""
+def stream_latest_issue(
+    spark: SparkSession, data_dir: str, folder: str | None = None, interval: str | None = None
+) -> DataFrame:
+    """Section totals of each month's highest issue, while issues stream in out of order."""
     data = Dataset(spark, data_dir)
-    totals = LatestIssueTotals(spark, scratch_folder(spark, "latest-issue"))
+    totals = LatestIssueTotals(spark, folder or scratch_folder(spark, "latest-issue"))
     issues = with_first_issue(data.stream("epd_raw"), data.stream("epd_reissues"))
-    totals.follow(issues).awaitTermination()
+    totals.follow(issues, interval).awaitTermination()
     return totals.read()
 
 
-def stream_surge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_surge_alerts(
+    spark: SparkSession, data_dir: str, folder: str | None = None, interval: str | None = None
+) -> DataFrame:
     """When each area's antibacterial items in a month passed 1.5 times their usual level."""
-    alerts = SurgeAlerts(spark, scratch_folder(spark, "surge-alerts"))
-    alerts.follow(Dataset(spark, data_dir).stream("epd_raw")).awaitTermination()
+    alerts = SurgeAlerts(spark, folder or scratch_folder(spark, "surge-alerts"))
+    alerts.follow(Dataset(spark, data_dir).stream("epd_raw"), interval).awaitTermination()
     return alerts.read()
 
 
-def stream_arrival_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_arrival_monitor(
+    spark: SparkSession, data_dir: str, folder: str | None = None, interval: str | None = None
+) -> DataFrame:
     """How each month's rows arrived day by day, and how many of them came late."""
-    monitor = ArrivalMonitor(spark, scratch_folder(spark, "arrivals"))
-    monitor.follow(Dataset(spark, data_dir).stream("epd_raw")).awaitTermination()
+    monitor = ArrivalMonitor(spark, folder or scratch_folder(spark, "arrivals"))
+    monitor.follow(Dataset(spark, data_dir).stream("epd_raw"), interval).awaitTermination()
     return monitor.read()

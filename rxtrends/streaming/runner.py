@@ -1,7 +1,7 @@
 """Starting a stream that feeds stored tables.
 
 Rows can arrive more than a year late and must still count, so no job here uses a watermark.
-Instead, whatever a job keeps in Spark's state store is keyed by calendar and cohort or section,
+Instead, whatever a job keeps in Spark's state store is keyed by the calendar and the formulary,
 and stays small however many rows pass through.
 """
 

@@ -6,7 +6,7 @@ import pytest
 
 from rxtrends import schemas
 from rxtrends.cli import main
-from tests.support import extract_line, land, write_parquet, write_release
+from tests.support import ISSUES, extract_line, land, raw_row, write_parquet, write_release
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -46,6 +46,34 @@ def test_the_stages_one_by_one_with_further_cohorts(tmp_path, landing):
     assert points == ["0,2014-01-01,1,1.0", "1,2014-02-01,2,2.0", "2,2014-03-01,3,3.0"]
 
 
+def test_a_reissue_and_a_new_release_reach_the_export(tmp_path, landing, capsys):
+    # The damaged line is made up.
+    land(landing, "EPD_201401", extract_line(7), "damaged")
+    reissue = [raw_row("2014-01", items=9, issue_no=2)]
+    write_parquet(tmp_path / "tables/epd_reissues.parquet", reissue, ISSUES)
+    for command in (
+        ["ingest", "2014", "1", "--landing", landing],
+        ["sql", "SELECT line, reason FROM quarantine"],
+        ["reissue", "--data", str(tmp_path / "tables")],
+        ["rebuild", "--population", write_release(tmp_path / "old.csv", [(2014, 1000)])],
+        ["release", write_release(tmp_path / "new.csv", [(2014, 2000)])],
+        ["extract"],
+    ):
+        assert main([*command, "--output", str(tmp_path / "out")]) == 0
+    assert "|damaged|bad_shape|" in capsys.readouterr().out
+    points = Path(tmp_path, "out/export/spending-05.csv").read_text().splitlines()[1:]
+    assert points == ["0,2014-01-01,9,4.5"]
+
+
+def test_a_stream_goes_on_where_its_last_run_ended(tmp_path, capsys):
+    folders = ["--data", str(tmp_path / "tables"), "--output", str(tmp_path / "out")]
+    for number, items in enumerate([300, 45]):
+        path = tmp_path / f"tables/epd_raw.parquet/{number}.parquet"
+        write_parquet(path, [raw_row(items=items)], schemas.RAW)
+        assert main(["follow", "stream_arrival_monitor", *folders]) == 0
+    assert "|345 " in capsys.readouterr().out
+
+
 def test_a_ready_made_query_can_be_listed_and_saved(spark, awkward_dir, tmp_path, capsys):
     assert main(["list"]) == 0
     assert "items_per_1000 " in capsys.readouterr().out

@@ -3,7 +3,7 @@
 import pytest
 
 from rxtrends import schemas
-from rxtrends.cli import ready_queries
+from rxtrends.commands import ready_queries
 from tests.awkward import write_tables
 
 QUERIES = ready_queries()

@@ -119,6 +119,18 @@ def test_a_half_written_month_is_loaded_again(warehouse, landing, failing_publis
     assert finished.items() <= file_states(warehouse.monthly.root).items()
 
 
+def test_a_long_backfill_keeps_the_months_it_finished_before_it_stopped(
+    warehouse, landing, failing_publish, monkeypatch
+):
+    files = [land(landing, f"EPD_20140{number}", extract_line(number)) for number in (1, 2, 3)]
+    monkeypatch.setattr(ingest, "LOAD_BYTES", 2 * files[0].stat().st_size)
+    with failing_publish("monthly", afterwards=True):
+        ingest.backfill(warehouse, landing, JAN, MAR)
+    report = ingest.backfill(warehouse, landing, JAN, MAR)
+    assert (report.skipped, report.loaded) == ([JAN, FEB], [MAR])
+    assert tuples(warehouse.monthly.read(), "items") == [(1,), (2,), (3,)]
+
+
 def test_a_second_refresh_rewrites_no_month_and_changes_no_row(warehouse, landing, release):
     land(landing, "EPD_201401", extract_line(1))
     refresh.refresh(warehouse, landing, release, JAN, JAN)

@@ -4,7 +4,7 @@ from importlib import import_module
 
 import pytest
 
-from rxtrends.cli import QUERY_PACKAGES
+from rxtrends.commands import QUERY_PACKAGES
 from rxtrends.expected import expected_sql, stated_queries
 from tests.support import assert_matches_sql
 
