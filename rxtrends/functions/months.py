@@ -37,6 +37,11 @@ def month_index(month: Column | str = "month") -> Column:
     return F.year(month) * 12 + F.month(month) - 1
 
 
+def month_at(index: str) -> Column:
+    """The month that has a given :func:`month_index`."""
+    return F.make_date(F.floor(F.col(index) / 12), F.col(index) % 12 + 1, F.lit(1))
+
+
 def month_key(month: Column | str = "month") -> Column:
     """The name of a month's extract, ``EPD_YYYYMM``."""
     digits = (F.year(month) * 100 + F.month(month)).cast("string")

@@ -1,11 +1,15 @@
-"""One model for all practices that predicts their antibacterial items a month ahead."""
+"""Forecasts of each practice's antibacterial items, one month ahead.
+
+There are two: smoothing of a practice's own series, and one regression across all practices.
+"""
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxtrends.functions.months import month_index
+from rxtrends.algorithms.smoothing import seasonal_smoothing
+from rxtrends.functions.months import month_at, month_index
 from rxtrends.functions.numbers import share
 from rxtrends.operators.totals import antibacterial_months
 from rxtrends.session import broadcast_if_small, checkpointed
@@ -23,6 +27,20 @@ _OUTLOOKS = ("usual", "current")
 _FEATURES = [f"{outlook}_{span}" for span in SIZE_SPANS for outlook in _OUTLOOKS]
 
 
+def smoothed_series(
+    rows: DataFrame, level_gain: float = 0.2, season_gain: float = 0.1
+) -> DataFrame:
+    """``(practice_code, month, items, forecast, level)`` from each practice's second year on.
+
+    A practice's first twelve months set its level and seasons. Each later month is forecast from
+    them, and its error then corrects both. A month without a report has null items.
+    """
+    points = antibacterial_months(rows).select("practice_code", month_index(), "items")
+    smoothed = seasonal_smoothing(points.toDF("id", "step", "value"), 12, level_gain, season_gain)
+    dated = smoothed.withColumn("step", month_at("step"))
+    return dated.withColumnsRenamed({"id": "practice_code", "step": "month", "value": "items"})
+
+
 def _national_levels(reports: DataFrame) -> DataFrame:
     """Per month, the ``average`` practice's demand, and its ``usual`` level in earlier years."""
     same_month = Window.partitionBy(F.month("month")).orderBy("month")

@@ -5,11 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from rxtrends.dataset import Dataset
 from rxtrends.models import chemical_fits, clusters, liquid_classifier
 from rxtrends.models.cost_imputation import impute_actual_cost
-from rxtrends.models.demand_forecast import demand_backtest
 from rxtrends.models.guidance_effect import guidance_effect
 from rxtrends.models.hierarchy_forecast import reconciled_forecast
 from rxtrends.models.nowcast import nowcast
-from rxtrends.models.smoothing import smoothed_series
+from rxtrends.models.practice_forecasts import demand_backtest, smoothed_series
 
 
 def counterfactual_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from rxtrends.algorithms.correlation import lagged_correlations
 from rxtrends.algorithms.neighbours import nearest_neighbours
 from rxtrends.algorithms.percentiles import exact_percentiles
 from rxtrends.algorithms.segmentation import split_series
+from rxtrends.algorithms.smoothing import seasonal_smoothing
 from rxtrends.session import local_frame
 from tests import brute_force
 
@@ -119,6 +120,18 @@ def test_correlations_across_blocks_and_of_constant_series(spark):
             assert correlation == pytest.approx(np.corrcoef(early, late)[0, 1], abs=1e-12)
 
 
+def test_smoothing_of_series_that_start_apart_have_gaps_or_are_too_short(spark):
+    series = {"a": {0: 2, 1: 4, 3: 8}, "b": {7: 2**60 + 1, 9: 2**60 + 1}, "short": {5: 1}}
+    rows = [(name, *point) for name, points in series.items() for point in points.items()]
+    points = local_frame(spark, rows, "id string, step int, value long")
+    assert sorted(seasonal_smoothing(points, 2, 0.5, 0.25).collect()) == [
+        ("a", 2, None, 2.0, 3.0),
+        ("a", 3, 8, 4.0, 5.0),
+        ("b", 9, 2**60 + 1, 2.0**60, 2.0**60),
+    ]
+    assert seasonal_smoothing(points.where("id = 'short'"), 2, 0.5, 0.25).collect() == []
+
+
 @settings(database=None, deadline=None)
 @given(st.lists(st.integers(-2, 3), min_size=1, max_size=25), st.integers(1, 4))
 def test_segments_equal_those_of_a_direct_search(values, min_points):

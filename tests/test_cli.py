@@ -1,11 +1,13 @@
 """The command line, from landed files to printed results."""
 
+import re
 from pathlib import Path
 
 import pytest
 
 from rxtrends import schemas
 from rxtrends.cli import main
+from rxtrends.commands import ready_queries
 from tests.support import ISSUES, extract_line, land, raw_row, write_parquet, write_release
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -74,6 +76,11 @@ def test_a_stream_goes_on_where_its_last_run_ended(tmp_path, capsys):
     assert "|345 " in capsys.readouterr().out
 
 
+def test_the_catalogue_lists_every_ready_made_query():
+    catalogue = Path(__file__).parents[1].joinpath("docs/queries.md").read_text("utf-8")
+    assert set(re.findall(r"^\| `(\w+)` \|", catalogue, re.MULTILINE)) == ready_queries().keys()
+
+
 def test_a_ready_made_query_can_be_listed_and_saved(spark, awkward_dir, tmp_path, capsys):
     assert main(["list"]) == 0
     assert "items_per_1000 " in capsys.readouterr().out
