@@ -1,134 +1,133 @@
-"""How much extra prescribing came with the temporary Strep A guidance of winter 2022/23.
+"""How much extra prescribing the temporary Strep A guidance of winter 2022/23 caused.
 
-The estimate is a triple difference on the log scale. A season's *lift* is how much the Strep A
-chemicals rose from June-November to December-February, beyond the rise of control drugs in the
-same area. That removes anything that moves all of an area's prescribing, such as practices
-opening or missing a month. Subtracting the mean lift of the winters without guidance then removes
-the usual season, and their scatter gives the uncertainty.
+The guidance covered three chemicals. An area's other antibacterials serve as controls: they follow
+the same seasons, the same waves of infection and the same practices opening and closing. Without
+the guidance, the three would have kept their usual winter ratio to the controls, so the effect is
+the change in that ratio, a difference in differences on the log scale.
 
-The guidance answered an outbreak, and prescribing data cannot separate the two: the effect is
-that of both together.
+The uncertainty is quasi-binomial. Items come in clumps, so they vary more than independent counts,
+and each area's ordinary quarters show by how much.
+
+The estimate includes whatever else raised only these chemicals that winter, such as Strep A itself.
+It is too low in so far as other antibacterials were prescribed in their place.
 """
 
-from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxtrends.functions.bnf import STREP_A_CHEMICALS, chemical_of, code_at
-from rxtrends.functions.numbers import per_1000, total
-from rxtrends.operators.cohorts import INFECTIONS
-from rxtrends.operators.totals import coded
+from rxtrends.functions.bnf import STREP_A_CHEMICALS, chemical_of, code_at, is_antibacterial
+from rxtrends.functions.months import month_index, month_number
+from rxtrends.functions.numbers import per_1000, share, total
+
+# The first of the three months in which the guidance applied.
+GUIDANCE_START = date(2022, 12, 1)
 
-# Winters go by the year of their December.
-GUIDANCE_WINTER = 2022
-PANDEMIC_WINTERS = (2020, 2021)
+# The first and last of the months that say nothing about ordinary prescribing.
+PANDEMIC = (date(2020, 3, 1), date(2022, 2, 1))
 
 # Student's t for a two-sided 95% interval, from 1 degree of freedom. The last also serves beyond.
-T_95 = (12.706, 4.303, 3.182, 2.776, 2.571, 2.447, 2.365, 2.306, 2.262, 2.228, 2.201, 2.179)
+T_95 = (
+    *(12.706, 4.303, 3.182, 2.776, 2.571, 2.447, 2.365, 2.306, 2.262, 2.228),
+    *(2.201, 2.179, 2.160, 2.145, 2.131, 2.120, 2.110, 2.101, 2.093, 2.086),
+)
 
-# Added to every count before taking logarithms, so that a small area's zero is usable.
+# Added to counts before dividing by them, so that a small area's zero is usable.
 _CONTINUITY = 0.5
 
+_UNIT = ("scope", "pco_code")
+_COUNTS = ("treated", "controls", "usual_treated", "usual_controls")
+
 
-def _period_totals(rows: DataFrame) -> DataFrame:
-    """Items per area, ``winter`` and chemical, ``in_winter`` and in the six months before it.
+def _quarterly_items(rows: DataFrame, start: date) -> DataFrame:
+    """``treated`` and ``controls`` items per quarter, for each area and for the whole nation.
 
-    ``treated`` is true for the Strep A chemicals and false for the controls, which are all drugs
-    outside the infections chapter. It is null for the rest of that chapter, because those drugs
-    were prescribed in place of the Strep A chemicals.
+    Quarters are counted from ``start``. Rows without an area count towards the nation only.
     """
-    since_june = F.add_months("month", -5)
-    is_strep_a = chemical_of("chemical").isin(*STREP_A_CHEMICALS)
-    is_control = ~F.ltrim("chemical").startswith(INFECTIONS.prefix)
+    quarter = F.floor((month_index() - month_number(start)) / 3).alias("quarter")
+    is_treated = F.col("is_treated")
     return (
-        coded(rows)
-        .where(F.month(since_june) <= 9)
-        .groupBy(
-            "pco_code",
-            F.year(since_june).alias("winter"),
-            (F.month(since_june) > 6).alias("in_winter"),
-            code_at("chemical").alias("chemical"),
-        )
+        rows.where(is_antibacterial() & ~F.col("month").between(*PANDEMIC))
+        .groupBy("pco_code", quarter, code_at("chemical").alias("chemical"))
         .agg(total("items").alias("items"))
-        .withColumn("treated", F.when(is_strep_a, True).when(is_control, False))
+        .withColumn("is_treated", chemical_of("chemical").isin(*STREP_A_CHEMICALS))
+        .groupingSets([["quarter", "pco_code"], ["quarter"]], "quarter", "pco_code")
+        .agg(
+            F.when(F.grouping("pco_code") == 1, "national").otherwise("area").alias("scope"),
+            F.greatest(total("items", where=is_treated), F.lit(0)).alias("treated"),
+            F.greatest(total("items", where=~is_treated), F.lit(0)).alias("controls"),
+        )
+        .where((F.col("scope") == "national") | F.col("pco_code").isNotNull())
     )
 
 
-def seasonal_lifts(rows: DataFrame) -> DataFrame:
-    """``(scope, pco_code, winter, items, lift)`` for each area, and for the nation as a whole.
+def _comparisons(quarters: DataFrame) -> DataFrame:
+    """Per unit, the items of quarter 0 and of its season in other years, and their ``dispersion``.
 
-    A season counts only if control drugs were prescribed both before and in its winter.
+    That is Pearson's statistic of the ordinary quarters, each against its own season's share of
+    treated items, per degree of ``freedom``. It is never taken below the 1 of independent items.
     """
-    in_winter, treated = F.col("in_winter"), F.col("treated")
-
-    def rise(drugs: str) -> Column:
-        before, during = (F.greatest(f"{drugs}_{when}", F.lit(0)) for when in ("before", "during"))
-        return F.log((during + _CONTINUITY) / (before + _CONTINUITY))
-
+    treated, controls, quarter = F.col("treated"), F.col("controls"), F.col("quarter")
+    season = F.pmod(quarter, F.lit(4))
+    same_season = Window.partitionBy(*_UNIT, season)
+    usual = {
+        f"usual_{name}": F.sum(F.when(quarter != 0, F.col(name))).over(same_season)
+        for name in ("treated", "controls")
+    }
+    usual_share = share("usual_treated", F.col("usual_treated") + F.col("usual_controls"))
+    mean = (treated + controls) * usual_share
+    misfit = F.when(quarter != 0, share(F.pow(treated - mean, 2), mean * (1 - usual_share)))
+    freedom = F.count("misfit") - F.size(F.collect_set(F.when(F.isnotnull("misfit"), season)))
     return (
-        _period_totals(rows)
-        .groupingSets([["winter", "pco_code"], ["winter"]], "winter", "pco_code")
+        quarters.withColumns(usual)
+        .withColumn("misfit", misfit)
+        .groupBy(*_UNIT)
         .agg(
-            F.when(F.grouping("pco_code") == 1, "national").otherwise("area").alias("scope"),
-            total("items", where=treated & ~in_winter).alias("treated_before"),
-            total("items", where=treated & in_winter).alias("treated_during"),
-            total("items", where=~treated & ~in_winter).alias("controls_before"),
-            total("items", where=~treated & in_winter).alias("controls_during"),
+            *(F.max(F.when(quarter == 0, F.col(name))).alias(name) for name in _COUNTS),
+            freedom.cast("int").alias("freedom"),
+            F.greatest(share(F.sum("misfit"), freedom), F.lit(1.0)).alias("dispersion"),
         )
-        .where(F.least("controls_before", "controls_during") > 0)
-        .where((F.col("scope") == "national") | F.col("pco_code").isNotNull())
-        .withColumns({"items": F.col("treated_during"), "lift": rise("treated") - rise("controls")})
-        .select("scope", "pco_code", "winter", "items", "lift")
+        .where(treated.isNotNull())
     )
 
 
+def _error_factor() -> Column:
+    """The factor by which the effect may be off either way."""
+    clumps = (F.zeroifnull(share(count, "dispersion")) for count in _COUNTS)
+    variance = sum(1 / (number + _CONTINUITY) for number in clumps)
+    t_value = F.get(F.lit(list(T_95)), F.least("freedom", F.lit(len(T_95))) - 1)
+    return F.exp(t_value * F.sqrt(variance))
+
+
 def guidance_effect(
-    rows: DataFrame,
-    population: DataFrame,
-    winter: int = GUIDANCE_WINTER,
-    ignored_winters: Sequence[int] = PANDEMIC_WINTERS,
+    rows: DataFrame, population: DataFrame, start: date = GUIDANCE_START
 ) -> DataFrame:
-    """The Strep A chemicals' items in the guidance ``winter`` against what was to be expected.
+    """The Strep A chemicals' items in the three months from ``start``, against those expected.
 
-    There is one row per area that prescribed that season, and one with ``scope`` national.
-    ``effect_ratio`` is observed over expected items. It and ``extra_items`` come with 95%
-    intervals, which need two comparison winters. ``extra_per_1000`` is per 1,000 people of the
-    whole country, so it is an area's contribution to the national rate.
+    There is one row per area that prescribed antibacterials then, and one with ``scope`` national.
+    ``extra_items`` and ``effect_ratio`` come with 95% intervals, which need some season to have two
+    ordinary quarters. ``extra_per_1000`` is per 1,000 people of the whole country, so it is an
+    area's contribution to the national rate. Another ``start`` gives a placebo test.
     """
-    in_guidance = F.col("winter") == winter
-    ordinary = F.when(~F.col("winter").isin(winter, *ignored_winters), F.col("lift"))
-    winters, effect = F.col("comparison_winters"), F.col("log_effect")
-    t_value = F.get(F.lit(list(T_95)), F.least(winters - 2, F.lit(len(T_95) - 1)))
-    margin = t_value * F.col("scatter") * F.sqrt(1 + F.try_divide(F.lit(1), winters))
-    observed = F.col("observed_items")
-
-    def expected(log_effect: Column) -> Column:
-        return observed * F.exp(-log_effect)
-
-    people = population.where(F.col("year") == winter).agg(F.max("population")).scalar()
+    observed, expected, factor = F.col("treated"), F.col("expected_items"), F.col("factor")
+    effect = (observed + _CONTINUITY) / (expected + _CONTINUITY)
+    people = population.where(F.col("year") == start.year).agg(F.max("population")).scalar()
     return (
-        seasonal_lifts(rows)
-        .groupBy("scope", "pco_code")
-        .agg(
-            F.count(ordinary).cast("int").alias("comparison_winters"),
-            F.max(F.when(in_guidance, F.col("items"))).alias("observed_items"),
-            (F.max(F.when(in_guidance, F.col("lift"))) - F.avg(ordinary)).alias("log_effect"),
-            F.stddev(ordinary).alias("scatter"),
-        )
-        .where(observed.isNotNull())
+        _comparisons(_quarterly_items(rows, start))
+        .withColumn("expected_items", F.col("controls") * share("usual_treated", "usual_controls"))
+        .withColumn("factor", _error_factor())
         .select(
-            "scope",
-            "pco_code",
-            winters,
-            observed,
-            expected(effect).alias("expected_items"),
-            (observed - expected(effect)).alias("extra_items"),
-            (observed - expected(effect - margin)).alias("extra_items_low"),
-            (observed - expected(effect + margin)).alias("extra_items_high"),
-            F.exp(effect).alias("effect_ratio"),
-            F.exp(effect - margin).alias("effect_ratio_low"),
-            F.exp(effect + margin).alias("effect_ratio_high"),
+            *_UNIT,
+            observed.alias("observed_items"),
+            F.col("controls").alias("control_items"),
+            expected,
+            (observed - expected).alias("extra_items"),
+            (observed - expected * factor).alias("extra_items_low"),
+            (observed - expected / factor).alias("extra_items_high"),
+            effect.alias("effect_ratio"),
+            (effect / factor).alias("effect_ratio_low"),
+            (effect * factor).alias("effect_ratio_high"),
+            per_1000(observed - expected, people).alias("extra_per_1000"),
         )
-        .withColumn("extra_per_1000", per_1000("extra_items", people))
     )

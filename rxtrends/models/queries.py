@@ -78,6 +78,6 @@ def actual_cost_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def guidance_causal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The extra Strep A prescribing of winter 2022/23 in each area, with 95% intervals."""
+    """The extra prescribing that the Strep A guidance caused in each area, with 95% intervals."""
     data = Dataset(spark, data_dir)
     return guidance_effect(data.rows(), data.population())

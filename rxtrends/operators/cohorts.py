@@ -143,5 +143,13 @@ def tag_cohorts(rows: DataFrame, cohorts: Sequence[Cohort] = STANDARD_COHORTS) -
     )
 
 
+def members_of(totals: DataFrame, cohort: Cohort) -> DataFrame:
+    """The rows of an aggregation that belong to ``cohort``.
+
+    A plain filter gives the same, but Spark would move its patterns down to every raw row.
+    """
+    return tag_cohorts(totals, [cohort]).drop("cohort")
+
+
 def _array_of(expressions: Iterable[str]) -> Column:
     return F.expr(f"array({', '.join(expressions)})")

@@ -36,16 +36,15 @@ def extend_population(
 def override_population(
     published: DataFrame, assumed: Mapping[int, int] = ASSUMED_POPULATION
 ) -> DataFrame:
-    """Add the assumed years to figures that are unique by year, replacing any they meet."""
-    extra = local_frame(published.sparkSession, assumed.items(), schemas.POPULATION)
-    return published.where(~F.col("year").isin(list(assumed))).unionByName(extra)
+    """Like :func:`extend_population`, but an assumed year replaces a published one."""
+    return extend_population(published.where(~F.col("year").isin(list(assumed))), assumed)
 
 
 def join_population(rows: DataFrame, population: DataFrame, how: str = "inner") -> DataFrame:
     """Append ``year`` and ``population`` to rows with a ``month``.
 
-    By default the months of a year without a figure drop out. ``population`` has one row per
-    calendar year, so fewer than 10,000, and is broadcast.
+    By default the months of a year without a figure drop out. ``population`` is broadcast: the
+    functions above leave it at most one row for each of the years 1 to 9999.
     """
     joined = rows.withColumn("year", F.year("month")).join(F.broadcast(population), "year", how)
     return joined.selectExpr("* EXCEPT (year, population)", "year", "population")

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rxtrends.dataset import Dataset
-from rxtrends.functions.bnf import is_liquid
 from rxtrends.operators import cohorts, rollup, series
 from rxtrends.operators.code_lists import code_list_series
 from rxtrends.operators.cohorts import AMOXICILLIN, ANTIBACTERIALS, Cohort
@@ -37,17 +36,18 @@ def filter_bnf_level(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_chemical_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows of every presentation of one chemical, amoxicillin."""
-    return Dataset(spark, data_dir).facts().where(AMOXICILLIN.predicate())
+    return cohorts.members_of(Dataset(spark, data_dir).facts(), AMOXICILLIN)
 
 
 def exclude_strep_a(spark: SparkSession, data_dir: str) -> DataFrame:
     """The antibacterial fact rows that the Strep A guidance did not cover."""
-    return Dataset(spark, data_dir).facts().where(ANTIBACTERIALS.without_strep_a().predicate())
+    return cohorts.members_of(Dataset(spark, data_dir).facts(), ANTIBACTERIALS.without_strep_a())
 
 
 def filter_liquid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows whose description reads like a liquid."""
-    return Dataset(spark, data_dir).facts().where(is_liquid())
+    liquids = Cohort("liquids", "All liquid forms", liquid_only=True)
+    return cohorts.members_of(Dataset(spark, data_dir).facts(), liquids)
 
 
 def tag_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:

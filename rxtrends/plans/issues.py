@@ -80,7 +80,8 @@ def merge_reissued_series(
 ) -> DataFrame:
     """Recompute only the reissued months and merge them into the stored series.
 
-    Returns every point, old or new, with the ``action`` that the merge took on it.
+    ``reissues`` must hold each of its months' highest issue so far. Returns every point, old or
+    new, with the ``action`` that the merge took on it.
     """
     ids, latest = cohort_ids(cohorts), latest_issues(reissues)
     restated = cohort_series(prescribing_rows(rows_of(reissues, latest)), population, cohorts)

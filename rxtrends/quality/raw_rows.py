@@ -1,6 +1,6 @@
 """Checks on the raw rows, and on what becomes of them on the way to the fact table."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxtrends import schemas
@@ -95,18 +95,20 @@ def reporting_gaps(rows: DataFrame) -> DataFrame:
     Gaps are counted on the calendar of months in which anyone reported, so a month without an
     extract is neither a gap nor a break in one.
     """
-    reports = checkpointed(rows.select("practice_code", "month").distinct())
-    calendar = month_array(months_present(reports))
+    months = F.sort_array(F.collect_set("month")).alias("months")
+    reports = checkpointed(rows.groupBy("practice_code").agg(months))
+    calendar = month_array(months_present(reports.select(F.explode("months").alias("month"))))
+    places = F.transform("months", lambda month: F.array_position(calendar, month).cast("int"))
+    successive = F.arrays_zip("places", F.slice("places", 2, F.size("places")))
     place, next_place = F.col("place"), F.col("next_place")
-    in_order = Window.partitionBy("practice_code").orderBy(place)
     return (
-        reports.select("practice_code", F.array_position(calendar, F.col("month")).alias("place"))
-        .withColumn("next_place", F.lead(place).over(in_order))
+        reports.withColumn("places", places)
+        .select("practice_code", F.inline(successive).alias("place", "next_place"))
         .where(next_place > place + 1)
         .select(
             "practice_code",
-            F.element_at(calendar, (place + 1).cast("int")).alias("gap_start"),
-            F.element_at(calendar, (next_place - 1).cast("int")).alias("gap_end"),
-            (next_place - place - 1).cast("int").alias("months_missing"),
+            F.element_at(calendar, place + 1).alias("gap_start"),
+            F.element_at(calendar, next_place - 1).alias("gap_end"),
+            (next_place - place - 1).alias("months_missing"),
         )
     )

@@ -11,7 +11,10 @@ from rxtrends import schemas
 from rxtrends.functions.months import month_range
 from tests.support import month, raw_row, write_parquet
 
-PRACTICES = [*["P1"] * 3, "P2", "P3", "P4", "P5", "P6", "p1", "P998 ", "P9981", "P998", "", None]
+PRACTICES = [
+    *["Y01"] * 3,
+    *["Y02", "Y03", "Y04", "Y05", "Y06", "y01", "Y998 ", "Y9981", "Y998", "", None],
+]
 CODES = [
     *["0501013B0AAABAB", "0501011P0AAAFAF", "0212000B0AAAAAA"] * 6,
     *["0501013b0aaabab", "0501013B0BBAAAA", "0501050B0AAAAAA", "0501050c0aaaaaa"] * 2,
@@ -80,8 +83,8 @@ def _rows(draw, when, count, **fixed):
         code = draw.choice(CODES)
         own_name = _chained_name(draw, code)
         values = {
-            "regional_office_code": draw.choice(["R1", "R2", None]),
-            "pco_code": draw.choice(["A1", "A1", "A2", "", None]),
+            "regional_office_code": draw.choice(["RG1", "RG2", None]),
+            "pco_code": draw.choice(["Q01", "Q01", "Q02", "", None]),
             "practice_code": draw.choice(PRACTICES),
             "bnf_code": code,
             "bnf_chapter_plus_code": draw.choice(["Label", "Label", "LABEL", None]),
@@ -98,7 +101,7 @@ def _rows(draw, when, count, **fixed):
 
 def _raw(draw):
     special = {
-        month("2016-05"): {"practice_code": "P998"},
+        month("2016-05"): {"practice_code": "Y998"},
         month("2017-03"): {"items": None, "actual_cost": None},
         month("2018-08"): {"bnf_code": None},
         month("2021-04"): {"items": -2},

@@ -32,9 +32,9 @@ def raw_row(when="2019-01", **changes):
     """An ordinary raw row of amoxicillin capsules, with ``changes``."""
     row = {
         "month": month(when) if isinstance(when, str) else when,
-        "regional_office_code": "R1",
-        "pco_code": "A1",
-        "practice_code": "P1",
+        "regional_office_code": "RG1",
+        "pco_code": "Q01",
+        "practice_code": "Y01",
         "bnf_code": "0501013B0AAABAB",
         "bnf_chapter_plus_code": "05: Infections",
         "bnf_description": "Amoxicillin 500mg capsules",
@@ -154,7 +154,7 @@ def land(folder, name, *lines, header=EXTRACT_HEADER):
     return path
 
 
-def extract_line(items, practice="P1", code="0501013B0AAABAB", name="Amoxicillin oral suspension"):
+def extract_line(items, practice="Y01", code="0501013B0AAABAB", name="Amoxicillin oral suspension"):
     """A sound line under ``EXTRACT_HEADER``."""
     return f"{practice},{code},05: Infections,{name},{items},1.5,1.25,10"
 

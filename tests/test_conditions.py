@@ -1,4 +1,7 @@
-"""Cohorts given as SQL filter text, checked against SQLite, whose dialect the filters follow."""
+"""Cohorts given as SQL filter text, checked against SQLite, whose dialect the filters follow.
+
+The broken and hostile filters are made up for the tests.
+"""
 
 import re
 import sqlite3

@@ -247,19 +247,23 @@ def test_cost_model_is_null_without_a_unique_solution(spark, pairs):
     assert result[1:] == (len(pairs), 1, None, None, None)
 
 
-def test_guidance_effect_recovers_a_planted_effect(spark):
+def planted_guidance_effect(spark, effects, usual_rows):
+    """The estimates by area, where an outbreak also doubles all antibacterials that winter."""
     draw, rows = np.random.default_rng(0), []
     guidance = month_range(month("2022-12"), month("2023-02"))
     for when in month_range(month("2014-01"), month("2024-02")):
-        for area, effect in {"tripled": 3, "unmoved": 1}.items():
-            size = draw.uniform(1000, 3000) if when in guidance else 1000
-            treated = size * (1.5 if when.month in (12, 1, 2) else 1) * draw.normal(1, 0.03)
-            treated *= effect if when in guidance else 1
-            rows.append(raw_row(when, pco_code=area, bnf_code="0501011p0AA", items=int(treated)))
-            rows.append(raw_row(when, pco_code=area, bnf_code="0212000B0AA", items=int(9 * size)))
-            rows.append(raw_row(when, pco_code=area, items=10**6 if when in guidance else 1))
+        for area, effect in effects.items():
+            size = usual_rows * draw.uniform(0.5, 1.5) * (2 if when in guidance else 1)
+            strep_a = (1.5 if when.month in (12, 1, 2) else 1) * (effect if when in guidance else 1)
+            for code, weight in {"0501011p0AA": strep_a, "0501013B0AA": 4, "0212": 9}.items():
+                items = 5 * int(draw.poisson(size * weight))
+                rows.append(raw_row(when, pco_code=area, bnf_code=code, items=items))
     result = guidance_effect(counted_frame(spark, rows), population_frame(spark, {2022: 10**6}))
-    by_area = {row.pco_code: row for row in result.collect()}
+    return {row.pco_code: row for row in result.collect()}
+
+
+def test_guidance_effect_tells_a_planted_effect_from_an_outbreak(spark):
+    by_area = planted_guidance_effect(spark, {"tripled": 3, "unmoved": 1}, usual_rows=1000)
     tripled, unmoved, national = by_area["tripled"], by_area["unmoved"], by_area[None]
     assert 2.5 < tripled.effect_ratio_low < 3 < tripled.effect_ratio_high < 3.5
     assert unmoved.extra_items_low < 0 < unmoved.extra_items_high
@@ -268,6 +272,23 @@ def test_guidance_effect_recovers_a_planted_effect(spark):
     assert national.extra_per_1000 == pytest.approx(national.extra_items / 1000)
 
 
+def test_guidance_intervals_of_small_areas_cover_the_truth_about_95_times_in_100(spark):
+    effects = {f"area {number}": 1 + number / 100 for number in range(200)}
+    by_area = planted_guidance_effect(spark, effects, usual_rows=5)
+    covered = [
+        by_area[area].effect_ratio_low < effect < by_area[area].effect_ratio_high
+        for area, effect in effects.items()
+    ]
+    assert 0.91 <= np.mean(covered) <= 0.99
+
+
+def test_guidance_effect_is_not_found_in_an_ordinary_winter(spark, sample_dir):
+    data = Dataset(spark, sample_dir)
+    placebo = guidance_effect(data.rows(), data.population(), start=month("2016-12"))
+    national = placebo.where("scope = 'national'").first()
+    assert national.effect_ratio_low < 1 < national.effect_ratio_high
+
+
 def test_guidance_effect_has_one_row_per_area_and_one_for_the_nation(spark, data_dir):
     result = queries.guidance_causal_effect(spark, data_dir).collect()
     assert [row.scope for row in result if row.pco_code is None] == ["national"]

@@ -1,4 +1,7 @@
-"""The batch jobs: what they store, skip and report, and how they recover."""
+"""The batch jobs: what they store, skip and report, and how they recover.
+
+The damaged lines and the hostile SQL parameter are made up for the tests.
+"""
 
 from pathlib import Path
 
@@ -38,8 +41,8 @@ def release(tmp_path):
 
 def test_a_month_is_rolled_up_and_its_unsound_lines_are_kept(warehouse, landing):
     # The damaged lines are made up.
-    damaged = ["cut,short", "cut,short", EXTRACT_HEADER, extract_line("1.5", practice="P998")]
-    sound = [extract_line(2), extract_line(3, practice="P2"), extract_line(9, practice="P998")]
+    damaged = ["cut,short", "cut,short", EXTRACT_HEADER, extract_line("1.5", practice="Y998")]
+    sound = [extract_line(2), extract_line(3, practice="Y02"), extract_line(9, practice="Y998")]
     land(landing, "EPD_201401", *sound, "", *damaged)
     assert ingest.ingest_month(warehouse, landing, 2014, 1).loaded == [JAN]
     assert tuples(warehouse.monthly.read(), "month", "items", "quantity") == [(JAN, 5, 20)]
@@ -216,7 +219,7 @@ def test_reloading_replaces_months_whole_and_only_once(spark, warehouse):
     later = [
         raw_row(FEB, items=4, issue_no=4),
         raw_row(FEB, items=2, issue_no=2),
-        raw_row(MAR, practice_code="P998", issue_no=2),
+        raw_row(MAR, practice_code="Y998", issue_no=2),
     ]
     assert issues.reload_revised(warehouse, raw_frame(spark, later, ISSUES)).loaded == [FEB, MAR]
     stored = file_states(warehouse.monthly.root)

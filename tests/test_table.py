@@ -58,6 +58,7 @@ def test_a_failed_write_changes_nothing(table, rows, spark):
 
 def test_an_unfinished_pointer_is_ignored(table, rows):
     table.replace_all(rows(a=1))
+    # The torn pointer is made up.
     Path(table.root, "published", "_draft-stopped").write_text('{"number": 2, "fol')
     assert tuples(table.read()) == [("a", 1)]
 
