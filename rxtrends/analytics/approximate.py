@@ -65,13 +65,14 @@ def frequent_presentations(rows: DataFrame, min_percent: float = 1) -> DataFrame
     heavy-hitter sketch would be, and ``estimated_items`` has no error.
     """
     area_total = F.sum("estimated_items").over(Window.partitionBy("pco_code", "year"))
+    items, all_items = (F.col(n).cast("decimal(19, 0)") for n in ("estimated_items", "total_items"))
     return (
         coded(rows)
         .where((F.col("items") > 0) & F.col("pco_code").isNotNull())
         .groupBy("pco_code", F.year("month").alias("year"), "bnf_code")
         .agg(F.sum("items").alias("estimated_items"))
         .withColumn("total_items", area_total)
-        .where(F.col("estimated_items") * 100 >= F.col("total_items") * min_percent)
+        .where(items * 100 >= all_items * min_percent)
     )
 
 

@@ -125,7 +125,8 @@ def liquid_share(rows: DataFrame) -> DataFrame:
 def surge_contributors(rows: DataFrame, top: int = 5) -> DataFrame:
     """The ``top`` drug codes that moved each section most against the same month a year earlier.
 
-    A month is compared only if both it and the earlier month have an extract.
+    A month is compared only if both it and the earlier month have an extract. The windows run over
+    totals, so a month holds one row per drug code however many raw rows it had.
     """
     prior, change = F.col("is_prior"), F.col("item_change")
     month, section = Window.partitionBy("month"), Window.partitionBy("month", "bnf_section_code")

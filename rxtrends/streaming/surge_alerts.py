@@ -45,16 +45,14 @@ def _minute_received() -> Column:
 def _crossing(steps: DataFrame, order: str) -> DataFrame:
     """The step at which an area's month, starting from ``before``, first passes its limit.
 
-    ``before`` is advanced to that step. The limit is compared in whole numbers.
+    ``before`` is advanced to that step. Items are whole, so flooring the limit changes nothing.
     """
-    limit = SURGE_FACTOR / len(BASELINE_YEARS)
-    threshold = F.col("baseline_total") * limit.numerator
-    so_far = F.sum("items").over(Window.partitionBy("pco_code", "month").orderBy(order))
-    return (
-        steps.withColumn("before", F.col("before") + so_far - F.col("items"))
-        .where(F.col("before") * limit.denominator <= threshold)
-        .where((F.col("before") + F.col("items")) * limit.denominator > threshold)
-    )
+    factor = SURGE_FACTOR / len(BASELINE_YEARS)
+    limit = F.expr(f"(baseline_total * {factor.numerator}) div {factor.denominator}")
+    before, items = F.col("before"), F.col("items")
+    so_far = F.sum(items).over(Window.partitionBy("pco_code", "month").orderBy(order))
+    advanced = steps.withColumn("before", before + so_far - items)
+    return advanced.where((before <= limit) & (before + items > limit))
 
 
 def find_surges(arrivals: DataFrame) -> DataFrame:

@@ -102,6 +102,12 @@ def test_cost_quantiles_of_a_large_group(spark):
     assert_quantiles_close(approximate.cost_quantiles(rows).first()[3:], np.arange(300_000))
 
 
+def test_a_presentation_with_exactly_one_per_cent_of_a_huge_total_is_frequent(spark):
+    items = {"at": 10**16, "below": 10**16 - 1, "rest": 98 * 10**16 + 1}
+    rows = counted_frame(spark, [raw_row(bnf_code=code, items=n) for code, n in items.items()])
+    assert tuples(approximate.frequent_presentations(rows), "bnf_code") == [("at",), ("rest",)]
+
+
 def test_preview_is_computed_from_the_stored_sample(spark, awkward_dir, tmp_path):
     approximate.store_sample(Dataset(spark, awkward_dir).rows(), str(tmp_path))
     sample = approximate.stored_sample(spark, str(tmp_path)).read()

@@ -2,9 +2,11 @@
 
 import os
 import random
+from datetime import datetime
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from rxtrends import schemas
 from rxtrends.dataset import Dataset, with_first_issue
@@ -12,9 +14,18 @@ from rxtrends.expected import expected_sql
 from rxtrends.streaming.cohort_series import LiveSeries
 from rxtrends.streaming.landed_files import LandingWatcher
 from rxtrends.streaming.running_totals import ArrivalMonitor, LatestIssueTotals
-from rxtrends.streaming.surge_alerts import SurgeAlerts
+from rxtrends.streaming.surge_alerts import SurgeAlerts, antibacterial_arrivals, find_surges
 from tests.awkward import awkward_tables, write_tables
-from tests.support import assert_matches_sql, extract_line, land, month, tuples, write_parquet
+from tests.support import (
+    assert_matches_sql,
+    extract_line,
+    land,
+    month,
+    raw_frame,
+    raw_row,
+    tuples,
+    write_parquet,
+)
 
 STREAMED = ("epd_raw", "epd_reissues")
 PIECES = 4
@@ -94,6 +105,15 @@ def test_surge_alerts(spark, replay, tmp_path, failure, failing_table):
     replay.assert_result(alerts.read(), "stream_surge_alerts")
 
 
+@pytest.mark.parametrize("usual", [2, 2**60])
+def test_an_alert_needs_strictly_more_than_one_and_a_half_times_the_usual(spark, usual):
+    rows = [raw_row(f"{year}-01", items=usual) for year in range(2014, 2020)]
+    for second, items in enumerate([usual * 3 // 2, 1, usual]):
+        rows.append(raw_row("2020-01", items=items, received_at=datetime(2020, 3, 1, 0, 0, second)))
+    alerts = find_surges(antibacterial_arrivals(raw_frame(spark, rows)))
+    assert tuples(alerts, F.second("alert_at"), "items_at_alert") == [(1, usual * 3 // 2 + 1)]
+
+
 def land_at(second, *args, **options):
     os.utime(land(*args, **options), (second, second))
 
