@@ -2,8 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxtrends.analytics import approximate, areas, catalogue, practices, seasons, spending, trends
-from rxtrends.analytics.working_days import with_working_day_rate
+from rxtrends.analytics import (
+    approximate,
+    areas,
+    catalogue,
+    doses,
+    practices,
+    seasons,
+    spending,
+    stewardship,
+    trends,
+    uptake,
+    working_days,
+)
 from rxtrends.dataset import Dataset
 from rxtrends.operators.series import cohort_series
 from rxtrends.session import scratch_folder
@@ -30,7 +41,7 @@ def excess_over_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 def working_day_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard series scaled to equally many working days, so that years compare fairly."""
     data = Dataset(spark, data_dir)
-    return with_working_day_rate(cohort_series(data.rows(), data.population()))
+    return working_days.with_working_day_rate(cohort_series(data.rows(), data.population()))
 
 
 def rolling_annual_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +95,12 @@ def strep_a_winter_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasons.strep_a_winters(Dataset(spark, data_dir).rows())
 
 
+def antibacterial_grams_per_1000(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each antibacterial's yearly use by weight, which counts of items can misstate."""
+    data = Dataset(spark, data_dir)
+    return doses.ingredient_use(data.rows(), data.population())
+
+
 def annual_spend_per_1000(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each section's yearly spending per 1,000 people, cost per item and discount."""
     data = Dataset(spark, data_dir)
@@ -127,7 +144,17 @@ def practice_share_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def practice_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each practice's yearly antibacterial share, flagged where it lies far from the others'."""
-    return practices.antibacterial_outliers(Dataset(spark, data_dir).rows())
+    return stewardship.outliers(Dataset(spark, data_dir).rows())
+
+
+def practice_quintile_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How practices move between quintiles of antibacterial share, to tell habit from chance."""
+    return stewardship.quintile_moves(Dataset(spark, data_dir).rows())
+
+
+def practice_rise_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The practices whose antibacterial share has risen against the national trend, and when."""
+    return stewardship.lasting_rises(Dataset(spark, data_dir).rows())
 
 
 def like_for_like_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,6 +182,11 @@ def presentation_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.presentation_lineage(Dataset(spark, data_dir).rows())
 
 
+def new_chemical_uptake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of open practices that have taken up each new chemical, month by month."""
+    return uptake.chemical_uptake(Dataset(spark, data_dir).rows())
+
+
 def approx_rolling_practice_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many practices prescribed each chemical in the twelve months up to each month."""
     rows = Dataset(spark, data_dir).rows()

@@ -99,6 +99,13 @@ def _rows(draw, when, count, **fixed):
     return rows
 
 
+def _late_launch():
+    """A chemical that first appears in 2019, among practices that open and close around then."""
+    uses = [("2019-03", "Y01"), ("2019-03", "brief"), ("2019-04", "brief"), ("2019-04", "Y02")]
+    uses += [("2019-05", "opens late"), ("2019-05", "Y01"), ("2024-03", "Y03")]
+    return [raw_row(when, practice_code=code, bnf_code="0601023x0AAAAAA") for when, code in uses]
+
+
 def _raw(draw):
     special = {
         month("2016-05"): {"practice_code": "Y998"},
@@ -109,6 +116,7 @@ def _raw(draw):
     months = set(month_range(month("2013-11"), month("2024-03"))) - {month("2023-07")}
     rows = [row for m in sorted(months) for row in _rows(draw, m, 30, **special.get(m, {}))]
     rows.append(raw_row("2022-12", items=10**12, nic="9999999999999.99999", actual_cost=10**12))
+    rows += _late_launch()
     draw.shuffle(rows)
     return rows
 

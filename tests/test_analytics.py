@@ -5,14 +5,38 @@ from math import ceil, floor, sqrt
 import numpy as np
 import pytest
 
-from rxtrends.analytics import approximate, areas, queries
+from rxtrends.analytics import approximate, areas, doses, queries, stewardship
 from rxtrends.analytics.working_days import working_days
 from rxtrends.dataset import Dataset
-from rxtrends.functions.months import shift_month
+from rxtrends.functions.months import month_range, shift_month
 from rxtrends.operators.cohorts import AMOXICILLIN
 from rxtrends.operators.queries import all_cohort_series
+from rxtrends.session import local_frame
 from tests import brute_force
-from tests.support import assert_rows_close, coded_rows, counted_frame, month, raw_row, tuples
+from tests.support import (
+    assert_rows_close,
+    coded_rows,
+    counted_frame,
+    month,
+    population_frame,
+    raw_row,
+    tuples,
+)
+
+STRENGTHS = {
+    "Alpha 250mg capsules": 250,
+    "ALPHA CAP 0.5G ": 500,
+    "Alpha 125mg/5ml oral suspension": 25,
+    "Alpha 10mg/ml drops": 10,
+    "Alpha B12 50 micrograms tablets": 0.05,
+    "Alpha 500mg/125mg tablets": None,
+    "Alpha 2micrograms/dose inhaler": None,
+    "Alpha 1,000mg sachets": None,
+    "Alpha 5mg/0ml": None,
+    "Alpha 0.2% eye drops": None,
+    "Alpha 2 gel": None,
+    None: None,
+}
 
 
 def test_median_polish(spark, data_dir):
@@ -48,6 +72,56 @@ def test_a_move_between_areas_makes_no_trend_on_current_boundaries(spark):
     assert tuples(series, "pco_code", "items") == [("new", 1), ("new", 1)]
 
 
+def test_strengths_are_read_from_descriptions(spark):
+    names = local_frame(spark, [[name] for name in STRENGTHS], "bnf_name string")
+    assert dict(names.select("bnf_name", doses.milligrams_per_unit()).collect()) == STRENGTHS
+
+
+def test_use_by_weight_counts_only_what_can_be_weighed(spark):
+    rows = [
+        *[raw_row("2019-01", items=2, total_quantity=40)] * 2,
+        raw_row("2019-12", bnf_code="0501013b0", bnf_description="1g/5ml", total_quantity=-50),
+        raw_row("2019-02", items=7, bnf_description=None),
+        raw_row("2019-03", items=9, total_quantity=None),
+        raw_row("2019-04", bnf_code="0502010B0"),
+        raw_row("2020-01", bnf_description="cream"),
+        raw_row("2021-01"),
+    ]
+    people = population_frame(spark, {2019: 2000, 2020: 1})
+    assert tuples(doses.ingredient_use(counted_frame(spark, rows), people)) == [
+        ("0501013B0", 2019, 12, 5, 30, 6, 15),
+        ("0501013B0", 2020, 1, 0, None, None, None),
+    ]
+
+
+def test_rise_alerts_follow_the_cumulative_sum(spark, data_dir):
+    rows = coded_rows(data_dir)
+    rows["observed"] = rows["items"] * rows.bnf_code.str.startswith("0501")
+    reports = rows.groupby(["practice_code", "month"])[["items", "observed"]].sum()
+    reports = reports[reports["items"] > 0]
+    national = reports.groupby("month").transform("sum")
+    reports["typical"] = reports["items"] * (national.observed / national["items"])
+    alerts = {
+        practice: brute_force.first_alert(own.loc[practice], baseline=12, slack=0.25, limit=2)
+        for practice, own in reports.groupby("practice_code")
+    }
+    result = stewardship.lasting_rises(Dataset(spark, data_dir).rows(), 12, 0.25, 2)
+    assert_rows_close(tuples(result), [(name, *alert) for name, alert in alerts.items() if alert])
+
+
+def test_rise_alerts_find_a_planted_rise_and_ignore_a_national_one(spark):
+    draw, rows = np.random.default_rng(0), []
+    for when in month_range(month("2014-01"), month("2021-12")):
+        for number in range(40):
+            level = (50 + number) * (2 if when.year == 2018 else 1)
+            level *= 1.4 if number == 0 and when.year >= 2020 else 1
+            for code, mean in {"0501": level, "0212": 2000}.items():
+                items = int(draw.poisson(mean))
+                rows.append(raw_row(when, practice_code=f"Y{number}", bnf_code=code, items=items))
+    (alert,) = stewardship.lasting_rises(counted_frame(spark, rows)).collect()
+    assert (alert.practice_code, alert.alert_month.year) == ("Y0", 2020)
+
+
 def test_similar_practices(spark, data_dir):
     rows = coded_rows(data_dir).query("items > 0")
     totals = rows.pivot_table("items", "practice_code", "chemical", aggfunc="sum", fill_value=0)
