@@ -1,5 +1,5 @@
 """Descriptive analyses of trends, seasons, spending, practices and the drug catalogue.
 
-``rows`` always has the stored column names. It may be the practice-level rows or, where an
-analysis needs neither practices nor areas, the far smaller monthly roll-up.
+``rows`` always has the stored column names. It is the practice-level rows, but an analysis that
+only adds them up by drug and month gives the same on the far smaller monthly roll-up.
 """

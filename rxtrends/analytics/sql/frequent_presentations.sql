@@ -3,4 +3,4 @@ SELECT pco_code, year, bnf_code, sum(items)::BIGINT AS estimated_items,
 FROM coded
 WHERE items > 0 AND pco_code IS NOT NULL
 GROUP BY pco_code, year, bnf_code
-QUALIFY 100 * estimated_items >= total_items
+QUALIFY 100 * estimated_items::HUGEINT >= total_items

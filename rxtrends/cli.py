@@ -48,7 +48,7 @@ def _reload(command: ArgumentParser) -> None:
 
 
 def _population(command: ArgumentParser) -> None:
-    command.add_argument("--population", required=True, help="the CSV file of population estimates")
+    command.add_argument("--population", help="a CSV file of estimates, else the stored ones stay")
     command.add_argument(
         "--assume",
         type=_figure,
@@ -71,6 +71,14 @@ def _result(command: ArgumentParser) -> None:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="rxtrends", description="Prescribing trends on Apache Spark.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    parser.add_argument(
+        "--conf",
+        type=_setting,
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="a Spark setting, such as spark.checkpoint.dir",
+    )
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
 
     def add(name: str, action: Callable, *option_groups: Callable) -> ArgumentParser:
@@ -123,4 +131,4 @@ def main(argv: Sequence[str] | None = None) -> int:
             print(f"{name:31}{inspect.getdoc(query).splitlines()[0]}")
         return 0
     logging.basicConfig(format="%(levelname)s %(message)s")
-    return args.action(build_session(args.master), args)
+    return args.action(build_session(args.master, dict(args.conf)), args)

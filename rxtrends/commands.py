@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rxtrends.dataset import Dataset
 from rxtrends.operators.cohorts import STANDARD_COHORTS
 from rxtrends.operators.conditions import screen_definitions
-from rxtrends.operators.seasonal import seasonal_matrix, years_present
+from rxtrends.operators.seasonal import seasonal_matrix
 from rxtrends.plans import ingest, issues, population_release, refresh, views
 from rxtrends.plans.warehouse import Warehouse
 from rxtrends.sources.population_csv import read_release_lines
@@ -64,8 +64,9 @@ def backfill(spark: SparkSession, args: Namespace) -> int:
 
 def rebuild(spark: SparkSession, args: Namespace) -> int:
     """Rebuild the fact table from the monthly store."""
-    population = refresh.read_population(spark, args.population, dict(args.assume))
-    refresh.rebuild_facts(Warehouse(spark, args.output), population)
+    warehouse = Warehouse(spark, args.output)
+    population = refresh.read_population(warehouse, args.population, dict(args.assume))
+    refresh.rebuild_facts(warehouse, population)
     return 0
 
 
@@ -121,7 +122,7 @@ def follow(spark: SparkSession, args: Namespace) -> int:
 def matrix(spark: SparkSession, args: Namespace) -> int:
     """Lay an exported series out by calendar month and year."""
     series = read_series(spark, Warehouse(spark, args.output).export_folder, [args.cohort])
-    return _deliver(seasonal_matrix(series, args.value, years_present(series)), args)
+    return _deliver(seasonal_matrix(series, args.value), args)
 
 
 def sql(spark: SparkSession, args: Namespace) -> int:

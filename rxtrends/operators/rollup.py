@@ -43,7 +43,7 @@ def prescribing_rows(raw: DataFrame) -> DataFrame:
     """The raw rows that count, under the stored column names and with their drug hierarchy.
 
     They share these columns with the monthly roll-up and the fact table, so an analysis that
-    needs neither practice nor area accepts any of the three.
+    only adds them up by drug and month accepts any of the three.
     """
     return with_hierarchy(exclude_practices(raw).withColumnsRenamed(STORED_NAMES))
 

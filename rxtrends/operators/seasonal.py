@@ -9,13 +9,14 @@ from rxtrends.functions.months import month_abbreviation
 from rxtrends.operators.cohorts import STANDARD_COHORTS, Cohort
 from rxtrends.session import local_frame
 
+# The columns of the ready-made matrices, which keep one schema whatever the data.
 REPORT_YEARS = range(2014, 2024)
 
 # The pandemic years, whose lines a chart offers but does not draw at first.
 HIDDEN_YEARS = (2020, 2021)
 
 
-def years_present(series: DataFrame) -> list[int]:
+def _years_present(series: DataFrame) -> list[int]:
     """The years in which ``series`` has points, or the usual ones if it has none."""
     return series.agg(F.sort_array(F.collect_set(F.year("date")))).first()[0] or list(REPORT_YEARS)
 
@@ -45,12 +46,14 @@ def month_by_year(
 
 
 def seasonal_matrix(
-    series: DataFrame, value: str = "items_per_1000", years: Iterable[int] = REPORT_YEARS
+    series: DataFrame, value: str = "items_per_1000", years: Iterable[int] | None = None
 ) -> DataFrame:
     """Each cohort's series as a matrix with rows January to December and a column per year.
 
-    This only reshapes: a series that holds a month twice fails the job instead of being added up.
+    The columns are those of all years with a point, unless ``years`` fixes them. This only
+    reshapes: a series that holds a month twice fails the job instead of being added up.
     """
+    years = years or _years_present(series)
     complaint = F.concat_ws(" ", F.lit("A series holds a month twice:"), "cohort", "month")
     points = (
         series.groupBy("cohort", F.trunc("date", "month").alias("month"))

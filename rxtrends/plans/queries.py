@@ -92,12 +92,14 @@ def export_series_csv(spark: SparkSession, data_dir: str, folder: str | None = N
 
 def pivot_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each exported series as a month-by-year matrix of items."""
-    return seasonal.seasonal_matrix(export_series_csv(spark, data_dir), "items")
+    series = export_series_csv(spark, data_dir)
+    return seasonal.seasonal_matrix(series, "items", seasonal.REPORT_YEARS)
 
 
 def pivot_items_per_1000(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each exported series as a month-by-year matrix of items per 1,000 people."""
-    return seasonal.seasonal_matrix(export_series_csv(spark, data_dir), "items_per_1000")
+    series = export_series_csv(spark, data_dir)
+    return seasonal.seasonal_matrix(series, "items_per_1000", seasonal.REPORT_YEARS)
 
 
 def seasonal_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ run that stopped anywhere is completed by starting it again.
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from rxtrends.operators.cohorts import STANDARD_COHORTS, Cohort, cohort_ids
 from rxtrends.operators.population import (
@@ -25,11 +25,21 @@ from rxtrends.sources.series_csv import export_series
 
 
 def read_population(
-    spark: SparkSession, population_file: str, assumed: Mapping[int, int] = ASSUMED_POPULATION
+    warehouse: Warehouse,
+    population_file: str | None,
+    assumed: Mapping[int, int] = ASSUMED_POPULATION,
 ) -> DataFrame:
-    """England's ``(year, population)`` from a release file, followed by the assumed years."""
-    estimates = parse_releases(read_release_lines(spark, population_file))
-    return extend_population(project_population(estimates), assumed)
+    """England's ``(year, population)`` from a release file, followed by the assumed years.
+
+    Without a file, the warehouse keeps the figures it has, including those of merged releases.
+    """
+    if population_file is not None:
+        estimates = parse_releases(read_release_lines(warehouse.spark, population_file))
+        return extend_population(project_population(estimates), assumed)
+    stored = warehouse.population.read()
+    if stored.isEmpty():
+        raise ValueError(f"{warehouse.root} has no population yet, so a population file is needed")
+    return stored
 
 
 def rebuild_facts(warehouse: Warehouse, population: DataFrame) -> None:
@@ -45,14 +55,14 @@ def rebuild_facts(warehouse: Warehouse, population: DataFrame) -> None:
 def refresh(
     warehouse: Warehouse,
     landing: str,
-    population_file: str,
+    population_file: str | None,
     first: date = FIRST_MONTH,
     last: date = LAST_MONTH,
     assumed: Mapping[int, int] = ASSUMED_POPULATION,
 ) -> LoadReport:
     """Load the range's missing months, then rebuild the fact table."""
     report = backfill(warehouse, landing, first, last)
-    rebuild_facts(warehouse, read_population(warehouse.spark, population_file, assumed))
+    rebuild_facts(warehouse, read_population(warehouse, population_file, assumed))
     return report
 
 
@@ -71,7 +81,7 @@ def export_cohorts(warehouse: Warehouse, cohorts: Sequence[Cohort] = STANDARD_CO
 def monthly_run(
     warehouse: Warehouse,
     landing: str,
-    population_file: str,
+    population_file: str | None,
     first: date = FIRST_MONTH,
     last: date = LAST_MONTH,
     assumed: Mapping[int, int] = ASSUMED_POPULATION,

@@ -81,10 +81,11 @@ class LandingWatcher:
         spark = self._warehouse.spark
         in_order = dict.fromkeys(delivery_of(path) for _, path in sorted(files.collect()))
         deliveries = [found for found in find_deliveries(spark, landing) if found.path in in_order]
-        arrivals = in_order | {found.path: found for found in inspect_headers(spark, deliveries)}
+        extracts = inspect_headers(spark, deliveries)
+        arrivals = in_order | {extract.path: extract for extract in extracts}
         stored = set(self._warehouse.monthly.revisions())
         verdicts = self._record_verdicts(arrivals, stored)
-        accepted = (extract for path, extract in arrivals.items() if verdicts[path] == "loaded")
+        accepted = (extract for extract in extracts if verdicts[extract.path] == "loaded")
         store_extracts(self._warehouse, [found for found in accepted if found.month not in stored])
 
     def _record_verdicts(

@@ -5,12 +5,13 @@ from math import ceil, floor, sqrt
 import numpy as np
 import pytest
 
-from rxtrends.analytics import approximate, areas, doses, queries, stewardship
+from rxtrends.analytics import approximate, areas, doses, queries, seasons, stewardship, trends
 from rxtrends.analytics.working_days import working_days
 from rxtrends.dataset import Dataset
 from rxtrends.functions.months import month_range, shift_month
 from rxtrends.operators.cohorts import AMOXICILLIN
 from rxtrends.operators.queries import all_cohort_series
+from rxtrends.operators.rollup import monthly_rollup
 from rxtrends.session import local_frame
 from tests import brute_force
 from tests.support import (
@@ -51,6 +52,14 @@ def test_median_polish(spark, data_dir):
     assert_rows_close(tuples(queries.seasonal_median_polish(spark, data_dir)), expected, 1e-9)
 
 
+@pytest.mark.parametrize(
+    "analysis", [seasons.season_peaks, trends.liquid_share, trends.surge_contributors]
+)
+def test_the_monthly_rollup_gives_the_same_as_the_rows(spark, awkward_dir, analysis):
+    data = Dataset(spark, awkward_dir)
+    assert tuples(analysis(monthly_rollup(data.raw()))) == tuples(analysis(data.rows()))
+
+
 def test_working_days_of_known_months_and_years():
     known = {"2016-03": 21, "2018-03": 21, "2018-04": 20, "2017-04": 18, "2022-06": 20}
     assert {text: working_days(month(text)) for text in known} == known

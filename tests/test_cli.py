@@ -1,6 +1,9 @@
 """The command line, from landed files to printed results."""
 
+import os
 import re
+import subprocess
+import sys
 from pathlib import Path
 
 import pytest
@@ -13,6 +16,19 @@ from tests.support import ISSUES, extract_line, land, raw_row, write_parquet, wr
 pytestmark = pytest.mark.usefixtures("spark")
 
 
+def test_relative_paths_and_spark_settings_in_a_process_of_its_own(tmp_path):
+    land(tmp_path / "in", "EPD_201401", extract_line(7))
+    write_release(tmp_path / "release.csv", [(2014, 2000)])
+    land(tmp_path / "out/export", "spending-05.csv", header="an earlier export")
+    command = "--master local[2] --conf spark.checkpoint.dir=shared run --last 2014-01"
+    command += " --landing in --population release.csv --output out/"
+    environment = {**os.environ, "PYTHONPATH": str(Path(__file__).parents[1])}
+    arguments = [sys.executable, "-m", "rxtrends", *command.split()]
+    subprocess.run(arguments, cwd=tmp_path, env=environment, check=True, timeout=300)
+    assert Path(tmp_path, "out/export/spending-05.csv").read_text().endswith(",7,3.5\n")
+    assert Path(tmp_path, "shared").is_dir()
+
+
 def test_a_monthly_run_and_questions_about_it(tmp_path, landing, capsys):
     land(landing, "EPD_201401", extract_line(7))
     release = write_release(tmp_path / "release.csv", [(2014, 2000), (2022, 1)])
@@ -59,7 +75,7 @@ def test_a_reissue_and_a_new_release_reach_the_export(tmp_path, landing, capsys)
         ["reissue", "--data", str(tmp_path / "tables")],
         ["rebuild", "--population", write_release(tmp_path / "old.csv", [(2014, 1000)])],
         ["release", write_release(tmp_path / "new.csv", [(2014, 2000)])],
-        ["extract"],
+        ["run", "--landing", landing, "--last", "2014-01"],
     ):
         assert main([*command, "--output", str(tmp_path / "out")]) == 0
     assert "|damaged|bad_shape|" in capsys.readouterr().out

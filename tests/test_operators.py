@@ -152,6 +152,11 @@ def test_matrix_runs_from_january_and_leaves_missing_cells_null(spark):
     ]
 
 
+def test_matrix_has_a_column_for_every_year_with_a_point(spark):
+    points = series_frame(spark, ("a", "2031-12", 1), ("b", "2009-04", 2))
+    assert seasonal.seasonal_matrix(points).columns[3:] == ["y2009", "y2031"]
+
+
 def test_matrix_rejects_a_series_that_holds_a_month_twice(spark):
     points = series_frame(spark, ("a", "2015-12", 1), ("a", "2015-12", 1))
     with pytest.raises(PySparkException, match="holds a month twice"):

@@ -152,6 +152,11 @@ def test_a_repeated_year_stops_the_rebuild_and_keeps_the_old_facts(warehouse, la
     assert tuples(warehouse.prescriptions.read(), "population") == [(2000,)]
 
 
+def test_the_first_refresh_needs_a_population_file(warehouse, landing):
+    with pytest.raises(ValueError, match="no population yet"):
+        refresh.refresh(warehouse, landing, None, JAN, JAN)
+
+
 @pytest.mark.parametrize("stage", ["quarantine", "monthly", "prescriptions", "series"])
 def test_a_monthly_run_that_stopped_is_completed_by_the_next(
     warehouse, landing, release, failing_publish, stage
