@@ -7,13 +7,13 @@ ever aggregated or joined, so a hub is not gathered in one task.
 Edges are ``(node, parent)`` rows that point from the larger id to the smaller.
 """
 
-from collections.abc import Iterator
+from collections.abc import Hashable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxtrends.session import checkpointed
+from rxtrends.session import broadcast_if_small, checkpointed
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -31,7 +31,7 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([nodes, [_root(parents, n) for n in nodes]], schema=batch.schema)
 
 
-def _root(parents: dict, node):
+def _root(parents: dict, node: Hashable) -> Hashable:
     while node in parents:
         parents[node] = parents.get(parents[node], parents[node])
         node = parents[node]
@@ -39,7 +39,7 @@ def _root(parents: dict, node):
 
 
 def _lowest_parents(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("parent").alias("lowest"))
+    return broadcast_if_small(edges.groupBy("node").agg(F.min("parent").alias("lowest")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -75,5 +75,5 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
     edges = checkpointed(edges.where("node != parent").mapInArrow(_contract, edges.schema))
     while not _are_stars(edges):
-        edges = checkpointed(_small_star(_large_star(edges)))
+        edges = checkpointed(_small_star(checkpointed(_large_star(edges))))
     return edges.withColumnRenamed("parent", "root")

@@ -8,7 +8,7 @@ from rxtrends.functions.bnf import is_liquid
 from rxtrends.functions.numbers import total
 from rxtrends.functions.text import ascii_upper
 from rxtrends.operators.history import value_history
-from rxtrends.session import checkpointed
+from rxtrends.session import broadcast_if_small, checkpointed
 
 # An appliance's code, the shortest kind that names a single product.
 SHORTEST_PRODUCT_CODE = 11
@@ -44,7 +44,7 @@ def presentation_lineage(rows: DataFrame) -> DataFrame:
     )
     described = uses.where(F.col("bnf_name") != "")
     smallest = described.groupBy("bnf_name").agg(F.min("bnf_code").alias("smallest"))
-    links = described.join(smallest, "bnf_name").select("bnf_code", "smallest")
+    links = described.join(broadcast_if_small(smallest), "bnf_name").select("bnf_code", "smallest")
     roots = connected_components(links)
     codes = (
         uses.groupBy("bnf_code")
@@ -52,7 +52,6 @@ def presentation_lineage(rows: DataFrame) -> DataFrame:
         .join(roots.withColumnRenamed("node", "bnf_code"), "bnf_code", "left")
         .withColumn("lineage_code", F.coalesce("root", "bnf_code"))
     )
-    lineages = codes.groupBy("lineage_code").agg(
-        F.count("*").alias("lineage_size"), F.sum("items").alias("lineage_items")
-    )
+    sums = F.count("*").alias("lineage_size"), F.sum("items").alias("lineage_items")
+    lineages = broadcast_if_small(codes.groupBy("lineage_code").agg(*sums))
     return codes.join(lineages, "lineage_code").select("bnf_code", *lineages.columns)

@@ -44,7 +44,8 @@ def _with_seasonal_index(history: DataFrame) -> DataFrame:
 def forecast_chemicals(history: DataFrame, months: Sequence[date]) -> DataFrame:
     """``(chemical, month, forecast_items)`` for ``months``, from zero-filled monthly items.
 
-    The forecast is the recent, seasonally adjusted level times the month's seasonal index.
+    The forecast is the recent, seasonally adjusted level times the month's seasonal index. A
+    passing surge at the very end of the history is therefore partly carried forward.
     """
     age = F.max(month_index()).over(Window.partitionBy("chemical")) - month_index()
     prepared = history.withColumns(

@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from rxtrends.functions.bnf import LIQUID_PATTERN, SOLID_PATTERN, STREP_A_CHEMICALS
 from rxtrends.functions.text import UNIX_LINES, sql_literal
 
+# What a derived cohort puts before its parent's id, and after its parent's title.
+_WITHOUT_STREP_A = "exsa_", " (Excl Strep A: Phenoxymethylpenicillin, Clarithromycin, Erythromycin)"
+_ONLY_LIQUID = "lqd_", " Only liquid."
+
 
 @dataclass(frozen=True)
 class Cohort:
@@ -42,13 +46,12 @@ class Cohort:
 
     def without_strep_a(self) -> "Cohort":
         """This cohort less the Strep A chemicals, in all months so that years stay comparable."""
-        note = " (Excl Strep A: Phenoxymethylpenicillin, Clarithromycin, Erythromycin)"
         excluded = self.excluded_prefixes + STREP_A_CHEMICALS
-        return replace(self._child("exsa_", note), excluded_prefixes=excluded)
+        return replace(self._child(*_WITHOUT_STREP_A), excluded_prefixes=excluded)
 
     def only_liquid(self) -> "Cohort":
         """This cohort's liquid forms, which are mostly prescribed to children."""
-        return replace(self._child("lqd_", " Only liquid."), liquid_only=True)
+        return replace(self._child(*_ONLY_LIQUID), liquid_only=True)
 
     def _child(self, marker: str, note: str) -> "Cohort":
         return replace(self, id=marker + self.id, title=self.title + note, url="", parent=self.id)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rxtrends.functions.months import month_key, month_range
 from rxtrends.schemas import LONG, TEXT, schema_of
-from rxtrends.session import local_frame
+from rxtrends.session import broadcast_if_small, local_frame
 from rxtrends.sources.layout import Layout
 from rxtrends.sources.table import Table
 
@@ -65,7 +65,7 @@ def damaged_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     for layout in _layouts(files):
         reason = reason.when(F.col("header") == layout.header, layout.fault())
     return (
-        lines.join(files, "file_id")
+        lines.join(broadcast_if_small(files.select("file_id", "file_name", "header")), "file_id")
         .select("file_id", "file_name", "line", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )

@@ -62,7 +62,8 @@ def checkpointed(frame: DataFrame) -> DataFrame:
 def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Compute one side of a join, and have it broadcast if its count allows, or else shuffled.
 
-    Spark would find a small side by itself, but only after it has shuffled the large one.
+    Spark would find a small side by itself, but only after it has shuffled the large one. A large
+    side gains too: Spark splits a dominant key only if both sides come straight from a shuffle.
     """
     frame = checkpointed(frame)
     return F.broadcast(frame) if frame.count() <= max_rows else frame

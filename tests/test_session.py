@@ -27,3 +27,14 @@ def test_a_side_is_broadcast_only_within_its_limit(spark, max_rows, is_broadcast
     joined = session.range(100).join(broadcast_if_small(session.range(10), max_rows), "id")
     assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
     assert joined.count() == 10
+
+
+def test_a_dominant_key_is_split_when_the_side_is_too_large_to_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    rows = session.range(0, 100_000, numPartitions=8).selectExpr("least(id, 1000) AS key", "id")
+    joined = rows.join(broadcast_if_small(rows.groupBy("key").count(), max_rows=0), "key")
+    assert len(joined.toArrow()) == 100_000
+    assert "skew=true" in plan_of(joined)
