@@ -67,11 +67,6 @@ def write_parquet(path, rows, schema):
     pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(schema)), path)
 
 
-def _sort_key(row):
-    exact = [(value is None, value) for value in row if not isinstance(value, float | None)]
-    return repr(exact), [-math.inf if v is None else v for v in row if isinstance(v, float | None)]
-
-
 def tuples(frame, *columns):
     """A frame's rows, or some of their columns, in order with nulls last."""
     rows = (frame.select(*columns) if columns else frame).collect()
@@ -100,11 +95,20 @@ def assert_matches_sql(frame, data_dir, statement):
     """The frame has the statement's columns, types and rows. Doubles may differ by rounding."""
     actual, expected = frame.toArrow(), duck(data_dir).sql(statement).to_arrow_table()
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
-    ours, theirs = (
-        sorted(zip(*(column.to_pylist() for column in table.columns), strict=True), key=_sort_key)
-        for table in (actual, expected)
-    )
-    assert_rows_close(ours, theirs)
+    assert len(actual) == len(expected) > 0
+    ours, theirs = _sorted_columns(actual), _sorted_columns(expected)
+    if ours != theirs:
+        assert_rows_close(_as_rows(ours), _as_rows(theirs))
+
+
+def _sorted_columns(table):
+    """A table's columns, with its rows ordered by their exact values first and doubles last."""
+    fields = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    return table.sort_by([(field.name, "ascending") for field in fields]).columns
+
+
+def _as_rows(columns):
+    return list(zip(*(column.to_pylist() for column in columns), strict=True))
 
 
 def assert_rows_close(ours, theirs, near_zero=1e-12):
