@@ -5,6 +5,7 @@ months and cohorts are processed all the same.
 """
 
 import inspect
+import logging
 from argparse import Namespace
 from collections.abc import Callable
 from dataclasses import replace
@@ -13,15 +14,17 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from rxtrends.dataset import Dataset
-from rxtrends.operators.cohorts import STANDARD_COHORTS
+from rxtrends.operators.cohorts import STANDARD_COHORTS, Cohort
 from rxtrends.operators.conditions import screen_definitions
 from rxtrends.operators.seasonal import seasonal_matrix
 from rxtrends.plans import ingest, issues, population_release, refresh, views
 from rxtrends.plans.warehouse import Warehouse
 from rxtrends.sources.population_csv import read_release_lines
-from rxtrends.sources.series_csv import read_series
+from rxtrends.sources.series_csv import can_name_a_file, read_series
 from rxtrends.streaming.landed_files import LandingWatcher
 
+log = logging.getLogger(__name__)
+
 QUERY_PACKAGES = ("operators", "plans", "streaming", "quality", "analytics", "models")
 
 
@@ -49,6 +52,21 @@ def _deliver(result: DataFrame, args: Namespace) -> int:
     return 0
 
 
+def _with_own_cohorts(definitions: DataFrame) -> tuple[list[Cohort], list[str]]:
+    """The standard cohorts with the usable ``definitions``, and the file names of the others."""
+    screened = screen_definitions(definitions)
+    by_view = {views.view_name(cohort.id): cohort for cohort in STANDARD_COHORTS}
+    rejected = list(screened.rejected)
+    for cohort in screened.accepted:
+        stem = cohort.id.removesuffix(".csv")
+        if can_name_a_file(stem) and views.view_name(stem) not in {*by_view, *views.TABLE_VIEWS}:
+            by_view[views.view_name(stem)] = replace(cohort, id=stem)
+        else:
+            log.warning("Cohort %s is rejected: its name is taken or unfit for a file", cohort.id)
+            rejected.append(cohort.id)
+    return list(by_view.values()), rejected
+
+
 def ingest_month(spark: SparkSession, args: Namespace) -> int:
     """Load one month's extract into the monthly store."""
     warehouse = Warehouse(spark, args.output)
@@ -78,10 +96,9 @@ def refresh_facts(spark: SparkSession, args: Namespace) -> int:
 
 def extract(spark: SparkSession, args: Namespace) -> int:
     """Compute, store and export the cohorts' series from the fact table."""
-    warehouse, cohorts, rejected = Warehouse(spark, args.output), list(STANDARD_COHORTS), {}
+    warehouse, cohorts, rejected = Warehouse(spark, args.output), STANDARD_COHORTS, []
     if args.definitions:
-        accepted, rejected = screen_definitions(spark.read.parquet(args.definitions))
-        cohorts += [replace(cohort, id=cohort.id.removesuffix(".csv")) for cohort in accepted]
+        cohorts, rejected = _with_own_cohorts(spark.read.parquet(args.definitions))
     refresh.extract_cohorts(warehouse, cohorts)
     refresh.export_cohorts(warehouse, cohorts)
     print(f"{len(cohorts)} series exported to {warehouse.export_folder}, {len(rejected)} rejected")

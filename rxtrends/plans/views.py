@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rxtrends.plans.warehouse import Warehouse
 
-FACT_VIEW = "prescriptions"
+TABLE_VIEWS = ("prescriptions", "population", "quarantine")
 
 
 def view_name(cohort_id: str) -> str:
@@ -22,10 +22,10 @@ def register_views(facts: DataFrame, series: DataFrame, cohort_ids: Iterable[str
     A cohort's view has the columns of its exported file: ``date``, ``items``, ``ItemsPer1000``.
     """
     points = series.withColumnRenamed("items_per_1000", "ItemsPer1000")
-    views = {FACT_VIEW: facts}
+    views = {"prescriptions": facts}
     for cohort_id in cohort_ids:
         name = view_name(cohort_id)
-        if name in views:
+        if name in views or name in TABLE_VIEWS:
             raise ValueError(f"Cohort {cohort_id!r} would hide the view {name}")
         views[name] = points.where(F.col("cohort") == cohort_id).drop("cohort")
     for name, view in views.items():

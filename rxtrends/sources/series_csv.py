@@ -16,9 +16,14 @@ HEADER = ",date,items,ItemsPer1000"
 _FILE_SCHEMA = "`` long, date date, items decimal(24, 5), ItemsPer1000 double"
 
 
+def can_name_a_file(cohort_id: str) -> bool:
+    """Whether an id is safe as a file name: not a path, not hidden, and free of odd characters."""
+    return re.fullmatch("[A-Za-z0-9][A-Za-z0-9._-]*", cohort_id) is not None
+
+
 def export_path(folder: str, cohort_id: str) -> str:
     """Where a cohort's file lies. Ids that could point outside ``folder`` are refused."""
-    if not re.fullmatch("[A-Za-z0-9][A-Za-z0-9._-]*", cohort_id):
+    if not can_name_a_file(cohort_id):
         raise ValueError(f"Cohort id {cohort_id!r} cannot be used as a file name")
     return f"{folder}/{cohort_id}.csv"
 

@@ -42,7 +42,7 @@ class LiveSeries:
     def read(self) -> DataFrame:
         """``(cohort, date, items, items_per_1000)`` as of the last batch.
 
-        The points of a year without a population are kept, but shown only once it has one.
+        The points of a year without a population are kept, and shown once a batch finds one.
         """
         return self._points.read().where(F.col("population").isNotNull()).to(schemas.SERIES)
 

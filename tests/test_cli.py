@@ -64,6 +64,16 @@ def test_the_stages_one_by_one_with_further_cohorts(tmp_path, landing):
     assert points == ["0,2014-01-01,1,1.0", "1,2014-02-01,2,2.0", "2,2014-03-01,3,3.0"]
 
 
+def test_a_cohort_with_an_unusable_name_is_rejected_alone(tmp_path, capsys):
+    names = ["../outside.csv", "Spending_05.csv", "population.csv", "fine.csv"]
+    definitions = [{"filename": name, "condition_sql": "bnf_code = '05'"} for name in names]
+    write_parquet(tmp_path / "defs.parquet", definitions, schemas.INPUT_TABLES["cohort_defs"])
+    command = ["extract", "--definitions", str(tmp_path / "defs.parquet")]
+    assert main([*command, "--output", str(tmp_path / "out")]) == 1
+    assert "3 rejected" in capsys.readouterr().out
+    assert len(list(Path(tmp_path, "out/export").glob("*.csv"))) == 17
+
+
 def test_a_reissue_and_a_new_release_reach_the_export(tmp_path, landing, capsys):
     # The damaged line is made up.
     land(landing, "EPD_201401", extract_line(7), "damaged")
