@@ -7,37 +7,12 @@ ever aggregated or joined, so a hub is not gathered in one task.
 Edges are ``(node, parent)`` rows that point from the larger id to the smaller.
 """
 
-from collections.abc import Hashable, Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxtrends.session import broadcast_if_small, checkpointed
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Point each node at the smallest one that it reaches within its batch.
-
-    Like a partial aggregation, this settles without a shuffle whatever already lies together.
-    """
-    for batch in batches:
-        parents = {}
-        for ends in zip(batch["node"].to_pylist(), batch["parent"].to_pylist(), strict=True):
-            low, high = sorted(_root(parents, end) for end in ends)
-            if low != high:
-                parents[high] = low
-        nodes = list(parents)
-        yield pa.record_batch([nodes, [_root(parents, n) for n in nodes]], schema=batch.schema)
-
-
-def _root(parents: dict, node: Hashable) -> Hashable:
-    while node in parents:
-        parents[node] = parents.get(parents[node], parents[node])
-        node = parents[node]
-    return node
-
-
 def _lowest_parents(edges: DataFrame) -> DataFrame:
     return broadcast_if_small(edges.groupBy("node").agg(F.min("parent").alias("lowest")))
 
@@ -73,7 +48,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
-    edges = checkpointed(edges.where("node != parent").mapInArrow(_contract, edges.schema))
+    edges = checkpointed(edges.where("node != parent").distinct())
     while not _are_stars(edges):
         edges = checkpointed(_small_star(checkpointed(_large_star(edges))))
     return edges.withColumnRenamed("parent", "root")
