@@ -1,10 +1,10 @@
 """The Spark session and the shared folder in which jobs keep intermediate results."""
 
-import tempfile
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -34,7 +34,8 @@ def build_session(
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave it unset, and then gets a temporary folder.
+    Only a local session may leave it unset. It then uses the folder that Spark keeps for the
+    session's files, which Spark removes when the session stops.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -42,7 +43,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.split("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="rxtrends-")
+        folder = SparkFiles.getRootDirectory()
     if in_use is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
