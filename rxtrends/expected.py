@@ -9,7 +9,9 @@ from importlib.resources import files
 
 def stated_queries(package: str) -> list[str]:
     """The names of a package's statements."""
-    return sorted(path.name.removesuffix(".sql") for path in (files(package) / "sql").iterdir())
+    folder = files(package) / "sql"
+    paths = folder.iterdir() if folder.is_dir() else []
+    return sorted(path.name.removesuffix(".sql") for path in paths)
 
 
 def expected_sql(package: str, name: str, more_relations: str | None = None) -> str:
