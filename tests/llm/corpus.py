@@ -36,3 +36,12 @@ def physical_plan(frame) -> str:
 
 def runs_python(frame) -> bool:
     return any(word in physical_plan(frame) for word in ("Python", "Pandas", "Arrow"))
+
+
+def labels_of(spark, rows):
+    clashing = [(*row, "clash") for row in rows]
+    return local_frame(spark, clashing, "doc_id long, label int, text string")
+
+
+def scores_of(spark, classifier, texts) -> list[float]:
+    return [row[0] for row in documents_of(spark, texts).select(classifier.score()).collect()]
