@@ -167,7 +167,7 @@ def _for_each_block(
 ) -> DataFrame:
     if window_words < 1:
         raise ValueError("A window needs at least one word")
-    items = benchmark.select(whole_text("item_id").alias("item_id"), whole_text("text").alias("text"))
+    items = benchmark.select([whole_text(name).alias(name) for name in ("item_id", "text")])
     size = items.agg(F.sum(F.octet_length("item_id") + F.octet_length("text") + 1)).first()[0]
     n_blocks = math.ceil((size or 1) / max_block_bytes)
     for number in range(n_blocks):
@@ -241,11 +241,14 @@ def remove_contamination(
     """``documents`` with the spans that :func:`find_contamination` finds cut out of ``text``.
 
     A cut can join the two halves of another passage, so changed texts are searched again until
-    the block has no window in them. Every row stays, and a clean or null text is left as it is.
+    the block has no window in them. Their ``n_chars``, if there is such a column, is corrected.
+    Every row stays, and one with a clean or null text is left as it is.
     """
 
     def cut(so_far: DataFrame, windows: _Windows) -> DataFrame:
         remains = map_shards("text", windows.cut, "string", shard_bytes)
-        return so_far.withColumn("text", F.coalesce(remains, "text"))
+        changes = {"text": remains, "n_chars": F.length(remains)}
+        present = [name for name in changes if name in so_far.columns]
+        return so_far.withColumns({name: F.coalesce(changes[name], name) for name in present})
 
     return _for_each_block(documents, benchmark, window_words, max_block_bytes, cut)

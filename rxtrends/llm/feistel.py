@@ -36,8 +36,9 @@ def permute(
             return F.when(place % 2 == number % 2, moved).otherwise(digit)
 
         other_half = F.filter(state, lambda _, place: place % 2 != number % 2)
+        spelled_out = other_half.cast("array<string>")
         return let(
-            F.concat_ws("|", secret, tweak, F.size(state), number, other_half.cast("array<string>")),
+            F.concat_ws("|", secret, tweak, F.size(state), number, spelled_out),
             lambda seed: F.transform(state, lambda digit, place: shifted(seed, digit, place)),
         )
 

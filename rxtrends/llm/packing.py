@@ -165,8 +165,9 @@ def pack_documents(
     """One row per piece of a document, whose ids are those of its ``text`` and then ``end_id``.
 
     The piece holds ``length`` of the document's ``doc_tokens`` ids after the first ``start``, as
-    ``token_ids`` (little-endian unsigned 32-bit), and lies in ``sequence_id`` at ``offset``. Offsets
-    run from 0 without gaps; sequence ids are distinct but not consecutive. Each id is in one piece.
+    ``token_ids`` (little-endian unsigned 32-bit), and lies in ``sequence_id`` at ``offset``.
+    Offsets run from 0 without gaps, sequence ids need not be consecutive, and each id of a document
+    lies in exactly one piece.
 
     A null or empty text is just ``end_id``. Repeated rows and null ids are packed like any other,
     other columns are ignored, and an empty table gives no pieces. Partitions are sorted first, so

@@ -252,32 +252,36 @@ def _replacement(value: Column, formats: Sequence[Format], key: str, inverse: bo
     )
 
 
-def _rewrite(documents: DataFrame, key: str, formats: Sequence[Format], inverse: bool) -> DataFrame:
+def _rewrite(text: Column | str, key: str, formats: Sequence[Format], inverse: bool) -> Column:
+    """``(text, kinds)``: a whole text with its values permuted, and the kind of each."""
     pattern = f"{_START}(?:{'|'.join(f.pattern for f in formats)})"
-    text = F.col("text").cast("string")
+    text = (F.col(text) if isinstance(text, str) else text).cast("string")
 
     def outcome(replacements: Column) -> Column:
         kinds = F.coalesce(F.array_compact(replacements["kind"]), F.array())
         changed = F.when(F.size(kinds) > 0, _refill(text, pattern, replacements["text"]))
         return F.struct(changed.otherwise(text).alias("text"), kinds.alias("kinds"))
 
-    replacements = F.transform(
-        _matches(text, pattern), lambda value: _replacement(value, formats, key, inverse)
-    )
-    both = documents.withColumn("text", let(replacements, outcome))
-    return both.withColumns({"text": F.col("text.text"), "pii_kinds": F.col("text.kinds")})
+    matches = _matches(text, pattern)
+    return let(F.transform(matches, lambda m: _replacement(m, formats, key, inverse)), outcome)
+
+
+def pseudonymised(text: Column | str, key: str, formats: Sequence[Format] = FORMATS) -> Column:
+    """A text with the valid values of ``formats`` replaced. One without any, or null, stays."""
+    return _rewrite(text, key, formats, inverse=False)["text"]
+
+
+def restored(text: Column | str, key: str, formats: Sequence[Format] = FORMATS) -> Column:
+    """The original of a :func:`pseudonymised` text, given the same key and formats."""
+    return _rewrite(text, key, formats, inverse=True)["text"]
 
 
 def pseudonymise(documents: DataFrame, key: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
-    """Every row of ``documents``, with the valid values of ``formats`` replaced in ``text``.
+    """Every row of ``documents``, with its ``text`` :func:`pseudonymised`.
 
     Adds, or replaces, ``pii_kinds``: the kind of each replaced value, in the order of the text.
     A text without any, be it null or empty, stays as it is and has an empty list. Rows do not
     affect each other, so repeated rows stay equal, and all other columns pass through.
     """
-    return _rewrite(documents, key, formats, inverse=False)
-
-
-def restore(documents: DataFrame, key: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
-    """Undo :func:`pseudonymise`, given the same key and formats."""
-    return _rewrite(documents, key, formats, inverse=True)
+    both = documents.withColumn("text", _rewrite("text", key, formats, inverse=False))
+    return both.withColumns({"text": F.col("text.text"), "pii_kinds": F.col("text.kinds")})

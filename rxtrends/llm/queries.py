@@ -3,16 +3,22 @@
 import logging
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxtrends.llm.decontamination import find_contamination
+from rxtrends.llm.extraction import extract_main_text
+from rxtrends.llm.language import LanguageIdentifier
 from rxtrends.llm.packing import pack_documents
 from rxtrends.llm.pseudonyms import pseudonymise
+from rxtrends.llm.quality import train_quality_classifier
 from rxtrends.llm.simhash import near_duplicate_groups
 from rxtrends.llm.tokens import Vocabulary
+from rxtrends.llm.toxicity import train_toxicity_classifier
 from rxtrends.sources.files import literal_path
 
+QUALITY_THRESHOLD = 0.7
+TOXICITY_THRESHOLD = 0.3
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 1
 # Spark hides the value of a setting with "secret" in its name from its logs.
@@ -24,6 +30,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(literal_path(f"{data_dir}/{name}.parquet"))
 
 
+def is_held_out() -> Column:
+    """Whether a row is in the quarter of ids that is kept from the models to test them."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2).alias("held_out")
+
+
+def training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    """``(doc_id, label)`` from one column of the labels, without the held-out rows."""
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out())
+    return labels.select("doc_id", F.col(column).alias("label"))
+
+
 def pseudonym_key(spark: SparkSession) -> str:
     """The session's key for pseudonyms or, with a warning, a public one."""
     if key := spark.conf.get(KEY_SETTING, None):
@@ -43,6 +60,39 @@ def pack_for_training(documents: DataFrame, tokenizer_dir: str | None = None) ->
     )
 
 
+def _predictions(documents: DataFrame, score: Column, threshold: float) -> DataFrame:
+    scored = documents.select("doc_id", is_held_out(), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is of good quality, and whether it passes."""
+    documents = read_table(spark, data_dir, "documents")
+    classifier = train_quality_classifier(documents, training_labels(spark, data_dir, "quality"))
+    return _predictions(documents, classifier.score("text"), QUALITY_THRESHOLD)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is toxic, and whether it is flagged."""
+    documents = read_table(spark, data_dir, "documents")
+    classifier = train_toxicity_classifier(documents, training_labels(spark, data_dir, "toxic"))
+    return _predictions(documents, classifier.score("text"), TOXICITY_THRESHOLD)
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by profiles of all documents that are not held out."""
+    documents = read_table(spark, data_dir, "documents")
+    identifier = LanguageIdentifier.train(documents.where(~is_held_out()))
+    return identifier.identify(documents).select("doc_id", is_held_out(), "lang_pred", "score")
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, and the path at which it was found."""
+    pages = extract_main_text(read_table(spark, data_dir, "pages"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return pages.select("page_id", "url", "text", n_chars, "path")
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is benchmark text, from which items, and the spans to remove."""
     documents, benchmark = (read_table(spark, data_dir, t) for t in ("documents", "benchmark"))

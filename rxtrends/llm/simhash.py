@@ -147,8 +147,8 @@ def _cells(fingerprints: DataFrame, n_parts: int, max_cell_size: int) -> DataFra
     first_masks = [sum(1 << bit for bit in range(part, 64, n_parts)) for part in range(n_parts)]
     signed = np.array(first_masks, np.uint64).view(np.int64).tolist()
     members = _deal(fingerprints, F.lit(signed).cast("array<long>"))
-    free = F.col("free")
-    finer_masks = F.transform(_part_masks(free, n_parts), lambda m: m.bitwiseOR(F.bitwise_not(free)))
+    shared = F.bitwise_not("free")
+    finer_masks = F.transform(_part_masks(F.col("free"), n_parts), lambda m: m.bitwiseOR(shared))
     settled = []
     while True:
         sizes = members.groupBy(*_CELL).agg(
@@ -170,7 +170,7 @@ def link_fingerprints(
     n_pivots: int = N_PIVOTS,
     max_cell_size: int = MAX_CELL_SIZE,
 ) -> DataFrame:
-    """``(fingerprint, root)`` for each fingerprint that is linked, through others, to a smaller one.
+    """``(fingerprint, root)`` for each fingerprint that a chain of links joins to a smaller one.
 
     Fingerprints link if they differ in at most ``max_distance`` bits, and ``root`` is the smallest
     of a group. ``n_pivots`` and ``max_cell_size`` change the work but not the result.

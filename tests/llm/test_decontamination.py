@@ -81,7 +81,8 @@ def test_odd_rows_match_brute_force(spark, shard_bytes, block_bytes):
         return "".join(rng.choice("abCé7") + rng.choice(" ,\n_") for _ in range(n_words))
 
     items = [(n, babble(rng.randint(2, 12))) for n in range(15)]
-    items += [items[0], (1, babble(6)), (None, babble(5)), (90, None), (91, " - "), (92, items[2][1])]
+    items += [items[0], (1, babble(6)), (None, babble(5))]
+    items += [(90, None), (91, " - "), (92, items[2][1])]
     texts = [None, "", " ,", "a " * 3000, babble(20_000), *(babble(n) for n in range(60))]
     rows = [*enumerate(texts), (None, texts[-1]), (7, texts[7])]
     found = find_contamination(

@@ -56,7 +56,8 @@ def test_pivots_keep_every_close_pair_and_discard_nearly_all_others():
 def test_links_match_all_pairs_also_where_cells_are_cut(spark, max_distance, max_cell_size):
     rng = random.Random(3)
     chain = [(1 << 3 * n) - 1 for n in range(22)]
-    values = [*chain, *crowd(rng, 900, 30, 7), *(v for _ in range(80) for v in crowd(rng, 4, 64, 4))]
+    small_groups = [value for _ in range(80) for value in crowd(rng, 4, 64, 4)]
+    values = [*chain, *small_groups, *crowd(rng, 900, 30, 7)]
     signed = np.array(values, np.uint64).view(np.int64).tolist()
     frame = local_frame(spark, [(value,) for value in signed], "fingerprint long")
     roots = dict(link_fingerprints(frame, max_distance, max_cell_size=max_cell_size).collect())
