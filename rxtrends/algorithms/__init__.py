@@ -1,6 +1,6 @@
 """Distributed building blocks that Spark lacks, written without any knowledge of prescribing.
 
-This is the only package whose code runs in Python workers. It travels with each job, so executors
+Code of this package runs in Python workers. It travels with each job, so executors
 need NumPy, pandas and PyArrow but no copy of the library.
 """
 

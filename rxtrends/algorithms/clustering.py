@@ -1,154 +1,64 @@
-"""k-means with many restarts at the cost of few passes.
+"""MLlib's k-means, restarted from several seeds.
 
-Restarts are what finds small, distinct groups, but each restart of MLlib's k-means is dozens of
-passes over the data. Here every task condenses its points into a few weighted ones, the restarts
-run on that summary of fixed size, and Lloyd's iteration over all points refines the best of them.
-See Ailon, Jaiswal and Monteleoni, "Streaming k-means approximation" (2009).
+One run can settle on a poor split, above all where a small group lies far from the rest. Every
+restart is fitted to all points, and the one with the lowest sum of squares is kept.
 """
 
-from collections.abc import Callable, Iterator
-from math import ceil
+from concurrent.futures import ThreadPoolExecutor
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SUMMARY_POINTS = 256
-MERGED_SUMMARIES = 16
-RESTARTS = 30
-MAX_ITERATIONS = 100
+from rxtrends.session import checkpointed
 
-# Lloyd's iteration stops once it lowers the sum of squares by less than this share.
-TOLERANCE = 1e-4
+RESTARTS = 10
+MAX_ITERATIONS = 300
 
-_SUMMARY = "vector array<double>, weight double"
+# Restarts are compared after so many iterations, and only the best is run to the end.
+_TRIAL_ITERATIONS = 8
+# A fit has converged once no centre moves further than this.
+_TOLERANCE = 1e-6
 
-ToMatrix = Callable[[pa.RecordBatch], np.ndarray]
 
+def _best_fit(points: DataFrame, k: int, restarts: int, max_iterations: int) -> KMeansModel:
+    def fit(seed: int, iterations: int) -> KMeansModel:
+        return KMeans(k=k, seed=seed, initSteps=k, maxIter=iterations, tol=_TOLERANCE).fit(points)
 
-def _vectors(batch: pa.RecordBatch | pa.Table) -> np.ndarray:
-    return np.stack(batch["vector"].to_numpy(zero_copy_only=False))
+    trial_iterations = min(_TRIAL_ITERATIONS, max_iterations)
+    with ThreadPoolExecutor(restarts) as pool:
+        trials = list(pool.map(fit, range(restarts), [trial_iterations] * restarts))
+    best = min(trials, key=lambda trial: trial.summary.trainingCost)
+    if best.summary.numIter == trial_iterations:
+        best = fit(best.getSeed(), max_iterations + 1)
+    if best.summary.numIter > max_iterations:
+        raise RuntimeError(f"k-means has not converged after {max_iterations} iterations")
+    return best
 
 
-def centre_scores(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Squared distances from points to centres, less a constant per point."""
-    return (centres**2).sum(axis=1) - 2 * points @ centres.T
-
-
-def _cluster_sums(
-    points: np.ndarray, weights: np.ndarray, centres: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The weighted sum and the total weight of the points nearest to each centre."""
-    membership = np.zeros((len(centres), len(points)))
-    membership[centre_scores(points, centres).argmin(axis=1), np.arange(len(points))] = weights
-    return membership @ points, membership.sum(axis=1)
-
-
-def _means(sums: np.ndarray, sizes: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Each cluster's mean. A centre without points stays where it is."""
-    return np.divide(sums, sizes[:, None], out=centres.copy(), where=sizes[:, None] > 0)
-
-
-def _spread_seeds(
-    points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator
-) -> np.ndarray:
-    """Up to ``count`` different points, drawn by k-means++."""
-    chosen, odds, gaps = [], weights, np.inf
-    while len(chosen) < count and odds.any():
-        chosen.append(random.choice(len(points), p=odds / odds.sum()))
-        gaps = np.minimum(gaps, ((points - points[chosen[-1]]) ** 2).sum(axis=1))
-        odds = weights * gaps
-    return points[chosen]
-
-
-def _condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce a partition of weighted points to at most ``SUMMARY_POINTS``, batch by batch."""
-    random = np.random.default_rng(0)
-    kept_points, kept_weights = [], []
-    for batch in batches:
-        points = np.concatenate([*kept_points, _vectors(batch)])
-        weights = np.concatenate([*kept_weights, batch["weight"].to_numpy()])
-        seeds = _spread_seeds(points, weights, SUMMARY_POINTS, random)
-        sums, sizes = _cluster_sums(points, weights, seeds)
-        kept_points, kept_weights = [_means(sums, sizes, seeds)[sizes > 0]], [sizes[sizes > 0]]
-    if kept_points:
-        yield pa.record_batch({"vector": list(kept_points[0]), "weight": kept_weights[0]})
-
-
-def _summarise(points: DataFrame) -> pa.Table:
-    """Merge the partitions' summaries in a tree until few are left, and fetch those."""
-    partitions = points.rdd.getNumPartitions()
-    summary = points.select("vector", F.lit(1.0).alias("weight")).mapInArrow(_condense, _SUMMARY)
-    while partitions > MERGED_SUMMARIES:
-        partitions = ceil(partitions / MERGED_SUMMARIES)
-        summary = summary.repartition(partitions).mapInArrow(_condense, _SUMMARY)
-    return summary.toArrow()
-
-
-def _one_restart(
-    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """The sum of squares and the centres that weighted k-means reaches from fresh seeds."""
-    centres = _spread_seeds(points, weights, k, random)
-    for _ in range(MAX_ITERATIONS):
-        previous, centres = centres, _means(*_cluster_sums(points, weights, centres), centres)
-        if np.array_equal(previous, centres):
-            break
-    own = centres[centre_scores(points, centres).argmin(axis=1)]
-    return weights @ ((points - own) ** 2).sum(axis=1), centres
-
-
-def lloyd_step(
-    points: DataFrame, centres: np.ndarray, to_matrix: ToMatrix = _vectors
-) -> tuple[np.ndarray, np.ndarray]:
-    """The mean and the number of the points nearest to each centre, in one pass."""
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((len(centres), centres.shape[1] + 1))
-        for batch in batches:
-            totals += np.column_stack(_cluster_sums(to_matrix(batch), np.ones(len(batch)), centres))
-        cells = np.flatnonzero(totals)
-        yield pa.record_batch({"cell": cells, "amount": totals.flat[cells]})
-
-    merged = (
-        points.mapInArrow(partial_sums, "cell long, amount double")
-        .groupBy("cell")
-        .agg(F.sum("amount").alias("amount"))
-        .toArrow()
-    )
-    totals = np.zeros((len(centres), centres.shape[1] + 1))
-    totals.flat[merged["cell"].to_numpy()] = merged["amount"].to_numpy()
-    return _means(totals[:, :-1], totals[:, -1], centres), totals[:, -1]
-
-
-def k_means(points: DataFrame, k: int, seed: int = 0) -> DataFrame:
+def k_means(
+    points: DataFrame, k: int, restarts: int = RESTARTS, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """Replace each row's dense ``vector`` by its ``cluster`` and its ``distance`` to that mean.
 
     Clusters are numbered from 0 by falling size; there are fewer than ``k`` only if there are
-    fewer different vectors. ``points`` is read several times and should be checkpointed.
+    fewer different vectors. It is an error if the best fit does not converge.
     """
-    summary = _summarise(points)
-    if not len(summary):
-        return points.drop("vector").withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
-    random = np.random.default_rng(seed)
-    condensed = _vectors(summary), summary["weight"].to_numpy()
-    restarts = [_one_restart(*condensed, k, random) for _ in range(RESTARTS)]
-    cost, means = min(restarts, key=lambda restart: restart[0])
-    for _ in range(MAX_ITERATIONS):
-        centres = means
-        means, sizes = lloyd_step(points.select("vector"), centres)
-        gain = sizes @ ((means - centres) ** 2).sum(axis=1)
-        if gain <= TOLERANCE * cost or np.allclose(means, centres, rtol=1e-12, atol=0):
-            break
-    numbers = np.argsort(np.argsort(-sizes, kind="stable")).astype(np.int32)
-
-    @F.arrow_udf("cluster int, distance double")
-    def place(vector: pa.Array) -> pa.Array:
-        matrix = np.stack(vector.to_numpy(zero_copy_only=False))
-        own = centre_scores(matrix, centres).argmin(axis=1)
-        distance = np.linalg.norm(matrix - means[own], axis=1)
-        return pa.StructArray.from_arrays([numbers[own], distance], ["cluster", "distance"])
-
     others = points.drop("vector").columns
-    return points.withColumn("place", place("vector")).select(*others, "place.*")
+    points = checkpointed(points.withColumn("features", array_to_vector("vector")))
+    if points.isEmpty():
+        return points.select(*others, F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
+    placed = _best_fit(points, k, restarts, max_iterations).transform(points)
+    mean = vector_to_array(Summarizer.mean(F.col("features"))).alias("mean")
+    by_size = Window.partitionBy(F.lit(0)).orderBy(F.desc("size"), "mean")
+    clusters = (
+        placed.groupBy("prediction")
+        .agg(mean, F.count("*").alias("size"))
+        .select("prediction", "mean", (F.row_number().over(by_size) - 1).alias("cluster"))
+    )
+    squares = F.zip_with("vector", "mean", lambda own, usual: F.pow(own - usual, 2))
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
+    joined = placed.join(F.broadcast(clusters), "prediction")
+    return joined.select(*others, "cluster", distance.alias("distance"))

@@ -1,219 +1,194 @@
-"""Approximate nearest neighbours by cosine similarity, through an inverted file.
+"""Approximate nearest neighbours by cosine similarity, at a fixed cost per vector and round.
 
-Vectors are divided into cells around centres, and each is compared only with the members of the
-cells nearest to it. How many cells that takes depends on the data, so it is measured: a fixed
-number of vectors is searched exactly, and the search is made as wide as the wanted recall needs.
-Reported similarities are always exact.
+Each round compares vectors within small groups of two kinds:
+
+- *runs*: vectors that lie together when sorted by a hash of their direction from the mean. Centring
+  matters, since vectors of counts all point much the same way;
+- *neighbourhoods*: a vector's best matches so far, with those that have it among theirs. This is
+  the descent of Dong, Charikar and Li (2011), and repeats only where a list has changed.
+
+Every round hashes afresh, so its runs are an independent look at the data. The search ends when the
+best matches that they find were nearly all known before. Reported similarities are always exact.
 
 Vectors are sparse ``(id, features, weights)`` rows of unit length, whose features are hashes.
 """
 
 from collections.abc import Iterator
-from math import ceil, sqrt
+from dataclasses import dataclass
+from itertools import count
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark import Accumulator
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxtrends.algorithms.clustering import centre_scores, lloyd_step
-from rxtrends.session import checkpointed, local_frame
+from rxtrends.session import broadcast_if_small, checkpointed
 
-MAX_CELLS = 4096
-SKETCH_WIDTH = 512
-CALIBRATION_VECTORS = 400
+GROUP_SIZE = 128
+FIRST_TABLES, LATER_TABLES = 16, 4
+# How many matches beyond the wanted ones each vector keeps, as stepping stones.
+SPARE_MATCHES = 8
+# The lists have settled once fresh runs find at most this share of new best matches.
+SETTLED = 0.03
 
-# A task compares about this many searching vectors with about this many members of one cell.
-TILE_QUERIES = 16_384
-TILE_MEMBERS = 2048
-
-_QUERY_CHUNK = 1024
+_SKETCH_WIDTH, _CODE_BITS = 512, 32
+_ROWS_PER_TASK = 20_000
 _VECTOR = ("id", "features", "weights")
 _MATCH = "id string, neighbour string, similarity double"
-_RESULT = "id string, rank int, neighbour string, similarity double"
-
-Vectors = pa.RecordBatch | pa.Table
 
 
-def _entries(vectors: Vectors) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _entries(features: pa.Array, weights: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row number, feature and weight of every entry."""
-    rows = np.repeat(np.arange(len(vectors)), pc.list_value_length(vectors["features"]).to_numpy())
-    features, weights = (pc.list_flatten(vectors[name]).to_numpy() for name in _VECTOR[1:])
-    return rows, features, weights
-
-
-def _sketch(vectors: Vectors) -> np.ndarray:
-    """Dense stand-ins of fixed width, by signed feature hashing. They only choose cells."""
-    rows, features, weights = _entries(vectors)
-    sketch = np.zeros((len(vectors), SKETCH_WIDTH))
-    np.add.at(sketch, (rows, features % SKETCH_WIDTH), np.where(features < 0, -weights, weights))
-    return sketch
-
-
-def _dense(vectors: Vectors, columns: pa.Array) -> np.ndarray:
-    """The vectors' exact weights for the features in ``columns``."""
-    rows, features, weights = _entries(vectors)
-    places = pc.index_in(features, columns).fill_null(len(columns)).to_numpy()
-    matrix = np.zeros((len(vectors), len(columns) + 1))
-    matrix[rows, places] = weights
-    return matrix[:, :-1]
-
-
-def _best_matches(queries: Vectors, members: Vectors, k: int) -> tuple[np.ndarray, ...]:
-    """Row numbers of each query and its ``k`` most similar other members, and the similarities."""
-    columns = pc.unique(pc.list_flatten(members["features"]))
-    member_matrix = _dense(members, columns).T
-    keep = min(k, len(members))
-    found = []
-    for start in range(0, len(queries), _QUERY_CHUNK):
-        chunk = queries.slice(start, _QUERY_CHUNK)
-        similarity = _dense(chunk, columns) @ member_matrix
-        itself = pc.index_in(chunk["id"], members["id"]).fill_null(-1).to_numpy()
-        similarity[itself >= 0, itself[itself >= 0]] = -np.inf
-        best = np.argpartition(similarity, -keep, axis=1)[:, -keep:].ravel()
-        rows = np.repeat(np.arange(len(chunk)), keep)
-        found.append((start + rows, best, similarity[rows, best]))
-    query, member, similarity = map(np.concatenate, zip(*found, strict=True))
-    other = np.isfinite(similarity)
-    return query[other], member[other], similarity[other]
-
-
-def _named_matches(queries: Vectors, members: Vectors, k: int) -> pa.Table:
-    """:func:`_best_matches` as ``(id, neighbour, similarity)`` rows."""
-    query, member, similarity = np.empty(0, int), np.empty(0, int), np.empty(0)
-    if len(queries) and len(members):
-        query, member, similarity = _best_matches(queries, members, k)
-    ids = {"id": queries["id"].take(query), "neighbour": members["id"].take(member)}
-    return pa.table({**ids, "similarity": similarity})
-
-
-def _ranked(matches: DataFrame, k: int, tie_break: str) -> DataFrame:
-    best_first = Window.partitionBy("id").orderBy(F.desc("similarity"), tie_break)
-    return matches.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
-
-
-def _cells_to_search(
-    vectors: DataFrame, sample: pa.Table, centres: np.ndarray, k: int, recall: float
-) -> int:
-    """How many of their nearest cells hold the share ``recall`` of the sample's true neighbours."""
-    depth_of = centre_scores(_sketch(sample), centres).argsort(axis=1).argsort(axis=1) + 1
-
-    def exact_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = np.repeat(np.arange(len(features)), pc.list_value_length(features).to_numpy())
+    return rows, pc.list_flatten(features).to_numpy(), pc.list_flatten(weights).to_numpy()
+
+
+def _mean_sketch(vectors: DataFrame, n_vectors: int) -> np.ndarray:
+    """The mean vector, with its features folded to a fixed width."""
+    entries = vectors.select(F.inline(F.arrays_zip("features", "weights")))
+    mean = np.zeros(_SKETCH_WIDTH)
+    for place, total in entries.groupBy(F.pmod("features", _SKETCH_WIDTH)).sum("weights").collect():
+        mean[place] = round(total / n_vectors, 9)
+    return mean
+
+
+@dataclass(frozen=True)
+class _Matcher:
+    """Finds the ``keep`` best matches of each vector within a group."""
+
+    keep: int
+    group_size: int
+    comparisons: Accumulator | None
+
+    def in_group(self, group: pa.Table) -> pa.Table:
+        """Only matches above a vector's ``floor`` can improve its list, and are returned."""
+        size = len(group)
+        rows, features, weights = _entries(group["features"], group["weights"])
+        distinct, columns = np.unique(features, return_inverse=True)
+        matrix = np.zeros((size, len(distinct)))
+        matrix[rows, columns] = weights
+        similarity = matrix @ matrix.T
+        np.fill_diagonal(similarity, -np.inf)
+        if self.comparisons is not None:
+            self.comparisons.add(size * (size - 1) // 2)
+        best = np.argsort(-similarity, axis=1)[:, : self.keep]
+        floors = group["floor"].to_numpy()[:, None]
+        row, place = np.nonzero(np.take_along_axis(similarity, best, axis=1) > floors)
+        ids = {"id": group["id"].take(row), "neighbour": group["id"].take(best[row, place])}
+        return pa.table({**ids, "similarity": similarity[row, best[row, place]]})
+
+    def in_runs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            query, member, similarity = _best_matches(sample, batch, k)
-            home = centre_scores(_sketch(batch.take(member)), centres).argmin(axis=1)
-            yield pa.record_batch(
-                {"id": query, "similarity": similarity, "depth": depth_of[query, home]}
-            )
+            for table in batch["table"].unique():
+                rows = pa.table(batch.filter(pc.equal(batch["table"], table)))
+                for run in np.array_split(range(len(rows)), max(len(rows) // self.group_size, 1)):
+                    yield from self.in_group(rows.slice(run[0], len(run))).to_batches()
 
-    matches = vectors.mapInArrow(exact_matches, "id long, similarity double, depth long")
-    return ceil(_ranked(matches, k, "depth").agg(F.percentile("depth", recall)).first()[0])
 
-
-def _with_cells(vectors: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
-    """Add the ``count`` nearest ``cells``, of which the first is the vector's own."""
+def _hashed(vectors: DataFrame, mean: np.ndarray, n_tables: int, seed: int) -> DataFrame:
+    """Each vector once per ``table``, with its sides of some random planes as ``code``."""
 
     @F.arrow_udf("array<long>")
-    def nearest(features: pa.Array, weights: pa.Array) -> pa.Array:
-        sketch = _sketch(pa.record_batch({"features": features, "weights": weights}))
-        return pa.array(list(centre_scores(sketch, centres).argsort(axis=1)[:, :count]))
-
-    return vectors.withColumn("cells", nearest("features", "weights"))
+    def codes(features: pa.Array, weights: pa.Array) -> pa.Array:
+        planes = np.random.default_rng(seed).normal(size=(_SKETCH_WIDTH, n_tables * _CODE_BITS))
+        rows, hashes, amounts = _entries(features, weights)
+        centred = np.tile(-mean, (len(features), 1))
+        np.add.at(centred, (rows, hashes % _SKETCH_WIDTH), amounts)
+        sides = (centred @ planes > 0).reshape(-1, n_tables, _CODE_BITS)
+        return pa.array(list(sides @ (1 << np.arange(_CODE_BITS))), pa.list_(pa.int64()))
 
+    coded = checkpointed(vectors.withColumn("codes", codes("features", "weights")))
+    return coded.select(*_VECTOR, F.posexplode("codes").alias("table", "code"))
 
-def _cell_members(routed: DataFrame, k: int) -> DataFrame:
-    """The vectors under their own ``cell``.
 
-    Of identical vectors only ``k + 1`` are needed, since more cannot improve anyone's matches.
-    Spark applies that limit in every task before the shuffle, so no task receives all the copies.
-    """
-    copy_number = F.row_number().over(Window.partitionBy("fingerprint").orderBy("id"))
+def _run_matches(hashed: DataFrame, n_rows: int, matcher: _Matcher) -> DataFrame:
+    """Runs have a fixed length, so even a crowd of identical vectors is spread over many."""
+    order = "table", "code", F.xxhash64("id", "table")
     return (
-        routed.select(*_VECTOR, F.col("cells")[0].alias("cell"))
-        .withColumn("fingerprint", F.xxhash64("features", "weights"))
-        .withColumn("copy_number", copy_number)
-        .where(F.col("copy_number") <= k + 1)
+        hashed.repartitionByRange(ceil(n_rows / _ROWS_PER_TASK) or 1, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("floor", F.lit(-2.0))
+        .mapInArrow(matcher.in_runs, _MATCH)
     )
 
 
-def _bands(side: DataFrame, size: int, name: str) -> DataFrame:
-    """How many bands of about ``size`` vectors each cell of one side is cut into."""
-    return side.groupBy("cell").agg(F.ceil(F.count("*") / size).alias(name))
-
-
-def _own_band(bands: str) -> Column:
-    return F.pmod(F.xxhash64("id"), bands)
-
-
-def _every_band(bands: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(bands) - 1))
-
-
-def _tiled(side: DataFrame, grid: DataFrame, row: Column, col: Column) -> GroupedData:
-    placed = side.join(grid, "cell").select(*_VECTOR, "cell", row.alias("row"), col.alias("col"))
-    # Both sides of a cogroup stem from one frame, and need columns of their own.
-    return placed.toDF(*placed.columns).groupBy("cell", "row", "col")
-
-
-def _search_cells(routed: DataFrame, k: int, tile_queries: int, tile_members: int) -> DataFrame:
-    """Each vector's best ``k`` matches in every tile of the cells that it searches.
-
-    A crowded or popular cell is cut into tiles along both sides. The grid that says how has a row
-    per cell, so at most ``MAX_CELLS``, and is broadcast.
-    """
-    queries = routed.select(*_VECTOR, F.explode("cells").alias("cell"))
-    members = checkpointed(_cell_members(routed, k))
-    rows, cols = _bands(queries, tile_queries, "rows"), _bands(members, tile_members, "cols")
-    grid = F.broadcast(rows.join(cols, "cell"))
+def _neighbourhood_matches(
+    vectors: DataFrame, lists: DataFrame, last_round: int, matcher: _Matcher
+) -> DataFrame:
+    """The followers of a hub are cut into bands, each of which meets the hub's own matches."""
+    is_new = F.col("round") == last_round
+    is_last = F.col("rank") == matcher.keep
+    states = lists.groupBy("id").agg(
+        F.max(is_new).alias("has_changed"),
+        F.coalesce(F.max(F.when(is_last, F.col("similarity"))), F.lit(-2.0)).alias("floor"),
+    )
+    followers = (
+        lists.select(F.col("neighbour").alias("centre"), "id", "round")
+        .join(states.select(F.col("id").alias("centre"), "has_changed"), "centre")
+        .where(is_new | F.col("has_changed"))
+    )
+    bands = followers.groupBy("centre").agg(F.ceil(F.count("*") / matcher.group_size).alias("n"))
+    followers = checkpointed(
+        followers.join(broadcast_if_small(bands.where("n > 1")), "centre", "left").select(
+            "centre", F.zeroifnull(F.pmod(F.xxhash64("id"), "n")).alias("band"), "id"
+        )
+    )
+    leading = lists.select(F.col("id").alias("centre"), F.col("neighbour").alias("id"))
+    members = followers.unionByName(followers.drop("id").distinct().join(leading, "centre"))
     return (
-        _tiled(queries, grid, _own_band("rows"), _every_band("cols"))
-        .cogroup(_tiled(members, grid, _every_band("rows"), _own_band("cols")))
-        .applyInArrow(lambda searching, searched: _named_matches(searching, searched, k), _MATCH)
+        members.distinct()
+        .join(checkpointed(vectors.join(states.select("id", "floor"), "id")), "id")
+        .groupBy("centre", "band")
+        .applyInArrow(lambda group: matcher.in_group(group), _MATCH)
     )
 
 
-def _matches_among(vectors: DataFrame, drawn: pa.Table, k: int) -> DataFrame:
-    """Each vector's best ``k`` matches among the few ``drawn`` ones."""
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _named_matches(batch, drawn, k).to_batches()
-
-    return vectors.mapInArrow(search, _MATCH)
+def _best_lists(matches: DataFrame, keep: int) -> DataFrame:
+    """Each vector's best matches. The one found earlier wins a tie, so that lists come to rest."""
+    closeness = F.round("similarity", 12)
+    best_first = Window.partitionBy("id").orderBy(closeness.desc(), "round", "neighbour")
+    return checkpointed(
+        matches.groupBy("id", "neighbour")
+        .agg(
+            F.max("similarity").alias("similarity"),
+            F.min("round").alias("round"),
+            F.max("in_run").alias("in_run"),
+        )
+        .withColumn("rank", F.row_number().over(best_first))
+        .where(F.col("rank") <= keep)
+    )
 
 
 def nearest_neighbours(
-    vectors: DataFrame,
-    k: int,
-    recall: float = 0.98,
-    tile_queries: int = TILE_QUERIES,
-    tile_members: int = TILE_MEMBERS,
+    vectors: DataFrame, k: int, group_size: int = GROUP_SIZE, comparisons: Accumulator | None = None
 ) -> DataFrame:
     """``(id, rank, neighbour, similarity)``: ``k`` others for each vector, or all if fewer exist.
 
-    About the share ``recall`` of them are among the vector's true ``k`` nearest.
+    The number of pairs that were compared is added to ``comparisons``, if it is given.
     """
     vectors = checkpointed(vectors.select(*_VECTOR))
-    count = vectors.count()
-    if count < 2:
-        return local_frame(vectors.sparkSession, [], _RESULT)
-
-    # A draw of bounded size seeds the centres and calibrates the search. Every vector is searched.
-    cells = min(ceil(sqrt(count) / 4), MAX_CELLS)
-    draw_size = max(cells, CALIBRATION_VECTORS, k + 1)
-    drawn = vectors.orderBy(F.xxhash64("id")).limit(draw_size).toArrow()
-    centres, _ = lloyd_step(vectors, _sketch(drawn.slice(0, cells)), _sketch)
-    width = _cells_to_search(vectors, drawn.slice(0, CALIBRATION_VECTORS), centres, k, recall)
-
-    routed = checkpointed(_with_cells(vectors, centres, width))
-    matches = _search_cells(routed, k, tile_queries, tile_members)
-    found = checkpointed(_ranked(matches, k, "neighbour"))
-
-    # A vector whose cells hold too few others is matched against the drawn vectors as well.
-    served = found.where(F.col("rank") == min(k, count - 1))
-    if served.count() < count:
-        extra = _matches_among(vectors.join(served, "id", "left_anti"), drawn, k)
-        matches = found.drop("rank").unionByName(extra).dropDuplicates(["id", "neighbour"])
-        found = _ranked(matches, k, "neighbour")
-    return found.select("id", "rank", "neighbour", "similarity")
+    n_vectors = vectors.count()
+    mean = _mean_sketch(vectors, n_vectors)
+    matcher = _Matcher(k + SPARE_MATCHES, max(group_size, k + 1), comparisons)
+    lists = None
+    for number in count():
+        n_tables = LATER_TABLES if number else FIRST_TABLES
+        hashed = _hashed(vectors, mean, n_tables, seed=number)
+        matches = _run_matches(hashed, n_vectors * n_tables, matcher).withColumn("in_run", F.lit(1))
+        if lists is not None:
+            for more in (_neighbourhood_matches(vectors, lists, number - 1, matcher), lists):
+                matches = matches.unionByName(more.drop("in_run"), allowMissingColumns=True)
+        found_in = F.coalesce("round", F.lit(number)) if number else F.lit(0)
+        lists = _best_lists(matches.withColumn("round", found_in), matcher.keep)
+
+        wanted = lists.where(F.col("rank") <= k)
+        is_news = F.when(F.col("round") == number, F.col("in_run"))
+        filled, in_runs, news = wanted.agg(*map(F.count, ("*", "in_run", is_news))).first()
+        is_settled = news <= SETTLED * in_runs or n_vectors <= group_size
+        if is_settled and filled == n_vectors * min(k, n_vectors - 1):
+            break
+    rank = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("similarity"), "neighbour"))
+    return wanted.select("id", rank.alias("rank"), "neighbour", "similarity")

@@ -1,48 +1,86 @@
-"""Binary segmentation of a short series of whole numbers at its shifts in level.
+"""Binary segmentation of short series of whole numbers at their shifts in level.
 
-Costs are compared as exact fractions, because rounding would decide ties arbitrarily. That is
-beyond Spark's decimals, hence a Python function.
+A whole batch of series is cut at once, from prefix sums in floating point. Only where rounding
+could decide, between two cuts or against the threshold, are the close ones compared as fractions.
 """
 
 from fractions import Fraction
-from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A generous bound on the rounding error of a prefix sum, relative to the sum of absolute values.
+_ROUNDING = 1e-12
 
-def split_series(
-    values: list[int], min_points: int, min_saving: Fraction
-) -> list[tuple[int, int, float]]:
-    """``(start, points, mean)`` of each final segment, in order.
+
+def _exact_cut(values: list[int], start: int, end: int, cuts: list[int], share: Fraction) -> int:
+    """The earliest best of ``cuts``, or 0 if it does not save enough."""
+
+    def explained(first: int, last: int) -> Fraction:
+        return Fraction(sum(values[first:last]) ** 2, last - first)
+
+    after_cut = {cut: explained(start, cut) + explained(cut, end) for cut in cuts}
+    best = max(after_cut, key=after_cut.get)
+    threshold = share * (sum(value * value for value in values) - explained(0, len(values)))
+    return best if after_cut[best] - explained(start, end) > threshold else 0
+
+
+def segment_starts(series: np.ndarray, min_points: int, min_saving: Fraction) -> np.ndarray:
+    """For a matrix with a series in each row, whether a final segment starts at each point.
 
     A segment is cut where that lowers its sum of squared deviations most, at the earliest such
     place with ``min_points`` on either side, if it saves more than the share ``min_saving`` of the
     whole series' sum.
     """
-    sums = [0, *accumulate(values)]
+    values, length = series.astype(float), series.shape[1]
+    sums = np.pad(values.cumsum(axis=1), [(0, 0), (1, 0)])
+    # Savings are compared by their square roots, whose rounding errors are linear in the values.
+    needed = np.sqrt(float(min_saving) * length * values.var(axis=1))
+    error = _ROUNDING * np.abs(values).sum(axis=1)
+    is_start = np.zeros(series.shape, bool)
+    is_start[:, 0] = True
 
-    def explained(start: int, end: int) -> Fraction:
-        return Fraction((sums[end] - sums[start]) ** 2, end - start)
+    row = np.flatnonzero((series != series[:, :1]).any(axis=1))
+    start, end = np.zeros_like(row), np.full_like(row, length)
+    while len(row):
+        left, size = np.arange(length + 1) - start[:, None], (end - start)[:, None]
+        before, within = sums[row, start][:, None], (sums[row, end] - sums[row, start])[:, None]
+        excess = np.abs(sums[row] - before - left * within / size)
+        saving = excess * np.sqrt(size / np.maximum(left * (size - left), 1))
+        saving[np.minimum(left, size - left) < min_points] = -np.inf
 
-    threshold = min_saving * (sum(value * value for value in values) - explained(0, len(values)))
+        best = saving.max(axis=1)
+        is_close = saving >= (np.maximum(best, needed[row]) - error[row])[:, None]
+        cut = np.where(is_close.any(axis=1), saving.argmax(axis=1), 0)
+        is_doubtful = (is_close.sum(axis=1) > 1) | (np.abs(best - needed[row]) <= error[row])
+        for n in np.flatnonzero(is_doubtful & (cut > 0)):
+            own, cuts = series[row[n]].tolist(), np.flatnonzero(is_close[n]).tolist()
+            cut[n] = _exact_cut(own, int(start[n]), int(end[n]), cuts, min_saving)
 
-    def split(start: int, end: int) -> list[tuple[int, int, float]]:
-        cuts = range(start + min_points, end - min_points + 1)
-        after_cut = {cut: explained(start, cut) + explained(cut, end) for cut in cuts}
-        best = max(after_cut, key=after_cut.get, default=None)
-        if best is not None and after_cut[best] - explained(start, end) > threshold:
-            return split(start, best) + split(best, end)
-        return [(start, end - start, (sums[end] - sums[start]) / (end - start))]
+        row, start, end, cut = (array[cut > 0] for array in (row, start, end, cut))
+        is_start[row, cut] = True
+        row, start, end = np.tile(row, 2), np.append(start, cut), np.append(cut, end)
+    return is_start
 
-    return split(0, len(values))
 
+def segments(series: str, min_points: int, min_saving: Fraction) -> Column:
+    """``(start, points, mean)`` of each segment of an array column. All arrays are equally long."""
 
-def segments(series: Column | str, min_points: int, min_saving: Fraction) -> Column:
-    """:func:`split_series` of an array column, as an array of structs."""
+    @F.arrow_udf("array<int>")
+    def find_starts(arrays: pa.Array) -> pa.Array:
+        matrix = arrays.flatten().to_numpy().reshape(len(arrays), -1)
+        row, start = np.nonzero(segment_starts(matrix, min_points, min_saving))
+        bounds = np.searchsorted(row, np.arange(len(arrays) + 1))
+        return pa.ListArray.from_arrays(bounds, start.astype(np.int32))
 
-    @F.udf("array<struct<start: int, points: int, mean: double>>", useArrow=True)
-    def split(values):
-        return split_series([int(value) for value in values], min_points, min_saving)
+    def describe(start: Column, following: Column) -> Column:
+        points = F.coalesce(following, F.size(series)) - start
+        values = F.slice(series, start + 1, points)
+        total = F.aggregate(values, F.lit(0).cast("decimal(38, 0)"), lambda a, b: a + b)
+        mean = total.cast("double") / points
+        return F.struct(start.alias("start"), points.alias("points"), mean.alias("mean"))
 
-    return split(series)
+    starts = find_starts(series)
+    return F.zip_with(starts, F.slice(starts, 2, F.size(series)), describe)

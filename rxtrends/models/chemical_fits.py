@@ -117,7 +117,7 @@ def level_segments(
     """Cut each chemical's series where its level shifts for good, as after a launch.
 
     Series cover the months that have an extract, with 0 where the chemical is absent. See
-    :func:`rxtrends.algorithms.segmentation.split_series` for the rule.
+    :func:`rxtrends.algorithms.segmentation.segment_starts` for the rule.
     """
     totals = checkpointed(chemical_totals(rows))
     calendar = months_present(totals)

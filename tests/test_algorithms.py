@@ -14,7 +14,7 @@ from rxtrends.algorithms.components import connected_components
 from rxtrends.algorithms.correlation import lagged_correlations
 from rxtrends.algorithms.neighbours import nearest_neighbours
 from rxtrends.algorithms.percentiles import exact_percentiles
-from rxtrends.algorithms.segmentation import split_series
+from rxtrends.algorithms.segmentation import segment_starts
 from rxtrends.algorithms.smoothing import seasonal_smoothing
 from rxtrends.session import local_frame
 from tests import brute_force
@@ -80,6 +80,12 @@ def test_k_means_with_fewer_different_points_than_clusters(spark):
     assert cluster(spark, np.empty((0, 2)), 5).empty
 
 
+def test_k_means_that_does_not_converge_says_so(spark):
+    line = local_frame(spark, [[[n**0.5]] for n in range(500)], "vector array<double>")
+    with pytest.raises(RuntimeError, match="not converged"):
+        k_means(line, 5, restarts=1, max_iterations=1)
+
+
 def neighbours(spark, matrix, **options):
     unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
     hashes = np.random.default_rng(1).integers(-(2**62), 2**62, matrix.shape[1])
@@ -93,10 +99,24 @@ def test_neighbours_when_a_third_of_the_vectors_are_copies(spark):
     kinds = draw.gamma(0.3, size=(12, 60))
     matrix = draw.poisson(5 * kinds[draw.integers(12, size=1500)]).astype(float)
     matrix[:500] = matrix[0]
-    found = neighbours(spark, matrix, tile_queries=200, tile_members=40)
+    found = neighbours(spark, matrix, group_size=40)
     brute_force.assert_good_neighbours([str(n) for n in range(1500)], matrix, found)
 
 
+def test_comparisons_grow_about_in_step_with_vectors_that_form_no_groups(spark):
+    draw, mix = np.random.default_rng(0), 100 / np.arange(1, 41)
+    compared = {}
+    for count in (2000, 16_000):
+        matrix = draw.poisson(mix, (count, len(mix))).astype(float)
+        compared[count] = spark.sparkContext.accumulator(0)
+        found = neighbours(spark, matrix, comparisons=compared[count])
+        unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+        fifth_best = np.sort(unit[:500] @ unit.T)[:, -6]
+        hits = [r.similarity >= fifth_best[int(r.id)] - 1e-9 for r in found if int(r.id) < 500]
+        assert len(found) == 5 * count and np.mean(hits) >= 0.9
+    assert compared[16_000].value < 14 * compared[2000].value
+
+
 @pytest.mark.parametrize("count", [0, 1, 2, 6, 40])
 def test_neighbours_of_a_few_vectors_with_nothing_in_common(spark, count):
     found = neighbours(spark, np.eye(count))
@@ -133,7 +153,14 @@ def test_smoothing_of_series_that_start_apart_have_gaps_or_are_too_short(spark):
 
 
 @settings(database=None, deadline=None)
-@given(st.lists(st.integers(-2, 3), min_size=1, max_size=25), st.integers(1, 4))
-def test_segments_equal_those_of_a_direct_search(values, min_points):
-    expected = brute_force.level_segments(values, min_points)
-    assert split_series(values, min_points, Fraction(1, 10)) == expected
+@given(
+    st.lists(st.integers(-2, 3), min_size=1, max_size=25),
+    st.integers(1, 4),
+    st.sampled_from([0, 10**9, 2**60]),
+)
+def test_segments_equal_those_of_a_direct_search(values, min_points, offset):
+    batch = np.array([values, values[::-1], sorted(values)])
+    found = segment_starts(batch + offset, min_points, Fraction(1, 10))
+    for series, is_start in zip(batch.tolist(), found, strict=True):
+        expected = [start for start, *_ in brute_force.level_segments(series, min_points)]
+        assert np.flatnonzero(is_start).tolist() == expected
