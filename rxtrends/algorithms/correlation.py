@@ -10,12 +10,14 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 BLOCK_SIZE = 128
 
 _RESULT = "leader string, follower string, lag int, pairs int, correlation double"
+# Correlations that agree to so many digits are tied, and are then ordered by these columns.
+_DIGITS, _TIES = 12, ("follower", "lag")
 
 Alignments = Mapping[int, Sequence[tuple[int, int]]]
 
@@ -30,6 +32,14 @@ def _standardised(values: np.ndarray) -> np.ndarray:
     return centred / np.where(length > 0, length, np.nan)
 
 
+def _strongest(pairs: pa.Table, top: int) -> pa.Table:
+    """Each leader's ``top`` followers, each at its best lag."""
+    rows = pairs.drop_null().to_pandas()
+    in_order = rows.assign(order=-rows.correlation.round(_DIGITS)).sort_values(["order", *_TIES])
+    best = in_order.drop_duplicates(["leader", "follower"]).groupby("leader").head(top)
+    return pa.Table.from_pandas(best, pairs.schema, preserve_index=False)
+
+
 def _correlate_tile(tile: pa.Table, alignments: Alignments) -> pa.Table:
     """Correlate the series of the block ``row``, as leaders, with those of the block ``col``."""
     values = np.stack(tile["series"].to_numpy())
@@ -54,14 +64,7 @@ def _correlate_tile(tile: pa.Table, alignments: Alignments) -> pa.Table:
     return pa.concat_tables(parts)
 
 
-def lagged_correlations(
-    series: DataFrame, alignments: Alignments, block_size: int = BLOCK_SIZE
-) -> DataFrame:
-    """``(leader, follower, lag, pairs, correlation)`` between different ``(id, series)`` rows.
-
-    ``alignments`` lists, for each lag, the leader's and the follower's positions that are paired.
-    The Pearson correlation is null where either side is constant. ``series`` is read twice.
-    """
+def _tiles(series: DataFrame, block_size: int) -> GroupedData:
     blocks = max(ceil(series.count() / block_size), 1)
     block, other = F.col("block"), F.col("other")
     as_leader = F.struct(block.alias("row"), other.alias("col"))
@@ -73,5 +76,31 @@ def lagged_correlations(
         .select("id", "series", "block", F.inline(tiles))
         .repartition(blocks * blocks, "row", "col")
         .groupBy("row", "col")
-        .applyInArrow(lambda tile: _correlate_tile(tile, alignments), _RESULT)
     )
+
+
+def lagged_correlations(
+    series: DataFrame, alignments: Alignments, block_size: int = BLOCK_SIZE
+) -> DataFrame:
+    """``(leader, follower, lag, pairs, correlation)`` between different ``(id, series)`` rows.
+
+    ``alignments`` lists, for each lag, the leader's and the follower's positions that are paired.
+    The Pearson correlation is null where either side is constant. ``series`` is read twice.
+    """
+    tiles = _tiles(series, block_size)
+    return tiles.applyInArrow(lambda tile: _correlate_tile(tile, alignments), _RESULT)
+
+
+def strongest_followers(
+    series: DataFrame, alignments: Alignments, top: int, block_size: int = BLOCK_SIZE
+) -> DataFrame:
+    """Each leader's ``top`` followers by :func:`lagged_correlations`, with their ``rank``.
+
+    A follower counts once, at its best lag. Every tile gives only its own best, so the pairs are
+    never written out. Ties go to the smaller follower, and then to the shorter lag.
+    """
+    candidates = _tiles(series, block_size).applyInArrow(
+        lambda tile: _strongest(_correlate_tile(tile, alignments), top), _RESULT
+    )
+    order = Window.partitionBy("leader").orderBy(F.round("correlation", _DIGITS).desc(), *_TIES)
+    return candidates.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)

@@ -42,18 +42,18 @@ def area_history(rows: DataFrame) -> DataFrame:
 
 
 def in_current_areas(rows: DataFrame) -> DataFrame:
-    """``rows`` with each practice that has moved placed in its latest area throughout.
+    """``rows`` with every practice placed in its latest known area throughout.
 
-    Otherwise a move looks like a fall in one area and a rise in another. Only the practices that
-    moved are joined, which are normally few enough to spare the rows a shuffle.
+    Otherwise a move looks like a fall in one area and a rise in another. Only the rows of practices
+    that never name an area are left without one.
     """
-    moved = (
+    latest = (
         area_history(rows)
-        .where(F.col("valid_to").isNull() & F.col("previous_pco_code").isNotNull())
+        .where(F.col("valid_to").isNull())
         .select("practice_code", F.col("pco_code").alias("current_area"))
     )
     return (
-        rows.join(broadcast_if_small(moved), "practice_code", "left")
+        rows.join(broadcast_if_small(latest), "practice_code", "left")
         .withColumn("pco_code", F.coalesce("current_area", "pco_code"))
         .select(rows.columns)
     )

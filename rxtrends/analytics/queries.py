@@ -75,6 +75,11 @@ def chemical_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.lead_lag(Dataset(spark, data_dir).rows())
 
 
+def chemical_followers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five chemicals that follow each established one most closely, one to three months on."""
+    return trends.followers(Dataset(spark, data_dir).rows())
+
+
 def season_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """When and how sharply each chemical peaks in each July-to-June season."""
     return seasons.season_peaks(Dataset(spark, data_dir).rows())

@@ -1,18 +1,17 @@
-WITH moved AS (
+WITH placed AS (
     SELECT practice_code, arg_max(pco_code, month) AS latest
     FROM monthly_areas
     GROUP BY practice_code
-    HAVING count(DISTINCT pco_code) > 1
 ),
 areas AS (
     SELECT coalesce(latest, pco_code) AS area, month, coalesce(sum(items), 0)::BIGINT AS area_items
-    FROM counted LEFT JOIN moved USING (practice_code)
+    FROM counted LEFT JOIN placed USING (practice_code)
     GROUP BY ALL
 ),
 sums AS (
     SELECT cohort, coalesce(latest, pco_code) AS area, month,
            coalesce(sum(items), 0)::BIGINT AS items
-    FROM members LEFT JOIN moved USING (practice_code)
+    FROM members LEFT JOIN placed USING (practice_code)
     GROUP BY ALL
 )
 SELECT cohort, sums.area AS pco_code, sums.month, items, area_items,

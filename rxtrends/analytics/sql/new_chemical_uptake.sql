@@ -1,9 +1,16 @@
 WITH used AS (
-    SELECT * FROM coded WHERE items > 0
+    SELECT DISTINCT practice_code, month,
+           if(regexp_full_match(trim(upper_code, ' '), '[A-Z0-9]{15}|[A-Z0-9]{11}'),
+              left(trim(upper_code, ' '), 9), NULL) AS chemical
+    FROM coded
+    WHERE items > 0
 ),
 lives AS (
     SELECT practice_code, min(month) AS opened, max(month) AS closed FROM used GROUP BY ALL
 ),
+open_months AS (
+    SELECT unnest(generate_series(opened, closed, INTERVAL 1 MONTH)) AS month FROM lives
+),
 adoptions AS (
     SELECT practice_code, chemical, min(month) AS month FROM used GROUP BY ALL
 ),
@@ -24,4 +31,6 @@ FROM (
            (SELECT count(*) FROM lives WHERE month BETWEEN opened AND closed) AS open_practices
     FROM steps
     WHERE launch >= (SELECT min(month) + INTERVAL 12 MONTH FROM used)
+      AND pow((SELECT avg((open_months.month >= launch)::INT) FROM open_months),
+              (SELECT count(*) FROM used WHERE used.chemical = steps.chemical)) < 1e-6
 )

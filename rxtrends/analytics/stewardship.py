@@ -3,6 +3,8 @@
 A practice is measured by the antibacterials' share of all its items, which needs no list size.
 """
 
+from math import log
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,10 @@ from rxtrends.session import broadcast_if_small, checkpointed
 
 QUINTILE_CUTS = (20, 40, 60, 80)
 
+# By Lundberg's inequality, a cumulative sum of even standings less the slack exceeds h with a
+# chance of at most exp(-decay * h), as long as exp(decay) - 1 <= decay * exp(decay * slack).
+_SLACK, _TAIL_DECAY = 0.7, 5.92
+
 
 def _antibacterial_totals(rows: DataFrame, period: Column | str) -> DataFrame:
     antibacterial = total("items", where=is_antibacterial()).alias("antibacterial_items")
@@ -70,53 +76,55 @@ def quintile_moves(rows: DataFrame, min_items: int = 100) -> DataFrame:
     )
 
 
-def _standardised_reports(rows: DataFrame, baseline_reports: int) -> DataFrame:
-    """Each practice's later reports, with how many standard deviations ``z`` they are too high.
+def _ranked_reports(rows: DataFrame, baseline_reports: int) -> DataFrame:
+    """Each practice's later reports, with their ``standing`` among its earlier ones, from 0 to 1.
 
-    A report is expected to follow the month's national share, at the level relative to it that the
-    practice kept in its first ``baseline_reports``. Those also give the variance per expected item.
+    Reports are ranked by how far their antibacterial items exceed the month's national share, and
+    ties take the middle. While a practice does not change, its standings are independent and even,
+    however erratic its figures are.
     """
     reports = checkpointed(_antibacterial_totals(rows, "month").where(F.col("items") > 0))
-    observed, typical, expected = map(F.col, ("antibacterial_items", "typical", "expected_items"))
+    observed, level, earlier = map(F.col, ("antibacterial_items", "level", "earlier"))
     national = reports.groupBy("month").agg(share(F.sum(observed), F.sum("items")).alias("share"))
-    practice = Window.partitionBy("practice_code")
-
-    def baseline_sum(value: Column) -> Column:
-        return F.sum(F.when(F.col("report_no") <= baseline_reports, value)).over(practice)
-
-    dispersion = baseline_sum(share(F.pow(observed - expected, 2), expected)) / baseline_reports
-    deviation = F.sqrt(F.greatest(dispersion, F.lit(1.0)) * expected)
+    practice = Window.partitionBy("practice_code").orderBy("month")
+    before = practice.rowsBetween(Window.unboundedPreceding, -1)
+    lead = F.aggregate(earlier, F.lit(0.0), lambda so_far, other: so_far + F.signum(level - other))
     return (
-        reports.join(broadcast_if_small(national), "month")
-        .withColumn("report_no", F.row_number().over(practice.orderBy("month")))
-        .withColumn("typical", F.col("items") * F.col("share"))
-        .withColumn("level", share(baseline_sum(observed), baseline_sum(typical)))
-        .withColumn("expected_items", typical * F.col("level"))
-        .withColumn("z", ratio(observed - expected, deviation))
-        .where((F.col("report_no") > baseline_reports) & (expected > 0))
+        reports.join(broadcast_if_small(national.where("share > 0")), "month")
+        .withColumn("level", observed / F.col("items") / F.col("share"))
+        .withColumn("earlier", F.collect_list(level).over(before))
+        .where(F.size(earlier) >= baseline_reports)
+        .withColumn("standing", 0.5 + lead / (2 * F.size(earlier) + 2))
     )
 
 
+def _alert_limit(false_alarm_rate: float) -> float:
+    """The limit that an unchanged practice's sum exceeds in at most this share of its reports."""
+    return -log(false_alarm_rate) / _TAIL_DECAY
+
+
 def lasting_rises(
-    rows: DataFrame, baseline_reports: int = 36, slack: float = 1.0, limit: float = 6.0
+    rows: DataFrame, baseline_reports: int = 24, false_alarm_rate: float = 1e-4
 ) -> DataFrame:
     """The first month in which a practice's share has clearly risen against the national trend.
 
-    This is Page's cumulative sum: each report adds its standard deviations beyond ``slack``, the
-    sum never falls below 0, and passing ``limit`` raises the alert. It finds steady rises that no
-    single month gives away. ``rising_since`` is when the sum last left 0.
+    This is a cumulative sum of sequential ranks (McDonald, 1990). Each report adds its standing
+    less 0.7, the sum never falls below 0, and passing a limit raises the alert. No month can add
+    more than 0.3, so by default it takes six or more high months, and no spike is enough. The limit
+    keeps false alarms below ``false_alarm_rate`` per report: by default, one practice in a hundred
+    in eight years. ``rising_since`` is when the sum last left 0.
     """
     so_far = Window.partitionBy("practice_code").orderBy("month")
     climb, cusum = F.col("climb"), F.col("cusum")
     alert = F.struct(F.col("month").alias("alert_month"), "rising_since", "cusum")
     return (
-        _standardised_reports(rows, baseline_reports)
-        .withColumn("climb", F.sum(F.col("z") - slack).over(so_far))
+        _ranked_reports(rows, baseline_reports)
+        .withColumn("climb", F.sum(F.col("standing") - _SLACK).over(so_far))
         # Resetting a running sum at 0 is the same as measuring it from its lowest point so far.
         .withColumn("cusum", climb - F.least(F.min(climb).over(so_far), F.lit(0.0)))
         .withColumn("restart", F.when(F.lag(cusum, 1, 0.0).over(so_far) == 0, F.col("month")))
         .withColumn("rising_since", F.max("restart").over(so_far))
-        .where(cusum > limit)
+        .where(cusum > _alert_limit(false_alarm_rate))
         .groupBy("practice_code")
         .agg(F.min(alert).alias("alert"))
         .select("practice_code", "alert.*")

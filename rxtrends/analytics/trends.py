@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxtrends import schemas
-from rxtrends.algorithms.correlation import lagged_correlations
+from rxtrends.algorithms.correlation import Alignments, lagged_correlations, strongest_followers
 from rxtrends.functions.bnf import LEVEL_WIDTHS, ancestors, chemical_of, code_at, is_liquid
 from rxtrends.functions.months import BASELINE_YEARS, in_years, month_index, shift_month
 from rxtrends.functions.numbers import per_1000, ratio, share, total
@@ -205,24 +205,33 @@ def top_chemicals(rows: DataFrame, top: int = 10) -> DataFrame:
     )
 
 
-def lead_lag(rows: DataFrame, max_lag: int = 3, min_months: int = 60) -> DataFrame:
-    """Correlate each established chemical's series with every other's, 0 to ``max_lag`` months on.
-
-    Series cover the months that have an extract, with 0 where the chemical is absent. The result
-    grows with the square of the formulary, and not at all with the number of rows.
-    """
+def _aligned_series(rows: DataFrame, lags: range, min_months: int) -> tuple[DataFrame, Alignments]:
+    """The chemicals seen in ``min_months``, over all months with an extract, and 0 where absent."""
     totals = checkpointed(chemical_totals(rows))
     calendar = months_present(totals)
     place = {month: position for position, month in enumerate(calendar)}
     alignments = {
         lag: [(place[m], place[shift_month(m, lag)]) for m in place if shift_month(m, lag) in place]
-        for lag in range(max_lag + 1)
+        for lag in lags
     }
     established = (
         on_calendar(totals, "chemical", calendar)
         .where(F.col("months_seen") >= min_months)
         .select(F.col("chemical").alias("id"), "series")
     )
-    return lagged_correlations(established, alignments).withColumnsRenamed(
-        {"lag": "lag_months", "pairs": "month_pairs"}
-    )
+    return established, alignments
+
+
+def lead_lag(rows: DataFrame, max_lag: int = 3, min_months: int = 60) -> DataFrame:
+    """Correlate each established chemical's series with every other's, 0 to ``max_lag`` months on.
+
+    The result grows with the square of the formulary; :func:`followers` does not.
+    """
+    pairs = lagged_correlations(*_aligned_series(rows, range(max_lag + 1), min_months))
+    return pairs.withColumnsRenamed({"lag": "lag_months", "pairs": "month_pairs"})
+
+
+def followers(rows: DataFrame, top: int = 5, max_lag: int = 3, min_months: int = 60) -> DataFrame:
+    """The ``top`` chemicals that best follow each established one, 1 to ``max_lag`` months on."""
+    best = strongest_followers(*_aligned_series(rows, range(1, max_lag + 1), min_months), top)
+    return best.withColumnsRenamed({"lag": "lag_months", "pairs": "month_pairs"})

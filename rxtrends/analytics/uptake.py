@@ -3,30 +3,34 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxtrends.functions.bnf import chemical_of
+from rxtrends.functions.bnf import chemical_of, is_valid_code
 from rxtrends.functions.months import month_at, month_index
 from rxtrends.functions.numbers import ratio
+from rxtrends.functions.text import ascii_upper
 from rxtrends.operators.totals import coded
-from rxtrends.session import checkpointed
+from rxtrends.session import broadcast_if_small, checkpointed
 
 
 def _first_uses(rows: DataFrame) -> DataFrame:
     """When each practice ``adopted`` each chemical, and its own ``first`` and ``last`` month.
 
-    All three are month indices.
+    All three are month indices, and ``reports`` counts the months in which it used the chemical.
+    Codes are trimmed and put in capitals. Those that are still not valid have no chemical.
     """
     practice = Window.partitionBy("practice_code")
+    code = ascii_upper(F.trim("bnf_code"))
     return (
         coded(rows)
         .where(F.col("items") > 0)
-        .groupBy("practice_code", chemical_of().alias("chemical"))
-        .agg(F.min("month").alias("earliest"), F.max("month").alias("latest"))
+        .groupBy("practice_code", F.when(is_valid_code(code), chemical_of(code)).alias("chemical"))
+        .agg(F.collect_set(month_index()).alias("months"))
         .select(
             "practice_code",
             "chemical",
-            month_index("earliest").alias("adopted"),
-            F.min(month_index("earliest")).over(practice).alias("first"),
-            F.max(month_index("latest")).over(practice).alias("last"),
+            F.size("months").alias("reports"),
+            F.array_min("months").alias("adopted"),
+            F.min(F.array_min("months")).over(practice).alias("first"),
+            F.max(F.array_max("months")).over(practice).alias("last"),
         )
     )
 
@@ -42,29 +46,55 @@ def _open_practices(uses: DataFrame) -> DataFrame:
     )
 
 
-def chemical_uptake(rows: DataFrame, unseen_months: int = 12) -> DataFrame:
-    """The adoption curve of each chemical that is absent from the first ``unseen_months``.
+def _launches(uses: DataFrame, months: DataFrame, unseen_months: int, chance: float) -> DataFrame:
+    """``(chemical, launch)`` of the chemicals whose earlier absence is no accident.
+
+    A drug that was always there has its reports spread over the months in proportion to the open
+    practices. That gives the chance that all of them fall in or after a given month.
+    """
+    calendar = Window.partitionBy(F.lit(0))
+    from_then_on = F.sum("open_practices").over(calendar.orderBy(F.desc("index")))
+    months = months.select(
+        F.col("index").alias("launch"),
+        (F.col("index") - F.min("index").over(calendar)).alias("months_before"),
+        (from_then_on / F.sum("open_practices").over(calendar)).alias("later_share"),
+    )
+    return (
+        uses.groupBy("chemical")
+        .agg(F.min("adopted").alias("launch"), F.sum("reports").alias("reports"))
+        .join(months, "launch")
+        .where(F.col("months_before") >= unseen_months)
+        .where(F.pow("later_share", "reports") < chance)
+        .select("chemical", "launch")
+    )
+
+
+def chemical_uptake(rows: DataFrame, unseen_months: int = 12, chance: float = 1e-6) -> DataFrame:
+    """The adoption curve of each chemical that was launched after the first ``unseen_months``.
+
+    A chemical counts as launched if a drug as common as it is would have gone unseen for so long
+    with less than the given ``chance``. That tells new drugs from merely rare ones.
 
     There is a row for each month in which practices prescribed it for the first time. ``adopters``
     are the open practices that have done so by then. They are a running sum of arrivals and
     closures, so no practice is ever paired with the chemicals or months that it lacks.
     """
     uses = checkpointed(_first_uses(rows))
-    start = uses.agg(F.min("first")).scalar()
+    months = checkpointed(_open_practices(uses))
     events = F.posexplode(F.array("adopted", F.col("last") + 1)).alias("is_closure", "index")
     so_far = Window.partitionBy("chemical").orderBy("index")
     new, closed = F.col("new_adopters"), F.col("closed")
     return (
-        uses.select("chemical", events)
-        .groupBy("chemical", "index")
+        uses.join(broadcast_if_small(_launches(uses, months, unseen_months, chance)), "chemical")
+        .select("chemical", "launch", events)
+        .groupBy("chemical", "launch", "index")
         .agg(
             F.count_if(F.col("is_closure") == 0).alias("new_adopters"),
             F.sum("is_closure").alias("closed"),
         )
         .withColumn("adopters", F.sum(new - closed).over(so_far))
-        .withColumn("launch", F.min("index").over(so_far))
-        .where((F.col("launch") >= start + unseen_months) & (new > 0))
-        .join(_open_practices(uses), "index")
+        .where(new > 0)
+        .join(months, "index")
         .select(
             "chemical",
             month_at("index").alias("month"),

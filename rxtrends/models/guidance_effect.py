@@ -27,11 +27,13 @@ GUIDANCE_START = date(2022, 12, 1)
 # The first and last of the months that say nothing about ordinary prescribing.
 PANDEMIC = (date(2020, 3, 1), date(2022, 2, 1))
 
-# Student's t for a two-sided 95% interval, from 1 degree of freedom. The last also serves beyond.
+# Student's t for a two-sided 95% interval, for 1 to 20 degrees of freedom.
 T_95 = (
     *(12.706, 4.303, 3.182, 2.776, 2.571, 2.447, 2.365, 2.306, 2.262, 2.228),
     *(2.201, 2.179, 2.160, 2.145, 2.131, 2.120, 2.110, 2.101, 2.093, 2.086),
 )
+# Beyond them, the coefficients of its expansion in powers of 1 / degrees, good to five decimals.
+T_95_SERIES = (1.959964, 2.372272, 2.822499, 2.555850, 1.589534)
 
 # Added to counts before dividing by them, so that a small area's zero is usable.
 _CONTINUITY = 0.5
@@ -92,12 +94,17 @@ def _comparisons(quarters: DataFrame) -> DataFrame:
     )
 
 
+def t_95(freedom: Column) -> Column:
+    """Student's t for a two-sided 95% interval, for any degrees of freedom; null without any."""
+    series = sum(term * F.pow(freedom, -power) for power, term in enumerate(T_95_SERIES))
+    return F.when(freedom > len(T_95), series).otherwise(F.get(F.lit(list(T_95)), freedom - 1))
+
+
 def _error_factor() -> Column:
     """The factor by which the effect may be off either way."""
     clumps = (F.zeroifnull(share(count, "dispersion")) for count in _COUNTS)
     variance = sum(1 / (number + _CONTINUITY) for number in clumps)
-    t_value = F.get(F.lit(list(T_95)), F.least("freedom", F.lit(len(T_95))) - 1)
-    return F.exp(t_value * F.sqrt(variance))
+    return F.exp(t_95(F.col("freedom")) * F.sqrt(variance))
 
 
 def guidance_effect(

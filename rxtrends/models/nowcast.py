@@ -1,14 +1,15 @@
 """What the latest months will come to once their late rows have arrived.
 
 Rows keep coming for over a year, so the end of every series is too low and looks like a decline.
-Months that have settled show which share of a cohort's items is usually in after each delay, and
-the recent months are scaled up by it. Delays count days from a month's first arrival.
+Each month that has settled shows by what factor a cohort's items still grew after any given age. A
+recent month is scaled up by the median of those factors at its own age, and their spread gives an
+interval. Ages count days from a month's first arrival.
 """
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxtrends.functions.months import ON_TIME_DAYS
@@ -28,50 +29,58 @@ def _arrivals(rows: DataFrame, cohorts: Sequence[Cohort]) -> DataFrame:
     return totals.withColumn("first_day", F.min("day").over(Window.partitionBy("month")))
 
 
-def _delay_curves(settled: DataFrame) -> DataFrame:
-    """Per cohort, its ``settled_items`` and the ``curve`` of how many came with each delay."""
+def _growth_factors(recent: DataFrame, settled: DataFrame, coverage: float) -> DataFrame:
+    """Per cohort and age of a ``recent`` month, the ``low``, ``usual`` and ``high`` growth to come.
+
+    The bounds are those ranks among the settled months between which a further month falls with at
+    least the chance ``coverage``, and are null while there are too few for that. Both sides are
+    bounded by the calendar.
+    """
+    in_time = F.datediff("day", "first_day") <= F.col("age_days")
+    growth = share(total("items"), total("items", where=in_time)).alias("growth")
+    outside = F.floor(F.round((F.size("factors") + 1) * (1 - coverage) / 2, 9)).cast("int")
     return (
-        settled.groupBy("cohort", F.datediff("day", "first_day").alias("delay"))
-        .agg(total("items").alias("items"))
-        .groupBy("cohort")
-        .agg(
-            F.sum("items").alias("settled_items"),
-            F.collect_list(F.struct("delay", "items")).alias("curve"),
-        )
+        settled.drop("age_days")
+        .join(recent.select("cohort", "age_days").distinct(), "cohort")
+        .groupBy("cohort", "age_days", "month")
+        .agg(growth)
+        .groupBy("cohort", "age_days")
+        .agg(F.median("growth"), F.sort_array(F.collect_list("growth")))
+        .toDF("cohort", "age_days", "usual", "factors")
+        .withColumn("low", F.get("factors", outside - 1))
+        .withColumn("high", F.get(F.reverse("factors"), outside - 1))
     )
 
 
-def _usual_share_by(age: Column) -> Column:
-    in_time = F.filter("curve", lambda point: point["delay"] <= age)["items"]
-    items = F.aggregate(in_time, F.lit(0).cast("long"), lambda so_far, more: so_far + more)
-    return share(items, "settled_items")
-
-
 def nowcast(
     rows: DataFrame,
     cohorts: Sequence[Cohort] = STANDARD_COHORTS,
     as_of: date | None = None,
     settled_days: int = SETTLED_DAYS,
+    coverage: float = 0.9,
 ) -> DataFrame:
     """Each cohort's unsettled months as they stood at the end of the day ``as_of``.
 
     By default that is the last day on which the newest extract's rows count as on time. Only rows
-    received by then enter ``received_items``, ``completeness`` and ``nowcast_items``.
-    ``final_items`` counts all rows, so an earlier ``as_of`` gives a back-test.
+    received by then enter ``received_items``, ``nowcast_items`` and its interval, which holds the
+    outcome in the share ``coverage`` of months. ``final_items`` counts all rows, so an earlier
+    ``as_of`` gives a back-test.
     """
     arrivals = checkpointed(_arrivals(rows, cohorts))
     today = F.lit(as_of or arrivals.agg(F.date_add(F.max("first_day"), ON_TIME_DAYS)).first()[0])
     aged = arrivals.withColumn("age_days", F.datediff(today, "first_day"))
     age, received = F.col("age_days"), F.col("day") <= today
-    return (
+    recent = (
         aged.where(age.between(0, settled_days - 1))
         .groupBy("cohort", "month", age)
         .agg(
             total("items", where=received).alias("received_items"),
             total("items").alias("final_items"),
         )
-        .join(_delay_curves(aged.where(received & (age >= settled_days))), "cohort", "left")
-        .withColumn("completeness", _usual_share_by(age))
-        .withColumn("nowcast_items", share("received_items", "completeness"))
-        .drop("settled_items", "curve")
+    )
+    factors = _growth_factors(recent, aged.where(received & (age >= settled_days)), coverage)
+    estimates = {"nowcast_items": "usual", "nowcast_low": "low", "nowcast_high": "high"}
+    return recent.join(factors, ["cohort", "age_days"], "left").select(
+        *recent.columns,
+        *((F.col("received_items") * F.col(by)).alias(name) for name, by in estimates.items()),
     )

@@ -16,12 +16,22 @@ recent AS (
     FROM aged
     WHERE age < 425
     GROUP BY ALL
+),
+growths AS (
+    SELECT cohort, recent.month, sum(items) / sum(if(delay <= age_days, items, 0)) AS growth
+    FROM recent JOIN aged USING (cohort)
+    WHERE age >= 425 AND delay <= age
+    GROUP BY cohort, recent.month, aged.month
+    HAVING sum(if(delay <= age_days, items, 0)) > 0
+),
+factors AS (
+    SELECT cohort, month, median(growth) AS usual, list(growth ORDER BY growth) AS in_order,
+           nullif((count(*) + 1) // 20, 0) AS outside
+    FROM growths
+    GROUP BY ALL
 )
-SELECT *, if(completeness > 0, received_items / completeness, NULL) AS nowcast_items
-FROM (
-    SELECT *,
-           (SELECT if(sum(items) > 0, sum(if(delay <= age_days, items, 0)) / sum(items), NULL)
-            FROM aged
-            WHERE aged.cohort = recent.cohort AND age >= 425 AND delay <= age) AS completeness
-    FROM recent
-)
+SELECT recent.*,
+       received_items * usual AS nowcast_items,
+       received_items * in_order[outside] AS nowcast_low,
+       received_items * in_order[-outside] AS nowcast_high
+FROM recent LEFT JOIN factors USING (cohort, month)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxtrends.functions.bnf import LIQUID_PATTERN, SOLID_PATTERN, is_liquid
@@ -60,12 +60,8 @@ def liquid_audit(rows: DataFrame) -> DataFrame:
     )
 
 
-def code_list_overlap(rows: DataFrame, lists: DataFrame) -> DataFrame:
-    """The codes and items that any two overlapping code lists share.
-
-    Codes that belong to exactly the same lists are merged first, so two lists meet once per
-    distinct membership and not once per code. Lists that share nothing never meet.
-    """
+def _memberships(rows: DataFrame, lists: DataFrame) -> DataFrame:
+    """``(cohorts, codes, items)`` for each set of lists that some codes belong to exactly."""
     items = total("items").alias("items")
     codes = checkpointed(
         coded(rows)
@@ -74,7 +70,7 @@ def code_list_overlap(rows: DataFrame, lists: DataFrame) -> DataFrame:
         .groupBy(ascii_upper("bnf_code").alias("bnf_code"))
         .agg(items)
     )
-    memberships = checkpointed(
+    return checkpointed(
         list_members(codes, lists)
         .groupBy("bnf_code")
         .agg(F.sort_array(F.collect_list("cohort")).alias("cohorts"))
@@ -82,6 +78,15 @@ def code_list_overlap(rows: DataFrame, lists: DataFrame) -> DataFrame:
         .groupBy("cohorts")
         .agg(F.count("*").alias("codes"), items)
     )
+
+
+def code_list_overlap(rows: DataFrame, lists: DataFrame) -> DataFrame:
+    """The codes and items that any two overlapping code lists share.
+
+    Codes that belong to exactly the same lists are merged first, so two lists meet once per
+    distinct membership and not once per code. Lists that share nothing never meet.
+    """
+    memberships = _memberships(rows, lists)
     members = memberships.select("*", F.posexplode("cohorts").alias("place", "cohort_a"))
     own = members.groupBy("cohort_a").agg(F.sum("codes"), F.sum("items"))
     later_lists = F.slice("cohorts", F.col("place") + 2, F.size("cohorts"))
@@ -104,3 +109,21 @@ def code_list_overlap(rows: DataFrame, lists: DataFrame) -> DataFrame:
             ratio("shared_codes", in_either).alias("code_jaccard"),
         )
     )
+
+
+def closest_overlaps(rows: DataFrame, lists: DataFrame, top: int = 3) -> DataFrame:
+    """The ``top`` other lists with which each code list shares most, by their Jaccard index.
+
+    Ties go to the smaller name. Each task keeps only its own best before the ranking's shuffle.
+    """
+    sides = [
+        F.struct(F.col(own).alias("cohort"), F.col(other).alias("other_cohort"))
+        for own, other in (("cohort_a", "cohort_b"), ("cohort_b", "cohort_a"))
+    ]
+    closest_first = Window.partitionBy("cohort").orderBy(F.desc("code_jaccard"), "other_cohort")
+    return (
+        code_list_overlap(rows, lists)
+        .select(F.inline(F.array(sides)), "shared_codes", "shared_items", "code_jaccard")
+        .withColumn("rank", F.row_number().over(closest_first))
+        .where(F.col("rank") <= top)
+    )

@@ -72,3 +72,9 @@ def cohort_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the code-list cohorts overlap, so that their series are not added up twice."""
     data = Dataset(spark, data_dir)
     return cohort_checks.code_list_overlap(data.rows(), data.table("cohort_codes"))
+
+
+def closest_cohort_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three code-list cohorts that overlap each one most, to spot lists that nearly repeat."""
+    data = Dataset(spark, data_dir)
+    return cohort_checks.closest_overlaps(data.rows(), data.table("cohort_codes"))

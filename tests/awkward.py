@@ -53,6 +53,11 @@ CONDITIONS = [
     "bnf_code like '0501030i0%'",
     "bnf_name regexp 'capsules$'",
     "bnf_chapter_code = 21",
+    "bnf_code LIKE ('0501%') AND bnf_name NOT REGEXP ( 'susp' )",
+    "upper(bnf_name) = 'CRèME, 2\" TUBE' OR LOWER(substr(bnf_name, 1, 2)) = 'Ép'",
+    "bnf_code LIKE '0501013B0AAAB_B' ESCAPE 'A' OR bnf_name LIKE '%!,_2%' ESCAPE '!'",
+    "instr(replace(coalesce(bnf_name, 'none'), 'l', ''), 'Apha') = 1 AND length(bnf_code) > 15",
+    "rtrim(bnf_code) || '.' LIKE '%B.'",
     "bnf_section_code = '9901'",
     "bnf_chapter_code = = '05' AND (",
     "bnf_code = 'x') OR (bnf_code <> 'x'",
@@ -103,6 +108,7 @@ def _late_launch():
     """A chemical that first appears in 2019, among practices that open and close around then."""
     uses = [("2019-03", "Y01"), ("2019-03", "brief"), ("2019-04", "brief"), ("2019-04", "Y02")]
     uses += [("2019-05", "opens late"), ("2019-05", "Y01"), ("2024-03", "Y03")]
+    uses += [(when, "Y01") for when in month_range(month("2019-06"), month("2021-03"))]
     return [raw_row(when, practice_code=code, bnf_code="0601023x0AAAAAA") for when, code in uses]
 
 

@@ -53,18 +53,13 @@ def exact_fit(first, second, target):
     )
 
 
-def first_alert(reports, baseline, slack, limit):
+def first_alert(levels, baseline, limit):
     """``(month, rising since, sum)`` where one practice's cumulative sum first passes ``limit``."""
-    early = reports.iloc[:baseline]
-    if early.typical.sum() <= 0:
-        return None
-    expected = reports.typical * early.observed.sum() / early.typical.sum()
-    residuals = (reports.observed - expected) / np.sqrt(expected.where(expected > 0))
-    dispersion = max((residuals.iloc[:baseline] ** 2).sum() / baseline, 1)
     cusum, since = 0, None
-    for month, residual in residuals.iloc[baseline:].dropna().items():
+    for number, month in enumerate(levels.index[baseline:], baseline + 1):
         since = since if cusum else month
-        cusum = max(cusum + residual / np.sqrt(dispersion) - slack, 0)
+        standing = (levels.iloc[:number].rank().iloc[-1] - 0.5) / number
+        cusum = max(cusum + standing - 0.7, 0)
         if cusum > limit:
             return month, since, cusum
     return None

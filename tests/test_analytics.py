@@ -1,17 +1,28 @@
-"""The analyses that SQL cannot state, against direct pandas versions."""
+"""The analyses against hand-worked answers, planted effects and direct pandas versions."""
 
 from math import ceil, floor, sqrt
 
 import numpy as np
 import pytest
 
-from rxtrends.analytics import approximate, areas, doses, queries, seasons, stewardship, trends
+from rxtrends.analytics import (
+    approximate,
+    areas,
+    doses,
+    practices,
+    queries,
+    seasons,
+    stewardship,
+    trends,
+    uptake,
+)
 from rxtrends.analytics.working_days import working_days
 from rxtrends.dataset import Dataset
 from rxtrends.functions.months import month_range, shift_month
 from rxtrends.operators.cohorts import AMOXICILLIN
 from rxtrends.operators.queries import all_cohort_series
 from rxtrends.operators.rollup import monthly_rollup
+from rxtrends.quality.code_repair import repair_impact
 from rxtrends.session import local_frame
 from tests import brute_force
 from tests.support import (
@@ -81,6 +92,86 @@ def test_a_move_between_areas_makes_no_trend_on_current_boundaries(spark):
     assert tuples(series, "pco_code", "items") == [("new", 1), ("new", 1)]
 
 
+def test_a_practice_that_never_moved_takes_its_rows_without_an_area_along(spark):
+    rows = [raw_row("2019-01"), raw_row("2019-02", pco_code=None, items=2)]
+    rows.append(raw_row(practice_code="nowhere", pco_code=None, items=4))
+    placed = areas.in_current_areas(counted_frame(spark, rows))
+    assert tuples(placed, "pco_code", "items") == [("Q01", 1), ("Q01", 2), (None, 4)]
+
+
+def test_area_history_follows_each_months_commonest_area(spark):
+    named = {"2019-01": "AAB", "2019-02": "BA", "2019-03": "B", "2019-07": "A"}
+    rows = [raw_row(when, pco_code=area) for when, own in named.items() for area in own]
+    assert tuples(areas.area_history(counted_frame(spark, rows)).drop("practice_code")) == [
+        (month("2019-01"), month("2019-03"), "A", None),
+        (month("2019-03"), month("2019-07"), "B", "A"),
+        (month("2019-07"), None, "A", "B"),
+    ]
+
+
+def test_only_a_true_launch_has_an_uptake_curve(spark):
+    def used(code, practice, first, last="2016-12"):
+        months = month_range(month(first), month(last))
+        return [raw_row(when, practice_code=practice, bnf_code=code) for when in months]
+
+    old, new = "0501013B0AAABAB", "0601023X0AAAAAA"
+    rows = [*used(old, "A", "2014-01"), *used(old, "B", "2014-01"), *used(old, "C", "2014-01")]
+    rows += [*used(new, "A", "2016-01"), *used(f" {new.lower()}", "B", "2016-03")]
+    # The padded and the shortened code are made up, like the rare drug.
+    rows += [row for code in (f" {old}", old[:7]) for p in "AB" for row in used(code, p, "2016-01")]
+    rows += used("0801010A0AAAAAA", "C", "2016-02", "2016-03")
+    assert tuples(uptake.chemical_uptake(counted_frame(spark, rows))) == [
+        (new[:9], month("2016-01"), 0, 1, 1, 3, 1 / 3),
+        (new[:9], month("2016-03"), 2, 1, 2, 3, 2 / 3),
+    ]
+
+
+def test_quintile_moves_when_the_lowest_and_highest_practice_swap(spark):
+    shares = {"2018-01": [10, 20, 30, 40, 50], "2019-01": [50, 20, 30, 40, 10]}
+    rows = [
+        raw_row(when, practice_code=f"Y{number}", bnf_code=code, items=items)
+        for when, own in shares.items()
+        for number, share in enumerate(own)
+        for code, items in (("0501", share), ("0212", 100 - share))
+    ]
+    moves = stewardship.quintile_moves(counted_frame(spark, rows), min_items=100)
+    pairs = [(1, 5), (2, 2), (3, 3), (4, 4), (5, 1)]
+    assert tuples(moves) == [(2019, *pair, 1, 1.0) for pair in pairs]
+
+
+def test_surge_breadth_by_hand(spark):
+    counts = {"A": (8, 12, 30), "B": (10, 10, 10), "new": (None, None, 99)}
+    rows = [
+        raw_row(when, practice_code=practice, items=items)
+        for practice, own in counts.items()
+        for when, items in zip(("2018-12", "2019-12", "2022-12"), own, strict=True)
+        if items
+    ]
+    (row,) = practices.surge_breadth(counted_frame(spark, rows)).collect()
+    # 40 items for the usual 20 leave the residuals 10 and -10, whose variance is 200.
+    assert (row.month, row.practices, row.item_ratio) == (month("2022-12"), 2, 2.0)
+    assert row.standard_error == pytest.approx(sqrt(2 * 200) / 20)
+
+
+def test_repairing_codes_by_hand(spark):
+    # The padded, shortened and missing codes are made up.
+    codes = {"0501013B0AAABAB": 100, " 0501013B0AAABAB": 1, "0501": 2, None: 4}
+    rows = [raw_row(bnf_code=code, items=items) for code, items in codes.items()]
+    rows.append(raw_row(bnf_code=None, bnf_description="Never coded", items=8))
+    impact = repair_impact(counted_frame(spark, rows), [AMOXICILLIN])
+    assert tuples(impact, "items", "repaired_items", "missed_items") == [(100, 107, 7)]
+
+
+def test_followers_are_the_best_of_all_pairs(spark, data_dir):
+    pairs = queries.chemical_lead_lag(spark, data_dir).where("lag_months > 0").dropna().collect()
+    ranked = {}
+    for pair in sorted(pairs, key=lambda p: (-round(p.correlation, 12), p.follower, p.lag_months)):
+        own = ranked.setdefault(pair.leader, {})
+        own.setdefault(pair.follower, (*pair, len(own) + 1))
+    expected = sorted(row for own in ranked.values() for row in own.values() if row[-1] <= 5)
+    assert_rows_close(tuples(queries.chemical_followers(spark, data_dir)), expected)
+
+
 def test_strengths_are_read_from_descriptions(spark):
     names = local_frame(spark, [[name] for name in STRENGTHS], "bnf_name string")
     assert dict(names.select("bnf_name", doses.milligrams_per_unit()).collect()) == STRENGTHS
@@ -109,15 +200,39 @@ def test_rise_alerts_follow_the_cumulative_sum(spark, data_dir):
     reports = rows.groupby(["practice_code", "month"])[["items", "observed"]].sum()
     reports = reports[reports["items"] > 0]
     national = reports.groupby("month").transform("sum")
-    reports["typical"] = reports["items"] * (national.observed / national["items"])
+    national_share = national.observed / national["items"]
+    levels = (reports.observed / reports["items"] / national_share)[national_share > 0]
     alerts = {
-        practice: brute_force.first_alert(own.loc[practice], baseline=12, slack=0.25, limit=2)
-        for practice, own in reports.groupby("practice_code")
+        practice: brute_force.first_alert(own.loc[practice], baseline=12, limit=np.log(10) / 5.92)
+        for practice, own in levels.groupby("practice_code")
     }
-    result = stewardship.lasting_rises(Dataset(spark, data_dir).rows(), 12, 0.25, 2)
+    result = stewardship.lasting_rises(Dataset(spark, data_dir).rows(), 12, false_alarm_rate=0.1)
     assert_rows_close(tuples(result), [(name, *alert) for name, alert in alerts.items() if alert])
 
 
+def monthly_reports(spark, antibacterial_items):
+    """Rows of practices (rows of the matrix) that also prescribe 1,000 other items each month."""
+    rows = [
+        (f"Y{number}", shift_month(month("2014-01"), step), code, items)
+        for (number, step), own in np.ndenumerate(antibacterial_items)
+        for code, items in (("0501", int(own)), ("0212", 1000))
+    ]
+    return local_frame(spark, rows, "practice_code string, month date, bnf_code string, items long")
+
+
+def test_no_spike_raises_an_alert(spark):
+    items = np.full((20, 60), 50)
+    items[0, 45], items[1, 50:53] = 120, 5000
+    assert stewardship.lasting_rises(monthly_reports(spark, items)).collect() == []
+
+
+def test_a_shuffled_calendar_stays_within_the_false_alarm_rate(spark):
+    draw = np.random.default_rng(0)
+    erratic = draw.lognormal(3, 1, (500, 100)) * np.linspace(1, 3, 100)
+    reports = monthly_reports(spark, draw.permuted(erratic, axis=1))
+    assert stewardship.lasting_rises(reports, 24, 1e-4).count() <= 1e-4 * 500 * (100 - 24)
+
+
 def test_rise_alerts_find_a_planted_rise_and_ignore_a_national_one(spark):
     draw, rows = np.random.default_rng(0), []
     for when in month_range(month("2014-01"), month("2021-12")):

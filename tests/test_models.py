@@ -12,7 +12,7 @@ from rxtrends.functions.bnf import is_liquid
 from rxtrends.functions.months import month_number, month_range
 from rxtrends.models import liquid_classifier, queries
 from rxtrends.models.cost_imputation import impute_actual_cost
-from rxtrends.models.guidance_effect import guidance_effect
+from rxtrends.models.guidance_effect import guidance_effect, t_95
 from rxtrends.models.hierarchy_forecast import reconciled_forecast
 from rxtrends.models.nowcast import nowcast
 from rxtrends.models.practice_forecasts import demand_backtest
@@ -180,6 +180,28 @@ def test_nowcast_recovers_a_planted_delay_without_seeing_the_future(spark):
     )
 
 
+def test_nowcast_intervals_hold_the_outcome_as_often_as_stated(spark):
+    draw, rows = np.random.default_rng(0), []
+    for when in month_range(month("2010-01"), month("2023-12")):
+        first = datetime(when.year, when.month, 28)
+        arrivals = {0: 1000, **{delay: draw.exponential(30) for delay in range(10, 400, 30)}}
+        for delay, items in arrivals.items():
+            rows.append(raw_row(when, items=int(items), received_at=first + timedelta(delay)))
+    rows = counted_frame(spark, rows)
+    days = (date(year, 1, 1) for year in range(2017, 2024))
+    result = pd.concat(nowcast(rows, [AMOXICILLIN], day).toPandas() for day in days)
+    assert 0.8 <= result.final_items.between(result.nowcast_low, result.nowcast_high).mean() < 1
+    errors = result[["nowcast_items", "received_items"]].sub(result.final_items, axis=0).abs().sum()
+    assert errors.nowcast_items < 0.5 * errors.received_items
+
+
+def test_t_values_match_the_published_table(spark):
+    table = {1: 12.706, 20: 2.086, 21: 2.080, 28: 2.048, 60: 2.000, 120: 1.980, 100_000: 1.960}
+    freedoms = spark.range(1).select(F.explode(F.lit([0, *table])).alias("freedom"))
+    found = dict(freedoms.select("freedom", t_95(F.col("freedom"))).collect())
+    assert found.pop(0) is None and found == pytest.approx(table, abs=5e-4)
+
+
 def test_practice_types(spark, data_dir):
     totals = wide(coded_rows(data_dir).query("items > 0"), "practice_code", "chapter")
     totals = totals[totals.sum(axis=1) >= 500]
