@@ -8,7 +8,7 @@ from datetime import date
 
 from rxtrends import commands
 from rxtrends.operators.population import ASSUMED_POPULATION
-from rxtrends.plans.ingest import FIRST_MONTH, LAST_MONTH
+from rxtrends.plans.ingest import FIRST_MONTH
 from rxtrends.session import build_session
 
 
@@ -40,7 +40,7 @@ def _data(command: ArgumentParser) -> None:
 
 def _months(command: ArgumentParser) -> None:
     command.add_argument("--first", type=_month, default=FIRST_MONTH, metavar="YYYY-MM")
-    command.add_argument("--last", type=_month, default=LAST_MONTH, metavar="YYYY-MM")
+    command.add_argument("--last", type=_month, metavar="YYYY-MM", help="else the latest landed")
 
 
 def _reload(command: ArgumentParser) -> None:
@@ -88,7 +88,9 @@ def _parser() -> ArgumentParser:
             add_options(command)
         return command
 
-    add("run", commands.monthly_run, _landing, _population, _output, _months)
+    run = add("run", commands.monthly_run, _landing, _population, _output, _months)
+    run.add_argument("--publish", dest="to", metavar="FOLDER", help="also publish the fact table")
+
     add("refresh", commands.refresh_facts, _landing, _population, _output, _months)
     add("backfill", commands.backfill, _landing, _output, _months, _reload)
     add("rebuild", commands.rebuild, _population, _output)
@@ -100,7 +102,13 @@ def _parser() -> ArgumentParser:
     ingest.add_argument("month", type=int, choices=range(1, 13), metavar="month")
 
     extract = add("extract", commands.extract, _output)
-    extract.add_argument("--definitions", help="a Parquet table of further cohorts, as SQL filters")
+    extract.add_argument("--definitions", help="a Parquet table of cohorts to save, as SQL filters")
+
+    publish = add("publish", commands.publish, _output)
+    publish.add_argument("to", metavar="FOLDER", help="where other tools read the Parquet files")
+
+    superseded = add("superseded", commands.superseded, _output)
+    superseded.add_argument("--published", dest="to", metavar="FOLDER", help="also a publication's")
 
     release = add("release", commands.take_release, _output, _result)
     release.add_argument("release", help="the CSV file of the new population estimates")

@@ -8,19 +8,18 @@ import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable
-from dataclasses import replace
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rxtrends.dataset import Dataset
-from rxtrends.operators.cohorts import STANDARD_COHORTS, Cohort
-from rxtrends.operators.conditions import screen_definitions
 from rxtrends.operators.seasonal import seasonal_matrix
 from rxtrends.plans import ingest, issues, population_release, refresh, views
+from rxtrends.plans.publication import Publication
+from rxtrends.plans.saved_cohorts import save_cohorts
 from rxtrends.plans.warehouse import Warehouse
 from rxtrends.sources.population_csv import read_release_lines
-from rxtrends.sources.series_csv import can_name_a_file, read_series
+from rxtrends.sources.series_csv import read_series
 from rxtrends.streaming.landed_files import LandingWatcher
 
 log = logging.getLogger(__name__)
@@ -52,21 +51,6 @@ def _deliver(result: DataFrame, args: Namespace) -> int:
     return 0
 
 
-def _with_own_cohorts(definitions: DataFrame) -> tuple[list[Cohort], list[str]]:
-    """The standard cohorts with the usable ``definitions``, and the file names of the others."""
-    screened = screen_definitions(definitions)
-    by_view = {views.view_name(cohort.id): cohort for cohort in STANDARD_COHORTS}
-    rejected = list(screened.rejected)
-    for cohort in screened.accepted:
-        stem = cohort.id.removesuffix(".csv")
-        if can_name_a_file(stem) and views.view_name(stem) not in {*by_view, *views.TABLE_VIEWS}:
-            by_view[views.view_name(stem)] = replace(cohort, id=stem)
-        else:
-            log.warning("Cohort %s is rejected: its name is taken or unfit for a file", cohort.id)
-            rejected.append(cohort.id)
-    return list(by_view.values()), rejected
-
-
 def ingest_month(spark: SparkSession, args: Namespace) -> int:
     """Load one month's extract into the monthly store."""
     warehouse = Warehouse(spark, args.output)
@@ -95,20 +79,37 @@ def refresh_facts(spark: SparkSession, args: Namespace) -> int:
 
 
 def extract(spark: SparkSession, args: Namespace) -> int:
-    """Compute, store and export the cohorts' series from the fact table."""
-    warehouse, cohorts, rejected = Warehouse(spark, args.output), STANDARD_COHORTS, []
+    """Store and export the series of the standard cohorts and of every saved one."""
+    warehouse, rejected = Warehouse(spark, args.output), {}
     if args.definitions:
-        cohorts, rejected = _with_own_cohorts(spark.read.parquet(args.definitions))
-    refresh.extract_cohorts(warehouse, cohorts)
-    refresh.export_cohorts(warehouse, cohorts)
-    print(f"{len(cohorts)} series exported to {warehouse.export_folder}, {len(rejected)} rejected")
+        rejected = save_cohorts(warehouse, spark.read.parquet(args.definitions))
+    renewed = refresh.renew_series(warehouse)
+    print(f"{len(renewed)} series exported to {warehouse.export_folder}, {len(rejected)} rejected")
     return 1 if rejected else 0
 
 
+def publish(spark: SparkSession, args: Namespace) -> int:
+    """Publish the fact table as plain Parquet, in place of its last publication."""
+    Publication(Warehouse(spark, args.output).prescriptions, args.to).publish()
+    return 0
+
+
+def superseded(spark: SparkSession, args: Namespace) -> int:
+    """List the copies that later writes have superseded, one path a line, for a retention job."""
+    warehouse = Warehouse(spark, args.output)
+    published = Publication(warehouse.prescriptions, args.to).superseded() if args.to else []
+    for path in warehouse.unused_folders() + published:
+        print(path)
+    return 0
+
+
 def monthly_run(spark: SparkSession, args: Namespace) -> int:
     """Do the whole monthly run, from the landed extracts to the exported series."""
     inputs = args.landing, args.population, args.first, args.last, dict(args.assume)
-    return _outcome(refresh.monthly_run(Warehouse(spark, args.output), *inputs))
+    report = refresh.monthly_run(Warehouse(spark, args.output), *inputs)
+    if args.to:
+        publish(spark, args)
+    return _outcome(report)
 
 
 def take_reissues(spark: SparkSession, args: Namespace) -> int:

@@ -26,7 +26,8 @@ class Cohort:
         prefix: What the drug code starts with, in capitals. Codes match it in either case.
         excluded_prefixes: What the drug code must not start with, likewise.
         liquid_only: Whether the description must read like a liquid.
-        condition: A Spark SQL predicate over ``bnf_code``, ``bnf_name`` and the hierarchy codes.
+        condition: A Spark SQL predicate over ``bnf_code``, ``bnf_name`` and the hierarchy codes,
+            or over any column if the series is computed from the fact table.
         parent: The id of a cohort that contains this one.
     """
 

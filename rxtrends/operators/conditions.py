@@ -1,19 +1,23 @@
 """Analysts' own cohorts, given as SQL filter text.
 
-A filter compares the drug columns with text using ``=``, ``<>``, ``<``, ``>``, ``IN``,
-``BETWEEN``, ``IS NULL``, ``LIKE`` and ``REGEXP``, combined with ``AND``, ``OR``, ``NOT`` and
-brackets. ``LIKE`` ignores ASCII case, and a backslash in a literal stands for itself. Spark parses
-the filter; this module only screens its words, so that text from a table can neither call a
-function nor fail a job that many cohorts share.
+A filter may use comparisons, ``IN``, ``BETWEEN``, ``IS NULL``, ``LIKE`` with or without ``ESCAPE``,
+``REGEXP``, ``AND``, ``OR``, ``NOT``, brackets, ``+``, ``-``, ``*``, ``||`` and the functions of
+``_FUNCTIONS``. Patterns are literals. ``LIKE``, ``lower`` and ``upper`` know only ASCII case, and a
+backslash in a literal stands for itself. Spark parses the filter; this module only screens its
+words, so that text from a table can neither reach beyond its row nor fail a job that many cohorts
+share.
 """
 
 import logging
 import re
+from collections.abc import Iterator, Sequence
+from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
+from rxtrends import schemas
 from rxtrends.functions.text import UNIX_LINES, sql_literal
 from rxtrends.operators.cohorts import Cohort
 from rxtrends.session import local_frame
@@ -27,11 +31,49 @@ FILTER_COLUMNS = (
     "bnf_section_code",
     "bnf_subsection_code",
 )
+FACT_COLUMNS = tuple(schemas.FACTS.names)
+# Filters become part of a query plan, which could not take many more.
+MAX_DEFINITIONS = 20_000
 
-_KEYWORDS = ("and", "or", "not", "in", "between", "is", "null", "true", "false")
-_SYMBOLS = ("=", "==", "!=", "<>", "<", "<=", ">", ">=", "(", ")", ",")
+
+class _Piece(NamedTuple):
+    """Part of a filter as Spark SQL, and its ``form``: the same with bytes in the place of text.
+
+    Spark would take text for a number or a truth value, and fail only on meeting the data. It takes
+    bytes for neither, so a filter whose form it accepts has no such mistake.
+    """
+
+    sql: str
+    form: str
+
+
+def _same(sql: str) -> _Piece:
+    return _Piece(sql, sql)
+
+
+def _text(sql: str) -> _Piece:
+    return _Piece(sql, "X''")
+
+
+def _text_function(name: str, further_arguments: str = "") -> tuple[_Piece, _Piece]:
+    closing = f"{further_arguments})"
+    return _Piece(f"{name}(", f"binary({name}("), _Piece(closing, f"{closing})")
+
+
+# What opens and what closes a call of each function.
+_FUNCTIONS = {
+    **{name: _text_function(name) for name in "substr substring trim ltrim rtrim replace".split()},
+    "lower": _text_function("translate", f", '{ascii_uppercase}', '{ascii_lowercase}'"),
+    "upper": _text_function("translate", f", '{ascii_lowercase}', '{ascii_uppercase}'"),
+    **{n: (_same(f"{n}("), _same(")")) for n in "length instr coalesce ifnull abs".split()},
+}
+_KEYWORDS = "and or not in between is null true false = == != <> < <= > >= , + - * ||".split()
 _TOKEN = re.compile(
-    r"""(?:(?P<operator>like|regexp)\s*)?'(?P<text>(?:[^']|'')*)'|"\w+"|`\w+`|\w+|[=!<>]+|\S""",
+    r"(?P<operator>like|regexp)\s*(?P<bracket>\(\s*)?'(?P<pattern>(?:[^']|'')*)'(?(bracket)\s*\))"
+    r"(?:\s*escape\s*'(?P<escape>[^'])')?"
+    r"|'(?P<text>(?:[^']|'')*)'"
+    rf"|(?P<function>{'|'.join(_FUNCTIONS)})\s*\("
+    r"""|(?P<number>[0-9]+(?:\.[0-9]+)?\b)|"\w+"|`\w+`|\w+|[=!<>|]+|--|\S""",
     re.IGNORECASE,
 )
 
@@ -43,73 +85,101 @@ class ScreenedCohorts(NamedTuple):
     rejected: dict[str, str]
 
 
-def _as_regex(operator: str, pattern: str) -> str:
+def _regex_literal(token: re.Match) -> str:
     """``LIKE`` becomes a regular expression because ``ILIKE`` would fold non-ASCII case too."""
-    if operator.lower() == "regexp":
-        return UNIX_LINES + pattern
-    wildcards = {"%": ".*", "_": "."}
-    body = "".join(wildcards.get(c) or re.escape(c) for c in re.sub("%+", "%", pattern))
-    return rf"(?is)\A{body}\z"
-
-
-def _operand(token: re.Match) -> str | None:
-    """A column or a literal as Spark SQL; None for any other token."""
-    word = token.group()
-    if token["text"] is not None:
-        return sql_literal(token["text"].replace("''", "'"))
-    if word.isdigit():
-        # The columns are text. A numeric comparison would fail on the first odd code.
-        return sql_literal(word.lstrip("0") or "0")
-    name = word.strip('"`').lower()
-    return name if name in FILTER_COLUMNS else None
-
-
-def _to_spark_sql(condition: str | None, probe: DataFrame) -> str:
-    """The filter as Spark SQL, once Spark has checked its form and compiled its patterns.
-
-    The form is checked with a number in the place of every operand. Spark would accept text where
-    a truth value belongs, and fail only on meeting the data.
-    """
-    if condition is None or not condition.strip():
-        raise ValueError("there is no condition")
-    words, form, patterns = [], [], []
+    pattern = token["pattern"].replace("''", "'")
+    if token["operator"].lower() == "regexp":
+        return sql_literal(UNIX_LINES + pattern)
+    escape = re.escape(token["escape"]) if token["escape"] else "(?!)"
+
+    def translate(part: re.Match) -> str:
+        if part["escaped"] is not None:
+            return re.escape(part["escaped"]) or "(?!)"
+        return {"%": ".*", "_": "."}.get(part[0][0]) or re.escape(part[0])
+
+    body = re.sub(f"(?s){escape}(?P<escaped>.?)|%+|.", translate, pattern)
+    return sql_literal(rf"(?is)\A{body}\z")
+
+
+def _column(name: str) -> _Piece:
+    """Months are ISO text, and measures are doubles so that no product of them overflows."""
+    kind = schemas.FACTS[name].dataType
+    if kind in (schemas.TEXT, schemas.DATE):
+        return _text(name if kind == schemas.TEXT else f"string({name})")
+    return _Piece(f"double({name})", "double(0)")
+
+
+def _pieces(condition: str, columns: Sequence[str], numbers_are_text: bool) -> Iterator[_Piece]:
+    calls = []
     for token in _TOKEN.finditer(condition):
+        word, function = token[0].lower(), (token["function"] or "").lower()
         if token["operator"]:
-            pattern = sql_literal(_as_regex(token["operator"], token["text"].replace("''", "'")))
-            patterns.append(f"'' RLIKE {pattern}")
-            words.append(f"RLIKE {pattern}")
-            form.append("RLIKE 0")
-        elif operand := _operand(token):
-            words.append(operand)
-            form.append("0")
-        elif token.group().lower() in _KEYWORDS + _SYMBOLS:
-            words.append(token.group())
-            form.append(token.group())
+            yield _Piece(f"RLIKE {_regex_literal(token)}", "RLIKE 0")
+        elif token["text"] is not None:
+            yield _text(sql_literal(token["text"].replace("''", "'")))
+        elif token["number"]:
+            yield _text(sql_literal(word.lstrip("0") or "0")) if numbers_are_text else _same(word)
+        elif function or word == "(":
+            calls.append(function)
+            yield _FUNCTIONS[function][0] if function else _same("(")
+        elif word == ")" and calls:
+            yield _FUNCTIONS[closed][1] if (closed := calls.pop()) else _same(")")
+        elif word.strip('"`') in columns:
+            yield _column(word.strip('"`'))
+        elif word == "," and calls and calls[-1].endswith("trim"):
+            raise ValueError("only spaces can be trimmed")
+        elif word in _KEYWORDS:
+            yield _same(token[0])
         else:
-            raise ValueError(f"{token.group()!r} is not allowed here")
+            raise ValueError(f"{token[0]!r} is not allowed here")
+
+
+def _is_well_formed(pieces: Sequence[_Piece], probe: DataFrame) -> bool:
     try:
-        probe.selectExpr(f"CASE WHEN {' '.join(form)} THEN 1 END")
-    except PySparkException as error:
-        raise ValueError("it is not a well-formed predicate") from error
+        probe.selectExpr(f"CASE WHEN {' '.join(piece.form for piece in pieces)} THEN 1 END")
+    except PySparkException:
+        return False
+    return True
+
+
+def _to_spark_sql(condition: str | None, columns: Sequence[str], probe: DataFrame) -> str:
+    """The filter as Spark SQL, once Spark has checked its form and tried it on the ``probe`` row.
+
+    Numbers that make no sense as such are read as text, as in ``bnf_chapter_code = 13``.
+    """
+    if condition is None or not condition.strip():
+        raise ValueError("there is no condition")
+    readings = (list(_pieces(condition, columns, as_text)) for as_text in (False, True))
+    pieces = next((pieces for pieces in readings if _is_well_formed(pieces, probe)), None)
+    if pieces is None:
+        raise ValueError("it is not a well-formed predicate")
+    sql = " ".join(piece.sql for piece in pieces)
+    patterns = [f"'' {piece.sql}" for piece in pieces if piece.sql.startswith("RLIKE")]
     try:
-        if patterns:
-            probe.selectExpr(*patterns).collect()
+        probe.selectExpr(sql, *patterns).collect()
     except PySparkException as error:
-        raise ValueError("a regular expression in it is not valid") from error
-    return " ".join(words)
+        raise ValueError("a regular expression or a number in it is not valid") from error
+    return sql
 
 
-def screen_definitions(definitions: DataFrame) -> ScreenedCohorts:
+def screen_definitions(
+    definitions: DataFrame, columns: Sequence[str] = FILTER_COLUMNS
+) -> ScreenedCohorts:
     """Turn ``(filename, name, url, condition_sql)`` rows into cohorts named by ``filename``.
 
-    The filters become part of a query plan, so their text is fetched. A missing or invalid one is
-    logged and rejected without affecting the others.
+    Filters may test the fact table's ``columns``. A missing or invalid one is logged and rejected
+    without affecting the others.
     """
-    probe = local_frame(definitions.sparkSession, [[0]], "unused int")
+    rows = definitions.take(MAX_DEFINITIONS + 1)
+    if len(rows) > MAX_DEFINITIONS:
+        raise ValueError(f"More than {MAX_DEFINITIONS} cohorts must be given as code lists instead")
+    texts_and_huge_numbers = ["text" if _column(n).form == "X''" else "1e30" for n in columns]
+    names = ", ".join(f"{name} string" for name in columns)
+    probe = local_frame(definitions.sparkSession, [texts_and_huge_numbers], names)
     screened = ScreenedCohorts([], {})
-    for row in definitions.collect():
+    for row in rows:
         try:
-            condition = _to_spark_sql(row.condition_sql, probe)
+            condition = _to_spark_sql(row.condition_sql, columns, probe)
         except ValueError as error:
             log.warning("Cohort %s is rejected: %s", row.filename, error)
             screened.rejected[row.filename] = str(error)

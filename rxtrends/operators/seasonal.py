@@ -82,6 +82,6 @@ def seasonal_lines(
         "items_per_1000",
         (~F.year("date").isin(list(hidden_years))).alias("visible"),
         "title",
-        "filter_text",
         "url",
+        "filter_text",
     )

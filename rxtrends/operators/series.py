@@ -29,15 +29,19 @@ def items_by_cohort(
     Rows are summed per drug before they are tagged, so patterns are matched and rows repeated
     once per drug and group, however many practices prescribed it.
     """
-    items = F.sum("items").alias("items")
-    drugs = rows.where(may_match(cohorts)).groupBy(*by, "bnf_code", "bnf_name").agg(items)
+    drugs = rows.where(may_match(cohorts)).groupBy(*by, "bnf_code", "bnf_name")
+    return _sum_by_cohort(with_hierarchy(drugs.agg(F.sum("items").alias("items"))), cohorts, by)
+
+
+def _sum_by_cohort(totals: DataFrame, cohorts: Sequence[Cohort], by: Sequence[str]) -> DataFrame:
     if len(cohort_ids(cohorts)) > COHORTS_PER_PASS:
-        drugs = checkpointed(drugs)
+        totals = checkpointed(totals)
     passes = (
-        tag_cohorts(with_hierarchy(drugs), cohorts[start : start + COHORTS_PER_PASS])
+        tag_cohorts(totals, cohorts[start : start + COHORTS_PER_PASS])
         for start in range(0, len(cohorts) or 1, COHORTS_PER_PASS)
     )
-    return reduce(DataFrame.unionByName, passes).groupBy("cohort", *by).agg(items)
+    tagged = reduce(DataFrame.unionByName, passes)
+    return tagged.groupBy("cohort", *by).agg(F.sum("items").alias("items"))
 
 
 def as_series(totals: DataFrame, *keys: str) -> DataFrame:
@@ -60,8 +64,8 @@ def cohort_series(
 
 
 def series_from_facts(facts: DataFrame, cohorts: Sequence[Cohort] = STANDARD_COHORTS) -> DataFrame:
-    """The same series from the fact table, whose rows carry their year's population."""
-    return as_series(items_by_cohort(facts, cohorts, by=("month", "population")), "cohort")
+    """The same series from the fact table. A cohort's condition may test any of its columns."""
+    return as_series(_sum_by_cohort(facts, cohorts, by=("month", "population")), "cohort")
 
 
 def with_ordinal(series: DataFrame) -> DataFrame:

@@ -1,8 +1,7 @@
 """The drug dictionary: every code with its current name and life span, built up year by year."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from rxtrends.functions.numbers import total
 from rxtrends.operators.totals import coded
@@ -10,23 +9,11 @@ from rxtrends.schemas import DATE, INT, LONG, TEXT, schema_of
 from rxtrends.session import checkpointed
 from rxtrends.sources.table import Table
 
-# The last two columns serve the merge. ``named_in`` is the month that the name comes from, which
-# lets years be merged in any order, and ``years`` lists those that the entry already covers.
 DICTIONARY = schema_of(
-    bnf_code=TEXT,
-    bnf_name=TEXT,
-    first_month=DATE,
-    last_month=DATE,
-    months_seen=INT,
-    items=LONG,
-    named_in=DATE,
-    years=ArrayType(INT),
+    bnf_code=TEXT, bnf_name=TEXT, first_month=DATE, last_month=DATE, months_seen=INT, items=LONG
 )
-
-
-def dictionary_table(spark: SparkSession, root: str) -> Table:
-    """The dictionary stored at ``root``."""
-    return Table(spark, root, DICTIONARY)
+# ``named_in`` is the month that the name comes from, which lets years be merged in any order.
+YEARLY_ENTRIES = schema_of(*DICTIONARY, named_in=DATE, year=INT)
 
 
 def yearly_entries(rows: DataFrame) -> DataFrame:
@@ -50,39 +37,50 @@ def yearly_entries(rows: DataFrame) -> DataFrame:
             F.sum("items").alias("items"),
             F.max(F.when(named, F.col("month"))).alias("named_in"),
         )
-        .withColumn("years", F.array("year"))
+        .to(YEARLY_ENTRIES)
     )
 
 
-def _combined_entry() -> list[Column]:
-    """Aggregates that make one entry out of a code's entries for different years."""
-    return [
+def _combined(entries: DataFrame) -> DataFrame:
+    """One entry out of each code's entries for different years."""
+    return entries.groupBy("bnf_code").agg(
         F.max_by("bnf_name", "named_in").alias("bnf_name"),
         F.min("first_month").alias("first_month"),
         F.max("last_month").alias("last_month"),
         F.sum("months_seen").alias("months_seen"),
         F.sum("items").alias("items"),
-        F.max("named_in").alias("named_in"),
-        F.sort_array(F.flatten(F.collect_list("years"))).alias("years"),
-    ]
+    )
 
 
-def _years_covered(entries: DataFrame) -> set[int]:
-    years = entries.select(F.explode("years").alias("year"))
-    return set(years.agg(F.collect_set("year")).first()[0])
+def _years_of(entries: DataFrame) -> list[int]:
+    return sorted(entries.agg(F.collect_set("year")).first()[0])
 
 
-def merge_years(dictionary: Table, rows: DataFrame) -> list[int]:
-    """Merge each calendar year of ``rows`` into the dictionary as one batch.
+class DrugDictionary:
+    """The dictionary stored under ``root``, beside each year's share of it."""
 
-    The rows are scanned once for all years, and a year that the dictionary already covers is
-    skipped. Returns the years that were merged.
-    """
-    entries = checkpointed(yearly_entries(rows))
-    years = sorted(_years_covered(entries) - _years_covered(dictionary.read()))
-    combined = _combined_entry()
-    for year in years:
-        batch = entries.where(F.col("year") == year).drop("year")
-        merged = dictionary.read().unionByName(batch).groupBy("bnf_code").agg(*combined)
-        dictionary.replace_all(merged)
-    return years
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self._codes = Table(spark, f"{root}/codes", DICTIONARY)
+        self._years = Table(spark, f"{root}/years", YEARLY_ENTRIES, "year", layout="balanced")
+
+    def read(self) -> DataFrame:
+        """One row per drug code, as of the last merge."""
+        return self._codes.read()
+
+    def merge(self, rows: DataFrame) -> list[int]:
+        """Insert and update codes from ``rows``, which hold all that is known of their years.
+
+        Each calendar year is a batch that takes the place of any earlier one for that year. So a
+        year that has grown is taken in, and an identical batch writes nothing. Returns the years
+        that changed. They are recorded last, so a merge that stopped is completed by repeating it.
+        """
+        offered = checkpointed(yearly_entries(rows))
+        both = offered.unionByName(self._years.read(_years_of(offered)))
+        changed = _years_of(both.groupBy(both.columns).count().where("count = 1"))
+        if changed:
+            is_changed = F.col("year").isin(changed)
+            news = offered.where(is_changed)
+            entries = self._years.read().where(~is_changed).unionByName(news)
+            self._codes.replace_all(_combined(entries))
+            self._years.replace(news, changed)
+        return changed

@@ -22,9 +22,8 @@ from rxtrends.sources.landing import Extract, find_deliveries, inspect_headers,
 
 log = logging.getLogger(__name__)
 
-# The months that are loaded unless a range is given.
+# The first month of which extracts are published.
 FIRST_MONTH = date(2014, 1, 1)
-LAST_MONTH = date(2023, 2, 1)
 
 # One job loads at most this many bytes of extracts, or else a single month.
 LOAD_BYTES = 1 << 40
@@ -102,22 +101,24 @@ def _quarantine(warehouse: Warehouse, unsound: DataFrame, months: Sequence[date]
     )
     years = {month.year for month in months}
     of_other_months = warehouse.quarantine.read(years).where(~in_months(months))
-    lines = of_other_months.unionByName(set_aside)
-    warehouse.quarantine.replace(lines.hint("rebalance", "year"), years)
+    warehouse.quarantine.replace(of_other_months.unionByName(set_aside), years)
 
 
 def backfill(
     warehouse: Warehouse,
     landing: str,
     first: date = FIRST_MONTH,
-    last: date = LAST_MONTH,
+    last: date | None = None,
     reload: bool = False,
 ) -> LoadReport:
     """Load the months from ``first`` to ``last`` that are not stored yet, or all on ``reload``.
 
-    Only those months' files are opened. A month needs exactly one extract, with all the needed
-    columns; otherwise it is reported as failed and stays pending, and the others go on.
+    ``last`` defaults to the latest month that has landed. Only the files of the months to load are
+    opened. A month needs exactly one extract, with all the needed columns; otherwise it is reported
+    as failed and stays pending, and the others go on.
     """
+    if last is None:
+        last = max([first, *(found.month for found in find_deliveries(warehouse.spark, landing))])
     requested = month_range(first, last)
     stored = {} if reload else warehouse.monthly.revisions()
     report = LoadReport(skipped=[month for month in requested if month in stored])
@@ -132,7 +133,7 @@ def _usable_extracts(
     spark: SparkSession, landing: str, months: Sequence[date], report: LoadReport
 ) -> list[Extract]:
     """The extract of each month that has exactly one, and a complete one. Other months fail."""
-    deliveries, sources = find_deliveries(spark, landing), []
+    deliveries, sources = find_deliveries(spark, landing, months), []
     for month in months:
         found = [delivery for delivery in deliveries if delivery.month == month]
         if len(found) == 1:

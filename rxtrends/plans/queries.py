@@ -3,6 +3,8 @@
 Each one builds its own warehouse in the cluster's shared folder and returns what it stored there.
 """
 
+import logging
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +13,17 @@ from pyspark.sql import functions as F
 from rxtrends.dataset import Dataset, with_first_issue
 from rxtrends.operators import seasonal
 from rxtrends.operators.cohorts import ANTIBACTERIALS, STANDARD_COHORTS, cohort_ids
+from rxtrends.operators.population import join_population
 from rxtrends.operators.rollup import monthly_rollup
 from rxtrends.operators.series import cohort_series
-from rxtrends.plans import dictionary, issues, population_release, refresh, views
-from rxtrends.plans.ingest import LAST_MONTH, describe_load
+from rxtrends.plans import issues, population_release, refresh, saved_cohorts, views
+from rxtrends.plans.dictionary import DrugDictionary
+from rxtrends.plans.ingest import describe_load
 from rxtrends.plans.practice_level import store_practice_level
+from rxtrends.plans.publication import Publication
+from rxtrends.plans.versions import SeriesHistory
 from rxtrends.plans.warehouse import Warehouse
-from rxtrends.session import scratch_folder
+from rxtrends.session import local_frame, scratch_folder
 from rxtrends.sources.series_csv import export_series, read_series
 
 SUBSECTION_BREAKDOWN = """
@@ -37,6 +43,26 @@ SUBSECTION_BREAKDOWN = """
     FROM subsections JOIN spending_0501 AS whole ON whole.date = subsections.month
 """
 
+# Cohorts that show what a saved condition can use: functions, ESCAPE, and the measures.
+EXAMPLE_CONDITIONS = {
+    "x1": "substr(bnf_code,1,4)='0501' AND lower(bnf_name) REGEXP ('susp')",
+    "x2": "bnf_name LIKE '%!%%' ESCAPE '!'",
+    "x3": "length(trim(bnf_code)) NOT IN (11,15)",
+    "x4": "year>=2020 AND coalesce(net_cost,0)>10*items",
+}
+# The jobs that are refreshed repeatedly start with the months up to this one.
+FIRST_REFRESH_UNTIL = date(2021, 12, 1)
+
+
+def _with_facts(data: Dataset) -> Warehouse:
+    warehouse = Warehouse.scratch(data.spark)
+    warehouse.prescriptions.replace_all(data.facts())
+    return warehouse
+
+
+def _refresh_facts(warehouse: Warehouse, data: Dataset, raw: DataFrame) -> None:
+    warehouse.prescriptions.replace_all(join_population(monthly_rollup(raw), data.population()))
+
 
 def _with_monthly_store(data: Dataset) -> Warehouse:
     warehouse = Warehouse.scratch(data.spark)
@@ -57,7 +83,7 @@ def write_practice_level_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_pending_months(
-    spark: SparkSession, data_dir: str, first_load_until: date = LAST_MONTH
+    spark: SparkSession, data_dir: str, first_load_until: date = date(2023, 2, 1)
 ) -> DataFrame:
     """After an initial load, offer all issues and report which months the second load added."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
@@ -76,8 +102,7 @@ def reload_revised_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_cohort_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact table, then compute and store the standard cohorts' series from it."""
-    warehouse = Warehouse.scratch(spark)
-    warehouse.prescriptions.replace_all(Dataset(spark, data_dir).facts())
+    warehouse = _with_facts(Dataset(spark, data_dir))
     refresh.extract_cohorts(warehouse)
     return warehouse.series.read()
 
@@ -104,15 +129,50 @@ def pivot_items_per_1000(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seasonal_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported series as one labelled line of monthly rates per cohort and year."""
-    return seasonal.seasonal_lines(export_series_csv(spark, data_dir)).drop("url")
+    return seasonal.seasonal_lines(export_series_csv(spark, data_dir))
 
 
 def sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the SQL views, and use them to break antibacterials down by subsection."""
-    data = Dataset(spark, data_dir)
-    series = cohort_series(data.rows(), data.population())
-    views.register_views(data.facts(), series, cohort_ids(STANDARD_COHORTS))
-    return spark.sql(SUBSECTION_BREAKDOWN, args={"section": ANTIBACTERIALS.prefix})
+    """Store the facts and series, and break antibacterials down by subsection in SQL over them."""
+    warehouse = _with_facts(Dataset(spark, data_dir))
+    refresh.extract_cohorts(warehouse)
+    return views.run_sql(warehouse, SUBSECTION_BREAKDOWN, {"section": ANTIBACTERIALS.prefix})
+
+
+def publish_plain_facts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Publish the fact table as plain Parquet after each of three refreshes, leaving one copy."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    publication = Publication(warehouse.prescriptions, folder or scratch_folder(spark, "published"))
+    early = data.raw().where(F.col("month") <= FIRST_REFRESH_UNTIL)
+    revised = issues.rows_of(data.issues(), issues.latest_issues(data.issues()))
+    for raw in (early, data.raw(), revised):
+        _refresh_facts(warehouse, data, raw)
+        publication.publish()
+    for path in warehouse.expire() + publication.expire():
+        logging.getLogger(__name__).info("Removed the superseded %s", path)
+    return publication.read()
+
+
+def renew_saved_cohorts(
+    spark: SparkSession, data_dir: str, conditions: Mapping[str, str] = EXAMPLE_CONDITIONS
+) -> DataFrame:
+    """Save analysts' cohorts once, and have each of two refreshes renew their stored series."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    definitions = data.table("cohort_defs")
+    more = [(name, None, None, condition) for name, condition in conditions.items()]
+    saved_cohorts.save_cohorts(warehouse, definitions)
+    saved_cohorts.save_cohorts(warehouse, local_frame(spark, more, definitions.schema))
+    for raw in (data.raw().where(F.col("month") <= FIRST_REFRESH_UNTIL), data.raw()):
+        _refresh_facts(warehouse, data, raw)
+        refresh.renew_series(warehouse, cohorts=())
+    return saved_cohorts.saved_series(warehouse)
+
+
+def series_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every value that the standard series have had as late rows and reissues came in."""
+    history = SeriesHistory(spark, scratch_folder(spark, "series-history"))
+    history.rebuild(Dataset(spark, data_dir).issues())
+    return history.read()
 
 
 def upsert_cohort_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,6 +197,6 @@ def upsert_population_release(
 
 def upsert_drug_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each year's rows into a table of every drug code's current name and life span."""
-    table = dictionary.dictionary_table(spark, scratch_folder(spark, "dictionary"))
-    dictionary.merge_years(table, Dataset(spark, data_dir).rows())
-    return table.read().drop("named_in", "years")
+    dictionary = DrugDictionary(spark, scratch_folder(spark, "dictionary"))
+    dictionary.merge(Dataset(spark, data_dir).rows())
+    return dictionary.read()

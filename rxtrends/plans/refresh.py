@@ -17,7 +17,8 @@ from rxtrends.operators.population import (
     project_population,
 )
 from rxtrends.operators.series import series_from_facts
-from rxtrends.plans.ingest import FIRST_MONTH, LAST_MONTH, LoadReport, backfill
+from rxtrends.plans.ingest import FIRST_MONTH, LoadReport, backfill
+from rxtrends.plans.saved_cohorts import saved_cohorts
 from rxtrends.plans.warehouse import Warehouse
 from rxtrends.session import checkpointed
 from rxtrends.sources.population_csv import parse_releases, read_release_lines
@@ -57,7 +58,7 @@ def refresh(
     landing: str,
     population_file: str | None,
     first: date = FIRST_MONTH,
-    last: date = LAST_MONTH,
+    last: date | None = None,
     assumed: Mapping[int, int] = ASSUMED_POPULATION,
 ) -> LoadReport:
     """Load the range's missing months, then rebuild the fact table."""
@@ -78,17 +79,24 @@ def export_cohorts(warehouse: Warehouse, cohorts: Sequence[Cohort] = STANDARD_CO
     export_series(warehouse.series.read(ids), warehouse.export_folder, ids)
 
 
+def renew_series(warehouse: Warehouse, cohorts: Sequence[Cohort] = STANDARD_COHORTS) -> list[str]:
+    """Store and export the series of ``cohorts`` and of every saved cohort. Returns their ids."""
+    cohorts = [*cohorts, *saved_cohorts(warehouse)]
+    extract_cohorts(warehouse, cohorts)
+    export_cohorts(warehouse, cohorts)
+    return cohort_ids(cohorts)
+
+
 def monthly_run(
     warehouse: Warehouse,
     landing: str,
     population_file: str | None,
     first: date = FIRST_MONTH,
-    last: date = LAST_MONTH,
+    last: date | None = None,
     assumed: Mapping[int, int] = ASSUMED_POPULATION,
     cohorts: Sequence[Cohort] = STANDARD_COHORTS,
 ) -> LoadReport:
     """All stages in one call, from the landed extracts to the exported series."""
     report = refresh(warehouse, landing, population_file, first, last, assumed)
-    extract_cohorts(warehouse, cohorts)
-    export_cohorts(warehouse, cohorts)
+    renew_series(warehouse, cohorts)
     return report

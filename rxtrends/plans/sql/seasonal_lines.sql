@@ -12,6 +12,10 @@ SELECT cohort, year(date)::INT AS year, month(date)::INT AS month_num,
            || if(family = '', '',
                  ' (Excl Strep A: Phenoxymethylpenicillin, Clarithromycin, Erythromycin)')
            || if(form = '', '', ' Only liquid.') AS title,
+       if(family || form = '',
+          'https://openprescribing.net/' || if(length(prefix) = 9, 'chemical/', 'bnf/')
+              || prefix || '/',
+          '') AS url,
        'bnf_code LIKE ''' || left(prefix, 7) || '%'''
            || if(length(prefix) <= 7, '', ' AND bnf_code RLIKE ''(?i)^' || prefix || '''')
            || if(family = '', '',

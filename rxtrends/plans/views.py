@@ -1,7 +1,7 @@
 """Ad-hoc SQL over the fact table and the cohort series."""
 
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,14 +16,19 @@ def view_name(cohort_id: str) -> str:
     return re.sub("[^a-z0-9]", "_", cohort_id.lower())
 
 
-def register_views(facts: DataFrame, series: DataFrame, cohort_ids: Iterable[str]) -> None:
-    """Create the session's view ``prescriptions``, and one view per cohort.
+def register_views(warehouse: Warehouse) -> None:
+    """Create the session's views of what the warehouse holds now.
 
-    A cohort's view has the columns of its exported file: ``date``, ``items``, ``ItemsPer1000``.
+    They are ``prescriptions``, once it is built, ``population``, ``quarantine``, and one view per
+    cohort with the columns of its exported file: ``date``, ``items``, ``ItemsPer1000``.
     """
-    points = series.withColumnRenamed("items_per_1000", "ItemsPer1000")
-    views = {"prescriptions": facts}
-    for cohort_id in cohort_ids:
+    views = {"population": warehouse.population.read(), "quarantine": warehouse.quarantine.read()}
+    if warehouse.prescriptions.exists():
+        views["prescriptions"] = warehouse.prescriptions.read()
+    else:
+        warehouse.spark.catalog.dropTempView("prescriptions")
+    points = warehouse.series.read().withColumnRenamed("items_per_1000", "ItemsPer1000")
+    for cohort_id in warehouse.series.revisions():
         name = view_name(cohort_id)
         if name in views or name in TABLE_VIEWS:
             raise ValueError(f"Cohort {cohort_id!r} would hide the view {name}")
@@ -35,13 +40,9 @@ def register_views(facts: DataFrame, series: DataFrame, cohort_ids: Iterable[str
 def run_sql(
     warehouse: Warehouse, statement: str, parameters: Mapping | Sequence | None = None
 ) -> DataFrame:
-    """Answer a Spark SQL statement over the views of what the warehouse holds now.
+    """Answer a Spark SQL statement over the views of :func:`register_views`.
 
-    Besides those of :func:`register_views` there are ``population`` and ``quarantine``.
     ``parameters`` fill the statement's ``:name`` or ``?`` markers as values, never as SQL.
     """
-    series = warehouse.series
-    register_views(warehouse.prescriptions.read(), series.read(), series.revisions())
-    warehouse.population.read().createOrReplaceTempView("population")
-    warehouse.quarantine.read().createOrReplaceTempView("quarantine")
+    register_views(warehouse)
     return warehouse.spark.sql(statement, args=parameters)

@@ -17,6 +17,7 @@ class Warehouse:
         prescriptions: The fact table, by year: the roll-up with each year's population.
         population: The figures that the fact table was built with.
         series: The cohorts' monthly series, by cohort.
+        saved_cohorts: The definitions of analysts' own cohorts, which every run renews.
         export_folder: Where the series go as CSV files.
     """
 
@@ -27,20 +28,38 @@ class Warehouse:
             spark, f"{root}/monthly", schemas.MONTHLY, partition_by="month", sort_by=["bnf_code"]
         )
         self.quarantine = Table(
-            spark, f"{root}/quarantine", schemas.QUARANTINE, partition_by="year", large=True
+            spark, f"{root}/quarantine", schemas.QUARANTINE, partition_by="year", layout="balanced"
         )
         self.practice_level = Table(
-            spark, f"{root}/practices", schemas.PRACTICE_LEVEL, partition_by="month", large=True
+            spark, f"{root}/practices", schemas.PRACTICE_LEVEL, "month", layout="as_held"
         )
         self.prescriptions = Table(
-            spark, f"{root}/prescriptions", schemas.FACTS, partition_by="year", sort_by=["bnf_code"]
+            spark,
+            f"{root}/prescriptions",
+            schemas.FACTS,
+            partition_by="year",
+            sort_by=["bnf_code"],
+            layout="balanced",
+            required=True,
         )
         self.population = Table(spark, f"{root}/population", schemas.POPULATION)
         self.series = Table(
             spark, f"{root}/series", schemas.SERIES, partition_by="cohort", sort_by=["date"]
         )
+        self.saved_cohorts = Table(spark, f"{root}/cohorts", schemas.INPUT_TABLES["cohort_defs"])
         self.export_folder = f"{root}/export"
 
+    def unused_folders(self) -> list[str]:
+        """Every table's superseded and unfinished writes."""
+        return [folder for table in self._tables() for folder in table.unused_folders()]
+
+    def expire(self) -> list[str]:
+        """Remove, and return, those of them that were written through this object."""
+        return [folder for table in self._tables() for folder in table.expire()]
+
+    def _tables(self) -> list[Table]:
+        return [value for value in vars(self).values() if isinstance(value, Table)]
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse in the cluster's shared folder, for a one-off run."""

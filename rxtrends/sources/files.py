@@ -6,7 +6,7 @@ handles names, header lines and short records only; data always goes through Spa
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
 
@@ -35,6 +35,7 @@ class FileSystem:
         self._gateway = spark.sparkContext._gateway
         self._path = self._java("org.apache.hadoop.fs.Path")
         self._fs = self._path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._own_names: set[str] = set()
 
     def _java(self, class_name: str) -> JavaClass:
         return getattr(self._gateway.jvm, class_name)
@@ -95,12 +96,23 @@ class FileSystem:
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
+    def new_name(self, prefix: str, suffix: str = "") -> str:
+        """A name that nothing else has. Only what bears such a name can be removed again."""
+        name = f"{prefix}{uuid.uuid4()}{suffix}"
+        self._own_names.add(name)
+        return name
+
+    def remove_own(self, paths: Iterable[str]) -> list[str]:
+        """Remove, and return, those of ``paths`` that this object has named. The others stay."""
+        own = [path for path in paths if base_name(path) in self._own_names]
+        return [path for path in own if self._fs.delete(self._path(path), True)]
+
     @contextmanager
     def work_folder(self, parent: str) -> Iterator[str]:
         """A new hidden folder under ``parent`` that lasts for the ``with`` block."""
-        folder = f"{parent}/_work-{uuid.uuid4().hex}"
+        folder = f"{parent}/{self.new_name('_work-')}"
         self.make_folder(folder)
         try:
             yield folder
         finally:
-            self._fs.delete(self._path(folder), True)
+            self.remove_own([folder])

@@ -6,12 +6,12 @@ It is one file, or a folder of that name whose parts each start with a header li
 
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rxtrends import schemas
@@ -50,24 +50,38 @@ def month_of(path: str) -> date | None:
     return date(int(match[1]), int(match[2]), 1) if match else None
 
 
-def delivery_of(file_path: str) -> str:
+def delivery_of(file_path: str) -> Column:
     """The extract folder that a file is a part of, or else the file itself."""
-    folder = file_path.rpartition("/")[0]
-    return folder if month_of(folder) else file_path
+    return F.regexp_replace(file_path, rf"(/{_EXTRACT_NAME})/[^/]*\z", "$1")
 
 
-def find_deliveries(spark: SparkSession, landing: str) -> list[Delivery]:
-    """All extracts under ``landing``. No file is opened, and files without a byte do not count."""
+def list_landing(spark: SparkSession, landing: str) -> DataFrame:
+    """``(path, files, size, modified)`` of every file or extract folder under ``landing``.
+
+    No file is opened, and files without a byte do not count.
+    """
     listing = spark.read.load(literal_path(landing), "binaryFile", recursiveFileLookup=True)
-    sizes = dict(listing.select("path", "length").collect())
-    files_of = defaultdict(list)
-    for path in sorted(sizes):
-        files_of[delivery_of(path)].append(path)
-    return [
-        Delivery(path, month, tuple(files), sum(sizes[file] for file in files))
-        for path, files in files_of.items()
-        if (month := month_of(path))
-    ]
+    files = listing.withColumnRenamed("path", "file")
+    return files.groupBy(delivery_of("file").alias("path")).agg(
+        F.sort_array(F.collect_list("file")).alias("files"),
+        F.sum("length").alias("size"),
+        F.unix_millis(F.max("modificationTime")).alias("modified"),
+    )
+
+
+def as_deliveries(listed: Iterable[Row]) -> list[Delivery]:
+    """Those rows of :func:`list_landing` that are named like an extract."""
+    named = ((row, month_of(row.path)) for row in listed)
+    return [Delivery(row.path, month, tuple(row.files), row.size) for row, month in named if month]
+
+
+def find_deliveries(
+    spark: SparkSession, landing: str, months: Iterable[date] | None = None
+) -> list[Delivery]:
+    """The extracts under ``landing``, of some ``months`` or of all, in the order of their paths."""
+    names = _EXTRACT_NAME if months is None else "|".join(f"EPD_{m:%Y%m}" for m in months)
+    wanted = list_landing(spark, landing).where(F.col("path").rlike(rf"/(?:{names})\z"))
+    return as_deliveries(sorted(wanted.collect()))
 
 
 def inspect_headers(spark: SparkSession, deliveries: Sequence[Delivery]) -> list[Extract]:
@@ -87,14 +101,20 @@ def read_lines(spark: SparkSession, extracts: Sequence[Extract]) -> DataFrame:
     """Every non-empty line of some extracts, with its typed values or the ``reason`` it has none.
 
     The files of each header are scanned together, as text, so a large one is split over many
-    tasks. A file's own first line is among the result, as a ``repeated_header``.
+    tasks. A file's own first line is among the result, as a ``repeated_header``. Lines end in LF or
+    CRLF; a carriage return anywhere else is part of its field.
     """
     files = defaultdict(list)
     for extract in extracts:
         for path, layout in zip(extract.files, extract.layouts, strict=True):
             files[layout].append(literal_path(path))
-    text = F.col("_metadata.file_path").alias("path"), F.col("value").alias("line")
-    vetted = [layout.vet(spark.read.text(paths).select(*text)) for layout, paths in files.items()]
+    value = F.col("value")
+    line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+    text = F.col("_metadata.file_path").alias("path"), line.alias("line")
+    vetted = [
+        layout.vet(spark.read.text(paths, lineSep="\n").select(*text))
+        for layout, paths in files.items()
+    ]
     year, month_num = F.substring("file_name", 5, 4), F.substring("file_name", 9, 2)
     return (
         with_values(reduce(DataFrame.unionByName, vetted).where(F.col("line") != ""))

@@ -7,8 +7,8 @@ folder of its own, and a one-line pointer file then says which folder holds each
     <root>/data/write=<id>/month=2022-11-01/part-*.parquet
     <root>/published/00000007.json
 
-Readers follow the pointer with the highest number. Files are never changed or removed, so a job
-can read the table that it is replacing. A table has one writer at a time.
+Readers follow the pointer with the highest number. Files are never changed, and are removed only on
+request, so a job can read the table that it is replacing. A table has one writer at a time.
 """
 
 import json
@@ -17,6 +17,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from functools import cached_property
+from typing import Literal
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,13 +43,15 @@ class _Pointer:
 
 @dataclass
 class Table:
-    """A stored table. One that was never written reads as empty.
+    """A stored table.
 
     Attributes:
         partition_by: The date, integer or text column whose values can be replaced one by one.
         sort_by: The order within files, which lets Parquet statistics skip row groups.
-        large: Whether a partition grows with the raw rows. Such rows are written by whichever
-            tasks hold them; otherwise each partition is gathered into one file.
+        layout: How rows are dealt to files: ``one`` per partition, for those that the formulary
+            bounds; ``balanced``, where Spark splits a large partition and merges small ones into
+            tasks; or ``as_held`` by the tasks that have the rows, which spares them a shuffle.
+        required: Whether reading it before it was ever written is an error. Else it is empty.
     """
 
     spark: SparkSession
@@ -56,7 +59,12 @@ class Table:
     schema: StructType
     partition_by: str | None = None
     sort_by: Sequence[str] = ()
-    large: bool = False
+    layout: Literal["one", "balanced", "as_held"] = "one"
+    required: bool = False
+
+    def exists(self) -> bool:
+        """Whether any write has been published, even one without rows."""
+        return self._current().number > 0
 
     def revisions(self) -> dict[Partition, int]:
         """Every stored partition, empty ones included, with the revision it was stored as."""
@@ -65,7 +73,10 @@ class Table:
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The published rows, of all partitions or some. Later writes do not affect the result."""
-        folders = self._current().folders
+        current = self._current()
+        if self.required and not current.number:
+            raise FileNotFoundError(f"The table {self.root} has not been built yet")
+        folders = current.folders
         keys = folders.keys() if partitions is None else folders.keys() & set(map(str, partitions))
         if not keys:
             return local_frame(self.spark, [], self.schema)
@@ -101,6 +112,14 @@ class Table:
         written = self._files.children(f"{self.root}/data")
         return [folder for folder in written if base_name(folder) not in in_use]
 
+    def expire(self) -> list[str]:
+        """Remove, and return, the unused folders that were written through this object.
+
+        Frames that were read from them stop working. What an earlier run wrote, or anyone else, is
+        never removed, and stays among the :meth:`unused_folders`.
+        """
+        return self._files.remove_own(self.unused_folders())
+
     @cached_property
     def _files(self) -> FileSystem:
         return FileSystem(self.spark, self.root)
@@ -109,11 +128,13 @@ class Table:
         """Write ``rows`` to a new folder and return where each partition with rows now lies."""
         keys = [self.partition_by] if self.partition_by else []
         rows = rows.to(self.schema)
-        if keys and not self.large:
+        if self.layout == "balanced":
+            rows = rows.hint("rebalance", *keys)
+        elif self.layout == "one" and keys:
             rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *keys)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*keys, *self.sort_by)
-        folder = f"write={uuid.uuid4()}"
+        folder = self._files.new_name("write=")
         rows.write.partitionBy(*keys).parquet(f"{self.root}/data/{folder}")
         if not keys:
             return {"": folder}

@@ -1,23 +1,26 @@
 """Watching the landing folder, and loading each month from the first usable extract to arrive."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rxtrends.functions.months import in_months
 from rxtrends.plans.ingest import store_extracts
 from rxtrends.plans.warehouse import Warehouse
-from rxtrends.schemas import DATE, TEXT, schema_of
+from rxtrends.schemas import DATE, LONG, TEXT, schema_of
 from rxtrends.session import local_frame
 from rxtrends.sources.files import literal_path
 from rxtrends.sources.landing import (
     Extract,
+    as_deliveries,
     delivery_of,
-    find_deliveries,
     inspect_headers,
+    list_landing,
     month_of,
 )
 from rxtrends.sources.table import Table
@@ -25,15 +28,18 @@ from rxtrends.streaming.runner import start
 
 log = logging.getLogger(__name__)
 
-# ``verdict`` is loaded, unusable or ignored, and ``reason`` explains the last two.
-DELIVERIES = schema_of(path=TEXT, month=DATE, verdict=TEXT, reason=TEXT)
+# A delivery is known by its path, its modification time in milliseconds and its size. ``verdict``
+# is loaded, unusable or ignored, and ``reason`` explains the last two.
+DELIVERIES = schema_of(path=TEXT, modified=LONG, size=LONG, month=DATE, verdict=TEXT, reason=TEXT)
 
 _FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
 
-def _judge(extract: Extract | None, taken: set[date]) -> tuple[str, str | None]:
+def _judge(extract: Extract | None, taken: set[date], was_loaded: bool) -> tuple[str, str | None]:
     if extract is None:
         return "unusable", "it is not named EPD_YYYYMM"
+    if extract.month in taken and was_loaded:
+        return "ignored", "it has changed or gained a part since its month was loaded from it"
     if extract.missing_columns:
         return "unusable", f"it lacks {extract.missing_columns}"
     if extract.month in taken:
@@ -47,63 +53,80 @@ class LandingWatcher:
     Extracts must appear whole, and count as arriving in the order of their modification times.
     The stream carries only the files' names: their lines are then read by the same splittable
     scan as in a backfill.
+
+    Spark offers each path once. So that a corrected file can land under its old name, every run and
+    every batch also looks for deliveries that have changed since their verdict.
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
         self._warehouse = warehouse
-        self._deliveries = Table(warehouse.spark, f"{warehouse.root}/deliveries", DELIVERIES)
+        root = f"{warehouse.root}/deliveries"
+        self._deliveries = Table(warehouse.spark, root, DELIVERIES, layout="balanced")
 
     def follow(
         self, landing: str, files_per_batch: int = 1000, interval: str | None = None
     ) -> StreamingQuery:
         """Start watching ``landing``."""
+        spark = self._warehouse.spark
+        if self._deliveries.exists():
+            self._load(landing, local_frame(spark, [], "path string"))
         files = (
-            self._warehouse.spark.readStream.format("binaryFile")
+            spark.readStream.format("binaryFile")
             .schema(_FILE_LISTING)
             .option("recursiveFileLookup", True)
             .option("maxFilesPerTrigger", files_per_batch)
             # A copied file may keep a modification time far older than the newest one seen.
             .option("maxFileAge", "36500d")
             .load(literal_path(landing))
-            .select("modificationTime", "path")
+            .select("path")
         )
         return start(files, partial(self._load, landing), self._deliveries.root, interval)
 
     def deliveries(self) -> DataFrame:
-        """``(path, month, verdict, reason)`` for everything that has landed."""
+        """The :data:`DELIVERIES`: a verdict on each state of everything that has landed."""
         return self._deliveries.read()
 
-    def _load(self, landing: str, files: DataFrame, _batch_id: int) -> None:
+    def _load(self, landing: str, files: DataFrame, _batch_id: int | None = None) -> None:
         """Record a verdict on each new delivery, then load the accepted ones.
 
         In this order, a batch that is offered again finds its verdicts and finishes the loading.
         """
         spark = self._warehouse.spark
-        in_order = dict.fromkeys(delivery_of(path) for _, path in sorted(files.collect()))
-        deliveries = [found for found in find_deliveries(spark, landing) if found.path in in_order]
-        extracts = inspect_headers(spark, deliveries)
-        arrivals = in_order | {extract.path: extract for extract in extracts}
-        stored = set(self._warehouse.monthly.revisions())
-        verdicts = self._record_verdicts(arrivals, stored)
-        accepted = (extract for extract in extracts if verdicts[extract.path] == "loaded")
-        store_extracts(self._warehouse, [found for found in accepted if found.month not in stored])
-
-    def _record_verdicts(
-        self, arrivals: Mapping[str, Extract | None], stored: set[date]
-    ) -> dict[str, str]:
-        """Judge, in order, the arrivals that have no verdict yet. Returns all verdicts by path."""
-        recorded = self.deliveries()
-        verdicts = dict(recorded.select("path", "verdict").collect())
-        taken, news = set(stored), []
-        for path, extract in arrivals.items():
-            if path not in verdicts:
-                verdicts[path], reason = _judge(extract, taken)
-                news.append((path, month_of(path), verdicts[path], reason))
-                if reason:
-                    log.warning("%s is %s: %s", path, verdicts[path], reason)
-            if verdicts[path] == "loaded":
-                taken.add(month_of(path))
+        taken = set(self._warehouse.monthly.revisions())
+        due = self._due(landing, files, taken)
+        extracts = {found.path: found for found in inspect_headers(spark, as_deliveries(due))}
+        accepted, news = [], []
+        for row in due:
+            verdict, reason = _judge(extracts.get(row.path), taken, row.was_loaded)
+            if reason:
+                log.warning("%s is %s: %s", row.path, verdict, reason)
+            else:
+                accepted.append(extracts[row.path])
+                taken.add(month_of(row.path))
+            if row.verdict is None:
+                news.append((row.path, row.modified, row.size, month_of(row.path), verdict, reason))
         if news:
-            added = local_frame(self._warehouse.spark, news, DELIVERIES)
-            self._deliveries.replace_all(recorded.unionByName(added).hint("rebalance"))
-        return verdicts
+            added = local_frame(spark, news, DELIVERIES)
+            self._deliveries.replace_all(self.deliveries().unionByName(added))
+        store_extracts(self._warehouse, accepted)
+
+    def _due(self, landing: str, files: DataFrame, stored: Collection[date]) -> list[Row]:
+        """The unfinished loads and then, as they arrived, the deliveries that need a verdict.
+
+        Those are the ones that ``files`` belong to or that have changed, and their rivals of the
+        same name. Spark compares the listing with the verdicts, so only these are fetched.
+        """
+        recorded = self.deliveries()
+        is_loaded = F.col("verdict") == "loaded"
+        name = F.substring_index("path", "/", -1).alias("name")
+        seen = files.select(delivery_of("path").alias("path")).unionByName(recorded.select("path"))
+        history = recorded.groupBy("path").agg(F.max(is_loaded).alias("was_loaded"))
+        due = (
+            list_landing(self._warehouse.spark, landing)
+            .join(recorded, ["path", "modified", "size"], "left")
+            .where(F.isnull("verdict") | (is_loaded & ~in_months(stored)))
+            .select("*", name)
+            .join(seen.select(name), "name", "left_semi")
+            .join(history, "path", "left")
+        )
+        return sorted(due.collect(), key=lambda row: (row.verdict is None, row.modified, row.path))

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 # A few thousand keys need few state stores, each of which writes files in every batch. The scan
 # and the partial aggregation before the shuffle still use the whole cluster.
-STATE_PARTITIONS = 4
+CORES_PER_STATE_STORE, MIN_STATE_STORES = 16, 4
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -46,9 +46,10 @@ def start_totals(
     instead of adding to them, so storing them twice does no harm.
     """
     settings = totals.sparkSession.conf
+    cores = totals.sparkSession.sparkContext.defaultParallelism
     usual = settings.get(_SHUFFLE_PARTITIONS)
     # A query copies the session's settings as it starts, and sizes its state by this one.
-    settings.set(_SHUFFLE_PARTITIONS, STATE_PARTITIONS)
+    settings.set(_SHUFFLE_PARTITIONS, max(cores // CORES_PER_STATE_STORE, MIN_STATE_STORES))
     try:
         return start(totals, handle, folder, interval)
     finally:

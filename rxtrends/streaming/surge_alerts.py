@@ -1,5 +1,6 @@
 """Alerts for areas whose antibacterial items in a month pass 1.5 times the usual level."""
 
+from collections.abc import Iterable
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,13 +12,14 @@ from rxtrends.functions.months import BASELINE_YEARS, in_months, in_years
 from rxtrends.operators.rollup import exclude_practices
 from rxtrends.operators.totals import months_present
 from rxtrends.schemas import DATE, DOUBLE, INT, LONG, TEXT, TIME, schema_of
-from rxtrends.session import broadcast_if_small
-from rxtrends.sources.table import Table
+from rxtrends.session import broadcast_if_small, checkpointed
+from rxtrends.sources.table import Partition, Table
 from rxtrends.streaming.runner import start
 
 SURGE_FACTOR = Fraction(3, 2)
 
-ARRIVALS = schema_of(pco_code=TEXT, month=DATE, received_at=TIME, items=LONG, batch_id=INT)
+ARRIVALS = schema_of(pco_code=TEXT, month=DATE, received_at=TIME, items=LONG)
+BASELINES = schema_of(pco_code=TEXT, month_num=INT, items=LONG)
 ALERTS = schema_of(
     pco_code=TEXT, month=DATE, alert_at=TIME, items_at_alert=LONG, baseline_items=DOUBLE
 )
@@ -55,18 +57,20 @@ def _crossing(steps: DataFrame, order: str) -> DataFrame:
     return advanced.where((before <= limit) & (before + items > limit))
 
 
-def find_surges(arrivals: DataFrame) -> DataFrame:
+def baseline_totals(arrivals: DataFrame) -> DataFrame:
+    """Each area's items in each calendar month, summed over the baseline years."""
+    usual = arrivals.where(in_years(BASELINE_YEARS)).withColumn("month_num", F.month("month"))
+    return usual.groupBy("pco_code", "month_num").agg(F.sum("items").alias("items"))
+
+
+def find_surges(arrivals: DataFrame, baselines: DataFrame) -> DataFrame:
     """One alert for each area and month after the baseline years whose items passed the limit.
 
     The running total is taken over minutes first, and then over the moments within the one minute
     in which it crosses, so even a dominant area's arrivals are never sorted in one task.
     """
     items = F.sum("items").alias("items")
-    baselines = (
-        arrivals.where(in_years(BASELINE_YEARS))
-        .groupBy("pco_code", F.month("month").alias("month_num"))
-        .agg(F.sum("items").alias("baseline_total"))
-    )
+    baselines = baselines.withColumnRenamed("items", "baseline_total")
     watched = arrivals.where(~in_years(BASELINE_YEARS)).withColumn("minute", _minute_received())
     minutes = (
         watched.groupBy("pco_code", "month", "minute")
@@ -89,19 +93,31 @@ def find_surges(arrivals: DataFrame) -> DataFrame:
     )
 
 
+def _add_once(
+    table: Table, rows: DataFrame, partitions: Iterable[Partition], batch_id: int
+) -> None:
+    """Add the items of ``rows`` to their ``partitions``, whose revision is the last batch added."""
+    added = table.revisions()
+    behind = [partition for partition in partitions if added.get(partition, -1) < batch_id]
+    if behind:
+        both = table.read(behind).unionByName(rows.where(F.col(table.partition_by).isin(behind)))
+        totals = both.groupBy(both.drop("items").columns).agg(F.sum("items").alias("items"))
+        table.replace(totals, dict.fromkeys(behind, batch_id))
+
+
 class SurgeAlerts:
     """An alert table in ``folder``, with at most one row per area and month.
 
-    A late row can move an alert, and a late baseline row can withdraw it. So each batch's summed
-    arrivals are stored too, and the batch then restates the alerts of the months that it affects.
+    A late row can move an alert, and a late baseline row can withdraw it. So the baselines are
+    stored too, and the summed arrivals by month. A batch opens only the months that it affects, and
+    restates their alerts.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._folder = folder
-        self._alerts = Table(spark, f"{folder}/alerts", ALERTS)
-        self._arrivals = Table(
-            spark, f"{folder}/arrivals", ARRIVALS, "batch_id", sort_by=["month"], large=True
-        )
+        self._alerts = Table(spark, f"{folder}/alerts", ALERTS, layout="balanced")
+        self._arrivals = Table(spark, f"{folder}/arrivals", ARRIVALS, "month", layout="balanced")
+        self._baselines = Table(spark, f"{folder}/baselines", BASELINES, "month_num")
 
     def follow(self, raw: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start on a stream of raw rows, in any order."""
@@ -112,14 +128,17 @@ class SurgeAlerts:
         return self._alerts.read()
 
     def _absorb(self, arrivals: DataFrame, batch_id: int) -> None:
-        summed = arrivals.groupBy("pco_code", "month", "received_at").agg(
-            F.sum("items").alias("items"), F.lit(batch_id).alias("batch_id")
-        )
-        self._arrivals.replace(summed, [batch_id])
-        months = months_present(self._arrivals.read([batch_id]))
-        if not months:
-            return
-        moved_baselines = {month.month for month in months if month.year in BASELINE_YEARS}
-        affected = in_months(months) | F.month("month").isin(moved_baselines)
-        restated = find_surges(self._arrivals.read().where(affected | in_years(BASELINE_YEARS)))
-        self._alerts.replace_all(self._alerts.read().where(~affected).unionByName(restated))
+        moments = arrivals.groupBy("pco_code", "month", "received_at")
+        summed = checkpointed(moments.agg(F.sum("items").alias("items")))
+        months = months_present(summed)
+        watched = {month for month in months if month.year not in BASELINE_YEARS}
+        moved = {month.month for month in months if month.year in BASELINE_YEARS}
+        _add_once(self._baselines, baseline_totals(summed), moved, batch_id)
+        _add_once(self._arrivals, summed, watched, batch_id)
+
+        affected = watched | {month for month in self._arrivals.revisions() if month.month in moved}
+        if affected:
+            baselines = self._baselines.read({month.month for month in affected})
+            restated = find_surges(self._arrivals.read(affected), baselines)
+            others = self._alerts.read().where(~in_months(affected))
+            self._alerts.replace_all(others.unionByName(restated))

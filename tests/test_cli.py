@@ -68,6 +68,8 @@ def test_a_cohort_with_an_unusable_name_is_rejected_alone(tmp_path, capsys):
     names = ["../outside.csv", "Spending_05.csv", "population.csv", "fine.csv"]
     definitions = [{"filename": name, "condition_sql": "bnf_code = '05'"} for name in names]
     write_parquet(tmp_path / "defs.parquet", definitions, schemas.INPUT_TABLES["cohort_defs"])
+    release = write_release(tmp_path / "release.csv", [])
+    assert main(["rebuild", "--population", release, "--output", str(tmp_path / "out")]) == 0
     command = ["extract", "--definitions", str(tmp_path / "defs.parquet")]
     assert main([*command, "--output", str(tmp_path / "out")]) == 1
     assert "3 rejected" in capsys.readouterr().out
@@ -93,6 +95,20 @@ def test_a_reissue_and_a_new_release_reach_the_export(tmp_path, landing, capsys)
     assert points == ["0,2014-01-01,9,4.5"]
 
 
+def test_publishing_and_listing_what_is_superseded(spark, tmp_path, landing, capsys):
+    land(landing, "EPD_201401", extract_line(7))
+    release = write_release(tmp_path / "release.csv", [(2014, 2000)])
+    output, plain = ["--output", str(tmp_path / "out")], str(tmp_path / "plain")
+    inputs = ["--landing", landing, "--population", release]
+    for command in (["run", *inputs, "--publish", plain], ["rebuild"], ["publish", plain]):
+        assert main([*command, *output]) == 0
+    assert spark.read.parquet(plain).select("items").collect() == [(7,)]
+    capsys.readouterr()
+    assert main(["superseded", "--published", plain, *output]) == 0
+    listed = re.findall("prescriptions|population|plain.superseded", capsys.readouterr().out)
+    assert listed == ["prescriptions", "population", "plain.superseded"]
+
+
 def test_a_stream_goes_on_where_its_last_run_ended(tmp_path, capsys):
     folders = ["--data", str(tmp_path / "tables"), "--output", str(tmp_path / "out")]
     for number, items in enumerate([300, 45]):

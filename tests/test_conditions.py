@@ -11,8 +11,9 @@ import pytest
 
 from rxtrends import schemas
 from rxtrends.dataset import Dataset
-from rxtrends.operators.conditions import FILTER_COLUMNS, screen_definitions
+from rxtrends.operators.conditions import FACT_COLUMNS, FILTER_COLUMNS, screen_definitions
 from rxtrends.operators.queries import condition_cohort_series
+from rxtrends.plans.queries import EXAMPLE_CONDITIONS, renew_saved_cohorts
 from rxtrends.session import local_frame
 from tests.support import counted_frame, raw_row, tuples
 
@@ -26,22 +27,39 @@ def search(pattern, text):
     return None if text is None else bool(re.search(pattern, text))
 
 
-def test_series_equal_those_of_sqlite(spark, data_dir):
-    data = Dataset(spark, data_dir)
-    facts = data.facts().selectExpr("string(month)", "items", *FILTER_COLUMNS).collect()
+def sqlite_series(data, columns, conditions):
+    """``(name, month, items)`` of each condition that SQLite accepts over the ``columns``."""
+    kinds = {name: "REAL" for name in columns} | {"items": "INTEGER", "month": "TEXT"}
+    kinds |= {name: "TEXT" for name in columns if name.startswith("bnf_")}
+    casts = {"REAL": "double", "INTEGER": "bigint", "TEXT": "string"}
+    facts = data.facts().selectExpr(*(f"{casts[kind]}({name})" for name, kind in kinds.items()))
     expected = []
     with closing(sqlite3.connect(":memory:")) as database:
         database.create_function("regexp", 2, search)
-        text_columns = ", ".join(f"{name} TEXT" for name in FILTER_COLUMNS)
-        database.execute(f"CREATE TABLE facts (month, items, {text_columns})")
-        database.executemany("INSERT INTO facts VALUES (?, ?, ?, ?, ?, ?, ?)", facts)
-        for cohort in data.table("cohort_defs").collect():
-            query = f"SELECT month, sum(items) FROM facts WHERE {cohort.condition_sql} GROUP BY 1"
+        database.execute(f"CREATE TABLE facts ({', '.join(map(' '.join, kinds.items()))})")
+        insert = f"INSERT INTO facts VALUES ({', '.join('?' * len(kinds))})"
+        database.executemany(insert, facts.collect())
+        for name, condition in conditions.items():
+            query = f"SELECT month, sum(items) FROM facts WHERE {condition} GROUP BY 1"
             with suppress(sqlite3.Error):
-                expected += [(cohort.filename, *point) for point in database.execute(query)]
-    series = condition_cohort_series(spark, data_dir)
-    actual = series.selectExpr("filename", "string(date)", "items")
-    assert expected and tuples(actual) == sorted(expected)
+                expected += [(name, *point) for point in database.execute(query)]
+    return sorted(expected)
+
+
+@pytest.mark.parametrize(
+    ("query", "columns", "further"),
+    [
+        (condition_cohort_series, FILTER_COLUMNS, {}),
+        (renew_saved_cohorts, FACT_COLUMNS, EXAMPLE_CONDITIONS),
+    ],
+)
+def test_series_equal_those_of_sqlite(spark, data_dir, query, columns, further):
+    data = Dataset(spark, data_dir)
+    conditions = dict(data.table("cohort_defs").select("filename", "condition_sql").collect())
+    expected = sqlite_series(data, columns, conditions | further)
+    series = query(spark, data_dir)
+    actual = series.selectExpr(series.columns[0], "string(date)", "items")
+    assert expected and tuples(actual) == expected
 
 
 @pytest.mark.parametrize(
@@ -63,6 +81,11 @@ def test_series_equal_those_of_sqlite(spark, data_dir):
         "bnf_code = 'a' 'b'",
         "bnf_code = 'a' OR",
         "raise_error('x') IS NULL",
+        "length(bnf_code) = bnf_name",
+        "lower(bnf_code) + 1 > 2",
+        "substr(bnf_code, bnf_name) = 'a'",
+        "substr(bnf_code, 99999999999) = 'a'",
+        "bnf_code = 'a' -- ",
         "bnf_code IN (SELECT '05')",
         "bnf_code = '05'; DROP TABLE prescriptions",
     ],

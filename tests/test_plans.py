@@ -3,8 +3,10 @@
 The damaged lines and the hostile SQL parameter are made up for the tests.
 """
 
+from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -12,14 +14,20 @@ from rxtrends.dataset import Dataset
 from rxtrends.operators.cohorts import AMOXICILLIN, ANTIFUNGALS, STANDARD_COHORTS
 from rxtrends.operators.rollup import monthly_rollup
 from rxtrends.operators.series import cohort_series
-from rxtrends.plans import dictionary, ingest, issues, population_release, refresh, views
+from rxtrends.plans import ingest, issues, population_release, refresh, views
+from rxtrends.plans.dictionary import DrugDictionary
 from rxtrends.plans.practice_level import store_practice_level
+from rxtrends.plans.publication import Publication
+from rxtrends.plans.saved_cohorts import save_cohorts, saved_series
+from rxtrends.plans.versions import SeriesHistory
 from rxtrends.quality.deliveries import quarantine
 from rxtrends.schemas import INPUT_TABLES
 from rxtrends.session import local_frame
+from rxtrends.sources.files import FileSystem
 from tests.support import (
     EXTRACT_HEADER,
     ISSUES,
+    counted_frame,
     extract_line,
     file_states,
     land,
@@ -194,9 +202,9 @@ def test_sql_sees_the_facts_and_every_cohort_and_binds_parameters(warehouse):
 
 
 def test_two_cohorts_may_not_share_a_view(warehouse):
-    facts, series = warehouse.prescriptions.read(), warehouse.series.read()
+    warehouse.series.replace(warehouse.series.read(), ["a-b", "A_b"])
     with pytest.raises(ValueError, match="would hide"):
-        views.register_views(facts, series, ["a-b", "A_b"])
+        views.register_views(warehouse)
 
 
 def test_pending_months_come_from_their_lowest_issue_and_stored_ones_stay(spark, warehouse):
@@ -281,13 +289,10 @@ def test_a_release_rewrites_only_the_years_it_changes(spark, warehouse, failing_
 
 def test_dictionary_ignores_the_order_and_the_repetition_of_batches(spark, awkward_dir, tmp_path):
     rows = Dataset(spark, awkward_dir).rows().where("year(month) IN (2013, 2014, 2024)")
-    in_order = dictionary.dictionary_table(spark, str(tmp_path / "in_order"))
-    assert dictionary.merge_years(in_order, rows) == [2013, 2014, 2024]
-    shuffled = dictionary.dictionary_table(spark, str(tmp_path / "shuffled"))
-    merged = [
-        dictionary.merge_years(shuffled, rows.where(f"year(month) = {year}"))
-        for year in (2024, 2013, 2024, 2014)
-    ]
+    in_order = DrugDictionary(spark, str(tmp_path / "in_order"))
+    assert in_order.merge(rows) == [2013, 2014, 2024]
+    shuffled = DrugDictionary(spark, str(tmp_path / "shuffled"))
+    merged = [shuffled.merge(rows.where(f"year(month) = {y}")) for y in (2024, 2013, 2024, 2014)]
     assert merged == [[2024], [2013], [], [2014]]
     assert tuples(shuffled.read()) == tuples(in_order.read())
 
@@ -300,3 +305,108 @@ def test_quarantining_twice_adds_no_copies(spark, tmp_path):
     for _ in range(2):
         kept = quarantine(files, lines, str(tmp_path))
     assert tuples(kept, "line", "reason") == [("x,y", "bad_number")] * 2
+
+
+def test_dictionary_takes_a_year_that_has_grown_even_after_a_stop(spark, tmp_path, failing_publish):
+    dictionary, january = DrugDictionary(spark, str(tmp_path)), raw_row("2024-01", bnf_code="A")
+    dictionary.merge(counted_frame(spark, [january]))
+    march = [raw_row("2024-03", bnf_code=code, bnf_description="New", items=5) for code in "AB"]
+    grown = counted_frame(spark, [january, *march])
+    with failing_publish("years"):
+        dictionary.merge(grown)
+    assert dictionary.merge(grown) == [2024]
+    assert tuples(dictionary.read()) == [
+        ("A", "New", month("2024-01"), month("2024-03"), 2, 6),
+        ("B", "New", month("2024-03"), month("2024-03"), 1, 5),
+    ]
+    files = file_states(tmp_path)
+    assert dictionary.merge(grown) == [] and file_states(tmp_path) == files
+
+
+def test_without_a_last_month_everything_that_has_landed_is_loaded(warehouse, landing):
+    for name in ("EPD_202302", "EPD_202303", "EPD_202305"):
+        land(landing, name, extract_line(1))
+    report = ingest.backfill(warehouse, landing, first=month("2023-02"))
+    assert report.loaded == [month("2023-02"), month("2023-03"), month("2023-05")]
+    assert list(report.failed) == [month("2023-04")]
+
+
+def test_a_carriage_return_within_quotes_does_not_end_a_line(warehouse, landing):
+    land(landing, "EPD_201401", extract_line(3, name='"two\rparts"') + "\r")
+    ingest.backfill(warehouse, landing)
+    assert tuples(warehouse.monthly.read(), "bnf_name", "items") == [("two\rparts", 3)]
+    assert warehouse.quarantine.read().isEmpty()
+
+
+def test_a_fact_table_that_was_never_built_is_an_error(warehouse, tmp_path):
+    with pytest.raises(FileNotFoundError, match="not been built"):
+        refresh.renew_series(warehouse)
+    with pytest.raises(FileNotFoundError, match="not been built"):
+        Publication(warehouse.prescriptions, str(tmp_path / "plain")).publish()
+    with pytest.raises(PySparkException, match="prescriptions"):
+        views.run_sql(warehouse, "SELECT * FROM prescriptions")
+    assert not file_states(tmp_path)
+
+
+def test_a_publication_is_replaced_whole_and_spares_what_others_wrote(warehouse, tmp_path):
+    folder = tmp_path / "plain"
+    notes = land(folder, "_README")
+    store_facts(warehouse, [raw_row(items=1)], {2019: 1000})
+    Publication(warehouse.prescriptions, str(folder)).publish()
+    (of_an_earlier_run,) = (path.name for path in folder.glob("*.parquet"))
+    publication = Publication(warehouse.prescriptions, str(folder))
+    for items in (2, 3):
+        store_facts(warehouse, [raw_row(items=items)], {2019: 1000})
+        publication.publish()
+    assert len(publication.expire()) == 1 and publication.expire() == []
+    assert [Path(path).name for path in publication.superseded()] == [of_an_earlier_run]
+    assert [(row["year"], row["items"]) for row in pq.read_table(folder).to_pylist()] == [(2019, 3)]
+    assert notes.exists() and len(list(folder.rglob("*.parquet"))) == 1
+
+
+def test_a_publication_that_fails_halfway_leaves_the_old_one(warehouse, tmp_path, monkeypatch):
+    publication, move = Publication(warehouse.prescriptions, f"{tmp_path}/plain"), FileSystem.move
+    store_facts(warehouse, [raw_row(items=1)], {2019: 1000})
+    publication.publish()
+    store_facts(warehouse, [raw_row(items=2)], {2019: 1000})
+
+    def fail_for_new_files(files, source, target):
+        if "/parts/" in source:
+            raise OSError("simulated outage")
+        move(files, source, target)
+
+    monkeypatch.setattr(FileSystem, "move", fail_for_new_files)
+    with pytest.raises(OSError, match="simulated outage"):
+        publication.publish()
+    assert tuples(publication.read(), "items") == [(1,)]
+
+
+def test_every_run_renews_the_saved_cohorts(spark, warehouse, landing, tmp_path):
+    def save(**conditions):
+        rows = [(f"{name}.csv", None, None, text) for name, text in conditions.items()]
+        return list(save_cohorts(warehouse, local_frame(spark, rows, INPUT_TABLES["cohort_defs"])))
+
+    release = write_release(tmp_path / "release.csv", [(2014, 1000)])
+    assert save(big="items > 5", all="month >= '2014-01-01'", bad="items = 'x'") == ["bad.csv"]
+    land(landing, "EPD_201401", extract_line(7))
+    refresh.monthly_run(warehouse, landing, release)
+    assert save(big="items > 50", all="(") == ["all.csv"]
+    land(landing, "EPD_201402", extract_line(2))
+    refresh.monthly_run(warehouse, landing, release)
+    assert tuples(saved_series(warehouse), "cohort", "items") == [("all.csv", 2), ("all.csv", 7)]
+    assert len(Path(warehouse.export_folder, "big.csv").read_text().splitlines()) == 1
+
+
+def test_the_history_reproduces_any_day(spark, tmp_path):
+    def arrival(day, **changes):
+        return raw_row(received_at=datetime(2019, 3, day, 23, 59), **changes)
+
+    rows = [arrival(1, items=5), arrival(2, items=0), arrival(3, items=2), arrival(6, items=90)]
+    rows += [arrival(5, issue_no=3, practice_code="Y998"), arrival(7, issue_no=3, items=None)]
+    rows += [arrival(8, issue_no=2, items=40)]
+    history = SeriesHistory(spark, str(tmp_path))
+    history.rebuild(raw_frame(spark, rows, ISSUES), [AMOXICILLIN])
+    versions = history.read().selectExpr("day(valid_from)", "day(valid_to)", "issue_no", "items")
+    assert tuples(versions) == [(1, 3, 1, 5), (3, 5, 1, 7), (7, None, 3, 0)]
+    known = [tuples(history.as_of(date(2019, 3, day)), "items") for day in (2, 3, 5, 30)]
+    assert known == [[(5,)], [(7,)], [], [(0,)]]

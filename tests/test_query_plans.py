@@ -3,7 +3,9 @@
 import pytest
 
 from rxtrends.analytics import queries as analytics
+from rxtrends.models import queries as models
 from rxtrends.operators import queries as operators
+from rxtrends.plans import queries as plans
 from rxtrends.sources.landing import scan_extracts
 from tests.support import extract_line, land, plan_of
 
@@ -64,3 +66,13 @@ def test_extract_lines_are_vetted_and_parsed_once_without_python(session, landin
     plan = plan_of(scan_extracts(session, landing).where("practice_code != 'P998'"))
     assert plan.count("regexp_replace") == 1
     assert "Exchange" not in plan and "Python" not in plan
+
+
+def test_sql_reads_the_stored_tables_with_its_filter_pushed_down(session, awkward_dir):
+    plan = plan_of(plans.sql_over_views(session, awkward_dir))
+    assert not raw_scans(plan) and "EqualTo(bnf_section_code,0501)" in plan
+
+
+def test_level_shifts_are_found_once_and_in_batches(session, awkward_dir):
+    plan = plan_of(models.level_shift_segments(session, awkward_dir))
+    assert plan.count("find_starts") == 1 and "BatchEvalPython" not in plan

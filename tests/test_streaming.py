@@ -14,7 +14,12 @@ from rxtrends.expected import expected_sql
 from rxtrends.streaming.cohort_series import LiveSeries
 from rxtrends.streaming.landed_files import LandingWatcher
 from rxtrends.streaming.running_totals import ArrivalMonitor, LatestIssueTotals
-from rxtrends.streaming.surge_alerts import SurgeAlerts, antibacterial_arrivals, find_surges
+from rxtrends.streaming.surge_alerts import (
+    SurgeAlerts,
+    antibacterial_arrivals,
+    baseline_totals,
+    find_surges,
+)
 from tests.awkward import awkward_tables, write_tables
 from tests.support import (
     assert_matches_sql,
@@ -110,10 +115,28 @@ def test_an_alert_needs_strictly_more_than_one_and_a_half_times_the_usual(spark,
     rows = [raw_row(f"{year}-01", items=usual) for year in range(2014, 2020)]
     for second, items in enumerate([usual * 3 // 2, 1, usual]):
         rows.append(raw_row("2020-01", items=items, received_at=datetime(2020, 3, 1, 0, 0, second)))
-    alerts = find_surges(antibacterial_arrivals(raw_frame(spark, rows)))
+    arrivals = antibacterial_arrivals(raw_frame(spark, rows))
+    alerts = find_surges(arrivals, baseline_totals(arrivals))
     assert tuples(alerts, F.second("alert_at"), "items_at_alert") == [(1, usual * 3 // 2 + 1)]
 
 
+def test_a_surge_batch_opens_only_the_files_of_its_own_months(spark, tmp_path):
+    alerts = SurgeAlerts(spark, str(tmp_path / "surges"))
+
+    def deliver(name, rows):
+        write_parquet(tmp_path / "epd_raw.parquet" / name, rows, schemas.RAW)
+        alerts.follow(Dataset(spark, str(tmp_path)).stream("epd_raw")).awaitTermination()
+
+    usual = [raw_row(when, items=6) for when in ("2019-01", "2019-02")]
+    deliver("first", [*usual, raw_row("2020-01", items=2), raw_row("2020-02")])
+    # The damage is made up: it fails any job that opens a file of January.
+    for folder in ("month=2020-01-01", "month_num=1"):
+        (path,) = tmp_path.rglob(f"{folder}/*.parquet")
+        path.write_text("damaged")
+    deliver("second", [raw_row("2020-02")])
+    assert tuples(alerts.read(), F.month("month"), "items_at_alert") == [(1, 2), (2, 2)]
+
+
 def land_at(second, *args, **options):
     os.utime(land(*args, **options), (second, second))
 
@@ -153,3 +176,18 @@ def test_the_watcher_resumes_without_losing_or_doubling_a_month(
     watcher.follow(landing).awaitTermination()
     assert tuples(warehouse.monthly.read(), "items") == [(1,), (2,)]
     assert tuples(watcher.deliveries(), "verdict") == [("loaded",)] * 2
+
+
+def test_a_corrected_file_is_loaded_and_a_late_part_is_reported(warehouse, landing):
+    watcher = LandingWatcher(warehouse)
+    land_at(100, landing, "EPD_201401", "P,1", header="PRACTICE_CODE,ITEMS")
+    land_at(200, landing, "EPD_201402/part-0", extract_line(1))
+    watcher.follow(landing).awaitTermination()
+    land_at(300, landing, "EPD_201401", extract_line(7))
+    land_at(400, landing, "EPD_201402/part-1", extract_line(10))
+    for _ in range(2):
+        watcher.follow(landing).awaitTermination()
+    assert tuples(warehouse.monthly.read(), F.month("month"), "items") == [(1, 7), (2, 1)]
+    *earlier, late = tuples(watcher.deliveries(), "modified", "verdict", "reason")
+    assert [verdict for _, verdict, _ in earlier] == ["unusable", "loaded", "loaded"]
+    assert late[1] == "ignored" and "gained a part" in late[2]

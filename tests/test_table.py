@@ -13,9 +13,9 @@ from tests.support import file_states, tuples
 SCHEMA = schema_of(key=TEXT, value=LONG)
 
 
-@pytest.fixture(params=[False, True], ids=["small", "large"])
+@pytest.fixture(params=["one", "balanced", "as_held"])
 def table(spark, tmp_path, request):
-    return Table(spark, str(tmp_path / "my [own] table"), SCHEMA, "key", large=request.param)
+    return Table(spark, str(tmp_path / "my [own] table"), SCHEMA, "key", layout=request.param)
 
 
 @pytest.fixture
@@ -73,3 +73,24 @@ def test_partition_values_may_hold_any_character(table, rows):
     values = {"0501": 1, "a/b=c%20": 2, "x*{y}": 3, "two words": 4}
     table.replace(rows(**values), list(values))
     assert dict(table.read().collect()) == values
+
+
+def test_expiry_removes_only_superseded_folders_that_this_object_wrote(spark, table, rows):
+    Table(spark, table.root, SCHEMA, "key").replace_all(rows(a=1))
+    Path(table.root, "data", "notes").mkdir()
+    table.replace_all(rows(a=2))
+    not_its_own = table.unused_folders()
+    table.replace_all(rows(a=3, b=4))
+    table.replace(rows(a=5), ["a"])
+    (removed,) = table.expire()
+    assert removed not in not_its_own and table.unused_folders() == not_its_own
+    assert len(not_its_own) == 2 and table.expire() == []
+    assert tuples(table.read()) == [("a", 5), ("b", 4)]
+
+
+def test_several_tasks_write_a_large_partition_of_a_balanced_table(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    table = Table(session, str(tmp_path), SCHEMA, "key", layout="balanced")
+    table.replace_all(session.range(0, 50_000, numPartitions=4).selectExpr("'a' key", "id value"))
+    assert len(table.read().inputFiles()) > 1 and table.read().count() == 50_000
