@@ -48,11 +48,13 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _DIGITS = re.compile("[0-9]+")
+# Python refuses to read a number of thousands of digits.
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
 # A container's text counts this much for the one around it, so that the tightest fit wins.
 _INHERITANCE = 0.7
-_ARTICLE_BONUS = 2.0
+_ARTICLE_TAG_BONUS, _ARTICLE_WORD_BONUS = 3.0, 2.0
 _INSIDE_FURNITURE = 0.3
 _MENU_LINKS, _MENU_LINK_SHARE = 3, 0.8
 
@@ -70,15 +72,16 @@ class Element:
     path_id: int = 0
     is_furniture: bool = False
     is_sealed: bool = False
-    is_article: bool = False
     is_muted: bool = False
     may_win: bool = True
     weight: float = 1.0
+    bonus: float = 1.0
     first: int = 0
     end: int = 0
     first_inner: int = 1
     end_inner: int = 0
     prose: float = 0.0
+    prose_by_step: dict[str, float] = field(default_factory=dict)
     chars: int = 0
     link_chars: int = 0
     links: int = 0
@@ -95,7 +98,22 @@ class Element:
     @property
     def score(self) -> float:
         """The characters outside links and furniture, weighted by how close they lie."""
-        return self.prose * self.weight * (_ARTICLE_BONUS if self.is_article else 1)
+        return self.prose * self.weight * self.bonus
+
+    def finish(self) -> None:
+        """Settle the score, and pass the text on to the parent unless it turns out to be a menu.
+
+        Of its children only the largest set of alike ones counts, such as an article's sections. A
+        wrapper of unlike columns therefore never beats the best of them.
+        """
+        self.prose += _INHERITANCE * max(self.prose_by_step.values(), default=0)
+        if self.links >= _MENU_LINKS and self.link_chars > _MENU_LINK_SHARE * self.chars:
+            self.is_furniture, self.may_win = True, False
+        if (parent := self.parent) and not self.is_furniture:
+            parent.prose_by_step[self.step] = parent.prose_by_step.get(self.step, 0) + self.prose
+            parent.chars += self.chars
+            parent.link_chars += self.link_chars
+            parent.links += self.links
 
 
 def _element(tag: str, markup: str, parent: Element) -> Element:
@@ -113,8 +131,9 @@ def _element(tag: str, markup: str, parent: Element) -> Element:
         classes = _DIGITS.sub("#", attributes.get("class") or attributes.get("id", "")).split()
         element.step = ".".join([tag, *sorted(set(classes))])
         element.path_id = xxhash.xxh64_intdigest(element.step.encode(), parent.path_id) >> 1
-        element.is_article = not _ARTICLE_WORDS.isdisjoint({tag, *words})
-        is_open = parent.may_win or element.is_article
+        if is_article := not _ARTICLE_WORDS.isdisjoint({tag, *words}):
+            element.bonus = _ARTICLE_TAG_BONUS if tag == "article" else _ARTICLE_WORD_BONUS
+        is_open = parent.may_win or is_article
         element.may_win = is_open and not (element.is_furniture or element.is_sealed)
         element.weight = parent.weight * (_INSIDE_FURNITURE if element.is_furniture else 1)
     return element
@@ -208,20 +227,14 @@ class _Reader:
         if element is self.container:
             self.end_block()
             element.end, element.end_inner = self.counts()
-            is_mostly_links = element.link_chars > _MENU_LINK_SHARE * element.chars
-            if is_mostly_links and element.links >= _MENU_LINKS:
-                element.is_furniture, element.may_win = True, False
-            self.container = parent = element.parent
-            if parent and not element.is_furniture:
-                parent.prose += _INHERITANCE * element.prose
-                parent.chars += element.chars
-                parent.link_chars += element.link_chars
-                parent.links += element.links
+            element.finish()
+            self.container = element.parent
         return element
 
 
 def read_outline(html: str) -> Outline:
     """The outline of any string, however broken or cut short its markup is."""
+    html = _ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html)
     reader, position = _Reader(), 0
     for markup in _MARKUP.finditer(html):
         reader.text(html[position : markup.start()])

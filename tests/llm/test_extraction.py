@@ -42,11 +42,15 @@ def on_its_own(page):
         ("<article>a<form>x</form><aside>y</aside><p hidden>z<p>b</article>", "a b"),
         ('<article>a</article><div id="comments"><article>a long comment</article></div>', "a"),
         ('<form><div class="has-sidebar"><main>a</main><div class="sideBar">side</form>', "a"),
+        ('<div class="a">the story</div><div class="b">a column</div><div>another', "the story"),
+        ('<article><h1>Title</h1><div class="content">the story</div>', "Title the story"),
+        (f"&#{'9' * 5000}; &am", "\N{REPLACEMENT CHARACTER} &am"),
         ("<div><section>one</section><section>two</section></div>", "one two"),
         ('<pre>x = 1 <span class="comment"># one</span></pre>', "x = 1 # one"),
         ('<article>See:<p><a href="/x">the source</a></p></article>', "See: the source"),
         ('<nav>menu</nav><div class="cookie-notice"><div>accept</div></div>', ""),
     ],
+    ids=lambda value: value[:20],
 )
 def test_hand_worked_pages(page, text):
     assert on_its_own(page) == text

@@ -1,0 +1,16 @@
+"""The operators that shuffle give the same results when executors lose what they hold."""
+
+import pytest
+
+from rxtrends.llm import queries
+from tests.test_executor_loss import losing_the_executor
+
+
+@pytest.mark.filterwarnings("error::pytest.PytestUnhandledThreadExceptionWarning")
+@pytest.mark.parametrize(
+    "query", [queries.simhash_components, queries.language_predictions, queries.main_texts]
+)
+def test_result_is_unchanged(spark, sample_dir, query):
+    undisturbed = sorted(query(spark, sample_dir).collect())
+    with losing_the_executor(spark):
+        assert sorted(query(spark, sample_dir).collect()) == undisturbed
