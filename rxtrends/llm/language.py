@@ -115,28 +115,6 @@ class LanguageIdentifier:
     penalty: int
     text_profile_size: int
 
-    @classmethod
-    def train(
-        cls,
-        labelled: DataFrame,
-        profile_size: int = LANGUAGE_PROFILE_SIZE,
-        text_profile_size: int = TEXT_PROFILE_SIZE,
-    ) -> "LanguageIdentifier":
-        """Learn the :func:`language_profiles` of ``labelled(text, lang)``."""
-        entries = language_profiles(labelled, profile_size).toArrow().sort_by("ngram")
-        languages = sorted(entries["lang"].unique().to_pylist())
-        numbers = pc.index_in(entries["lang"], pa.array(languages, entries["lang"].type))
-        ngrams, n_entries = np.unique(entries["ngram"].to_numpy(), return_counts=True)
-        return cls(
-            languages,
-            ngrams,
-            bounds_of(n_entries),
-            numbers.to_numpy(),
-            entries["rank"].to_numpy(),
-            max(profile_size, text_profile_size),
-            text_profile_size,
-        )
-
     def identify(self, documents: DataFrame) -> DataFrame:
         """Every row of ``documents`` with ``lang_pred`` and ``score`` added, or replaced.
 
@@ -171,3 +149,23 @@ class LanguageIdentifier:
 
     def _predictions(self, texts: pa.Array) -> pa.Array:
         return pa.array([self._prediction(letters) for letters in _letters(texts)])
+
+
+def train_language_identifier(
+    labelled: DataFrame,
+    profile_size: int = LANGUAGE_PROFILE_SIZE,
+    text_profile_size: int = TEXT_PROFILE_SIZE,
+) -> LanguageIdentifier:
+    """Learn the :func:`language_profiles` of ``labelled(text, lang)``."""
+    entries = language_profiles(labelled, profile_size).toArrow().sort_by("ngram")
+    languages = sorted(entries["lang"].unique().to_pylist())
+    ngrams, n_entries = np.unique(entries["ngram"].to_numpy(), return_counts=True)
+    return LanguageIdentifier(
+        languages,
+        ngrams,
+        bounds_of(n_entries),
+        pc.index_in(entries["lang"], pa.array(languages, entries["lang"].type)).to_numpy(),
+        entries["rank"].to_numpy(),
+        max(profile_size, text_profile_size),
+        text_profile_size,
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rxtrends.llm.decontamination import find_contamination
 from rxtrends.llm.extraction import extract_main_text
-from rxtrends.llm.language import LanguageIdentifier
+from rxtrends.llm.language import train_language_identifier
 from rxtrends.llm.packing import pack_documents
 from rxtrends.llm.pseudonyms import pseudonymise
 from rxtrends.llm.quality import train_quality_classifier
@@ -82,7 +82,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by profiles of all documents that are not held out."""
     documents = read_table(spark, data_dir, "documents")
-    identifier = LanguageIdentifier.train(documents.where(~is_held_out()))
+    identifier = train_language_identifier(documents.where(~is_held_out()))
     return identifier.identify(documents).select("doc_id", is_held_out(), "lang_pred", "score")
 
 

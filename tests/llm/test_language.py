@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from rxtrends.llm import language
-from rxtrends.llm.language import LanguageIdentifier, language_profiles
+from rxtrends.llm.language import language_profiles, train_language_identifier
 from rxtrends.llm.queries import language_predictions, read_table
 from tests.llm.corpus import documents_of, prose, with_clashing_columns
 
@@ -38,7 +38,7 @@ def test_profiles_and_predictions_match_brute_force(spark):
     )
 
     texts = [f"Ba {prose(rng, n, some)}" for some in SYLLABLES.values() for n in (1, 5, 30_000)]
-    identifier = LanguageIdentifier.train(labelled, 60, 25)
+    identifier = train_language_identifier(labelled, 60, 25)
     for row in identifier.identify(documents_of(spark, texts)).collect():
         own = plain_profile([row.text], 25)
         (nearest, lang), (runner_up, _), _ = sorted(
@@ -49,7 +49,7 @@ def test_profiles_and_predictions_match_brute_force(spark):
 
 
 def test_texts_without_letters_and_ties(spark):
-    identifier = LanguageIdentifier.train(labelled_of(spark, [("same", "zz"), ("same", "yy")]))
+    identifier = train_language_identifier(labelled_of(spark, [("same", "zz"), ("same", "yy")]))
     documents = documents_of(spark, [None, "", " 12, _ ²!", "same", "same", "ж"])
     found = identifier.identify(documents)
     assert found.columns == documents.columns
@@ -58,7 +58,7 @@ def test_texts_without_letters_and_ties(spark):
 
 
 def test_nothing_to_learn_from(spark):
-    identifier = LanguageIdentifier.train(labelled_of(spark, []))
+    identifier = train_language_identifier(labelled_of(spark, []))
     assert identifier.identify(documents_of(spark, ["words"])).first().lang_pred == "und"
 
 
