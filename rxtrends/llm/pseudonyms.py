@@ -65,24 +65,44 @@ def _luhn_sum(digits: Column) -> Column:
 
 
 def _read_card(value: Column) -> Column:
-    """All but the first digit, which names the network, and the check digit."""
+    """All but the first two digits, which name the network, and the check digit."""
     digits = _integers(value, "[0-9]")
-    return F.when(_luhn_sum(digits) % 10 == 0, _decimal(F.slice(digits, 2, F.size(digits) - 2)))
+    return F.when(_luhn_sum(digits) % 10 == 0, _decimal(F.slice(digits, 3, F.size(digits) - 3)))
 
 
 def _write_card(value: Column, digits: Column) -> Column:
-    body = F.array_prepend(digits, F.substring(value, 1, 1).cast("long"))
+    body = F.concat(F.slice(_integers(value, "[0-9]"), 1, 2), digits)
     check = F.pmod(-_luhn_sum(F.array_append(body, F.lit(0).cast("long"))), F.lit(10))
     return _refill(value, "[0-9]", F.array_append(body, check))
 
 
+def _iban_check(value: Column) -> Column:
+    """The check digits that an IBAN should have. Its letters count as 10 to 35."""
+    rotated = F.concat(F.substr(value, F.lit(5)), F.substring(value, 1, 2), F.lit("00"))
+    numbers = F.transform(_matches(rotated, "[A-Z0-9]"), lambda c: F.conv(c, 36, 10).cast("int"))
+    return 98 - F.aggregate(
+        numbers, F.lit(0), lambda rest, n: (rest * F.when(n < 10, 10).otherwise(100) + n) % 97
+    )
+
+
+def _read_iban(value: Column) -> Column:
+    """The digits after the check digits. Letters name the country and the bank, and stay."""
+    is_valid = F.substring(value, 3, 2).cast("int") == _iban_check(value)
+    return F.when(is_valid, _decimal(_integers(F.substr(value, F.lit(5)), "[0-9]")))
+
+
+def _write_iban(value: Column, digits: Column) -> Column:
+    country, account = F.substring(value, 1, 2), _refill(F.substr(value, F.lit(5)), "[0-9]", digits)
+    check = _iban_check(F.concat(country, F.lit("00"), account))
+    return F.format_string("%s%02d%s", country, check, account)
+
+
 # The digits of a phone number, but for the first after a plus sign, which names the world zone.
 _PHONE_DIGIT = r"(?<!\+)[0-9]"
 
 
 def _read_phone(value: Column) -> Column:
-    digits = _integers(value, _PHONE_DIGIT)
-    return F.when(F.size(digits).between(8, 14), _decimal(digits))
+    return _decimal(_integers(value, _PHONE_DIGIT))
 
 
 def _write_phone(value: Column, digits: Column) -> Column:
@@ -211,17 +231,24 @@ FORMATS = (
     character_format("access_key", "A[KS]IA", "[A-Z0-9]{16}", "(?![A-Za-z0-9])", _ALPHANUMERIC),
     Format(
         "card",
-        r"[2-6][0-9]{3}(?:[0-9]{9,15}|(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{5})" + _NUMBER_END,
+        "(?:2[2-7]|[3-6][0-9])[0-9]{2}"
+        "(?:[0-9]{9,15}|(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{5})" + _NUMBER_END,
         _read_card,
         _write_card,
     ),
+    Format(
+        "iban",
+        "[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)" + _NUMBER_END,
+        _read_iban,
+        _write_iban,
+    ),
     Format("ssn", "[0-9]{3}-[0-9]{2}-[0-9]{4}" + _NUMBER_END, _read_ssn, _write_ssn),
     Format("ipv4", r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}" + _NUMBER_END, _read_ipv4, _write_ipv4),
     *(date_format(pattern, notation) for pattern, notation in _DATE_NOTATIONS.items()),
     Format(
         "phone",
         r"(?:(?:\+1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}"
-        r"|\+[1-9][0-9]{8,14}|\+[1-9][0-9]{0,2}(?:[ -][0-9]{1,8}){2,5})" + _NUMBER_END,
+        r"|\+[1-9](?:[ -]?[0-9]){8,14})" + _NUMBER_END,
         _read_phone,
         _write_phone,
     ),
