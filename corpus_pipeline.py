@@ -13,7 +13,7 @@ from rxtrends.llm.pseudonyms import pseudonymised
 from rxtrends.llm.quality import train_quality_classifier
 from rxtrends.llm.simhash import drop_near_duplicates
 from rxtrends.session import scratch_folder
-from rxtrends.sources.files import literal_path
+from rxtrends.sources.files import FileSystem, literal_path
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,11 +59,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``, and return the packed pieces.
 
     Each result is written as Parquet to the session's shared folder and read back, so that a lost
-    executor costs only part of the stage at hand.
+    executor costs only part of the stage at hand. It is removed once the next one is complete.
     """
     docs = queries.read_table(spark, sf_dir, "documents")
     folder = scratch_folder(spark, "corpus")
+    files, superseded = FileSystem(spark, folder), []
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(literal_path(f"{folder}/{name}"))
+        path = f"{folder}/{files.new_name(f'{name}-')}"
+        stage(spark, docs, sf_dir).write.parquet(path)
+        files.remove_own(superseded)
+        docs, superseded = spark.read.parquet(literal_path(path)), [path]
     return docs
