@@ -10,11 +10,12 @@ Edges are ``(node, parent)`` rows that point from the larger id to the smaller.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxtrends.session import broadcast_if_small, checkpointed
+from rxtrends.session import checkpointed
 
 
 def _lowest_parents(edges: DataFrame) -> DataFrame:
-    return broadcast_if_small(edges.groupBy("node").agg(F.min("parent").alias("lowest")))
+    """Stored before it is joined, which lets Spark split the edges of a hub over tasks."""
+    return checkpointed(edges.groupBy("node").agg(F.min("parent").alias("lowest")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 Spark's ``percentile`` gathers all of a group's values in one place. Here a histogram first finds
 the narrow bucket in which each wanted rank lies, and only that bucket's values are then ordered.
+If such a bucket is crowded, a finer histogram narrows it down first.
 
 Throughout, a row stands for ``held`` values, and ``below`` counts the group's smaller ones.
 """
@@ -13,16 +14,17 @@ from pyspark.sql import functions as F
 
 from rxtrends.session import broadcast_if_small
 
-# A bucket spans about 0.3% of its values' magnitude.
-BUCKETS_PER_DOUBLING = 256
+# Buckets per doubling. The first span 0.3% of their values, and the last a few thousand doubles.
+RESOLUTIONS = (2**8, 2**24, 2**40)
+MAX_BUCKET_SIZE = 1_000_000
 
 # Beyond the binary exponent of the smallest double, so that every shifted logarithm is positive.
 _EXPONENT_SHIFT = 1100
 
 
-def _bucket(value: Column) -> Column:
+def _bucket(value: Column, resolution: int) -> Column:
     """A whole number that never falls as ``value`` rises. Zero has a bucket of its own."""
-    magnitude = F.floor((F.log2(F.abs(value)) + _EXPONENT_SHIFT) * BUCKETS_PER_DOUBLING)
+    magnitude = F.floor((F.log2(F.abs(value)) + _EXPONENT_SHIFT) * resolution)
     return F.when(value > 0, magnitude).when(value < 0, -magnitude).otherwise(0)
 
 
@@ -34,7 +36,7 @@ def _wanted_buckets(values: DataFrame, keys: Sequence[str], percents: Sequence[i
     """For each group and percentile, the buckets that hold the ranks on either side of it."""
     group = Window.partitionBy(*keys)
     return (
-        values.groupBy(*keys, "bucket")
+        values.groupBy(*keys, _bucket(F.col("value"), RESOLUTIONS[0]).alias("bucket"))
         .agg(F.sum("held").alias("held"))
         .withColumn("count", F.sum("held").over(group))
         .withColumn("below", F.sum("held").over(group.orderBy("bucket")) - F.col("held"))
@@ -42,7 +44,25 @@ def _wanted_buckets(values: DataFrame, keys: Sequence[str], percents: Sequence[i
         .withColumn("lower_rank", F.expr("((count - 1) * percentile) div 100"))
         .withColumn("upper_rank", F.expr("((count - 1) * percentile + 99) div 100"))
         .where(_holds("lower_rank") | _holds("upper_rank"))
-        .drop("held")
+    )
+
+
+def _narrowed(
+    values: DataFrame, buckets: DataFrame, keys: Sequence[str], resolution: int, part: Column
+) -> DataFrame:
+    """The ``buckets`` of a ``resolution``, cut down to each ``part`` that holds a wanted rank."""
+    wanted = buckets.drop("held")
+    in_bucket = Window.partitionBy(*keys, "percentile", "bucket").orderBy("part")
+    return (
+        values.withColumn("bucket", _bucket(F.col("value"), resolution))
+        .join(wanted, [*keys, "bucket"])
+        .groupBy(*wanted.columns, part.alias("part"))
+        .agg(F.sum("held").alias("held"))
+        .repartition(*keys, "percentile")
+        .withColumn("below", F.col("below") + F.sum("held").over(in_bucket) - F.col("held"))
+        .where(_holds("lower_rank") | _holds("upper_rank"))
+        .drop("bucket")
+        .withColumnRenamed("part", "bucket")
     )
 
 
@@ -52,6 +72,7 @@ def exact_percentiles(
     value: Column,
     percents: Sequence[int],
     weight: Column | int = 1,
+    max_bucket_size: int = MAX_BUCKET_SIZE,
 ) -> DataFrame:
     """``(*keys, percentile, count, value)`` for each group and each of ``percents``.
 
@@ -59,20 +80,18 @@ def exact_percentiles(
     row stands for ``weight`` equal values. Keys must not be null and values must be finite.
     ``rows`` is read twice, so it should be checkpointed if it is costly.
     """
-    values = rows.select(
-        *keys, value.alias("value"), _bucket(value).alias("bucket"), F.lit(weight).alias("held")
-    )
+    values = rows.select(*keys, value.alias("value"), F.lit(weight).alias("held"))
     buckets = broadcast_if_small(_wanted_buckets(values, keys, percents))
-    in_bucket = Window.partitionBy(*keys, "percentile", "bucket").orderBy("value")
-    lower = F.max(F.when(_holds("lower_rank"), F.col("value")))
-    upper = F.max(F.when(_holds("upper_rank"), F.col("value")))
+    resolution, *finer = RESOLUTIONS
+    while finer and not buckets.where(F.col("held") > max_bucket_size).isEmpty():
+        part = _bucket(F.col("value"), finer[0])
+        buckets = broadcast_if_small(_narrowed(values, buckets, keys, resolution, part))
+        resolution = finer.pop(0)
+    lower = F.max(F.when(_holds("lower_rank"), F.col("bucket")))
+    upper = F.max(F.when(_holds("upper_rank"), F.col("bucket")))
     fraction = (F.col("count") - 1) * F.col("percentile") % 100 / 100
     return (
-        values.join(buckets, [*keys, "bucket"])
-        .groupBy(*buckets.columns, "value")
-        .agg(F.sum("held").alias("held"))
-        .repartition(*keys, "percentile")
-        .withColumn("below", F.col("below") + F.sum("held").over(in_bucket) - F.col("held"))
+        _narrowed(values, buckets, keys, resolution, F.col("value"))
         .groupBy(*keys, "percentile", "count")
         .agg((lower + (upper - lower) * fraction).alias("value"))
     )
