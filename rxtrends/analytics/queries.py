@@ -7,6 +7,7 @@ from rxtrends.analytics import (
     areas,
     catalogue,
     doses,
+    infections,
     practices,
     seasons,
     spending,
@@ -137,6 +138,13 @@ def current_boundary_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return areas.area_series(areas.in_current_areas(Dataset(spark, data_dir).rows()))
 
 
+def strep_a_items_per_case(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each area's Strep A items per 1,000 residents, and whether they outran its infections."""
+    data = Dataset(spark, data_dir)
+    cases, residents = data.table("strep_a_cases"), data.table("area_population")
+    return infections.items_per_case(data.rows(), cases, residents)
+
+
 def practice_seasonal_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every practice's month-by-year matrix of antibacterial items."""
     return practices.antibacterial_matrices(Dataset(spark, data_dir).rows())
@@ -189,7 +197,12 @@ def presentation_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_chemical_uptake(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of open practices that have taken up each new chemical, month by month."""
-    return uptake.chemical_uptake(Dataset(spark, data_dir).rows())
+    return uptake.drug_uptake(Dataset(spark, data_dir).rows(), "chemical")
+
+
+def new_presentation_uptake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of open practices that have taken up each new drug code, month by month."""
+    return uptake.drug_uptake(Dataset(spark, data_dir).rows(), "presentation")
 
 
 def approx_rolling_practice_reach(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,6 @@
-"""How new chemicals spread from practice to practice."""
+"""How new drugs spread from practice to practice."""
+
+from typing import Literal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,23 +12,26 @@ from rxtrends.functions.text import ascii_upper
 from rxtrends.operators.totals import coded
 from rxtrends.session import broadcast_if_small, checkpointed
 
+Level = Literal["chemical", "presentation"]
+
 
-def _first_uses(rows: DataFrame) -> DataFrame:
-    """When each practice ``adopted`` each chemical, and its own ``first`` and ``last`` month.
+def _first_uses(rows: DataFrame, level: Level) -> DataFrame:
+    """When each practice ``adopted`` each drug, and its own ``first`` and ``last`` month.
 
-    All three are month indices, and ``reports`` counts the months in which it used the chemical.
-    Codes are trimmed and put in capitals. Those that are still not valid have no chemical.
+    All three are month indices, and ``reports`` counts the months in which it used the drug.
+    Codes are trimmed and put in capitals. Those that are still not valid name no drug.
     """
     practice = Window.partitionBy("practice_code")
     code = ascii_upper(F.trim("bnf_code"))
+    drug = chemical_of(code) if level == "chemical" else code
     return (
         coded(rows)
         .where(F.col("items") > 0)
-        .groupBy("practice_code", F.when(is_valid_code(code), chemical_of(code)).alias("chemical"))
+        .groupBy("practice_code", F.when(is_valid_code(code), drug).alias("drug"))
         .agg(F.collect_set(month_index()).alias("months"))
         .select(
             "practice_code",
-            "chemical",
+            "drug",
             F.size("months").alias("reports"),
             F.array_min("months").alias("adopted"),
             F.min(F.array_min("months")).over(practice).alias("first"),
@@ -47,7 +52,7 @@ def _open_practices(uses: DataFrame) -> DataFrame:
 
 
 def _launches(uses: DataFrame, months: DataFrame, unseen_months: int, chance: float) -> DataFrame:
-    """``(chemical, launch)`` of the chemicals whose earlier absence is no accident.
+    """``(drug, launch)`` of the drugs whose earlier absence is no accident.
 
     A drug that was always there has its reports spread over the months in proportion to the open
     practices. That gives the chance that all of them fall in or after a given month.
@@ -60,34 +65,37 @@ def _launches(uses: DataFrame, months: DataFrame, unseen_months: int, chance: fl
         (from_then_on / F.sum("open_practices").over(calendar)).alias("later_share"),
     )
     return (
-        uses.groupBy("chemical")
+        uses.groupBy("drug")
         .agg(F.min("adopted").alias("launch"), F.sum("reports").alias("reports"))
         .join(months, "launch")
         .where(F.col("months_before") >= unseen_months)
         .where(F.pow("later_share", "reports") < chance)
-        .select("chemical", "launch")
+        .select("drug", "launch")
     )
 
 
-def chemical_uptake(rows: DataFrame, unseen_months: int = 12, chance: float = 1e-6) -> DataFrame:
-    """The adoption curve of each chemical that was launched after the first ``unseen_months``.
+def drug_uptake(
+    rows: DataFrame, level: Level = "chemical", unseen_months: int = 12, chance: float = 1e-6
+) -> DataFrame:
+    """The adoption curve of each drug that was launched after the first ``unseen_months``.
 
-    A chemical counts as launched if a drug as common as it is would have gone unseen for so long
-    with less than the given ``chance``. That tells new drugs from merely rare ones.
+    A drug is a chemical or a presentation, and the first column is named after that ``level``. It
+    counts as launched if one as common as it is would have gone unseen for so long with less than
+    the given ``chance``. That tells new drugs from merely rare ones.
 
     There is a row for each month in which practices prescribed it for the first time. ``adopters``
     are the open practices that have done so by then. They are a running sum of arrivals and
-    closures, so no practice is ever paired with the chemicals or months that it lacks.
+    closures, so no practice is ever paired with the drugs or months that it lacks.
     """
-    uses = checkpointed(_first_uses(rows))
+    uses = checkpointed(_first_uses(rows, level))
     months = checkpointed(_open_practices(uses))
     events = F.posexplode(F.array("adopted", F.col("last") + 1)).alias("is_closure", "index")
-    so_far = Window.partitionBy("chemical").orderBy("index")
+    so_far = Window.partitionBy("drug").orderBy("index")
     new, closed = F.col("new_adopters"), F.col("closed")
     return (
-        uses.join(broadcast_if_small(_launches(uses, months, unseen_months, chance)), "chemical")
-        .select("chemical", "launch", events)
-        .groupBy("chemical", "launch", "index")
+        uses.join(broadcast_if_small(_launches(uses, months, unseen_months, chance)), "drug")
+        .select("drug", "launch", events)
+        .groupBy("drug", "launch", "index")
         .agg(
             F.count_if(F.col("is_closure") == 0).alias("new_adopters"),
             F.sum("is_closure").alias("closed"),
@@ -96,7 +104,7 @@ def chemical_uptake(rows: DataFrame, unseen_months: int = 12, chance: float = 1e
         .where(new > 0)
         .join(months, "index")
         .select(
-            "chemical",
+            F.col("drug").alias(level),
             month_at("index").alias("month"),
             (F.col("index") - F.col("launch")).alias("months_since_launch"),
             new,

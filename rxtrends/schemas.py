@@ -70,6 +70,8 @@ INPUT_TABLES = {
     "cohort_defs": schema_of(filename=TEXT, name=TEXT, url=TEXT, condition_sql=TEXT),
     "cohort_codes": schema_of(cohort=TEXT, code_prefix=TEXT, is_exclusion=FLAG),
     "form_labels": schema_of(label_id=LONG, bnf_description=TEXT, oral_liquid=FLAG, holdout=FLAG),
+    "area_population": schema_of(pco_code=TEXT, year=INT, residents=LONG),
+    "strep_a_cases": schema_of(pco_code=TEXT, month=DATE, cases=LONG),
 }
 
 EXTRACT_ROWS = schema_of(

@@ -241,6 +241,16 @@ def awkward_tables(seed=7):
             }
             for n, name in enumerate(NAMES * 2)
         ],
+        "area_population": [
+            {"pco_code": area, "year": year, "residents": draw.choice([None, 0, 900, 12_000])}
+            for area in ("Q01", "", "unheard of")
+            for year in years
+        ],
+        "strep_a_cases": [
+            {"pco_code": area, "month": when, "cases": draw.choice([None, 0, 3, 40])}
+            for area in ("Q01", "Q02", "unheard of")
+            for when in month_range(month("2015-01"), month("2023-12"))
+        ],
     }
 
 

@@ -91,11 +91,11 @@ def duck(data_dir):
     return connection
 
 
-def assert_matches_sql(frame, data_dir, statement):
+def assert_matches_sql(frame, data_dir, statement, has_rows=True):
     """The frame has the statement's columns, types and rows. Doubles may differ by rounding."""
     actual, expected = frame.toArrow(), duck(data_dir).sql(statement).to_arrow_table()
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
-    assert len(actual) == len(expected) > 0
+    assert len(actual) == len(expected) and bool(len(actual)) == has_rows
     ours, theirs = _sorted_columns(actual), _sorted_columns(expected)
     if ours != theirs:
         assert_rows_close(_as_rows(ours), _as_rows(theirs))

@@ -16,6 +16,7 @@ from rxtrends.analytics import (
     trends,
     uptake,
 )
+from rxtrends.analytics.infections import items_per_case
 from rxtrends.analytics.working_days import working_days
 from rxtrends.dataset import Dataset
 from rxtrends.functions.months import month_range, shift_month
@@ -23,6 +24,7 @@ from rxtrends.operators.cohorts import AMOXICILLIN
 from rxtrends.operators.queries import all_cohort_series
 from rxtrends.operators.rollup import monthly_rollup
 from rxtrends.quality.code_repair import repair_impact
+from rxtrends.schemas import INPUT_TABLES
 from rxtrends.session import local_frame
 from tests import brute_force
 from tests.support import (
@@ -99,6 +101,22 @@ def test_a_practice_that_never_moved_takes_its_rows_without_an_area_along(spark)
     assert tuples(placed, "pco_code", "items") == [("Q01", 1), ("Q01", 2), (None, 4)]
 
 
+def test_items_are_set_against_the_areas_own_usual_items_per_case(spark):
+    counts = {"2018-01": (20, 10), "2019-01": (999, None), "2022-12": (120, 20)}
+    rows = [raw_row(when, bnf_code="0501011P0AA", items=n) for when, (n, _) in counts.items()]
+    notified = [("Q01", month(when), cases) for when, (_, cases) in counts.items()]
+    result = items_per_case(
+        counted_frame(spark, [*rows, raw_row("2022-12", items=7)]),
+        local_frame(spark, notified, INPUT_TABLES["strep_a_cases"]),
+        local_frame(spark, [("Q01", 2022, 4000)], INPUT_TABLES["area_population"]),
+    )
+    assert [row[2:] for row in tuples(result)] == [
+        (20, 10, None, None, 1.0),
+        (999, None, None, None, None),
+        (120, 20, 30.0, 5.0, 3.0),
+    ]
+
+
 def test_area_history_follows_each_months_commonest_area(spark):
     named = {"2019-01": "AAB", "2019-02": "BA", "2019-03": "B", "2019-07": "A"}
     rows = [raw_row(when, pco_code=area) for when, own in named.items() for area in own]
@@ -120,7 +138,7 @@ def test_only_a_true_launch_has_an_uptake_curve(spark):
     # The padded and the shortened code are made up, like the rare drug.
     rows += [row for code in (f" {old}", old[:7]) for p in "AB" for row in used(code, p, "2016-01")]
     rows += used("0801010A0AAAAAA", "C", "2016-02", "2016-03")
-    assert tuples(uptake.chemical_uptake(counted_frame(spark, rows))) == [
+    assert tuples(uptake.drug_uptake(counted_frame(spark, rows))) == [
         (new[:9], month("2016-01"), 0, 1, 1, 3, 1 / 3),
         (new[:9], month("2016-03"), 2, 1, 2, 3, 2 / 3),
     ]

@@ -16,6 +16,8 @@ STATED = [
 
 
 @pytest.mark.parametrize(("package", "name"), STATED)
-def test_query_matches_its_statement(spark, data_dir, package, name):
+def test_query_matches_its_statement(spark, data_dir, awkward_dir, package, name):
     query = getattr(import_module(f"{package}.queries"), name)
-    assert_matches_sql(query(spark, data_dir), data_dir, expected_sql(package, name))
+    # Only the awkward tables have a chemical that is launched. The sample's are new codes or rare.
+    has_rows = name != "new_chemical_uptake" or data_dir == awkward_dir
+    assert_matches_sql(query(spark, data_dir), data_dir, expected_sql(package, name), has_rows)
