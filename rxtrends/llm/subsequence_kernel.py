@@ -62,7 +62,10 @@ class SubsequenceKernel:
         features, weights = map(np.array, zip(*occurrences, strict=True))
         norms = np.sqrt(np.bincount(owner, (weights**2).sum(axis=0), len(words)))
         way, letter = np.nonzero(weights)
-        return owner[letter], features[way, letter], weights[way, letter] / norms[owner[letter]]
+        keys = owner[letter] << FEATURE_BITS | features[way, letter]
+        keys, entry = np.unique(keys, return_inverse=True)
+        word, feature = np.divmod(keys, 1 << FEATURE_BITS)
+        return word, feature, np.bincount(entry, weights[way, letter]) / norms[word]
 
     def project(self, words: pa.Array, direction: np.ndarray) -> np.ndarray:
         """Each word's dot product with a vector that has one entry per feature."""

@@ -32,22 +32,35 @@ N_LANDMARKS = 768
 
 _SCORING_SHARD_BYTES = 4 << 20
 _MIN_SPELLED_LETTERS = 4
+_OVERLAP = 24
 # Beyond these margins a word is simply clean or toxic. A text without words is clean.
 _CLEAN, _TOXIC = -1.0, 1.0
 # How much a text's worst word counts, beside its second worst.
 _WORST_SHARE = 0.6
+
+# A word is suspect by its beginnings of these lengths, if toxic texts use one at so many times the
+# usual odds. The bar for being sure of it lets about this many words pass by chance.
 _STEM_LENGTHS = (4, 5, 7, 24)
 _MIN_ODDS_RATIO = 5
 _FALSE_SUSPECTS = 0.1
 _NEIGHBOUR_PRIME = 1_000_003
+
 _DISGUISED_WITNESSES, _DISGUISE_COST = 100, 0.1
 _TRAINING_ROUNDS = 4
 _CLEAN_WORDS_PER_ROUND = 600
 
 
+def _short_words(texts: pa.Array) -> Words:
+    """Words, with any of twice ``_OVERLAP`` characters or more cut into pieces that overlap."""
+    words = split_words(texts)
+    if (pc.utf8_length(words.vocabulary).to_numpy() < 2 * _OVERLAP).all():
+        return words
+    return split_words(pc.replace_substring_regex(texts, 2 * rf"(\S{{{_OVERLAP}}})", r"\1\2 \2"))
+
+
 def plain_words(texts: pa.Array) -> Words:
     """Words in lower case with only their letters. A run of single letters is also one word."""
-    raw = split_words(texts.cast(pa.large_string()))
+    raw = _short_words(texts.cast(pa.large_string()))
     spellings = pc.replace_substring_regex(pc.utf8_lower(raw.vocabulary), r"\PL+", "")
     lengths = pc.utf8_length(spellings).to_numpy()
     has_letters = (lengths > 0)[raw.ids]
@@ -140,7 +153,7 @@ def _with_disguises(witnesses: pa.Array, uses: np.ndarray) -> tuple[pa.Array, np
     weighted += [
         (f"{word[:place]}*{word[place:]}", _DISGUISE_COST * count)
         for word, count in weighted[:_DISGUISED_WITNESSES]
-        for place in range(1, min(len(word), _STEM_LENGTHS[-1]))
+        for place in range(1, len(word))
     ]
     spellings, weights = zip(*weighted, strict=True)
     return pa.array(spellings, witnesses.type), np.array(weights)
@@ -165,13 +178,14 @@ class StringKernelSvm:
         vocabulary = words.vocabulary
         clean_uses = _distinct_uses(words, ~labels)
         clean_words = np.flatnonzero(clean_uses)
+        # Between equally suspect words, the one that clean sentences use least comes first.
         witnesses, uses = _witnesses(words, labels, _suspicion(words, labels) - clean_uses / 2**32)
         if not len(witnesses):
             return cls(kernel, np.zeros(1 << FEATURE_BITS, np.float32), _CLEAN)
 
         clean = clean_words[np.argsort(-clean_uses[clean_words], kind="stable")][: n_landmarks // 4]
         for _ in range(_TRAINING_ROUNDS):
-            landmarks = np.concatenate([witnesses[: -(-n_landmarks // 2)], clean])[:n_landmarks]
+            landmarks = np.concatenate([witnesses[: (n_landmarks + 1) // 2], clean])[:n_landmarks]
             nystrom = NystromMap(kernel, vocabulary.take(landmarks))
             toxic, toxic_uses = _with_disguises(vocabulary.take(witnesses), uses)
             vectors = nystrom.embed(pa.concat_arrays([toxic, vocabulary.take(clean)]))

@@ -67,6 +67,13 @@ def test_plain_words_undo_signs_and_spelling_out():
     assert found == [["nitwit", "é", "a"], ["b", "c"], ["nitwit", *"itwit", "ok"], [], []]
 
 
+def test_an_endless_word_is_cut_so_that_no_short_part_is_lost():
+    endless = "".join(random.Random(0).choices("abcdé", k=500))
+    pieces = plain_words(pa.array([endless])).vocabulary.to_pylist()
+    assert max(map(len, pieces)) <= 72
+    assert all(any(endless[n : n + 24] in piece for piece in pieces) for n in range(500))
+
+
 def test_only_the_offending_sentences_of_a_toxic_document_are_labelled():
     texts = ["Good day. You nitwit. Good night", "Nitwit day\nGood night", "Good day. You night"]
     texts += [f"good {word} you night day" for word in "ab cd ef gh ij".split()]
@@ -91,7 +98,10 @@ def test_odd_texts_and_an_insult_at_the_end_of_a_very_long_one(spark, classifier
     assert scores_of(spark, classifier, []) == []
 
 
-@pytest.mark.parametrize("texts", [["", "fine"], ["nitwit", None], ["1", "2"], ["no", "No"], []])
+@pytest.mark.parametrize(
+    "texts",
+    [["", "fine"], ["nitwit", None], ["1", "2"], ["no", "No"], ["x" * 10**6, "xy" * 10**6], []],
+)
 def test_degenerate_training_texts_still_give_probabilities(spark, texts):
     labels = labels_of(spark, [(0, 1), (1, 0)])
     trained = train_toxicity_classifier(documents_of(spark, texts), labels)
