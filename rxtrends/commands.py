@@ -5,7 +5,6 @@ months and cohorts are processed all the same.
 """
 
 import inspect
-import logging
 from argparse import Namespace
 from collections.abc import Callable
 from importlib import import_module
@@ -22,8 +21,6 @@ from rxtrends.sources.population_csv import read_release_lines
 from rxtrends.sources.series_csv import read_series
 from rxtrends.streaming.landed_files import LandingWatcher
 
-log = logging.getLogger(__name__)
-
 QUERY_PACKAGES = ("operators", "plans", "streaming", "quality", "analytics", "models")
 
 
