@@ -52,7 +52,7 @@ def pseudonym_key(spark: SparkSession) -> str:
 def pack_for_training(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pieces with their ids and a checksum. The vocabulary's folder defaults to $TOKENIZER_DIR."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    vocabulary = Vocabulary.from_file(path, drops_white_space=True)
+    vocabulary = Vocabulary.from_file(path, by_word=True)
     pieces = pack_documents(documents, vocabulary, END_OF_DOCUMENT_ID)
     checksum = F.crc32("token_ids").alias("ids_crc32")
     return pieces.select(

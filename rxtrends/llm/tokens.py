@@ -1,8 +1,11 @@
 """Turning texts into token ids with a vocabulary file of the ``tokenizers`` library."""
 
+import string
 import struct
+import unicodedata
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import partial
 from pathlib import Path
 
 from tokenizers import Tokenizer
@@ -12,21 +15,50 @@ ID_BYTES = 4
 
 _MAX_CACHED_WORDS = 1_000_000
 _MAX_CACHED_WORD_BYTES = 32
+_SIGNS = string.punctuation.encode()
+_NO_LETTER = " "
 
 
 def id_bytes(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-class _WordCache(dict):
-    """The ids of the short words that were met first, among which the frequent ones soon are."""
+def _encode(tokenizer: Tokenizer, text: bytes) -> bytes:
+    return id_bytes(tokenizer.encode(text.decode(), add_special_tokens=False).ids)
 
-    def __init__(self, encode: Callable[[bytes], bytes]):
+
+class _Spellings(dict):
+    """A table for ``str.translate``: what the tokenizer makes of each letter before its model."""
+
+    def __init__(self, tokenizer: Tokenizer):
         super().__init__()
-        self._encode = encode
+        self._tokenizer = tokenizer
+
+    def __missing__(self, code: int) -> str:
+        normal = self._tokenizer.normalizer.normalize_str(f"a{chr(code)}a")
+        words = self._tokenizer.pre_tokenizer.pre_tokenize_str(normal)
+        self[code] = words[0][0][1:-1] if chr(code).isalpha() and len(words) == 1 else _NO_LETTER
+        return self[code]
+
+
+class _WordIds(dict):
+    """The ids of words. It keeps the short ones met first, among which the frequent soon are."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self._tokenizer, self._spellings = tokenizer, _Spellings(tokenizer)
+        self._apply_model = tokenizer.model.tokenize
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self._encode(word)
+        stem = word.rstrip(_SIGNS)
+        letters = stem.decode()
+        spelled = letters.translate(self._spellings)
+        if not stem or _NO_LETTER in spelled or not unicodedata.is_normalized("NFC", letters):
+            ids = _encode(self._tokenizer, word)
+        elif stem != word:
+            ids = self[stem] + self[word[len(stem) :]]
+        else:
+            ids = id_bytes([token.id for token in self._apply_model(spelled)])
         if len(self) < _MAX_CACHED_WORDS and len(word) <= _MAX_CACHED_WORD_BYTES:
             self[word] = ids
         return ids
@@ -36,27 +68,24 @@ class _WordCache(dict):
 class Vocabulary:
     """A tokenizer's definition. It travels with the job, so executors need not see its file.
 
-    Set ``drops_white_space`` only if the tokenizer splits at white space and makes no token of it.
-    A task then tokenizes each distinct word once, which gives the same ids several times faster.
+    Set ``by_word`` only for a tokenizer that drops white space, normalises letter by letter, and
+    gives each run of letters to its model alone. A task then tokenizes each distinct word once, and
+    plain ones by the model directly, which gives the same ids many times faster.
     """
 
     definition: str = field(repr=False)
-    drops_white_space: bool = False
+    by_word: bool = False
 
     @classmethod
-    def from_file(cls, path: str | Path, drops_white_space: bool = False) -> "Vocabulary":
-        return cls(Path(path).read_text("utf-8"), drops_white_space)
+    def from_file(cls, path: str | Path, by_word: bool = False) -> "Vocabulary":
+        return cls(Path(path).read_text("utf-8"), by_word)
 
     def encoder(self) -> Callable[[bytes], bytes]:
         """A function from a UTF-8 text to its ids, with no special tokens added."""
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-
-        def encode(text: bytes) -> bytes:
-            return id_bytes(tokenizer.encode(text.decode(), add_special_tokens=False).ids)
-
-        if not self.drops_white_space:
-            return encode
-        cache = _WordCache(encode)
-        return lambda text: b"".join(map(cache.__getitem__, text.split()))
+        if not self.by_word:
+            return partial(_encode, tokenizer)
+        word_ids = _WordIds(tokenizer)
+        return lambda text: b"".join(map(word_ids.__getitem__, text.split()))

@@ -15,8 +15,8 @@ from rxtrends.llm.tokens import Vocabulary, id_bytes
 from tests.llm.corpus import documents_of, physical_plan, prose
 
 
-def vocabulary_of(name, drops_white_space=False):
-    return Vocabulary.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name), drops_white_space)
+def vocabulary_of(name, by_word=False):
+    return Vocabulary.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name), by_word)
 
 
 def whole_text_encoder(vocabulary):
@@ -73,9 +73,13 @@ def test_every_id_lies_in_exactly_one_window(lengths, max_padding, max_open):
 
 
 def test_tokenizing_word_by_word_gives_the_ids_of_the_whole_text():
-    vocabulary = vocabulary_of(TOKENIZER_FILE, drops_white_space=True)
+    vocabulary = vocabulary_of(TOKENIZER_FILE, by_word=True)
     by_word, whole = vocabulary.encoder(), whole_text_encoder(vocabulary)
-    tricky = [*" \t\n\x0b\x0c\r\x1c\x85\xa0́　eΣİ'12!", "'s", "<|endoftext|>", "word"]
+    tricky = [*" \t\n\x0b\x0c\r\x1c\x85\xa0\u0301\u3000\u1100\u1161\u212beΣİé'12!.", "'s", "word"]
+    tricky.append("<|endoftext|>")
+    letters = (chr(code) for code in range(0x3400) if chr(code).isalpha())
+    every_letter = " ".join(f"{letter}x{letter}," for letter in letters)
+    assert by_word(every_letter.encode()) == id_bytes(whole(every_letter))
 
     @settings(deadline=None, max_examples=400)
     @given(st.lists(st.sampled_from(tricky) | st.text(max_size=3)).map("".join))
