@@ -55,14 +55,16 @@ def delivery_of(file_path: str) -> Column:
     return F.regexp_replace(file_path, rf"(/{_EXTRACT_NAME})/[^/]*\z", "$1")
 
 
-def list_landing(spark: SparkSession, landing: str) -> DataFrame:
-    """``(path, files, size, modified)`` of every file or extract folder under ``landing``.
-
-    No file is opened, and files without a byte do not count.
-    """
+def _landed_files(spark: SparkSession, landing: str) -> DataFrame:
+    """Each ``file`` with the ``path`` of its delivery. None is opened; empty ones are skipped."""
     listing = spark.read.load(literal_path(landing), "binaryFile", recursiveFileLookup=True)
-    files = listing.withColumnRenamed("path", "file")
-    return files.groupBy(delivery_of("file").alias("path")).agg(
+    return listing.withColumns({"file": F.col("path"), "path": delivery_of("path")})
+
+
+def list_landing(spark: SparkSession, landing: str) -> DataFrame:
+    """``(path, files, size, modified)`` of every file or extract folder under ``landing``."""
+    deliveries = _landed_files(spark, landing).groupBy("path")
+    return deliveries.agg(
         F.sort_array(F.collect_list("file")).alias("files"),
         F.sum("length").alias("size"),
         F.unix_millis(F.max("modificationTime")).alias("modified"),
@@ -80,8 +82,14 @@ def find_deliveries(
 ) -> list[Delivery]:
     """The extracts under ``landing``, of some ``months`` or of all, in the order of their paths."""
     names = _EXTRACT_NAME if months is None else "|".join(f"EPD_{m:%Y%m}" for m in months)
-    wanted = list_landing(spark, landing).where(F.col("path").rlike(rf"/(?:{names})\z"))
-    return as_deliveries(sorted(wanted.collect()))
+    wanted = _landed_files(spark, landing).where(F.col("path").rlike(rf"/(?:{names})\z"))
+    sizes_in = defaultdict(dict)
+    for path, file, size in sorted(wanted.select("path", "file", "length").collect()):
+        sizes_in[path][file] = size
+    return [
+        Delivery(path, month_of(path), tuple(sizes), sum(sizes.values()))
+        for path, sizes in sizes_in.items()
+    ]
 
 
 def inspect_headers(spark: SparkSession, deliveries: Sequence[Delivery]) -> list[Extract]:
