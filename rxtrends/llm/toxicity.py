@@ -9,6 +9,7 @@ signs inside a word (``id.iot``) and spelling it out (``i d i o t``) are undone
 The model has a fixed size. Scoring is one pass with no shuffle, once per distinct word of a shard.
 """
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -46,7 +47,8 @@ _FALSE_SUSPECTS = 0.1
 _NEIGHBOUR_PRIME = 1_000_003
 
 _DISGUISED_WITNESSES, _DISGUISE_COST = 100, 0.1
-_TRAINING_ROUNDS = 4
+# Training goes on until no clean word that it has not used scores above this margin.
+_SETTLED, _MAX_ROUNDS = -0.5, 12
 _CLEAN_WORDS_PER_ROUND = 600
 
 
@@ -184,7 +186,7 @@ class StringKernelSvm:
             return cls(kernel, np.zeros(1 << FEATURE_BITS, np.float32), _CLEAN)
 
         clean = clean_words[np.argsort(-clean_uses[clean_words], kind="stable")][: n_landmarks // 4]
-        for _ in range(_TRAINING_ROUNDS):
+        for _ in range(_MAX_ROUNDS):
             landmarks = np.concatenate([witnesses[: (n_landmarks + 1) // 2], clean])[:n_landmarks]
             nystrom = NystromMap(kernel, vocabulary.take(landmarks))
             toxic, toxic_uses = _with_disguises(vocabulary.take(witnesses), uses)
@@ -197,10 +199,13 @@ class StringKernelSvm:
             )
             model = cls(kernel, nystrom.direction(weights), bias)
             scores = model.word_margins(vocabulary)
+            if not (scores[np.setdiff1d(clean_words, clean, assume_unique=True)] > _SETTLED).any():
+                return model
             witnesses, uses = _witnesses(words, labels, scores)
             hardest = np.argsort(-scores[clean_words], kind="stable")[:_CLEAN_WORDS_PER_ROUND]
             clean = np.union1d(clean, clean_words[hardest])
             clean = clean[np.argsort(-scores[clean], kind="stable")]
+        logging.getLogger(__name__).warning("Training has not settled after %d rounds", _MAX_ROUNDS)
         return model
 
     def word_margins(self, vocabulary: pa.Array) -> np.ndarray:
