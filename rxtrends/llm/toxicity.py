@@ -48,8 +48,10 @@ _NEIGHBOUR_PRIME = 1_000_003
 
 _DISGUISED_WITNESSES, _DISGUISE_COST = 100, 0.1
 # Training goes on until no clean word that it has not used scores above this margin.
-_SETTLED, _MAX_ROUNDS = -0.5, 12
+_SETTLED, _MAX_ROUNDS = -0.5, 9
 _CLEAN_WORDS_PER_ROUND = 600
+# Words that both classes use make the last digits of a fit slow to come, and they hardly matter.
+_TOLERANCE, _MAX_SWEEPS = 0.1, 600
 
 
 def _short_words(texts: pa.Array) -> Words:
@@ -196,6 +198,8 @@ class StringKernelSvm:
                 np.arange(len(vectors)) < len(toxic),
                 vectors.shape[1],
                 cost * np.concatenate([toxic_uses, clean_uses[clean]]),
+                _TOLERANCE,
+                _MAX_SWEEPS,
             )
             model = cls(kernel, nystrom.direction(weights), bias)
             scores = model.word_margins(vocabulary)
