@@ -9,6 +9,8 @@ import numpy as np
 # The columns of a training example, or ``slice(None)`` for all of them, and its values there.
 Example = tuple[np.ndarray | slice, np.ndarray]
 
+_NEGLIGIBLE_STEP, _MAX_NEWTON_STEPS = 1e-6, 200
+
 
 def fit_hinge(
     examples: Sequence[Example],
@@ -50,6 +52,47 @@ def fit_hinge(
     return weights, bias
 
 
+def fit_squared_hinge(
+    vectors: np.ndarray, labels: np.ndarray, costs: np.ndarray
+) -> tuple[np.ndarray, float]:
+    """The weights and bias that minimise ``(|weights|² + bias² + Σ cost * hinge loss²) / 2``.
+
+    This is the finite Newton method (Keerthi and DeCoste, 2005) for dense examples: solve least
+    squares on those inside the margin, and move that way as far as it helps. Unlike coordinate
+    descent, it is not slowed by like examples with opposite labels.
+    """
+    signed = np.column_stack([vectors, np.ones(len(vectors))]) * np.where(labels, 1, -1)[:, None]
+    weights = np.zeros(signed.shape[1])
+    for _ in range(_MAX_NEWTON_STEPS):
+        shortfalls = 1 - signed @ weights
+        scales = np.sqrt(costs[shortfalls > 0])
+        inside = signed[shortfalls > 0] * scales[:, None]
+        step = np.linalg.solve(np.eye(len(weights)) + inside.T @ inside, scales @ inside) - weights
+        step *= _best_share(weights, step, shortfalls, signed @ step, costs)
+        weights += step
+        if np.abs(step).max() < _NEGLIGIBLE_STEP:
+            break
+    else:
+        logging.getLogger(__name__).warning("The fit has not converged")
+    return weights[:-1], float(weights[-1])
+
+
+def _best_share(
+    weights: np.ndarray,
+    step: np.ndarray,
+    shortfalls: np.ndarray,
+    gains: np.ndarray,
+    costs: np.ndarray,
+) -> float:
+    """The share of ``step`` after which the squared hinge objective is lowest, by bisection."""
+    low, high = 0.0, 1.0
+    for _ in range(40):
+        share = (low + high) / 2
+        relief = (costs * gains) @ np.maximum(shortfalls - share * gains, 0)
+        low, high = (share, high) if (weights + share * step) @ step < relief else (low, share)
+    return high
+
+
 class Sigmoid(NamedTuple):
     """The probability of the positive class as a function of the margin."""
 

@@ -26,7 +26,7 @@ from rxtrends.llm.classifier import (
     training_sample,
 )
 from rxtrends.llm.subsequence_kernel import FEATURE_BITS, NystromMap, SubsequenceKernel
-from rxtrends.llm.svm import fit_hinge
+from rxtrends.llm.svm import fit_squared_hinge
 from rxtrends.llm.texts import Words, split_words
 
 N_LANDMARKS = 768
@@ -48,10 +48,8 @@ _NEIGHBOUR_PRIME = 1_000_003
 
 _DISGUISED_WITNESSES, _DISGUISE_COST = 100, 0.1
 # Training goes on until no clean word that it has not used scores above this margin.
-_SETTLED, _MAX_ROUNDS = -0.5, 9
+_SETTLED, _MAX_ROUNDS = -0.5, 20
 _CLEAN_WORDS_PER_ROUND = 600
-# Words that both classes use make the last digits of a fit slow to come, and they hardly matter.
-_TOLERANCE, _MAX_SWEEPS = 0.1, 600
 
 
 def _short_words(texts: pa.Array) -> Words:
@@ -193,13 +191,10 @@ class StringKernelSvm:
             nystrom = NystromMap(kernel, vocabulary.take(landmarks))
             toxic, toxic_uses = _with_disguises(vocabulary.take(witnesses), uses)
             vectors = nystrom.embed(pa.concat_arrays([toxic, vocabulary.take(clean)]))
-            weights, bias = fit_hinge(
-                [(slice(None), vector) for vector in vectors],
+            weights, bias = fit_squared_hinge(
+                vectors,
                 np.arange(len(vectors)) < len(toxic),
-                vectors.shape[1],
                 cost * np.concatenate([toxic_uses, clean_uses[clean]]),
-                _TOLERANCE,
-                _MAX_SWEEPS,
             )
             model = cls(kernel, nystrom.direction(weights), bias)
             scores = model.word_margins(vocabulary)

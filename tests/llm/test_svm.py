@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from rxtrends.llm.svm import Sigmoid, fit_hinge
+from rxtrends.llm.svm import Sigmoid, fit_hinge, fit_squared_hinge
 
 
 def test_two_points_give_the_widest_margin():
@@ -24,6 +24,18 @@ def test_no_nearby_model_has_a_smaller_loss():
     assert all(loss(best) <= loss(best + step) + 1e-6 for step in rng.normal(0, 0.01, (500, 5)))
 
 
+def test_newton_steps_reach_the_optimum_although_costly_labels_conflict(caplog):
+    rng = np.random.default_rng(2)
+    points = np.repeat(rng.normal(size=(150, 20)), 2, axis=0)
+    labels, costs = points[:, 0] > 0, rng.uniform(1, 1000, 300)
+    labels[:20:2] ^= True
+    weights, bias = fit_squared_hinge(points, labels, costs)
+    signs = np.where(labels, 1, -1)
+    pulls = costs * signs * np.maximum(1 - signs * (points @ weights + bias), 0)
+    assert [*weights, bias] == pytest.approx([*pulls @ points, pulls.sum()], abs=1e-6)
+    assert not caplog.text
+
+
 def test_a_fit_that_is_cut_short_says_so(caplog):
     examples = [(slice(None), np.array([value])) for value in (1.0, 1.1, 0.9)]
     fit_hinge(examples, np.array([True, False, True]), 1, cost=1000, max_sweeps=2)

@@ -1,5 +1,6 @@
 """The insults in this file, and their disguises, are made up for the tests."""
 
+import os
 import random
 from collections import Counter
 from itertools import combinations
@@ -113,3 +114,12 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, sample_dir):
     rows = scores.join(read_table(spark, sample_dir, "labels"), "doc_id").collect()
     assert np.mean([row.predicted for row in rows if row.toxic]) > 0.8
     assert np.mean([row.predicted for row in rows if not row.toxic]) < 0.08
+
+
+def test_few_false_alarms_where_clean_texts_also_use_some_of_the_insults(spark, caplog):
+    larger_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    scores = toxicity_scores(spark, larger_dir).where("held_out")
+    rows = scores.join(read_table(spark, larger_dir, "labels"), "doc_id").collect()
+    assert np.mean([row.predicted for row in rows if row.toxic]) > 0.9
+    assert np.mean([row.predicted for row in rows if not row.toxic]) < 0.02
+    assert "not settled" not in caplog.text and "not converged" not in caplog.text
