@@ -6,13 +6,14 @@ documents shard by shard, searches all windows backward through the index, locat
 occurrences and merges them into spans. Documents are never shuffled.
 
 The benchmark is measured before it is sent to the tasks. One larger than ``max_block_bytes`` is
-searched in blocks of about that size, with one pass over the documents for each.
+searched in blocks of about that size, with one pass over the documents for each. The sizes of shards
+and blocks change the work but not the result.
 """
 
 import math
 import re
-from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -37,8 +38,11 @@ _LOWER_AND_SPACE = bytes(b if _WORD.match(chr(b)) else ord(" ") for b in range(2
 _END_OF_DOCUMENT, _FIRST_WORD = 1, 2
 
 _SPANS = "array<struct<start: bigint, end: bigint>>"
-_ARROW_SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-_FINDINGS = f"struct<n_words: bigint, words: {_SPANS}, spans: {_SPANS}, item_ids: array<string>>"
+# A passage is a span in words, followed by the same in characters.
+_EDGES = ("start_word", "end_word", "start", "end")
+_PASSAGES = f"array<struct<{', '.join(f'{edge}: bigint' for edge in _EDGES)}>>"
+_ARROW_PASSAGES = pa.list_(pa.struct([(edge, pa.int64()) for edge in _EDGES]))
+_FINDINGS = f"struct<n_words: bigint, passages: {_PASSAGES}, item_ids: array<string>>"
 
 
 def _words(texts: pa.Array) -> Words:
@@ -75,6 +79,11 @@ def _character_spans(text: pa.Scalar, word_spans: list[tuple[int, int]]) -> list
     return [(places[start][0], places[end - 1][1]) for start, end in word_spans]
 
 
+def _passages(text: pa.Scalar, word_spans: list[tuple[int, int]]) -> list[tuple[int, ...]]:
+    in_both = zip(word_spans, _character_spans(text, word_spans), strict=True)
+    return [(*in_words, *in_characters) for in_words, in_characters in in_both]
+
+
 @dataclass(frozen=True)
 class _Windows:
     """The distinct windows of a block of items, as rows of indexes into ``vocabulary``."""
@@ -87,6 +96,8 @@ class _Windows:
 
     @classmethod
     def of(cls, block: pa.Table, window_words: int) -> "_Windows":
+        if window_words < 1:
+            raise ValueError("A window needs at least one word")
         words = _words(block["text"].combine_chunks())
         n_words = np.diff(words.bounds)
         n_windows = np.maximum(n_words - window_words + 1, np.minimum(n_words, 1))
@@ -131,11 +142,10 @@ class _Windows:
         return pa.StructArray.from_arrays(
             [
                 np.diff(words.bounds),
-                pa.array(word_spans, _ARROW_SPANS),
-                pa.array(map(_character_spans, texts, word_spans), _ARROW_SPANS),
+                pa.array(map(_passages, texts, word_spans), _ARROW_PASSAGES),
                 pa.ListArray.from_arrays(item_bounds, self.item_ids.take(items)),
             ],
-            ["n_words", "words", "spans", "item_ids"],
+            ["n_words", "passages", "item_ids"],
         )
 
     def cut(self, texts: pa.Array) -> pa.Array:
@@ -158,36 +168,47 @@ def _without(text: str, spans: list[tuple[int, int]]) -> str:
     return "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2], strict=True))
 
 
-def _for_each_block(
-    documents: DataFrame,
-    benchmark: DataFrame,
-    window_words: int,
-    max_block_bytes: int,
-    apply: Callable[[DataFrame, _Windows], DataFrame],
-) -> DataFrame:
-    if window_words < 1:
-        raise ValueError("A window needs at least one word")
+def _blocks(benchmark: DataFrame, max_block_bytes: int) -> list[DataFrame]:
     items = benchmark.select([whole_text(name).alias(name) for name in ("item_id", "text")])
     size = items.agg(F.sum(F.octet_length("item_id") + F.octet_length("text") + 1)).first()[0]
     n_blocks = math.ceil((size or 1) / max_block_bytes)
-    for number in range(n_blocks):
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == number).distinct()
-        windows = _Windows.of(block.toArrow(), window_words)
-        documents = apply(checkpointed(documents) if number else documents, windows)
-    return documents
+    block = F.pmod(F.xxhash64("item_id", "text"), n_blocks)
+    return [items.where(block == number).distinct() for number in range(n_blocks)]
 
 
-def _merged(spans: Column, more: Column) -> Column:
-    """Two lists of separate spans as one."""
+def _merged(passages: Column, more: Column) -> Column:
+    """Two lists of separate passages as one, in which those that overlap or touch are joined."""
 
-    def add(done: Column, span: Column) -> Column:
-        last = F.try_element_at(done, F.lit(-1))
-        longer = last.withField("end", F.greatest(last["end"], span["end"]))
+    def add(done: Column, passage: Column) -> Column:
+        last = longer = F.try_element_at(done, F.lit(-1))
+        for end in ("end_word", "end"):
+            longer = longer.withField(end, F.greatest(last[end], passage[end]))
         extended = F.array_append(F.slice(done, 1, F.size(done) - 1), longer)
-        return F.when(span["start"] <= last["end"], extended).otherwise(F.array_append(done, span))
+        touches = passage["start_word"] <= last["end_word"]
+        return F.when(touches, extended).otherwise(F.array_append(done, passage))
+
+    both = F.aggregate(F.array_sort(F.concat(passages, more)), F.array().cast(_PASSAGES), add)
+    return F.when(F.size(passages) == 0, more).otherwise(both)
+
 
-    both = F.aggregate(F.array_sort(F.concat(spans, more)), F.array().cast(_SPANS), add)
-    return F.when(F.size(spans) == 0, more).otherwise(both)
+def _search(
+    documents: DataFrame, text: str, blocks: list[DataFrame], window_words: int, shard_bytes: int
+) -> DataFrame:
+    """Adds ``n_words``, ``item_ids`` and, as ``spans``, the passages that all blocks find."""
+    so_far = documents.withColumns(
+        {"spans": F.array().cast(_PASSAGES), "item_ids": F.array().cast("array<string>")}
+    )
+    for number, block in enumerate(blocks):
+        windows = _Windows.of(block.toArrow(), window_words)
+        found = map_shards(text, windows.findings, _FINDINGS, shard_bytes)
+        so_far = (checkpointed(so_far) if number else so_far).withColumns(
+            {
+                "n_words": found["n_words"],
+                "spans": _merged(F.col("spans"), found["passages"]),
+                "item_ids": F.sort_array(F.array_union("item_ids", found["item_ids"])),
+            }
+        )
+    return so_far
 
 
 def find_contamination(
@@ -203,7 +224,7 @@ def find_contamination(
 
     - ``n_words``, and ``n_hit``: the words that lie inside an occurrence of a window;
     - ``word_spans`` and ``spans``: the merged occurrences as ``[start, end)`` from 0, in words and
-      in characters. Two that only touch stay apart in ``spans`` if different blocks found them;
+      in characters;
     - ``item_ids``: the items of the windows that occur, as sorted, distinct strings.
 
     A null or empty text, of a document or an item, has no words. Items that share an id count as
@@ -211,26 +232,49 @@ def find_contamination(
     benchmark hits nothing. A document longer than ``shard_bytes`` is indexed whole.
     """
 
-    def add_findings(so_far: DataFrame, windows: _Windows) -> DataFrame:
-        found = map_shards("text", windows.findings, _FINDINGS, shard_bytes)
-        return so_far.withColumns(
-            {
-                "n_words": found["n_words"],
-                "word_spans": _merged(F.col("word_spans"), found["words"]),
-                "spans": _merged(F.col("spans"), found["spans"]),
-                "item_ids": F.sort_array(F.array_union("item_ids", found["item_ids"])),
-            }
-        )
+    def spans(start: str, end: str) -> Column:
+        return F.transform("spans", lambda passage: F.struct(passage[start], passage[end]))
 
-    none = F.array().cast(_SPANS)
-    start = {"word_spans": none, "spans": none, "item_ids": F.array().cast("array<string>")}
-    marked = _for_each_block(
-        documents.withColumns(start), benchmark, window_words, max_block_bytes, add_findings
+    blocks = _blocks(benchmark, max_block_bytes)
+    marked = _search(documents, "text", blocks, window_words, shard_bytes).withColumns(
+        {
+            "word_spans": spans("start_word", "end_word").cast(_SPANS),
+            "spans": spans("start", "end").cast(_SPANS),
+        }
     )
     n_hit = F.aggregate("word_spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return marked.withColumn("n_hit", n_hit)
 
 
+def _shortened(rows: DataFrame, remains: Column) -> DataFrame:
+    """Each ``row`` with ``remains`` for its text, unless that is null."""
+    row = F.col("row")
+    for name, value in {"text": remains, "n_chars": F.length(remains)}.items():
+        if name in rows.schema["row"].dataType.names:
+            row = row.withField(name, F.coalesce(value, F.col("row")[name]))
+    return rows.select(row.alias("row"))
+
+
+def _cut_in_rounds(
+    rows: DataFrame, blocks: list[DataFrame], window_words: int, shard_bytes: int
+) -> DataFrame:
+    """Cut only once all blocks have searched, or one's cut would hide part of another's passage."""
+
+    @F.arrow_udf("string")
+    def without(texts: pa.Array, passages: pa.Array) -> pa.Array:
+        spans = ([(p["start"], p["end"]) for p in found] for found in passages.to_pylist())
+        return pa.array(map(_without, texts.to_pylist(), spans), pa.string())
+
+    clean = []
+    while True:
+        found = checkpointed(_search(rows, "row.text", blocks, window_words, shard_bytes))
+        clean.append(found.where(F.size("spans") == 0).select("row"))
+        contaminated = found.where(F.size("spans") > 0)
+        if contaminated.isEmpty():
+            return reduce(DataFrame.unionByName, clean)
+        rows = _shortened(contaminated, without(whole_text("row.text"), "spans"))
+
+
 def remove_contamination(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -240,15 +284,13 @@ def remove_contamination(
 ) -> DataFrame:
     """``documents`` with the spans that :func:`find_contamination` finds cut out of ``text``.
 
-    A cut can join the two halves of another passage, so changed texts are searched again until
-    the block has no window in them. Their ``n_chars``, if there is such a column, is corrected.
-    Every row stays, and one with a clean or null text is left as it is.
+    A cut can join the two halves of another passage, so changed texts are searched again until no
+    window occurs in them: within the task if the benchmark is one block, or else in further jobs.
+    Their ``n_chars``, if there is such a column, is corrected. Every row stays, and one with a
+    clean or null text is left as it is.
     """
-
-    def cut(so_far: DataFrame, windows: _Windows) -> DataFrame:
-        remains = map_shards("text", windows.cut, "string", shard_bytes)
-        changes = {"text": remains, "n_chars": F.length(remains)}
-        present = [name for name in changes if name in so_far.columns]
-        return so_far.withColumns({name: F.coalesce(changes[name], name) for name in present})
-
-    return _for_each_block(documents, benchmark, window_words, max_block_bytes, cut)
+    rows, blocks = documents.select(F.struct("*").alias("row")), _blocks(benchmark, max_block_bytes)
+    if len(blocks) > 1:
+        return _cut_in_rounds(rows, blocks, window_words, shard_bytes).select("row.*")
+    cut = _Windows.of(blocks[0].toArrow(), window_words).cut
+    return _shortened(rows, map_shards("row.text", cut, "string", shard_bytes)).select("row.*")

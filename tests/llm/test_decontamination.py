@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from rxtrends.llm.decontamination import find_contamination, remove_contamination
 from rxtrends.llm.fm_index import NO_SYMBOL, FmIndex, suffix_array
@@ -101,6 +102,22 @@ def test_removal_also_takes_a_passage_that_a_cut_joins(spark):
     cleaned = remove_contamination(documents, benchmark, 4)
     assert cleaned.columns == documents.columns
     assert [row.text for row in cleaned.collect()] == ["Keep  this.", "Clean  a b c.", None, ""]
+    assert physical_plan(cleaned).count("by_shard(") == 1
+
+
+@pytest.mark.parametrize("block_bytes", [1 << 20, 14])
+def test_blocks_of_the_benchmark_change_neither_spans_nor_cuts(spark, block_bytes):
+    benchmark = benchmark_of(spark, enumerate(["a b c d", "c d e f", "e f g h", "p q r s"]))
+    texts = ["Keep a b c d e f g h!", "a b c d, p q r s.", "<p q a b p q r s c d r s>", "a b", None]
+    documents = documents_of(spark, texts).withColumn("n_chars", F.lit(99).cast("long"))
+    found = find_contamination(documents, benchmark, 4, max_block_bytes=block_bytes)
+    spans = [list(map(tuple, row.spans)) for row in found.orderBy("doc_id").collect()]
+    assert spans == [[(5, 20)], [(0, 16)], [(9, 16)], [], []]
+    cleaned = remove_contamination(documents, benchmark, 4, max_block_bytes=block_bytes)
+    assert cleaned.dtypes == documents.dtypes
+    remains = [(row.text, row.n_chars, row.spans) for row in cleaned.orderBy("doc_id").collect()]
+    expected = [("Keep !", 6), (".", 1), ("<>", 2), ("a b", 99), (None, 99)]
+    assert remains == [(*pair, "spans") for pair in expected]
 
 
 def test_empty_tables(spark):
