@@ -4,7 +4,8 @@ Each :class:`Format` has a pattern, validates what matches, reads it as a mixed-
 writes such a number back into the original's layout. In between, a Feistel network permutes the
 number. A pseudonym is therefore as long and as valid as its original, equal values get equal
 pseudonyms in every document and notation, different values never share one, and the key restores
-them. No table of values is kept and nothing is shuffled.
+them. The exception is dates such as 25/12/2020, which are permuted among themselves so that they
+still read day first. No table of values is kept and nothing is shuffled.
 
 Whoever has the key, or the digest of it in a query plan, can restore the values. Keep the plans and
 event logs of such a job as private as its input.
@@ -12,7 +13,7 @@ event logs of such a job as private as its input.
 
 import string
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -148,6 +149,7 @@ _DATE_NOTATIONS = {
     "[0-9]{2}/[0-9]{2}/[0-9]{4}": "MM/dd/yyyy",
     r"[0-9]{2}\.[0-9]{2}\.[0-9]{4}": "dd.MM.yyyy",
 }
+_DATE_END = "(?![0-9]|[-./][0-9])"
 
 
 def date_format(pattern: str, notation: str) -> Format:
@@ -163,7 +165,30 @@ def date_format(pattern: str, notation: str) -> Format:
         count = (digits[0] * _DAY_RADICES[1] + digits[1]).cast("int")
         return F.date_format(F.date_add(F.lit(_FIRST_DAY), count), notation)
 
-    return Format("date", rf"{pattern}(?![0-9]|[-./][0-9])", read, write)
+    return Format("date", pattern + _DATE_END, read, write)
+
+
+# The days of a common year that cannot be taken for months. There are also 7 x 7 leap days.
+_LATE_DAYS = [f"{day:%d/%m}" for n in range(365) if (day := _FIRST_DAY + timedelta(n)).day > 12]
+_N_YEARS, _FIRST_LEAP_YEAR, _LEAP_DAY = 200, 1904, "29/02"
+
+
+def _read_day_first(value: Column) -> Column:
+    day = F.try_to_date(value, "dd/MM/yyyy")
+    place = F.array_position(F.lit(_LATE_DAYS), F.substring(value, 1, 5)) - 1
+    digits = F.array(F.year(day) - _FIRST_DAY.year, place)
+    common = number(digits, F.lit([_N_YEARS, len(_LATE_DAYS)]))
+    leaps = (F.year(day) - _FIRST_LEAP_YEAR) / 4
+    leap = number(F.array(F.floor(leaps / 7), leaps % 7), F.lit([7, 7]))
+    either = F.when(value.startswith(_LEAP_DAY), leap).otherwise(common)
+    return F.when(day.between(_FIRST_DAY, _LAST_DAY), either)
+
+
+def _write_day_first(value: Column, digits: Column) -> Column:
+    day = F.get(F.lit(_LATE_DAYS), digits[1].cast("int"))
+    common = F.format_string("%s/%d", day, _FIRST_DAY.year + digits[0])
+    leap = F.format_string(f"{_LEAP_DAY}/%d", _FIRST_LEAP_YEAR + 4 * (7 * digits[0] + digits[1]))
+    return F.when(value.startswith(_LEAP_DAY), leap).otherwise(common)
 
 
 def character_format(
@@ -244,6 +269,12 @@ FORMATS = (
     ),
     Format("ssn", "[0-9]{3}-[0-9]{2}-[0-9]{4}" + _NUMBER_END, _read_ssn, _write_ssn),
     Format("ipv4", r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}" + _NUMBER_END, _read_ipv4, _write_ipv4),
+    Format(
+        "date",
+        "(?:1[3-9]|[23][0-9])/[0-9]{2}/[0-9]{4}" + _DATE_END,
+        _read_day_first,
+        _write_day_first,
+    ),
     *(date_format(pattern, notation) for pattern, notation in _DATE_NOTATIONS.items()),
     Format(
         "phone",
