@@ -37,6 +37,10 @@ _FURNITURE_WORDS = frozenset(
 # Furniture that, unlike a form or a "has-sidebar" layout, never wraps the article itself.
 _SEALED = frozenset("aside comment comments footer nav related replies template".split())
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
+# Classes that tell an article's topic or state, such as "tag-social" and "comments-open".
+_PASSING_CLASS = re.compile(
+    r"(?<!\S)(?:(?:category|has|no|tag|with)[-_]\S+|\S+[-_](?:closed|open))(?!\S)"
+)
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -116,10 +120,21 @@ class Element:
             parent.links += self.links
 
 
+def _words_in(names: str) -> set[str]:
+    return {word.lower() for word in _NAME_WORD.findall(names)}
+
+
+def _lasting_classes(tag: str, classes: str) -> str:
+    """An article's classes without those that change from page to page. Others keep all theirs."""
+    lasting = _PASSING_CLASS.sub("", classes)
+    return classes if _ARTICLE_WORDS.isdisjoint({tag, *_words_in(lasting)}) else lasting
+
+
 def _element(tag: str, markup: str, parent: Element) -> Element:
     attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(markup)}
-    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
+    if "class" in attributes:
+        attributes["class"] = _lasting_classes(tag, attributes["class"])
+    words = _words_in(" ".join(attributes.get(name, "") for name in ("class", "id", "role")))
     is_main = tag == "main" or attributes.get("role") == "main"
     is_hidden = "hidden" in attributes or bool(_NOT_DISPLAYED.search(attributes.get("style", "")))
     is_sealed = is_hidden or not (is_main or _SEALED.isdisjoint({tag, *words}))

@@ -48,6 +48,8 @@ def on_its_own(page):
         ("<div><section>one</section><section>two</section></div>", "one two"),
         ('<pre>x = 1 <span class="comment"># one</span></pre>', "x = 1 # one"),
         ('<article>See:<p><a href="/x">the source</a></p></article>', "See: the source"),
+        ('<article class="comments-open tag-social">a</article><p class="comments">talk', "a"),
+        ('<div class="post has-comments">a<div class="category-menu">topics</div></div>', "a"),
         ('<nav>menu</nav><div class="cookie-notice"><div>accept</div></div>', ""),
     ],
     ids=lambda value: value[:20],
@@ -56,6 +58,12 @@ def test_hand_worked_pages(page, text):
     assert on_its_own(page) == text
 
 
+def test_articles_share_a_path_whatever_their_topic_and_state():
+    classes = ["post post-1 tag-tea has-image", "category-news post post-20 comments-closed"]
+    outlines = [read_outline(f'<div class="{names}">text</div>') for names in classes]
+    assert {outline.best_containers(1)[0].path for outline in outlines} == {"body>div.post.post-#"}
+
+
 @given(st.lists(st.sampled_from(MARKUP)))
 def test_any_markup_gives_clean_text(pieces):
     text = on_its_own("".join(pieces))
