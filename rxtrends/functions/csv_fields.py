@@ -13,7 +13,12 @@ _NEXT_FIELD = rf'\G("{QUOTED_TEXT}"|{BARE_TEXT}),'
 _OUTER_OR_DOUBLED_QUOTE = r'\A"|"\z|(")"'
 
 
+def csv_fields(line: Column | str) -> Column:
+    """A line's fields as they are written, up to the first that is not well-formed."""
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD), 1)
+
+
 def csv_values(line: Column | str) -> Column:
     """The unquoted values of a line of any width, up to its first field that is not well-formed."""
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD), 1)
+    fields = csv_fields(line)
     return F.transform(fields, lambda field: F.regexp_replace(field, _OUTER_OR_DOUBLED_QUOTE, "$1"))

@@ -2,25 +2,48 @@
 
 ``files`` has a ``(file_id, file_name, header)`` row per file, and ``lines`` a ``(file_id, line)``
 row for each line below a header. They are judged by the same rules as files in a landing folder.
+Headers are read as data, so the plan is the same however many different ones there are.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxtrends.functions.csv_fields import QUOTED_TEXT, csv_fields
 from rxtrends.functions.months import month_key, month_range
+from rxtrends.functions.text import matches_whole
 from rxtrends.schemas import LONG, TEXT, schema_of
 from rxtrends.session import broadcast_if_small, local_frame
-from rxtrends.sources.layout import Layout
+from rxtrends.sources.layout import NEEDED_COLUMNS, NUMBER_FORMATS
 from rxtrends.sources.table import Table
 
 DAMAGED_LINES = schema_of(file_id=LONG, file_name=TEXT, line=TEXT, reason=TEXT)
 
 
-def _layouts(files: DataFrame) -> list[Layout]:
-    """The layout of each different header. Like any schema, these are needed to plan a job."""
-    return [Layout(header) for (header,) in files.select("header").distinct().collect()]
+def _header_names() -> Column:
+    """The names in ``header``, in lower case. As in a load, a stray quote spoils only its name."""
+    header = F.concat(F.lit(","), F.coalesce(F.rtrim("header", F.lit("\r\n")), F.lit("")))
+    names = F.regexp_extract_all(F.lower(header), F.lit(f',((?:"{QUOTED_TEXT}"?)?[^,]*)'), 1)
+    return F.transform(names, lambda name: F.regexp_replace(name, rf'\A"({QUOTED_TEXT})"?', "$1"))
+
+
+def _missing_columns() -> Column:
+    absent = F.array_except(F.lit(sorted(NEEDED_COLUMNS)), _header_names())
+    return F.nullif(F.upper(F.array_join(absent, ",")), F.lit(""))
+
+
+def _fault() -> Column:
+    """What is wrong with a ``line`` of these ``fields``, given its header's width and places."""
+    is_whole = F.array_join("fields", ",") == F.col("line")
+    malformed = [
+        ~matches_whole(F.get("fields", F.col(name)), f'{number}|"(?:{number})"')
+        for name, number in NUMBER_FORMATS.items()
+    ]
+    has_shape = is_whole & (F.size("fields") == F.col("width"))
+    damage = F.when(~has_shape, "bad_shape").when(F.greatest(*malformed), "bad_number")
+    is_header = F.col("line") == F.col("header")
+    return F.when(is_header & damage.isNotNull(), "repeated_header").otherwise(damage)
 
 
 def check_month_sources(files: DataFrame, lines: DataFrame, first: date, last: date) -> DataFrame:
@@ -29,13 +52,8 @@ def check_month_sources(files: DataFrame, lines: DataFrame, first: date, last: d
     ``status`` is the first that applies of missing, ambiguous, bad_header, empty and ok.
     """
     months = local_frame(files.sparkSession, [[m] for m in month_range(first, last)], "month date")
-    lacking = local_frame(
-        files.sparkSession,
-        [(layout.header, layout.missing_columns) for layout in _layouts(files)],
-        "header string, missing_columns string",
-    )
     by_name = (
-        files.join(lacking, "header")
+        files.withColumn("missing_columns", _missing_columns())
         .join(lines.groupBy("file_id").count(), "file_id", "left")
         .groupBy(F.col("file_name").alias("month_key"))
         .agg(
@@ -61,12 +79,17 @@ def check_month_sources(files: DataFrame, lines: DataFrame, first: date, last: d
 
 def damaged_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Every non-empty line that a load could not use, unchanged and with the ``reason``."""
-    reason = F.when(F.col("line") == "", F.lit(None).cast(TEXT))
-    for layout in _layouts(files):
-        reason = reason.when(F.col("header") == layout.header, layout.fault())
+    places = [(F.array_position("names", n) - 1).cast("int").alias(n) for n in NUMBER_FORMATS]
+    layouts = files.withColumn("names", _header_names()).select(
+        "file_id", "file_name", "header", F.size("names").alias("width"), *places
+    )
     return (
-        lines.join(broadcast_if_small(files.select("file_id", "file_name", "header")), "file_id")
-        .select("file_id", "file_name", "line", reason.alias("reason"))
+        lines.where(F.col("line") != "")
+        .select("file_id", "line")
+        .join(broadcast_if_small(layouts), "file_id")
+        # A generator keeps the filter below from splitting each line again.
+        .withColumn("fields", F.explode(F.array(csv_fields("line"))))
+        .select("file_id", "file_name", "line", _fault().alias("reason"))
         .where(F.col("reason").isNotNull())
     )
 
