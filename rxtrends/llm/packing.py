@@ -9,7 +9,7 @@ windows in memory.
 """
 
 from collections import defaultdict, deque
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import chain, islice
 from typing import Any, NamedTuple
@@ -21,13 +21,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rxtrends.llm.texts import whole_text
-from rxtrends.llm.tokens import ID_BYTES, Vocabulary, id_bytes
+from rxtrends.llm.texts import shards, whole_text
+from rxtrends.llm.tokens import ID_BYTES, Encoder, Vocabulary, id_bytes
 
 SEQUENCE_LENGTH = 2048
 MAX_PADDING = 0.001
 MAX_OPEN_WINDOWS = 8192
 
+_SHARD_BYTES = 8 << 20
 _PIECES_PER_BATCH = 1024
 _PIECE_COLUMNS = (
     "start long, length long, doc_tokens long, token_ids binary, sequence_id long, offset long"
@@ -125,7 +126,7 @@ def pack_windows(
 
 def _pack_partition(
     batches: Iterator[pa.RecordBatch],
-    vocabulary: Vocabulary,
+    encoder: Callable[[], Encoder],
     end_id: int,
     capacity: int,
     max_padding: float,
@@ -134,12 +135,13 @@ def _pack_partition(
     first = next((batch for batch in batches if batch.num_rows), None)
     if first is None:
         return
-    encode, ending = vocabulary.encoder(), id_bytes([end_id])
+    encode, ending = encoder(), id_bytes([end_id])
 
     def documents() -> Iterator[Piece]:
         for batch in chain([first], batches):
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                ids = encode(text.as_py()) + ending
+            encoded = chain.from_iterable(map(encode, shards([batch["text"]], _SHARD_BYTES)))
+            for doc_id, text_ids in zip(batch["doc_id"].to_pylist(), encoded, strict=True):
+                ids = text_ids.as_py() + ending
                 yield Piece(doc_id, 0, len(ids) // ID_BYTES, len(ids) // ID_BYTES, ids)
 
     def rows() -> Iterator[tuple]:
@@ -179,7 +181,7 @@ def pack_documents(
     schema = StructType.fromDDL(f"doc_id {id_type}, {_PIECE_COLUMNS}")
     pack = partial(
         _pack_partition,
-        vocabulary=vocabulary,
+        encoder=vocabulary.encoder_per_worker(documents.sparkSession),
         end_id=end_id,
         capacity=sequence_length,
         max_padding=max_padding,

@@ -4,19 +4,29 @@ import string
 import struct
 import unicodedata
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import astuple, dataclass, field
 from functools import partial
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from rxtrends.llm.texts import split_words, translate_bytes, utf8_bytes
+
 # Ids are held as little-endian unsigned 32-bit integers.
 ID_BYTES = 4
 
+Encoder = Callable[[pa.Array], pa.Array]
+
 _MAX_CACHED_WORDS = 1_000_000
 _MAX_CACHED_WORD_BYTES = 32
 _SIGNS = string.punctuation.encode()
 _NO_LETTER = " "
+# The Latin, Greek and Cyrillic code points, whose letters never combine with each other.
+_ALPHABETS = range(0x530)
 
 
 def id_bytes(ids: list[int]) -> bytes:
@@ -27,6 +37,18 @@ def _encode(tokenizer: Tokenizer, text: bytes) -> bytes:
     return id_bytes(tokenizer.encode(text.decode(), add_special_tokens=False).ids)
 
 
+def _each(encode: Callable[[bytes], bytes], texts: pa.Array) -> pa.Array:
+    encoded = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return pa.array(list(map(encode, encoded)), pa.large_binary())
+
+
+def _joined(ids: pa.Array, chosen: np.ndarray, bounds: np.ndarray | slice) -> pa.Array:
+    """The ``chosen`` entries of ``ids``, with those between each two ``bounds`` made one."""
+    _, offsets, data = ids.take(chosen).buffers()
+    edges = np.frombuffer(offsets, np.int64, len(chosen) + 1)[bounds].copy()
+    return pa.Array.from_buffers(ids.type, len(edges) - 1, [None, pa.py_buffer(edges), data])
+
+
 class _Spellings(dict):
     """A table for ``str.translate``: what the tokenizer makes of each letter before its model."""
 
@@ -48,6 +70,29 @@ class _WordIds(dict):
         super().__init__()
         self._tokenizer, self._spellings = tokenizer, _Spellings(tokenizer)
         self._apply_model = tokenizer.model.tokenize
+        letters = "".join(chr(c) for c in _ALPHABETS if _NO_LETTER not in self._spellings[c])
+        self._plain_word = f"^[{letters}]+[[:punct:]]*$"
+        capitals = string.ascii_uppercase
+        folds_case = capitals.translate(self._spellings) == capitals.lower()
+        self._folding = bytes(range(256)).lower() if folds_case else bytes(range(256))
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """Python looks up only the distinct parts of words, and Arrow puts their ids together."""
+        words = split_words(texts.cast(pa.large_string()))
+        parts = self._parts(words.vocabulary).dictionary_encode()
+        part_ids = _each(self.__getitem__, parts.dictionary)
+        word_ids = _joined(part_ids, parts.indices.to_numpy(), slice(None, None, 2))
+        return _joined(word_ids, words.ids, words.bounds)
+
+    def _parts(self, words: pa.Array) -> pa.Array:
+        """Two for each word: its letters and the signs after them, or else itself and nothing."""
+        is_plain = pc.match_substring_regex(words, self._plain_word)
+        words = pc.if_else(is_plain, translate_bytes(words, self._folding), words)
+        stems = pc.if_else(is_plain, pc.ascii_rtrim(words, string.punctuation), words)
+        data, bounds = utf8_bytes(words)
+        edges = np.repeat(bounds, 2)[:-1]
+        edges[1::2] += pc.binary_length(stems).to_numpy()
+        return pa.LargeStringArray.from_buffers(2 * len(words), *map(pa.py_buffer, (edges, data)))
 
     def __missing__(self, word: bytes) -> bytes:
         stem = word.rstrip(_SIGNS)
@@ -80,12 +125,27 @@ class Vocabulary:
     def from_file(cls, path: str | Path, by_word: bool = False) -> "Vocabulary":
         return cls(Path(path).read_text("utf-8"), by_word)
 
-    def encoder(self) -> Callable[[bytes], bytes]:
-        """A function from a UTF-8 text to its ids, with no special tokens added."""
+    def encoder(self) -> Encoder:
+        """A function from texts to the ids of each, with no special tokens added."""
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        if not self.by_word:
-            return partial(_encode, tokenizer)
-        word_ids = _WordIds(tokenizer)
-        return lambda text: b"".join(map(word_ids.__getitem__, text.split()))
+        if self.by_word:
+            return _WordIds(tokenizer).encode
+        return partial(_each, partial(_encode, tokenizer))
+
+    def encoder_per_worker(self, spark: SparkSession) -> Callable[[], Encoder]:
+        """A function that gives each task the :meth:`encoder` of its Python worker.
+
+        The definition, one file of a few megabytes, is broadcast. A worker keeps its copy of a
+        broadcast between tasks, and with it the words that it has already tokenized.
+        """
+        copies = spark.sparkContext.broadcast({"vocabulary": astuple(self)})
+
+        def workers_encoder() -> Encoder:
+            own = copies.value
+            if "encoder" not in own:
+                own["encoder"] = Vocabulary(*own["vocabulary"]).encoder()
+            return own["encoder"]
+
+        return workers_encoder

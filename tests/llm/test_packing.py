@@ -4,6 +4,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -76,15 +77,16 @@ def test_tokenizing_word_by_word_gives_the_ids_of_the_whole_text():
     vocabulary = vocabulary_of(TOKENIZER_FILE, by_word=True)
     by_word, whole = vocabulary.encoder(), whole_text_encoder(vocabulary)
     tricky = [*" \t\n\x0b\x0c\r\x1c\x85\xa0\u0301\u3000\u1100\u1161\u212beΣİé'12!.", "'s", "word"]
-    tricky.append("<|endoftext|>")
+    tricky += ["<|endoftext|>", "<|ENDOFTEXT|>", "WORD"]
     letters = (chr(code) for code in range(0x3400) if chr(code).isalpha())
     every_letter = " ".join(f"{letter}x{letter}," for letter in letters)
-    assert by_word(every_letter.encode()) == id_bytes(whole(every_letter))
+    assert by_word(pa.array([every_letter])).to_pylist() == [id_bytes(whole(every_letter))]
 
     @settings(deadline=None, max_examples=400)
-    @given(st.lists(st.sampled_from(tricky) | st.text(max_size=3)).map("".join))
-    def check(text):
-        assert by_word(text.encode()) == id_bytes(whole(text))
+    @given(st.lists(st.lists(st.sampled_from(tricky) | st.text(max_size=3)).map("".join)))
+    def check(texts):
+        expected = [id_bytes(whole(text)) for text in texts]
+        assert by_word(pa.array(texts, pa.string())).to_pylist() == expected
 
     check()
 
