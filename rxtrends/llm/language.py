language_predictions: count n-grams for many texts at once

Symptom: Identifying languages took 206 CPU seconds a GB on 0.51 GB of documents, 170 of them in Python.
Evidence: The identifying stage took 71 task seconds, only 7 of them in the JVM. Each text went through dozens of small NumPy calls of its own, and both stages sorted four n-grams per byte and ran a Unicode pattern over every punctuation mark.
Fix: Turn a block of texts into counts in one go: fold ASCII by table, sort only the longest n-grams, read the shorter ones off their beginnings, and compare the whole block with one language at a time. Profiles, languages and scores are unchanged.
Effect: at 0.6 GB of input CPU 445 -> 356 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 2857 -> 1842 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 46 -> 26 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 315 -> 258 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -11,6 +11,7 @@ is held as the big-endian integer of its bytes, so equally frequent ones rank sh
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxtrends.llm.arrays import bounds_of, ranges, starts_run
-from rxtrends.llm.texts import map_shards, shards, utf8_bytes, whole_text
+from rxtrends.llm.texts import map_shards, shards, translate_bytes, utf8_bytes, whole_text
 from rxtrends.session import checkpointed
 
 LONGEST_NGRAM = 4
@@ -28,41 +29,101 @@ TEXT_PROFILE_SIZE = 400
 MAX_LANGUAGES = 2000
 UNDETERMINED = "und"
 
+# Texts are identified a block at a time, so that their counts take only a few megabytes.
+_BLOCK_BYTES = 1 << 17
+
 _SPACE = ord(" ")
+_FOLD_ASCII = bytes(
+    ord(chr(byte).lower()) if chr(byte).isalpha() else _SPACE for byte in range(128)
+) + bytes(range(128, 256))
 _COUNT_SCHEMA = pa.schema([("lang", pa.string()), ("ngram", pa.int64()), ("count", pa.int64())])
 
 
-def _letters(texts: pa.Array) -> Iterator[np.ndarray]:
-    """Each text's bytes, reduced to words of letters with single spaces around them."""
-    words = pc.utf8_lower(pc.replace_substring_regex(texts, r"[^\pL ]+", " "))
+class _Counts(NamedTuple):
+    """Distinct n-grams and how often they occur. Part ``i`` runs from ``bounds[i]`` to the next."""
+
+    ngrams: np.ndarray
+    counts: np.ndarray
+    bounds: np.ndarray
+
+
+def _bounds_of_kept(bounds: np.ndarray, keep: np.ndarray) -> np.ndarray:
+    return bounds - np.searchsorted(np.flatnonzero(~keep), bounds)
+
+
+def _folded(texts: pa.Array) -> pa.Array:
+    """Texts in lower case, with spaces for all but letters.
+
+    A table deals with ASCII, which leaves the costly pattern fewer texts and far fewer matches.
+    """
+    words = translate_bytes(texts, _FOLD_ASCII)
+    beyond_ascii = pc.invert(pc.string_is_ascii(words))
+    others = pc.replace_substring_regex(words.filter(beyond_ascii), r"[^\pL ]+", " ")
+    return pc.replace_with_mask(words, beyond_ascii, pc.utf8_lower(others))
+
+
+def _letters(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes and bounds of :func:`_folded` texts, with single spaces around their words."""
     space, nothing = pa.scalar(" ", words.type), pa.scalar("", words.type)
     data, bounds = utf8_bytes(pc.binary_join_element_wise(space, words, space, nothing))
     keep = starts_run(data) | (data != _SPACE)
     keep[bounds[:-1]] = True
-    return (data[start:end][keep[start:end]] for start, end in pairwise(bounds.tolist()))
+    return data[keep], _bounds_of_kept(bounds, keep)
+
 
+def _ngrams(letters: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The longest n-gram that starts at each byte, filled up with zeros where its text ends."""
+    longest, following = letters.astype(np.uint32), letters
+    for _ in range(1, LONGEST_NGRAM):
+        following = np.roll(following, -1)
+        following[bounds[1:] - 1] = 0
+        longest <<= 8
+        longest |= following
+    return longest
 
-def _ngrams(letters: np.ndarray) -> list[np.ndarray]:
-    by_length = [letters.astype(np.uint32)]
-    for extra in range(1, LONGEST_NGRAM):
-        by_length.append(by_length[-1][:-1] << 8 | letters[extra:])
-    return by_length
 
+def _counted(ngrams: np.ndarray, bounds: np.ndarray) -> Iterator[_Counts]:
+    """The counts in each part of some :func:`_ngrams`, for one length after another.
 
-def _counted(ngrams: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    in_order = np.concatenate(ngrams)
-    in_order.sort()
-    firsts = np.flatnonzero(starts_run(in_order))
-    return in_order[firsts].astype(np.int64), np.diff(firsts, append=len(in_order))
+    Only the longest n-grams are sorted, in place. The shorter ones are their beginnings, and so
+    are in order already.
+    """
+    for start, end in pairwise(bounds.tolist()):
+        ngrams[start:end].sort()
+    total, places = len(ngrams), None
+    for _ in range(LONGEST_NGRAM):
+        is_first = starts_run(ngrams)
+        is_first[bounds[:-1]] = True
+        firsts = np.flatnonzero(is_first)
+        ngrams, bounds = ngrams[firsts], np.searchsorted(firsts, bounds)
+        places = firsts if places is None else places[firsts]
+        counts = np.diff(places, append=total)
+        is_whole = (ngrams & 0xFF) != 0
+        yield _Counts(ngrams[is_whole], counts[is_whole], _bounds_of_kept(bounds, is_whole))
+        ngrams >>= 8
 
 
 def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for language in batch["lang"].unique().to_pylist():
             for texts in shards([batch["text"].filter(pc.equal(batch["lang"], language))]):
-                ngrams, counts = _counted([n for text in _letters(texts) for n in _ngrams(text)])
-                columns = [pa.repeat(language, len(ngrams)), ngrams, counts]
-                yield pa.record_batch(columns, schema=_COUNT_SCHEMA)
+                longest = _ngrams(*_letters(_folded(texts)))
+                for ngrams, counts, _ in _counted(longest, bounds_of([len(longest)])):
+                    columns = [pa.repeat(language, len(ngrams)), ngrams.astype(np.int64), counts]
+                    yield pa.record_batch(columns, schema=_COUNT_SCHEMA)
+
+
+def _text_profiles(
+    letters: np.ndarray, bounds: np.ndarray, size: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' profiles of up to ``size`` n-grams, end to end, and how long each of them is."""
+    by_length = []
+    for ngrams, counts, parts in _counted(_ngrams(letters, bounds), bounds):
+        ranking = -counts << 32 | ngrams
+        by_length.append([ranking[start:end] for start, end in pairwise(parts.tolist())])
+    by_text = map(np.concatenate, zip(*by_length, strict=True))
+    profiles = [np.sort(ranking)[:size].astype(np.uint32) for ranking in by_text]
+    return np.concatenate(profiles), np.array([len(profile) for profile in profiles])
 
 
 def language_profiles(labelled: DataFrame, size: int = LANGUAGE_PROFILE_SIZE) -> DataFrame:
@@ -105,13 +166,11 @@ def language_profiles(labelled: DataFrame, size: int = LANGUAGE_PROFILE_SIZE) ->
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """The profiles by n-gram: ``ngrams[i]`` has the entries from ``bounds[i]`` to the next."""
+    """Each language's profile, as positions in the sorted ``ngrams`` of all the profiles."""
 
     languages: list[str]
     ngrams: np.ndarray
-    bounds: np.ndarray
-    entry_languages: np.ndarray
-    entry_ranks: np.ndarray
+    profiles: list[np.ndarray]
     penalty: int
     text_profile_size: int
 
@@ -126,29 +185,47 @@ class LanguageIdentifier:
         found = map_shards("text", self._predictions, "struct<lang_pred: string, score: double>")
         return documents.withColumns({name: found[name] for name in ("lang_pred", "score")})
 
-    def _distances(self, letters: np.ndarray) -> np.ndarray:
-        """The out-of-place distance to each language, as a share of the greatest possible."""
-        ngrams, counts = _counted(_ngrams(letters))
-        profile = np.sort(-counts << 32 | ngrams)[: self.text_profile_size] & 0xFFFFFFFF
-        at = np.searchsorted(self.ngrams, profile)
-        ranks = np.flatnonzero(self.ngrams.take(at, mode="clip") == profile)
-        first = self.bounds[at[ranks]]
-        n_entries = self.bounds[at[ranks] + 1] - first
-        entries = ranges(first, n_entries)
-        spared = self.penalty - np.abs(self.entry_ranks[entries] - np.repeat(ranks, n_entries))
-        totals = np.bincount(self.entry_languages[entries], spared, len(self.languages))
-        return 1 - totals / (self.penalty * len(profile))
-
-    def _prediction(self, letters: np.ndarray) -> dict:
-        if len(letters) == 1 or not self.languages:
-            return {"lang_pred": UNDETERMINED, "score": 0.0}
-        distances = self._distances(letters)
-        nearest, runner_up = sorted([*distances.tolist(), 1.0])[:2]
-        score = 1 - nearest / runner_up if runner_up else 0.0
-        return {"lang_pred": self.languages[distances.argmin()], "score": score}
+    def _positions(self, ngrams: np.ndarray) -> np.ndarray:
+        """Where each n-gram stands in ``self.ngrams``, or just past the end if it is not there."""
+        encoded = pa.array(ngrams).dictionary_encode()
+        distinct = encoded.dictionary.to_numpy()
+        at = np.searchsorted(self.ngrams, distinct)
+        at[self.ngrams.take(at, mode="clip") != distinct] = len(self.ngrams)
+        return at.take(encoded.indices.to_numpy())
+
+    def _distances(self, letters: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
+        """Per language, each text's out-of-place distance as a share of the greatest possible."""
+        ngrams, sizes = _text_profiles(letters, bounds, self.text_profile_size)
+        starts, text_ranks = bounds_of(sizes)[:-1], ranges(0, sizes).astype(np.int32)
+        at = self._positions(ngrams)
+        # A missing n-gram ranks so far down that it gets the whole penalty.
+        missing = 2 * self.penalty
+        ranks = np.full(len(self.ngrams) + 1, missing, np.int32)
+        for profile in self.profiles:
+            ranks[profile] = np.arange(len(profile))
+            spared = np.maximum(self.penalty - np.abs(ranks[at] - text_ranks), 0)
+            ranks[profile] = missing
+            yield 1 - np.add.reduceat(spared, starts) / (self.penalty * sizes)
+
+    def _prediction(self, letters: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        """The language and score of each text of one block."""
+        winners = np.zeros(len(bounds) - 1, int)
+        nearest = runner_up = np.ones(len(winners))
+        for language, distances in enumerate(self._distances(letters, bounds)):
+            winners[distances < nearest] = language
+            runner_up = np.minimum(runner_up, np.maximum(nearest, distances))
+            nearest = np.minimum(nearest, distances)
+        names = pa.array(self.languages).take(winners)
+        scores = 1 - np.divide(nearest, runner_up, out=np.ones(len(winners)), where=runner_up > 0)
+        has_letters = np.diff(bounds) > 1
+        columns = [pc.if_else(has_letters, names, UNDETERMINED), np.where(has_letters, scores, 0)]
+        return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
 
     def _predictions(self, texts: pa.Array) -> pa.Array:
-        return pa.array([self._prediction(letters) for letters in _letters(texts)])
+        if not self.languages:
+            return pa.array([{"lang_pred": UNDETERMINED, "score": 0.0}] * len(texts))
+        blocks = shards([_folded(texts)], _BLOCK_BYTES)
+        return pa.concat_arrays([self._prediction(*_letters(words)) for words in blocks])
 
 
 def train_language_identifier(
@@ -157,15 +234,14 @@ def train_language_identifier(
     text_profile_size: int = TEXT_PROFILE_SIZE,
 ) -> LanguageIdentifier:
     """Learn the :func:`language_profiles` of ``labelled(text, lang)``."""
-    entries = language_profiles(labelled, profile_size).toArrow().sort_by("ngram")
-    languages = sorted(entries["lang"].unique().to_pylist())
-    ngrams, n_entries = np.unique(entries["ngram"].to_numpy(), return_counts=True)
+    entries = language_profiles(labelled, profile_size).toArrow()
+    entries = entries.sort_by([("lang", "ascending"), ("rank", "ascending")])
+    firsts = np.flatnonzero(entries["rank"].to_numpy() == 0)
+    ngrams, positions = np.unique(entries["ngram"].to_numpy(), return_inverse=True)
     return LanguageIdentifier(
-        languages,
-        ngrams,
-        bounds_of(n_entries),
-        pc.index_in(entries["lang"], pa.array(languages, entries["lang"].type)).to_numpy(),
-        entries["rank"].to_numpy(),
+        entries["lang"].take(firsts).to_pylist(),
+        ngrams.astype(np.uint32),
+        np.split(positions, firsts)[1:],
         max(profile_size, text_profile_size),
         text_profile_size,
     )

@@ -1,7 +1,9 @@
 import random
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from rxtrends.llm import language
@@ -57,6 +59,35 @@ def test_texts_without_letters_and_ties(spark):
     assert identifier.identify(documents_of(spark, [])).collect() == []
 
 
+def test_odd_texts_are_judged_alone_whatever_stands_beside_them(spark):
+    # Made up for the test: control characters, marks beyond ASCII, and texts of hardly any length.
+    texts = [None, "a", "", "B", "ba\0ce\x7f", " ", "«ЦÉ»—di\xa0FO…", "é", "语。言", "\n", "a b", "7"]
+    rows = [(text, lang) for lang, first in (("aa", 0), ("bb", 5)) for text in texts[first:]]
+    profiles = {k: plain_profile([text for text, lang in rows if lang == k], 50) for _, k in rows}
+    identifier = train_language_identifier(labelled_of(spark, rows).coalesce(1), 50, 20)
+    documents = documents_of(spark, [(7, text) for text in texts + texts[::-1]]).coalesce(1)
+    found = identifier.identify(documents).collect()
+    assert [row.text for row in found] == texts + texts[::-1]
+    for row in found:
+        own = plain_profile([row.text], 20)
+        (nearest, lang), (runner_up, _) = sorted(
+            (sum(abs(p.index(n) - rank) if n in p else 50 for rank, n in enumerate(own)), lang)
+            for lang, p in profiles.items()
+        )
+        expected = ("und", 0) if own == [b" "] else (lang, pytest.approx(1 - nearest / runner_up))
+        assert (row.lang_pred, row.score) == expected
+
+
+def test_many_texts_are_counted_at_once_from_one_ngram_per_byte(spark, monkeypatch):
+    identifier = train_language_identifier(labelled_of(spark, [("ba ce", "aa"), ("di fo", "bb")]))
+    counted = Mock(wraps=language._counted)
+    monkeypatch.setattr(language, "_counted", counted)
+    found = identifier._predictions(pa.array(["ce ba", "fo di"] * 100))
+    assert found.field("lang_pred").to_pylist() == ["aa", "bb"] * 100
+    (call,) = counted.call_args_list
+    assert len(call.args[0]) == 200 * len(" ce ba ")
+
+
 def test_nothing_to_learn_from(spark):
     identifier = train_language_identifier(labelled_of(spark, []))
     assert identifier.identify(documents_of(spark, ["words"])).first().lang_pred == "und"
