extract_quality_profile: shuffle only month and fingerprint per row

Symptom: Profiling 5 million raw rows (0.06 GB) wrote and read 151 MB of shuffle.
Evidence: Each row's fingerprint travelled with its practice, six fault flags and a count (124 MB). That scattered every practice over all partitions, so summing by practice shuffled another 1.4 million rows (27 MB).
Fix: Sum rows and faults per practice straight from a scan of their own, and count different rows from the month and the same 128-bit fingerprint alone. The two parts meet in a union, with no join or broadcast.
Effect: at 1 GB of input CPU 552 -> 433 s, shuffle 1.93 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 1.22 GB, longest task 26 -> 19 s, peak JVM execution memory of a task 671 -> 336 MB; at 6 GB of input CPU 3542 -> 2176 s, shuffle 12.70 -> 6.51 GB, spill 5.97 -> 0.00 GB, read 3.69 -> 7.22 GB, longest task 46 -> 20 s, peak JVM execution memory of a task 839 -> 503 MB; with hot keys, at 1 GB of input CPU 598 -> 511 s, shuffle 1.93 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 1.20 GB, longest task 29 -> 23 s, peak JVM execution memory of a task 671 -> 336 MB.

@@ -27,9 +27,10 @@ def _fingerprint(columns: list[str]) -> list[Column]:
 def quality_profile(raw: DataFrame) -> DataFrame:
     """Per month, how many rows there are, and how many have each kind of fault.
 
-    Rows are copies if they differ in ``received_at`` at most. Within a practice and month they are
-    told apart by a 128-bit fingerprint, which is far less to shuffle than their text, and which
-    spreads even one practice's month over the whole cluster.
+    Rows are copies if they differ in ``received_at`` at most. Within a month they are told apart by
+    a 128-bit fingerprint, which is far less to shuffle than their text, and which spreads even one
+    practice's month over the whole cluster. Nothing else is shuffled row by row: rows and faults
+    are summed per practice in a pass of their own, so ``raw`` is read twice.
     """
     practice = F.col("practice_code")
     measures = ("items", "nic", "actual_cost", "total_quantity")
@@ -41,13 +42,16 @@ def quality_profile(raw: DataFrame) -> DataFrame:
         "null_measure": F.greatest(*map(F.isnull, measures)),
         "negative_items": F.col("items") < 0,
     }
-    counts = [total("count", where=F.col(name)).alias(name) for name in faults]
+    counts = [total(F.lit(1), where=fault).alias(name) for name, fault in faults.items()]
+    by_practice = raw.groupBy("month", practice).agg(F.count("*").alias("row_count"), *counts)
+    different = (
+        raw.select("month", *_fingerprint(raw.drop("received_at").columns))
+        .distinct()
+        .groupBy("month")
+        .agg(F.count("*").alias("different_rows"))
+    )
     return (
-        raw.withColumns(faults)
-        .groupBy("month", "practice_code", *faults, *_fingerprint(raw.drop("received_at").columns))
-        .count()
-        .groupBy("month", "practice_code")
-        .agg(F.sum("count").alias("row_count"), F.count("*").alias("different_rows"), *counts)
+        by_practice.unionByName(different, allowMissingColumns=True)
         .groupBy("month")
         .agg(
             F.sum("row_count").alias("row_count"),

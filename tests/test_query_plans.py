@@ -1,11 +1,14 @@
 """The physical plans of the core queries, whose shape decides their cost on large tables."""
 
+import re
+
 import pytest
 
 from rxtrends.analytics import queries as analytics
 from rxtrends.models import queries as models
 from rxtrends.operators import queries as operators
 from rxtrends.plans import queries as plans
+from rxtrends.quality import queries as quality
 from rxtrends.sources.landing import scan_extracts
 from tests.support import extract_line, land, plan_of
 
@@ -76,3 +79,10 @@ def test_sql_reads_the_stored_tables_with_its_filter_pushed_down(session, awkwar
 def test_level_shifts_are_found_once_and_in_batches(session, awkward_dir):
     plan = plan_of(models.level_shift_segments(session, awkward_dir))
     assert plan.count("find_starts") == 1 and "BatchEvalPython" not in plan
+
+
+def test_row_fingerprints_are_shuffled_with_nothing_but_their_month(session, awkward_dir):
+    plan = plan_of(quality.extract_quality_profile(session, awkward_dir))
+    (shuffle,) = [line for line in plan.splitlines() if "Exchange" in line and "hash_1" in line]
+    assert re.findall(r"(\w+)#", shuffle) == ["month", "hash_1", "hash_2"]
+    assert "Join" not in plan
