@@ -32,10 +32,11 @@ def antibacterial_matrices(rows: DataFrame, years: Iterable[int] = REPORT_YEARS)
 
 
 def _share_counts(rows: DataFrame) -> DataFrame:
-    """Per month and section, how many ``practices`` have each ``value`` of items per 1,000.
+    """Per month and section, each ``value`` of items per 1,000 and the ``practices`` it stands for.
 
-    Practices with a positive total take part in a month. Those without the section count as 0,
-    and are found as a difference instead of being given a row each.
+    Practices with a positive total take part in a month. Those with the section keep a row each,
+    as too few values are equal to repay a shuffle. Those without it count as 0, and share one row
+    that is found as a difference.
     """
     keys = ("month", "bnf_section_code")
     practice = Window.partitionBy("practice_code", "month")
@@ -45,14 +46,14 @@ def _share_counts(rows: DataFrame) -> DataFrame:
         _section_totals(rows)
         .withColumns({"all_items": F.sum("items").over(practice), "marked": marked})
         .where(F.col("all_items") > 0)
-        .groupBy(*keys, per_1000("items", "all_items").alias("value"))
-        .agg(F.count("*").alias("practices"), F.count_if("marked").alias("marks"))
+        .select(*keys, per_1000("items", "all_items").alias("value"), "marked")
     )
-    participants = F.sum(F.sum("marks")).over(Window.partitionBy("month"))
+    participants = F.sum(F.count_if("marked")).over(Window.partitionBy("month"))
     absent = present.groupBy(*keys).agg(
-        F.lit(0.0).alias("value"), (participants - F.sum("practices")).alias("practices")
+        F.lit(0.0).alias("value"), (participants - F.count("*")).alias("practices")
     )
-    return present.drop("marks").unionByName(checkpointed(absent))
+    one_each = present.select(*keys, "value", F.lit(1).alias("practices"))
+    return one_each.unionByName(checkpointed(absent))
 
 
 def share_percentiles(rows: DataFrame, percents: Sequence[int] = DECILES) -> DataFrame:
