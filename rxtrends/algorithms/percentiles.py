@@ -32,11 +32,13 @@ def _holds(rank: str) -> Column:
     return F.col(rank).between(F.col("below"), F.col("below") + F.col("held") - 1)
 
 
-def _wanted_buckets(values: DataFrame, keys: Sequence[str], percents: Sequence[int]) -> DataFrame:
+def _wanted_buckets(
+    values: DataFrame, keys: Sequence[str], percents: Sequence[int], resolution: int
+) -> DataFrame:
     """For each group and percentile, the buckets that hold the ranks on either side of it."""
     group = Window.partitionBy(*keys)
     return (
-        values.groupBy(*keys, _bucket(F.col("value"), RESOLUTIONS[0]).alias("bucket"))
+        values.groupBy(*keys, _bucket(F.col("value"), resolution).alias("bucket"))
         .agg(F.sum("held").alias("held"))
         .withColumn("count", F.sum("held").over(group))
         .withColumn("below", F.sum("held").over(group.orderBy("bucket")) - F.col("held"))
@@ -73,16 +75,20 @@ def exact_percentiles(
     percents: Sequence[int],
     weight: Column | int = 1,
     max_bucket_size: int = MAX_BUCKET_SIZE,
+    resolution: int = RESOLUTIONS[0],
 ) -> DataFrame:
     """``(*keys, percentile, count, value)`` for each group and each of ``percents``.
 
     The sorted values are interpolated linearly at position ``(count - 1) * percentile / 100``. A
     row stands for ``weight`` equal values. Keys must not be null and values must be finite.
     ``rows`` is read twice, so it should be checkpointed if it is costly.
+
+    ``resolution``, a power of two, is that of the first histogram, and does not change the result.
+    A lower one suits many groups: their histograms shrink, and more values are left to be ordered.
     """
     values = rows.select(*keys, value.alias("value"), F.lit(weight).alias("held"))
-    buckets = broadcast_if_small(_wanted_buckets(values, keys, percents))
-    resolution, *finer = RESOLUTIONS
+    buckets = broadcast_if_small(_wanted_buckets(values, keys, percents, resolution))
+    finer = [later for later in RESOLUTIONS[1:] if later > resolution]
     while finer and not buckets.where(F.col("held") > max_bucket_size).isEmpty():
         part = _bucket(F.col("value"), finer[0])
         buckets = broadcast_if_small(_narrowed(values, buckets, keys, resolution, part))

@@ -1,6 +1,6 @@
 """How prescribing varies between practices.
 
-Practices are what grows with the data, so nothing here gathers all the practices of a month or
+Practices are what grows with the data, so nothing here needs all the practices of a month or
 year in one task.
 """
 
@@ -20,6 +20,11 @@ from rxtrends.session import checkpointed
 
 DECILES = tuple(range(10, 100, 10))
 
+# Few enough to be a small part of a task, and enough for many of their shares to meet in a bucket.
+PRACTICES_PER_SLICE = 1000
+# Buckets that span 2% of a share. Much finer ones would hold little more than a practice each.
+SHARE_RESOLUTION = 2**5
+
 
 def _section_totals(rows: DataFrame) -> DataFrame:
     keys = ("practice_code", "month", "bnf_section_code")
@@ -31,6 +36,23 @@ def antibacterial_matrices(rows: DataFrame, years: Iterable[int] = REPORT_YEARS)
     return month_by_year(rows.where(is_antibacterial()), "practice_code", "items", years)
 
 
+def _in_month_slices(totals: DataFrame, rows: DataFrame) -> DataFrame:
+    """The ``totals`` of ``rows``, partitioned by month and a ``slice`` of that month's practices.
+
+    A task then has many practices of a few months instead of a few of every month, so it can sum
+    them up before a shuffle. A month with more practices gets more slices, not larger ones.
+    """
+    slices = F.floor(F.approx_count_distinct("practice_code") / PRACTICES_PER_SLICE) + 1
+    # Spark reserves a whole memory page for a broadcast table unless its key is an integer.
+    first_day = F.unix_date("month")
+    months = rows.groupBy(first_day.alias("first_day")).agg(slices.alias("slices"))
+    return (
+        totals.join(F.broadcast(months), first_day == F.col("first_day"))
+        .select(*totals.columns, F.pmod(F.xxhash64("practice_code"), "slices").alias("slice"))
+        .repartition("month", "slice")
+    )
+
+
 def _share_counts(rows: DataFrame) -> DataFrame:
     """Per month and section, each ``value`` of items per 1,000 and the ``practices`` it stands for.
 
@@ -39,11 +61,11 @@ def _share_counts(rows: DataFrame) -> DataFrame:
     that is found as a difference.
     """
     keys = ("month", "bnf_section_code")
-    practice = Window.partitionBy("practice_code", "month")
+    practice = Window.partitionBy("practice_code", "month", "slice")
     # Marks one row of each practice and month, so that the marks add up to the participants.
     marked = F.col("bnf_section_code") == F.min("bnf_section_code").over(practice)
     present = checkpointed(
-        _section_totals(rows)
+        _in_month_slices(_section_totals(rows), rows)
         .withColumns({"all_items": F.sum("items").over(practice), "marked": marked})
         .where(F.col("all_items") > 0)
         .select(*keys, per_1000("items", "all_items").alias("value"), "marked")
@@ -59,7 +81,9 @@ def _share_counts(rows: DataFrame) -> DataFrame:
 def share_percentiles(rows: DataFrame, percents: Sequence[int] = DECILES) -> DataFrame:
     """Exact monthly percentiles, over practices, of each section's items per 1,000 of all items."""
     keys, value, weight = ["month", "bnf_section_code"], F.col("value"), F.col("practices")
-    percentiles = exact_percentiles(_share_counts(rows), keys, value, percents, weight)
+    percentiles = exact_percentiles(
+        _share_counts(rows), keys, value, percents, weight, resolution=SHARE_RESOLUTION
+    )
     return percentiles.withColumnsRenamed({"count": "practices", "value": "per_1000_items"})
 
 

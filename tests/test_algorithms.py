@@ -20,8 +20,9 @@ from rxtrends.session import local_frame
 from tests import brute_force
 
 
+@pytest.mark.parametrize("resolution", [2**8, 2**5])
 @pytest.mark.parametrize("max_bucket_size", [1_000_000, 10])
-def test_percentiles_equal_those_of_the_sorted_values(spark, max_bucket_size):
+def test_percentiles_equal_those_of_the_sorted_values(spark, max_bucket_size, resolution):
     draw = np.random.default_rng(0)
     groups = {
         "spread": draw.normal(size=3000),
@@ -39,7 +40,9 @@ def test_percentiles_equal_those_of_the_sorted_values(spark, max_bucket_size):
     frame = local_frame(spark, rows, "name string, x double, w long")
     percents = [0, 1, 33, 50, 90, 100]
     value, weight = F.col("x"), F.col("w")
-    result = exact_percentiles(frame, ["name"], value, percents, weight, max_bucket_size).collect()
+    result = exact_percentiles(
+        frame, ["name"], value, percents, weight, max_bucket_size, resolution
+    ).collect()
     assert len(result) == len(groups) * len(percents)
     for name, percent, count, value in result:
         expanded = np.repeat(groups[name], weights[name])

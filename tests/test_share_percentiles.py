@@ -1,6 +1,7 @@
 """Percentiles of practices' section shares: their values, and what is shuffled to find them."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from rxtrends.analytics import practices
 from rxtrends.session import checkpointed
@@ -49,3 +50,23 @@ def test_shares_are_not_shuffled_once_they_are_known(spark, steps):
     practices.share_percentiles(counted_frame(spark, [raw_row()]))
     after_shares, _ = plan_of(steps[0]).split("Window", 1)
     assert "Exchange" not in after_shares
+
+
+def test_a_month_is_spread_over_as_many_tasks_as_its_practices_need(spark, steps, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 16)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    monkeypatch.setattr(practices, "PRACTICES_PER_SLICE", 30)
+    sizes = {"2019-01": 21, "2019-02": 1001}
+    rows = [
+        raw_row(when, practice_code=f"P{n}x", bnf_code=code, items=items)
+        for when, size in sizes.items()
+        for n in range(size)
+        for code, items in (("0101", n), ("0501", 1000 - n))
+    ]
+    medians = practices.share_percentiles(counted_frame(session, rows), [50])
+    expected = [(21, 10), (21, 990), (1001, 500), (1001, 500)]
+    assert tuples(medians, "practices", "per_1000_items") == expected
+    tasks = steps[0].select("month", F.spark_partition_id()).distinct().groupBy("month").count()
+    (_, small), (_, large) = tuples(tasks)
+    assert small == 1 and large > 8
